@@ -1,6 +1,7 @@
 """Small expressions for missing values, ratios, time gaps, ordering and row identity."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +9,29 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that keeps its dots, spaces and backticks from being parsed."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def as_doubles(names: Iterable[str]) -> Column:
+    """The named numeric or boolean columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+
+
+def double_literals(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
+def local_time(moment: date | str) -> Column:
+    """A constant timestamp without a zone, which the session's time zone does not shift."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def nan_to_null(value: Column) -> Column:
@@ -49,9 +70,13 @@ def nulls_last(*names: str) -> list[Column]:
     return [key for name in names for key in (F.isnull(name), F.col(name))]
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """A 128-bit digest, as text, that is equal for rows that are equal in the named columns."""
-    values = [column(name) for name in names]
+def content_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash that is equal for rows that are equal in the named columns."""
     # Spark's hash skips nulls, so (null, 1) and (1, null) need the null flags to differ.
-    content = F.struct(*values, *(F.isnull(value) for value in values))
-    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), content)), 16, "0") for half in (1, 2)))
+    parts = (f"{quoted(name)}, isnull({quoted(name)})" for name in names)
+    return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
+
+
+def random_draw(seed: int, *keys: Column | str) -> Column:
+    """A uniform number from 0 up to 1 that depends only on the seed and the keys' values."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)

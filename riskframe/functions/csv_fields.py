@@ -70,7 +70,8 @@ def unquote(field: Column) -> Column:
 
 def missing_to_null(text: Column) -> Column:
     """The text, or null if it spells a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    tokens = F.split(F.lit(",".join(MISSING_TOKENS)), ",")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
 def has_form(text: Column, data_type: DataType) -> Column:

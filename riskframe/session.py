@@ -1,13 +1,20 @@
-"""Session defaults and the few settings that the library reads."""
+"""Session defaults, and helpers for running Spark work under other settings or side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
-from pyspark import SparkConf
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SEED = 42
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site per column operation slows wide projections down severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,19 +26,22 @@ def build_session(
     app_name: str = "riskframe", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. ``settings`` and ``spark-submit`` options win over the SQL defaults."""
-    conf = SparkConf().setAppName(app_name).setIfMissing("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in unset_among(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The defaults for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks to spread a shuffle over: as configured, or else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """The number of tasks to spread a shuffle over: as configured, and at least one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 1
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -48,3 +58,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions together and return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [future.result() for future in futures]

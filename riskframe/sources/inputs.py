@@ -1,14 +1,38 @@
 """Where a job finds its input tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import InputError
+from riskframe.session import concurrently
 from riskframe.sources import storage
-from riskframe.sources.schemas import DISPUTES, ORDERS, PURCHASED_AT, TRANSACTIONS, TableSpec
-from riskframe.sources.tables import CATALOG_PREFIX, FORMATS, read_table
+from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.schemas import (
+    DISPUTES,
+    EXPORT_RECORDS,
+    ORDERS,
+    PROVENANCE,
+    PURCHASED_AT,
+    TRANSACTIONS,
+    TableSpec,
+)
+from riskframe.sources.tables import FORMATS, conform, read_files
+from riskframe.sources.versions import Versions
+
+CATALOG_PREFIX = "table:"
+
+
+def read_table(spark: SparkSession, location: str, declared: Iterable[str] = ()) -> DataFrame:
+    """Read ``table:<catalog name>``, a table that a job has saved, or plain files."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    if (saved := Versions(spark, location).latest()) is None:
+        return read_files(spark, location, declared)
+    if "key" in saved.details:
+        return KeyedTable(spark, location, saved.details["key"], saved.details["recency"]).read()
+    return saved.read()
 
 
 @dataclass(frozen=True)
@@ -25,31 +49,46 @@ class Inputs:
     locations: Mapping[str, str] = field(default_factory=dict)
     text_ids: bool = False
 
-    def location(self, spec: TableSpec) -> str:
-        if spec.name in self.locations:
-            return self.locations[spec.name]
-        if self.folder is None:
-            raise InputError(f"No location was given for {spec.name}.")
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
+        """The inputs that a job's ``source`` argument stands for."""
+        return source if isinstance(source, Inputs) else cls(spark, source and str(source))
+
+    def find(self, spec: TableSpec) -> str | None:
+        """The table's location, or None if it is not among these inputs."""
+        if spec.name in self.locations or self.folder is None:
+            return self.locations.get(spec.name)
         for name in filter(None, (spec.name, spec.export_name)):
             for file_name in (*(f"{name}.{suffix}" for suffix in FORMATS), name):
                 candidate = storage.child(self.folder, file_name)
                 if storage.exists(self.spark, candidate):
                     return candidate
-        raise InputError(f"{self.folder} holds no table {spec.name}.")
+        return None
+
+    def location(self, spec: TableSpec) -> str:
+        if found := self.find(spec):
+            return found
+        searched = f"{self.folder} does not hold it" if self.folder else "no folder was given"
+        raise InputError(f"The table {spec.name} is needed, but {searched}.")
+
+    def has_raw_drops(self) -> bool:
+        """Whether CSV drops are files below the folder, rather than rows of ``export_records``."""
+        return self.folder is not None and self.find(EXPORT_RECORDS) is None
 
     def declared(self, spec: TableSpec) -> TableSpec:
         """The table's declaration with the id type of these inputs."""
         return spec.with_text_ids() if self.text_ids else spec
 
-    def signature(self, spec: TableSpec) -> str:
-        """Text that tells whether a restarted job still sees the same table."""
-        location = self.location(spec)
-        if location.startswith(CATALOG_PREFIX):
-            return f"{location} {self.read(spec).count()}"
-        return storage.signature(self.spark, location)
+    def signatures(self, *specs: TableSpec) -> list[str]:
+        """Texts that tell whether a restarted job still sees the same tables."""
+        return [self._signature(spec) for spec in specs]
 
     def read(self, spec: TableSpec, strict_times: Sequence[str] = ()) -> DataFrame:
-        return read_table(self.spark, self.location(spec), self.declared(spec), strict_times)
+        """The table with its declared types, without the bookkeeping columns of ingestion."""
+        rows = read_table(self.spark, self.location(spec), spec.types)
+        if added := [name for name in PROVENANCE if name in rows.columns and name not in spec.types]:
+            rows = rows.drop(*added)
+        return conform(rows, self.declared(spec), strict_times)
 
     def transactions(self) -> DataFrame:
         return self.read(TRANSACTIONS)
@@ -61,6 +100,16 @@ class Inputs:
     def disputes(self) -> DataFrame:
         return self.read(DISPUTES)
 
-    def raw_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def raw_tables(self, strict: bool = False) -> list[DataFrame]:
         """Transactions, orders and disputes, in the order in which the operators take them."""
-        return self.transactions(), self.orders(), self.disputes()
+        return concurrently(self.spark, self.transactions, lambda: self.orders(strict), self.disputes)
+
+    def _signature(self, spec: TableSpec) -> str:
+        location = self.location(spec)
+        if location.startswith(CATALOG_PREFIX):
+            return f"{location} {self.read(spec).count()}"
+        return storage.signature(self.spark, location)
+
+
+# What jobs accept as their source: a folder of tables, or inputs that are spelled out.
+Source = str | Inputs | None

@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -14,12 +15,18 @@ from pyspark.sql.types import (
 )
 
 BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
-STRING, TIMESTAMP = StringType(), TimestampNTZType()
+STRING, TIMESTAMP, BOOLEAN = StringType(), TimestampNTZType(), BooleanType()
 
 LABEL = "is_disputed"
 PURCHASED_AT = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
 OPENED_AT = "dispute_opened_at"
+SCORE, ACTUAL, DECISION, CUTOFF = "risk_score", "actual_disputed", "decision", "cutoff"
+MODEL_NAME = "model_name"
+
+# Columns that ingestion adds to tell where a row came from.
+MICRO_BATCH = "micro_batch"
+PROVENANCE = ("file_name", "record_no", MICRO_BATCH)
 
 ROW_IDS = ("transaction_id", "order_id", "dispute_id")
 ENTITY_IDS = (*ROW_IDS, "canonical_order_id", "customer_id", "merchant_id")
@@ -147,19 +154,6 @@ JOINED = TableSpec(
     required=("transaction_id", "order_id", LABEL),
 )
 
-FEATURES = TableSpec(
-    "features",
-    {
-        **{name: kind for name, kind in JOINED.types.items() if name not in CATEGORIES},
-        "row_key": STRING,
-        "total_to_value_ratio": DOUBLE,
-        "is_delayed": INT,
-        "purchase_hour": INT,
-        "purchase_dow": INT,
-    },
-    required=(LABEL,),
-)
-
 CUSTOMER_HISTORY = TableSpec(
     "customer_history",
     {
@@ -189,6 +183,7 @@ MERCHANT_HISTORY = TableSpec(
 
 CUSTOMER_FEATURES = tuple(CUSTOMER_HISTORY.columns[1:])
 MERCHANT_FEATURES = tuple(MERCHANT_HISTORY.columns[1:])
+ALL_NUMBERS = RAW_NUMBERS + CUSTOMER_FEATURES + MERCHANT_FEATURES
 
 DECISION_TRAIL = TableSpec(
     "decision_trail",
@@ -200,6 +195,7 @@ DECISION_TRAIL = TableSpec(
         "decision": STRING,
     },
     required=("risk_score", "actual_disputed", "decision"),
+    export_name="audit_trail",
 )
 
 HOLDOUT_SCORES = TableSpec(

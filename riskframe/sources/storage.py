@@ -1,14 +1,17 @@
 """Folder listings and small text files, on any file system that the session can reach."""
 
+import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from riskframe.errors import OutputError
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a location, and the location as a path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -17,6 +20,11 @@ def child(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
 
 
+def draft_beside(location: str) -> str:
+    """An unused location in the same folder, with a name that Spark's readers skip."""
+    return child(location.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
@@ -27,11 +35,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def is_finished(spark: SparkSession, location: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
-    return exists(spark, child(location, "_SUCCESS"))
-
-
 def list_names(spark: SparkSession, location: str) -> Iterator[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = hadoop_path(spark, location)
@@ -41,6 +44,12 @@ def list_names(spark: SparkSession, location: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def matching_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """The sorted names directly inside a folder that match a glob pattern."""
+    file_system, path = hadoop_path(spark, child(location, pattern))
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The location of one data file at or below a location, skipping hidden files and folders."""
     if is_file(spark, location):
@@ -62,6 +71,13 @@ def signature(spark: SparkSession, location: str) -> str:
     return " ".join(map(str, parts))
 
 
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished draft its final name, which must not be taken."""
+    file_system, target = hadoop_path(spark, location)
+    if file_system.exists(target) or not file_system.rename(hadoop_path(spark, draft)[1], target):
+        raise OutputError(f"Could not publish {location}. Is another job writing there?")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = hadoop_path(spark, location)
     stream = file_system.open(path)
@@ -72,9 +88,12 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    file_system, path = hadoop_path(spark, location)
-    stream = file_system.create(path, True)
+    """Write a new file that appears whole or not at all."""
+    draft = draft_beside(location)
+    file_system, path = hadoop_path(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    publish(spark, draft, location)

@@ -1,19 +1,18 @@
-"""Read and write tables as Parquet, ORC, headed CSV or catalog tables, with declared types."""
+"""Read and write Parquet, ORC and headed CSV files, and give their columns the declared types."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FloatType, IntegralType
+from pyspark.sql.types import DataType, FloatType, IntegralType
 
-from riskframe.errors import InputError, OutputError
-from riskframe.functions.columns import column, nan_to_null
+from riskframe.errors import InputError
+from riskframe.functions.columns import column, nan_to_null, quoted
 from riskframe.functions.csv_fields import has_form, missing_to_null
 from riskframe.sources import storage
-from riskframe.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec
+from riskframe.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, TableSpec
 
 FORMATS = ("parquet", "orc", "csv")
-CATALOG_PREFIX = "table:"
 
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}}
@@ -25,51 +24,35 @@ _WRITE_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
 }
-_SPARK_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_started", "_committed", "spark-staging")
 
 
 def detect_format(spark: SparkSession, location: str) -> str:
     """The format named by the location's suffix or by that of its files; Parquet by default."""
 
-    def named_by(path: str) -> str | None:
-        suffixes = path.rstrip("/").rpartition("/")[2].lower().split(".")[1:]
+    def named_by(path: str | None) -> str | None:
+        suffixes = (path or "").rstrip("/").rpartition("/")[2].lower().split(".")[1:]
         return next((suffix for suffix in reversed(suffixes) if suffix in FORMATS), None)
 
-    return named_by(location) or named_by(storage.first_data_file(spark, location) or "") or "parquet"
+    return named_by(location) or named_by(storage.first_data_file(spark, location)) or "parquet"
 
 
-def read_table(
-    spark: SparkSession, location: str, spec: TableSpec, strict_times: Sequence[str] = ()
-) -> DataFrame:
-    """Read a file, a folder or ``table:<name>`` and give its known columns their declared types.
+def read_files(spark: SparkSession, location: str, declared: Iterable[str] = ()) -> DataFrame:
+    """Read a file or folder as it is stored.
 
-    Unknown columns pass through; in CSV their type is inferred from all their values. Unreadable
-    time text becomes null, except in the ``strict_times`` columns, where it is an error.
+    In CSV the spellings of a missing value become null. The ``declared`` columns stay text, for
+    ``conform`` to convert, and the type of each other column is inferred from all its values.
     """
-    if location.startswith(CATALOG_PREFIX):
-        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
-    elif (file_format := detect_format(spark, location)) == "csv":
-        rows = blank_missing_tokens(spark.read.options(**READ_OPTIONS["csv"]).csv(location))
-        rows = _infer_types(rows, [name for name in rows.columns if name not in spec.types])
-    else:
-        rows = spark.read.format(file_format).load(location)
-    require_columns(rows, strict_times, spec.name)
-    for name in strict_times:
-        _require_readable_times(rows, name, spec.name)
-    return conform(rows, spec)
+    file_format = detect_format(spark, location)
+    rows = spark.read.load(location, file_format, **READ_OPTIONS.get(file_format, {}))
+    if file_format != "csv":
+        return rows
+    undeclared = [name for name in rows.columns if name not in declared]
+    return _infer_types(blank_missing_tokens(rows), undeclared)
 
 
-def write_table(rows: DataFrame, location: str, file_format: str = "parquet") -> None:
-    """Save rows as the table at a location, in place of the table saved there before.
-
-    A location that holds anything but the files of a Spark write is refused, so that a mistyped
-    path cannot cost anyone their data.
-    """
-    for name in storage.list_names(rows.sparkSession, location):
-        if not name.lstrip(".").startswith(_SPARK_OUTPUT_NAMES):
-            raise OutputError(f"{location} holds {name!r}, which is not part of a saved table.")
-    options = _WRITE_OPTIONS.get(file_format, {})
-    rows.write.mode("overwrite").format(file_format).options(**options).save(location)
+def write_files(rows: DataFrame, location: str, file_format: str = "parquet") -> None:
+    """Write rows to a folder that does not exist yet."""
+    rows.write.save(location, file_format, **_WRITE_OPTIONS.get(file_format, {}))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
@@ -79,9 +62,20 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
         raise InputError(f"{table} lacks the required column(s) {', '.join(absent)}.")
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Check the required columns, convert known columns to their types and turn NaN into null."""
-    require_columns(rows, spec.required, spec.name)
+def present_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the names that are columns of the frame, in the order given."""
+    return [name for name in names if name in rows.columns]
+
+
+def conform(rows: DataFrame, spec: TableSpec, strict_times: Sequence[str] = ()) -> DataFrame:
+    """Check the required columns, convert known columns to their types and turn NaN into null.
+
+    Unknown columns pass through. An unreadable number is an error. Unreadable time text becomes
+    null, except in the ``strict_times`` columns, where it is an error too.
+    """
+    require_columns(rows, [*spec.required, *strict_times], spec.name)
+    for name in strict_times:
+        _require_readable_times(rows, name, spec.name)
     changed = {}
     for field in rows.schema:
         name, stored = field.name, field.dataType
@@ -95,7 +89,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def blank_missing_tokens(texts: DataFrame) -> DataFrame:
     """Replace the spellings of a missing value by null in a frame of text columns."""
-    return texts.select(*(missing_to_null(column(name)).alias(name) for name in texts.columns))
+    return texts.withColumns({name: missing_to_null(column(name)) for name in texts.columns})
 
 
 def _convert(name: str, stored: DataType, declared: DataType) -> Column:
@@ -116,16 +110,17 @@ def _infer_types(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give text columns the narrowest of boolean, bigint and double that fits all their values."""
     if not names:
         return texts
-    candidates = (BooleanType(), BIGINT, DOUBLE)
-
-    def fits(text: Column) -> Column:
-        tests = (text.rlike(r"(?i)\A(true|false)\z"), has_form(text, BIGINT), has_form(text, DOUBLE))
-        return F.array(*map(F.every, tests))
-
-    verdicts = texts.agg(*(fits(column(name)) for name in names)).first()
+    text = F.col("text")
+    tests = {
+        BOOLEAN: text.rlike(r"(?i)\A(true|false)\z"),
+        BIGINT: has_form(text, BIGINT),
+        DOUBLE: has_form(text, DOUBLE),
+    }
+    fields = texts.unpivot([], [quoted(name) for name in names], "name", "text")
+    verdicts = fields.groupBy("name").agg(F.array(*map(F.every, tests.values()))).collect()
     typed = {
-        name: column(name).cast(candidates[fitting.index(True)])
-        for name, fitting in zip(names, verdicts)
+        name: column(name).cast(list(tests)[fitting.index(True)])
+        for name, fitting in verdicts
         if any(fitting)
     }
     return texts.withColumns(typed)
@@ -134,7 +129,7 @@ def _infer_types(texts: DataFrame, names: Sequence[str]) -> DataFrame:
 def _require_readable_times(rows: DataFrame, name: str, table: str) -> None:
     if rows.schema[name].dataType != STRING:
         return
-    text = F.col(name)
-    unreadable = rows.select(text).where(text.isNotNull() & text.try_cast(TIMESTAMP).isNull())
+    text = missing_to_null(F.col(name))
+    unreadable = rows.select(name).where(text.isNotNull() & text.try_cast(TIMESTAMP).isNull())
     if example := unreadable.first():
         raise InputError(f"{table}.{name} holds the unreadable time {example[0]!r}.")
