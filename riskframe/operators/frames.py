@@ -15,10 +15,11 @@ from riskframe.errors import InputError
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A frame of a few known rows. Going through Arrow spares starting Python workers for it."""
+    """A few known rows as one partition. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -29,6 +30,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def count_rows(rows: DataFrame, name: str, by: Sequence[Column | str] = ()) -> DataFrame:
+    """The number of rows, in all or per group, as a column called ``name``."""
+    return rows.groupBy(*by).agg(F.count("*").alias(name))
+
+
+def table_size(rows: DataFrame) -> DataFrame:
+    """One row with a table's ``row_count`` and ``column_count``."""
+    return count_rows(rows, "row_count").withColumn("column_count", F.lit(len(rows.columns)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

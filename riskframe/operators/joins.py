@@ -1,9 +1,12 @@
-"""Left joins that stay parallel when one key holds a large share of either side.
+"""Joins that stay parallel when one key holds a large share of either side.
 
 Adaptive execution splits neither the right side of a left join nor a join that reads an
 aggregate, and both are common here. So hot keys are salted: their rows on the crowded side are
 cut into pieces, and their rows on the other side are copied to every piece. All other keys join
-as usual, in the same single shuffle.
+as usual, in the same single shuffle. Whether a side is broadcast is left to Spark's size check.
+
+Hot keys are found in a sample. A side that is costly to compute, or is a stream, can name a
+``stand_in``: a stored table with the same keys, which is sampled in its place.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
@@ -13,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.operators.skew import hot_keys, is_among, piece_count
+from riskframe.operators.skew import hot_keys, is_among, is_broadcastable, piece_count
+from riskframe.session import concurrently
+from riskframe.sources.scratch import materialize
 
-_MATCHED = "_matched"
+_KEY, _MATCHED = "_key", "_matched"
 _UNSALTED = -1
 
 
@@ -53,68 +58,78 @@ class _Salt:
         return other.withColumn(self.copy, F.explode(copies))
 
 
-def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Pair each left row with every right row of equal key, keeping left rows without one.
+def pair_rows(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    keep_unmatched: bool = True,
+    left_stand_in: DataFrame | None = None,
+    right_stand_in: DataFrame | None = None,
+) -> DataFrame:
+    """Pair each left row with every right row of equal key: a left join, or else an inner join.
 
     Null keys match nothing. A key of the same name on both sides appears once.
     """
-    left_value, right_value = F.col(left_key), F.col("_key")
-    right = right.withColumn("_key", F.col(right_key)).where(right_value.isNotNull())
+    left_value, right_value = F.col(left_key), F.col(_KEY)
+    right_keys = (right_stand_in or right).select(right_key).dropna()
+    right = right.withColumn(_KEY, F.col(right_key)).where(right_value.isNotNull())
     if right_key == left_key:
         right = right.drop(right_key)
     _reject_clashes(left, right)
 
     left_salt = right_salt = None
-    if not _will_be_broadcast(right):
-        left_salt = _Salt.find("left", left, left_value)
-        right_salt = _Salt.find("right", right, right_value)
+    if not is_broadcastable(right):
+        left_salt, right_salt = concurrently(
+            left.sparkSession,
+            lambda: _Salt.find("left", left_stand_in or left, left_value),
+            lambda: _Salt.find("right", right_keys, F.col(right_key)),
+        )
     if left_salt:
         left, right = left_salt.cut(left, left_value), left_salt.replicate(right, right_value)
     if right_salt:
         left, right = right_salt.replicate(left, left_value), right_salt.cut(right, right_value)
 
     salts = [salt for salt in (left_salt, right_salt) if salt]
-    same_piece = [F.col(salt.piece) == F.col(salt.copy) for salt in salts]
-    joined = left.join(right, [left_value == right_value, *same_piece], "left")
+    conditions = [left_value == right_value, *(F.col(s.piece) == F.col(s.copy) for s in salts)]
+    joined = left.join(right, conditions, "left" if keep_unmatched else "inner")
     if right_salt:
         # A key that is hot on the right has matches, so a copy without one met an empty piece.
         joined = joined.where(right_value.isNotNull() | (F.col(right_salt.copy) == _UNSALTED))
-    return joined.drop("_key", *(name for salt in salts for name in (salt.piece, salt.copy)))
+    return joined.drop(_KEY, *(name for salt in salts for name in (salt.piece, salt.copy)))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], stand_in: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of a table that has one row per key; they are null where it has none."""
-    table_keys = [f"_key_{index}" for index in range(len(keys))]
+    table_keys = [f"{_KEY}_{index}" for index in range(len(keys))]
     table = table.withColumnsRenamed(dict(zip(keys, table_keys)))
     _reject_clashes(rows, table)
-    conditions = [
-        F.col(ours).eqNullSafe(F.col(theirs)) if match_nulls else F.col(ours) == F.col(theirs)
-        for ours, theirs in zip(keys, table_keys)
-    ]
-    salt = None if _will_be_broadcast(table) else _Salt.find("left", rows, F.xxhash64(*keys))
+    conditions = [F.col(ours) == F.col(theirs) for ours, theirs in zip(keys, table_keys)]
+    hashed = F.xxhash64(*keys)
+    salt = None if is_broadcastable(table) else _Salt.find("left", stand_in or rows, hashed)
     if not salt:
         return rows.join(table, conditions, "left").drop(*table_keys)
 
     # Equal values hash alike only if they have the same type.
     alike = [F.col(new).try_cast(rows.schema[key].dataType) for key, new in zip(keys, table_keys)]
-    rows, table = salt.cut(rows, F.xxhash64(*keys)), salt.replicate(table, F.xxhash64(*alike))
+    rows, table = salt.cut(rows, hashed), salt.replicate(table, F.xxhash64(*alike))
     conditions.append(F.col(salt.piece) == F.col(salt.copy))
     return rows.join(table, conditions, "left").drop(*table_keys, salt.piece, salt.copy)
 
 
 def flag_matches(
-    rows: DataFrame, wanted: DataFrame, name: str, match_nulls: bool = False
+    rows: DataFrame, wanted: DataFrame, name: str, stand_in: DataFrame | None = None
 ) -> DataFrame:
     """Add a boolean that tells whether a row's values of ``wanted``'s columns occur in it."""
     distinct = wanted.distinct().withColumn(name, F.lit(True))
-    return lookup(rows, distinct, wanted.columns, match_nulls).withColumn(name, F.isnotnull(name))
+    return lookup(rows, distinct, wanted.columns, stand_in).withColumn(name, F.isnotnull(name))
 
 
-def keep_matches(rows: DataFrame, wanted: DataFrame, match_nulls: bool = False) -> DataFrame:
+def keep_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose values of ``wanted``'s columns occur in it: a semi join."""
-    return flag_matches(rows, wanted, _MATCHED, match_nulls).where(_MATCHED).drop(_MATCHED)
+    return flag_matches(rows, wanted, _MATCHED).where(_MATCHED).drop(_MATCHED)
 
 
 def drop_matches(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -122,10 +137,28 @@ def drop_matches(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return flag_matches(rows, unwanted, _MATCHED).where(~F.col(_MATCHED)).drop(_MATCHED)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check broadcasts this side, so that no key is shuffled at all."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """A summary of a large table, stored first if Spark would take it for large too.
+
+    A join with it is then a broadcast join if it is really small, and a shuffle join otherwise.
+    """
+    return summary if is_broadcastable(summary) else materialize(summary)
+
+
+def narrow_to_keys(table: DataFrame, key: str, batch: DataFrame, batch_key: str) -> DataFrame:
+    """A large table without rows that a batch cannot match, as far as that needs no shuffle.
+
+    The batch's key range reaches the scan, which skips the files outside it. If the batch's keys
+    are few enough to broadcast, only the matching rows remain.
+    """
+    if is_broadcastable(table):
+        return table
+    keys = batch.select(F.col(batch_key).alias(_KEY))
+    low, high = keys.agg(F.min(_KEY), F.max(_KEY)).first()
+    in_range = table.where(F.col(key).between(low, high))
+    if not is_broadcastable(keys):
+        return in_range
+    return in_range.join(keys.distinct(), F.col(key) == F.col(_KEY), "left_semi")
 
 
 def _reject_clashes(left: DataFrame, right: DataFrame) -> None:

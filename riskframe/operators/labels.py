@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import indicator, or_zero
-from riskframe.operators.frames import side_by_side
-from riskframe.operators.joins import flag_matches, keep_matches, left_join, lookup
+from riskframe.functions.columns import indicator, or_zero, quoted
+from riskframe.operators.frames import count_rows, side_by_side
+from riskframe.operators.joins import flag_matches, keep_matches, lookup, pair_rows
 from riskframe.sources.schemas import DISPUTE_FIELDS, LABEL
-from riskframe.sources.tables import require_columns
+from riskframe.sources.tables import present_columns, require_columns
 
 
 def is_canceled() -> Column:
@@ -26,24 +26,36 @@ def is_delayed() -> Column:
     return indicator(F.col("delivery_delay_days") > 0)
 
 
-def with_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+def with_orders(rows: DataFrame, orders: DataFrame, stand_in: DataFrame | None = None) -> DataFrame:
     """Pair each payment or dispute with every order row it names, keeping those without one."""
     require_columns(rows, ["canonical_order_id"], "The table to link to orders")
     require_columns(orders, ["order_id"], "The order table")
-    return left_join(rows, orders, "canonical_order_id", "order_id")
+    return pair_rows(rows, orders, "canonical_order_id", "order_id", left_stand_in=stand_in)
 
 
-def join_and_label(transactions: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
-    """One row per payment, order row and dispute, with ``is_disputed`` 1 if a dispute matched."""
+def join_and_label(
+    transactions: DataFrame,
+    orders: DataFrame,
+    disputes: DataFrame,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per payment, order row and dispute, with ``is_disputed`` 1 if a dispute matched.
+
+    The result has all payment and order columns and the dispute's outcome, or just ``columns``.
+    """
     require_columns(transactions, ["transaction_id"], "The transaction table")
     require_columns(disputes, ["transaction_id"], "The dispute table")
-    outcome = [name for name in ("dispute_id", *DISPUTE_FIELDS) if name in disputes.columns]
+    outcome = present_columns(disputes, ["dispute_id", *DISPUTE_FIELDS])
+    if columns is not None:
+        # The joins choose their strategy by size, so they must see the sides as narrow as they are.
+        outcome = [name for name in outcome if name in columns]
+        orders = orders.drop(*set(orders.columns) - {"order_id", *columns})
     outcomes = disputes.select("transaction_id", *outcome, F.lit(1).alias(LABEL))
     # Disputes come first, so that the wide order columns are shuffled only once.
-    labelled = left_join(transactions, outcomes, "transaction_id", "transaction_id")
-    joined = with_orders(labelled, orders)
-    leading = joined.drop(*outcome, LABEL)
-    return joined.select(leading["*"], *outcome, or_zero(LABEL).alias(LABEL))
+    labelled = pair_rows(transactions, outcomes, "transaction_id", "transaction_id")
+    joined = with_orders(labelled.withColumn(LABEL, or_zero(LABEL)), orders, transactions)
+    everything = [*transactions.columns, *orders.columns, *outcome, LABEL]
+    return joined.select(*map(quoted, columns or everything))
 
 
 def disputed_order_ids(disputes: DataFrame) -> DataFrame:
@@ -75,7 +87,7 @@ def label_transactions(
     payment = ["transaction_id", "canonical_order_id", "payment_type", "transaction_status"]
     order = ["order_id", "merchant_id", "order_channel"]
     flagged = flag_disputed_transactions(transactions.select(*payment), disputes)
-    return with_orders(flagged, orders.select(*order)).select(*payment, *order, LABEL)
+    return with_orders(flagged, orders.select(*order), transactions).select(*payment, *order, LABEL)
 
 
 def order_totals(transactions: DataFrame) -> DataFrame:
@@ -96,17 +108,13 @@ def with_order_values(orders: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def count_rows(rows: DataFrame, name: str, by: Sequence[Column | str] = ()) -> DataFrame:
-    """The number of rows, in all or per group, as a column called ``name``."""
-    return rows.groupBy(*by).agg(F.count("*").alias(name))
-
-
 def _join_sizes(transactions: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
     """Sizes of the joined table, from the matches per payment and without building its rows."""
     per_order = count_rows(orders, "orders", [F.col("order_id").alias("canonical_order_id")])
     per_payment = count_rows(disputes, "disputes", ["transaction_id"])
     links = transactions.select("transaction_id", "canonical_order_id")
-    links = lookup(lookup(links, per_payment, ["transaction_id"]), per_order, ["canonical_order_id"])
+    links = lookup(links, per_payment, ["transaction_id"])
+    links = lookup(links, per_order, ["canonical_order_id"], stand_in=transactions)
     joined_rows = F.coalesce("orders", F.lit(1)) * F.coalesce("disputes", F.lit(1))
     return links.agg(
         F.count("*").alias("transaction_rows"),

@@ -1,28 +1,31 @@
 """Exact quantiles of whole columns, without sorting or shuffling the rows.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Here a sketch only narrows
-down where a wanted rank lies. A further pass counts the values below that bracket exactly and
-either narrows it again or, once it is small, fetches what is inside. Every pass serves all
-columns and ranks at once and shrinks a bracket about 250-fold, so ten million values take two
-passes and a trillion take five.
+Spark's exact ``percentile`` gathers every distinct value in one task. Here a first pass counts
+the values in bins about 1% wide, and each further pass splits only the bins that hold a wanted
+rank, until the rank falls on a bin's smallest or largest value. A pass serves all columns and
+ranks at once, and only bin counts leave the executors. A million values take two passes and a
+trillion about four.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import column
-from riskframe.operators.frames import small_frame
+from riskframe.functions.columns import as_doubles, double_literals
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
 
-GRID_STEPS = 1_000
-MAX_FETCHED_VALUES = 50_000
+_BINS_PER_DOUBLING = 64
+_BINS_PER_SPLIT = 4_096
+_BIN_PER_VALUE = 2.0**60
+_BELOW_LOWEST_EXPONENT = -1_100
 
 
 @dataclass(frozen=True)
@@ -58,81 +61,48 @@ def neighbouring_ranks(count: int, share: Fraction) -> tuple[int, int, Fraction]
     return math.floor(position), math.ceil(position), position % 1
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """A closed range of a column's values with at most ``size`` of them strictly inside."""
+class _Bin(NamedTuple):
+    """``size`` consecutive values of a sorted column, from ``low`` to ``high``."""
 
     name: str
+    first_rank: int
+    size: int
     low: float
     high: float
-    size: int
-
-    def narrow(self, grid: Sequence[float], count: int, rank: int) -> "_Bracket":
-        """The part around a rank of the ``count`` sketched values, with a grid step of margin."""
-        step = rank * GRID_STEPS // count
-        margin = 1 + GRID_STEPS // count
-        low = grid[step - margin] if step > margin else self.low
-        high = grid[step + 1 + margin] if step + 1 + margin < GRID_STEPS else self.high
-        return _Bracket(self.name, low, high, count * (2 * margin + 2) // GRID_STEPS)
-
-    @property
-    def is_small(self) -> bool:
-        return self.size <= MAX_FETCHED_VALUES
-
 
-def _sketch(value: Column) -> Column:
-    """Approximate quantiles on an even grid, each off by a fifth of a grid step at most."""
-    shares = ",".join(f"{step / GRID_STEPS}D" for step in range(GRID_STEPS + 1))
-    return F.percentile_approx(value, F.split(F.lit(shares), ",").cast("array<double>"), 5 * GRID_STEPS)
+    def value_at(self, rank: int) -> float | None:
+        """The value at a rank inside this bin, if the bin's ends tell it."""
+        if rank == self.first_rank or self.low == self.high:
+            return self.low
+        return self.high if rank == self.first_rank + self.size - 1 else None
 
 
 class OrderStatistics:
-    """Exact order statistics of numeric expressions over the same rows, ignoring nulls.
+    """Exact order statistics of numeric columns, ignoring nulls.
 
     The rows are read several times, so materialize them if they are costly.
     """
 
-    def __init__(self, rows: DataFrame, values: Mapping[str, Column]):
-        self._values = {name: F.col(f"value_{index}") for index, name in enumerate(values)}
-        self._rows = rows.select(
-            *(
-                value.cast("double").alias(f"value_{index}")
-                for index, value in enumerate(values.values())
-            )
-        )
-        summaries = [F.struct(F.count(value), _sketch(value)) for value in self._values.values()]
-        found = self._rows.agg(*summaries).first() if summaries else ()
-        self.counts: dict[str, int] = {name: count for name, (count, _) in zip(values, found)}
-        self._grids = {name: grid for name, (_, grid) in zip(values, found)}
+    def __init__(self, rows: DataFrame, names: Sequence[str]):
+        self._rows = rows
+        value = F.col("value")
+        magnitude = F.rint((F.log2(F.abs(value)) - _BELOW_LOWEST_EXPONENT) * _BINS_PER_DOUBLING)
+        bin_number = F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+        columns = [_Bin(name, 0, 0, -math.inf, math.inf) for name in names]
+        self._bins = dict(zip(names, self._count_bins(columns, value.isNotNull(), bin_number)))
+        self.counts = {name: sum(each.size for each in self._bins[name]) for name in names}
 
     def at_ranks(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
-        """The value at each (name, rank), counting ranks from 0 in ascending order."""
-        pending = {}
-        for name, rank in wanted:
-            everything = _Bracket(name, -math.inf, math.inf, self.counts[name])
-            pending[name, rank] = everything.narrow(self._grids[name], everything.size, rank)
-
-        found = {}
-        while pending:
-            brackets = list(dict.fromkeys(pending.values()))
-            scans = dict(zip(brackets, self._rows.agg(*map(self._scan, brackets)).first()))
-            unresolved = {}
-            for target, bracket in pending.items():
-                up_to_low, inside, values = scans[bracket]
-                offset = target[1] - up_to_low
-                if offset < 0:
-                    found[target] = bracket.low
-                elif offset >= inside:
-                    found[target] = bracket.high
-                elif bracket.is_small:
-                    found[target] = values[offset]
-                else:
-                    unresolved[target] = bracket.narrow(values, inside, offset)
-            pending = unresolved
-        return found
+        """The value at each (column, rank), counting ranks from 0 in ascending order."""
+        holders = {(name, rank): _holder(self._bins[name], rank) for name, rank in wanted}
+        while unknown := [key for key, each in holders.items() if each.value_at(key[1]) is None]:
+            parts = self._split(list(dict.fromkeys(holders[key] for key in unknown)))
+            for key in unknown:
+                holders[key] = _holder(parts[holders[key]], key[1])
+        return {key: each.value_at(key[1]) for key, each in holders.items()}
 
     def quantiles(self, shares: Sequence[Fraction]) -> dict[str, list[Quantile]]:
-        """The linearly interpolated quantiles of every expression that has a value."""
+        """The linearly interpolated quantiles of every column that has a value."""
         places = {
             name: [neighbouring_ranks(count, share) for share in shares]
             for name, count in self.counts.items()
@@ -149,36 +119,46 @@ class OrderStatistics:
             for name in places
         }
 
-    def _scan(self, bracket: _Bracket) -> Column:
-        value = self._values[bracket.name]
-        inside = F.when((value > bracket.low) & (value < bracket.high), value)
-        content = F.sort_array(F.collect_list(inside)) if bracket.is_small else _sketch(inside)
-        return F.struct(F.count_if(value <= bracket.low), F.count(inside), content)
+    def _split(self, wholes: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
+        def per_whole(values: Iterable[float]) -> Column:
+            return F.get(double_literals(values), "index")
+
+        value = F.col("value")
+        low, high = per_whole(each.low for each in wholes), per_whole(each.high for each in wholes)
+        steps = per_whole(
+            _BINS_PER_SPLIT if each.size > _BINS_PER_SPLIT else _BIN_PER_VALUE for each in wholes
+        )
+        bin_number = F.rint((value - low) / (high - low) * steps)
+        return dict(zip(wholes, self._count_bins(wholes, value.between(low, high), bin_number)))
+
+    def _count_bins(
+        self, wholes: Sequence[_Bin], is_inside: Column, bin_number: Column
+    ) -> list[list[_Bin]]:
+        """The bins of each whole in ascending order. Their number does not grow with the rows."""
+        if not wholes:
+            return []
+        values = F.posexplode(as_doubles(each.name for each in wholes)).alias("index", "value")
+        counted = (
+            self._rows.select(values)
+            .where(is_inside)
+            .groupBy("index", bin_number.alias("bin"))
+            .agg(F.count("*"), F.min("value"), F.max("value"))
+            .toArrow()
+        )
+        parts: list[list[_Bin]] = [[] for _ in wholes]
+        next_ranks = [each.first_rank for each in wholes]
+        for index, _, size, low, high in sorted(zip(*counted.to_pydict().values())):
+            parts[index].append(_Bin(wholes[index].name, next_ranks[index], size, low, high))
+            next_ranks[index] += size
+        return parts
+
+
+def _holder(bins: Sequence[_Bin], rank: int) -> _Bin:
+    return bins[bisect_right(bins, rank, key=lambda each: each.first_rank) - 1]
 
 
 def exact_quantiles(
     rows: DataFrame, names: Sequence[str], shares: Sequence[Fraction]
 ) -> dict[str, list[Quantile]]:
     """The interpolated quantiles of the named columns. Columns without a value are left out."""
-    return OrderStatistics(rows, {name: column(name) for name in names}).quantiles(shares)
-
-
-def profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per column with its counts, mean, sample deviation, extremes and exact quartiles."""
-    quartiles = exact_quantiles(rows, names, QUARTILES)
-
-    def moments(name: str) -> Column:
-        value = column(name).cast("double")
-        counts = F.count(value), F.count_if(value.isNull())
-        return F.struct(*counts, F.avg(value), F.stddev_samp(value), F.min(value), F.max(value))
-
-    lines = []
-    for name, (*leading, maximum) in zip(names, rows.agg(*map(moments, names)).first()):
-        middle = [each.value for each in quartiles[name]] if name in quartiles else [None] * 3
-        lines.append((name, *leading, *middle, maximum))
-    return small_frame(
-        rows.sparkSession,
-        lines,
-        "feature string, value_count bigint, null_count bigint, mean double, std double, "
-        "minimum double, p25 double, p50 double, p75 double, maximum double",
-    )
+    return OrderStatistics(rows, names).quantiles(shares)

@@ -6,7 +6,6 @@ slice, and each slice adds what the other slices of its group contribute, taken
 table of per-slice totals. Rows are still shuffled only once.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -79,23 +78,21 @@ def running_totals(
     groups: Sequence[str],
     order: Sequence[Column],
     *steps: Mapping[str, Running],
+    stand_in: DataFrame | None = None,
+    has_ties: bool = True,
 ) -> DataFrame:
     """Add one column per entry of each step; a step may use the columns of the steps before it.
 
     ``order`` holds plain ascending keys, nulls first: negate a number to descend, and see
-    ``nulls_last``. Rows tied on all keys follow one another in any order. Null is a group like
-    any other. ``rows`` is evaluated more than once, so materialize it if it is costly.
+    ``nulls_last``. Rows tied on all keys follow one another in any order; ``has_ties=False``
+    promises that there are none. Null is a group like any other.
+
+    ``rows`` is evaluated more than once and must give the same keys each time. If it is costly,
+    pass a ``stand_in``, a cheaper frame with about the same keys, to be sampled in its place.
     """
-    sliced = _slice_hot_groups(rows, groups, order)
+    sliced = _slice_hot_groups(rows, stand_in or rows, groups, order, has_ties)
     if sliced is None:
-        for step in steps:
-            rows = rows.withColumns(
-                {
-                    name: total.merge(F.lit(None), _over(total, total.value, groups, order))
-                    for name, total in step.items()
-                }
-            )
-        return rows
+        return window_totals(rows, groups, order, *steps)
 
     rows, is_hot = sliced
     for step in steps:
@@ -103,13 +100,26 @@ def running_totals(
     return rows.drop(_SLICE, _TIE_BREAK)
 
 
+def window_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], *steps: Mapping[str, Running]
+) -> DataFrame:
+    """``running_totals`` for groups that are known to be small, as one plain window."""
+    for step in steps:
+        rows = rows.withColumns(
+            {
+                name: total.merge(F.lit(None), _over(total, total.value, groups, order))
+                for name, total in step.items()
+            }
+        )
+    return rows
+
+
 def _window(partition: Sequence[str], order: Sequence[Column], reach: _Reach) -> WindowSpec:
-    keys = list(order) or [F.col(partition[0])]
-    if reach is _Reach.LATER:
-        # Spark recomputes a shrinking frame for every row; a growing one takes linear time.
-        keys = [key.desc() for key in keys]
+    # Spark recomputes a shrinking frame for every row; a growing one takes linear time.
+    keys = [key.desc() for key in order] if reach is _Reach.LATER else order
     last = Window.unboundedFollowing if reach is _Reach.ALL else -1
-    return Window.partitionBy(*partition).orderBy(*keys).rowsBetween(Window.unboundedPreceding, last)
+    ordered = Window.partitionBy(*partition).orderBy(*keys)
+    return ordered.rowsBetween(Window.unboundedPreceding, last)
 
 
 def _over(
@@ -140,7 +150,7 @@ def _add_sliced_step(
             for name, total in step.items()
         ),
     )
-    # One row per slice of a hot group: at most MAX_PIECES + MAX_HOT_KEYS rows at any data size.
+    # One row per slice of a hot group: about MAX_PIECES + MAX_HOT_KEYS rows at the very most.
     same_slice = (group == F.col("_rest_group")) & (F.col(_SLICE) == F.col("_rest_slice"))
     merged = {
         name: total.merge(F.col(f"_rest_of_{name}"), _over(total, total.value, partition, order))
@@ -150,26 +160,29 @@ def _add_sliced_step(
 
 
 def _slice_hot_groups(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column]
+    rows: DataFrame,
+    stand_in: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    has_ties: bool,
 ) -> tuple[DataFrame, Column] | None:
     """The rows with their slice number and the test for a hot group; None if no group is hot."""
     if groups:
-        hot = hot_keys(rows, F.xxhash64(*groups))
+        hot = hot_keys(stand_in, F.xxhash64(*groups))
         hot_count, is_hot = sum(hot.values()), is_among(F.xxhash64(*groups), hot)
     else:
-        hot_count, is_hot = rows.count(), F.lit(True)
+        hot_count, is_hot = stand_in.count() or 1, F.lit(True)
     if not hot_count:
         return None
 
-    slices = piece_count(rows.sparkSession, hot_count)
-    rate = min(1.0, slices * _SAMPLES_PER_SLICE / hot_count)
+    rate = min(1.0, piece_count(rows.sparkSession, hot_count) * _SAMPLES_PER_SLICE / hot_count)
     keys = [*map(F.col, groups), *order]
-    cuts = _sample_cuts(rows.where(is_hot), keys, rate, slices)
-    if any(count > 1 for count in Counter(cuts).values()):
+    cuts = _sample_cuts(stand_in.where(is_hot), keys, rate)
+    if has_ties and len(set(cuts)) < len(cuts):
         # Rows tied on every key fill more than a slice. Only a stored random key can part them.
         rows = materialize(rows.withColumn(_TIE_BREAK, F.rand(SEED + 1)))
         keys.append(F.col(_TIE_BREAK))
-        cuts = _sample_cuts(rows.where(is_hot), keys, rate, slices)
+        cuts = _sample_cuts(rows.where(is_hot), keys, rate)
     return rows.withColumn(_SLICE, F.when(is_hot, _count_cuts_reached(rows, keys, cuts))), is_hot
 
 
@@ -177,13 +190,12 @@ def _sort_key(keys: Sequence[Column]) -> Column:
     return F.struct(*(key.alias(f"key_{index}") for index, key in enumerate(keys)))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[Column], rate: float, slices: int) -> list[str]:
+def _sample_cuts(rows: DataFrame, keys: Sequence[Column], rate: float) -> list[str]:
     """Ascending sort keys, as JSON, that cut the rows into about equal slices."""
     sample = rows.select(_sort_key(keys).alias("key")).sample(fraction=rate, seed=SEED)
     ordered = F.sort_array(F.collect_list("key"))
-    texts = sample.agg(F.transform(ordered, lambda key: F.to_json(key, _EXACT_JSON))).first()[0]
-    positions = {len(texts) * index // slices for index in range(1, slices)}
-    return [text for position, text in enumerate(texts) if position in positions]
+    cuts = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    return sample.agg(F.transform(cuts, lambda key: F.to_json(key, _EXACT_JSON))).first()[0]
 
 
 def _count_cuts_reached(rows: DataFrame, keys: Sequence[Column], cuts: Sequence[str]) -> Column:

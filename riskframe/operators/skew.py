@@ -1,4 +1,4 @@
-"""Find the keys that hold too many rows for one task.
+"""Tell how large a frame is and which of its keys hold too many rows for one task.
 
 The findings only steer how work is spread. Results never depend on them.
 """
@@ -14,13 +14,19 @@ from riskframe.session import SEED, parallelism
 HOT_ROWS_SETTING = "spark.riskframe.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
-# A key outside the largest 10,000 holds under 0.01% of the rows, so it needs no splitting.
-MAX_HOT_KEYS = 10_000
+# A key outside the largest 4,000 holds under 0.025% of the rows, so it needs no splitting.
+MAX_HOT_KEYS = 4_000
 MAX_PIECES = 32_768
 _SAMPLES_PER_HOT_KEY = 40
 _PIECES_PER_TASK = 4
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the frame passes the size check by which Spark decides to broadcast it."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is split over several tasks."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
