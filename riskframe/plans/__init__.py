@@ -1 +1,5 @@
-"""Batch jobs: they read inputs, combine operators and save their outputs in a workspace."""
+"""Batch jobs. Each takes a session and a ``source`` of tables and returns a DataFrame.
+
+Jobs that save something also take an ``output`` folder. Without one they use a throwaway folder
+that lasts until the application ends.
+"""

@@ -1 +1,8 @@
-"""Structured Streaming jobs that keep decisions, labels and history current."""
+"""Structured Streaming jobs that keep decisions, labels and history current.
+
+Each job watches the files of its source tables. By default it works off what has arrived, stops,
+and returns its table; started again on the same output folder, it goes on from its checkpoint.
+``files_per_batch`` bounds a micro-batch, and ``poll_seconds`` keeps the job running.
+
+Disputes may arrive any time after their payment, so no job sets a watermark or drops a late row.
+"""
