@@ -6,7 +6,7 @@ that must be checked record by record go through these expressions instead.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
 
 # Whole-field spellings of a missing value.
 MISSING_TOKENS = (
@@ -70,8 +70,7 @@ def unquote(field: Column) -> Column:
 
 def missing_to_null(text: Column) -> Column:
     """The text, or null if it spells a missing value."""
-    tokens = F.split(F.lit(",".join(MISSING_TOKENS)), ",")
-    return F.when(~F.array_contains(tokens, text), text)
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def has_form(text: Column, data_type: DataType) -> Column:
@@ -79,8 +78,6 @@ def has_form(text: Column, data_type: DataType) -> Column:
     return text.rlike(rf"\A{_FORMS[data_type]}\z")
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """The text as a value of the type, or null if it lacks the form or is no real date."""
-    if data_type == StringType():
-        return text
-    return F.when(has_form(text, data_type), text.try_cast(data_type))
+def parse_time(text: Column) -> Column:
+    """The text as a timestamp, or null if it lacks the form or is no real date and time."""
+    return F.when(has_form(text, TimestampNTZType()), text.try_cast(TimestampNTZType()))

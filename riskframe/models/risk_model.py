@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import as_doubles, quoted
+from riskframe.functions.columns import as_doubles, double_literals, quoted
 from riskframe.models.logistic import logistic_probability
 from riskframe.operators.classification import predicted_label
 from riskframe.operators.features import (
@@ -19,7 +19,7 @@ from riskframe.operators.features import (
     FeatureEncoding,
 )
 from riskframe.operators.frames import collect_at_most, small_frame
-from riskframe.operators.review import decision_at
+from riskframe.operators.review import ESCALATE, decision_at
 from riskframe.operators.scaling import fill_missing
 from riskframe.operators.vocabulary import MAX_FLAGS, MISSING_LEVEL, Vocabulary
 from riskframe.session import concurrently
@@ -100,26 +100,28 @@ class RiskModel:
         )
 
     def explain(self, decisions: DataFrame, count: int = TOP_FACTORS) -> DataFrame:
-        """For each row of ``decide``, the ``count`` features that raised its risk the most.
+        """For each escalated row of ``decide``, the features that raised its risk the most.
 
         Each row is ranked within itself, so nothing is shuffled and ids need not be unique.
         """
-        columns = self.feature_columns
-        pulls = (f"{-self.coefficients[n]!r}D * double({quoted(columns[n])})" for n in columns)
-        terms = F.arrays_zip(
-            F.expr(f"array({', '.join(pulls)})").alias("negated"),
-            F.lit(list(columns)).alias("feature"),
-            as_doubles(columns.values()).alias("feature_value"),
-        )
-        strongest = F.posexplode(F.slice(F.sort_array(terms), 1, count)).alias("index", "term")
-        factors = decisions.select("transaction_id", "order_id", SCORE, strongest)
-        return factors.where(F.col("term.negated") < 0).select(
-            "transaction_id",
-            "order_id",
-            SCORE,
-            (F.col("index") + 1).alias("position"),
-            "term.feature",
-            "term.feature_value",
+        names, columns = zip(*sorted(self.feature_columns.items()))
+        coefficients = double_literals(self.coefficients[name] for name in names)
+
+        def raising_term(value: Column, index: Column) -> Column:
+            # Ascending order puts the largest contribution first, and of equal ones the first name.
+            negated = -value * coefficients[index]
+            term = F.struct(negated.alias("negated"), index.alias("index"), value.alias("value"))
+            return F.when(negated < 0, term)
+
+        terms = F.sort_array(F.array_compact(F.transform(as_doubles(columns), raising_term)))
+        strongest = F.when(F.col(DECISION) == ESCALATE, F.slice(terms, 1, count))
+        kept = ("transaction_id", "order_id", SCORE)
+        factors = decisions.select(*kept, F.posexplode(strongest).alias("place", "term"))
+        return factors.select(
+            *kept,
+            (F.col("place") + 1).alias("position"),
+            F.get(F.lit(list(names)), "term.index").alias("feature"),
+            F.col("term.value").alias("feature_value"),
             (-F.col("term.negated")).alias("contribution"),
         )
 

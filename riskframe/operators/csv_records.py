@@ -64,7 +64,6 @@ def assemble_records(lines: DataFrame) -> DataFrame:
             "opener": max_before(F.when(~stays, F.col("line_no"))),
             "ending": min_after(F.when(~stays, F.struct("line_no", "closes"))),
         },
-        has_ties=False,
     )
     is_inside = (or_zero("setter.parity") + F.col("flips_before")) % 2 == 1
     continues = is_inside & (closes | (stays & F.col("ending.closes")))

@@ -15,7 +15,7 @@ from riskframe.functions.columns import or_zero
 from riskframe.functions.csv_fields import (
     has_form,
     missing_to_null,
-    parse_field,
+    parse_time,
     split_fields,
     unquote,
 )
@@ -45,46 +45,51 @@ def _headers(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") == 0).select("file_name", names.alias("names"))
 
 
+def _fields_split_once() -> Column:
+    """A record's fields. Generating them keeps the optimizer from repeating the split."""
+    return F.explode(F.array(split_fields(F.col("record_text"))))
+
+
 def _has_required_columns(specs: Sequence[TableSpec]) -> Column:
     required = _per_table(specs, lambda spec: list(spec.required))
     return F.array_size(F.array_except(required, "names")).eqNullSafe(0)
 
 
-def _judge(records: DataFrame, headers: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Add the typed columns of all the tables, the record's ``outcome`` and ``has_bad_time``."""
+def _check(records: DataFrame, headers: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Add ``outcome``, and for 'ok' records the tables' typed columns and ``has_bad_time``."""
     types = {name: kind for spec in specs for name, kind in spec.types.items()}
     own_names = _per_table(specs, lambda spec: [n if n in spec.types else None for n in types])
+    places = F.transform(own_names, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = headers.where(_has_required_columns(specs)).select(
-        "file_name",
-        F.array_size("names").alias("field_count"),
-        F.transform(own_names, lambda name: F.array_position("names", name).cast("int") - 1).alias(
-            "places"
-        ),
+        "file_name", F.array_size("names").alias("field_count"), places.alias("places")
     )
-    # Generating the split fields keeps the optimizer from repeating the split for every column.
-    fields = F.explode(F.array(split_fields(F.col("record_text"))))
-    rows = lookup(records, with_known_size(layouts), ["file_name"]).withColumn("fields", fields)
-
-    texts = {name: f"text_{index}" for index, name in enumerate(types)}
-    rows = rows.withColumns(
-        {text: F.expr(f"get(fields, places[{index}])") for index, text in enumerate(texts.values())}
+    cleaned = F.transform("places", lambda place: unquote(F.get("fields", place)))
+    rows = (
+        lookup(records, with_known_size(layouts), ["file_name"])
+        .withColumn("fields", _fields_split_once())
+        .withColumn("texts", F.transform(cleaned, missing_to_null))
     )
-    for clean in (unquote, missing_to_null):
-        rows = rows.withColumns({text: clean(F.expr(text)) for text in texts.values()})
-    rows = rows.withColumns({name: parse_field(F.expr(texts[name]), types[name]) for name in types})
-
-    def any_unreadable(*kinds: object) -> Column:
-        failed = (f"isnull({n}) and isnotnull({texts[n]})" for n in types if types[n] in kinds)
-        return F.expr(" or ".join(failed) or "false")
 
+    texts = {name: F.expr(f"get(texts, {index})") for index, name in enumerate(types)}
+    numbers = [name for name, kind in types.items() if kind in (BIGINT, DOUBLE)]
+    times = [name for name, kind in types.items() if kind == TIMESTAMP]
     outcome = (
         F.when(F.isnull("field_count"), REJECTED_FILE)
         .when(~F.array_size("fields").eqNullSafe(F.col("field_count")), MALFORMED)
-        .when(any_unreadable(BIGINT, DOUBLE), BAD_NUMBER)
+        .when(_any_of(~has_form(texts[name], types[name]) for name in numbers), BAD_NUMBER)
         .otherwise(OK)
     )
-    verdicts = outcome.alias("outcome"), any_unreadable(TIMESTAMP).alias("has_bad_time")
-    return rows.select(*records.columns, *verdicts, *types)
+    values = {
+        name: parse_time(text) if name in times else text.try_cast(types[name])
+        for name, text in texts.items()
+    }
+    has_bad_time = _any_of(F.isnull(name) & texts[name].isNotNull() for name in times)
+    return (
+        rows.withColumn("outcome", outcome)
+        .withColumn("texts", F.when(F.col("outcome") == OK, F.col("texts")))
+        .withColumns(values)
+        .select(*records.columns, "outcome", has_bad_time.alias("has_bad_time"), *types)
+    )
 
 
 def parse_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -96,17 +101,13 @@ def parse_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     becomes null and leaves a record 'ok'.
     """
     records = records.where(_any_of(map(_belongs_to, specs)))
-    judged = _judge(records.where(F.col("record_no") > 0), _headers(records), specs)
-    is_ok = F.col("outcome") == OK
-    names = dict.fromkeys(name for spec in specs for name in spec.columns)
-    parsed = judged.withColumns(
+    checked = _check(records.where(F.col("record_no") > 0), _headers(records), specs)
+    return checked.drop("has_bad_time").withColumns(
         {
             "source": _per_table(specs, lambda spec: spec.export_name),
-            "record_text": F.when(~is_ok, F.col("record_text")),
-            **{name: F.when(is_ok, F.expr(name)) for name in names},
+            "record_text": F.when(F.col("outcome") != OK, F.col("record_text")),
         }
     )
-    return parsed.drop("has_bad_time")
 
 
 def accepted_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -133,8 +134,8 @@ def validate_files(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         "bad_time_records": (outcome == OK) & F.col("has_bad_time"),
     }
     counts = [F.count_if(is_data & holds).alias(name) for name, holds in conditions.items()]
-    judged = _judge(records, headers, specs)
-    files = judged.groupBy("file_name").agg(F.count_if(is_data).alias("records"), *counts)
+    checked = _check(records, headers, specs)
+    files = checked.groupBy("file_name").agg(F.count_if(is_data).alias("records"), *counts)
 
     declared = _per_table(specs, lambda spec: spec.columns)
     names = F.coalesce("names", F.array().cast("array<string>"))
@@ -156,9 +157,8 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
     As in readers without a nullable integer, whole numbers with a gap make a double column.
     """
-    split = records.where(F.col("record_no") > 0).select(
-        "file_name", F.explode(F.array(split_fields(F.col("record_text")))).alias("fields")
-    )
+    data = records.where(F.col("record_no") > 0)
+    split = data.select("file_name", _fields_split_once().alias("fields"))
     sized = split.withColumn("field_count", F.array_size("fields"))
     fields = sized.select("*", F.posexplode("fields").alias("position", "text")).drop("fields")
     for clean in (unquote, missing_to_null):

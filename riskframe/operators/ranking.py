@@ -19,6 +19,7 @@ from riskframe.operators.running import (
     window_totals,
 )
 from riskframe.sources.schemas import ACTUAL, SCORE
+from riskframe.sources.scratch import materialize
 
 
 def is_positive() -> Column:
@@ -51,7 +52,7 @@ def thresholds(
     if few_scores:
         above = window_totals(per_score, groups, falling, totals)
     else:
-        above = running_totals(per_score, groups, falling, totals, stand_in=cases, has_ties=False)
+        above = running_totals(materialize(per_score), groups, falling, totals)
     return above.withColumns(
         {
             "true_positives": F.col("true_positives") + F.col("positives"),

@@ -97,7 +97,6 @@ def review_queues(
             "_upper": group_max(F.when(rank == last_reviewed, F.col(SCORE))),
             "_lower": group_max(F.when(rank == last_reviewed + 1, F.col(SCORE))),
         },
-        has_ties=False,
     )
     upper, lower = F.col("_upper"), F.coalesce("_lower", "_upper")
     cutoff = _interpolate(upper, lower, scaled_rank, share.denominator)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskframe.functions.columns import or_zero
+from riskframe.operators.search import with_count_below
 from riskframe.operators.skew import hot_keys, is_among, piece_count
 from riskframe.session import SEED
 from riskframe.sources.scratch import materialize
 
-_SLICE = "_slice"
-_TIE_BREAK = "_tie_break"
+_SLICE, _SORT_KEY, _TIE_BREAK = "_slice", "_sort_key", "_tie_break"
 _SAMPLES_PER_SLICE = 16
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -79,18 +79,17 @@ def running_totals(
     order: Sequence[Column],
     *steps: Mapping[str, Running],
     stand_in: DataFrame | None = None,
-    has_ties: bool = True,
 ) -> DataFrame:
     """Add one column per entry of each step; a step may use the columns of the steps before it.
 
     ``order`` holds plain ascending keys, nulls first: negate a number to descend, and see
-    ``nulls_last``. Rows tied on all keys follow one another in any order; ``has_ties=False``
-    promises that there are none. Null is a group like any other.
+    ``nulls_last``. Rows tied on all keys follow one another in any order. Null is a group like
+    any other.
 
     ``rows`` is evaluated more than once and must give the same keys each time. If it is costly,
     pass a ``stand_in``, a cheaper frame with about the same keys, to be sampled in its place.
     """
-    sliced = _slice_hot_groups(rows, stand_in or rows, groups, order, has_ties)
+    sliced = _slice_hot_groups(rows, stand_in or rows, groups, order)
     if sliced is None:
         return window_totals(rows, groups, order, *steps)
 
@@ -160,11 +159,7 @@ def _add_sliced_step(
 
 
 def _slice_hot_groups(
-    rows: DataFrame,
-    stand_in: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    has_ties: bool,
+    rows: DataFrame, stand_in: DataFrame, groups: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, Column] | None:
     """The rows with their slice number and the test for a hot group; None if no group is hot."""
     if groups:
@@ -178,12 +173,16 @@ def _slice_hot_groups(
     rate = min(1.0, piece_count(rows.sparkSession, hot_count) * _SAMPLES_PER_SLICE / hot_count)
     keys = [*map(F.col, groups), *order]
     cuts = _sample_cuts(stand_in.where(is_hot), keys, rate)
-    if has_ties and len(set(cuts)) < len(cuts):
+    if len(set(cuts)) < len(cuts):
         # Rows tied on every key fill more than a slice. Only a stored random key can part them.
         rows = materialize(rows.withColumn(_TIE_BREAK, F.rand(SEED + 1)))
         keys.append(F.col(_TIE_BREAK))
         cuts = _sample_cuts(rows.where(is_hot), keys, rate)
-    return rows.withColumn(_SLICE, F.when(is_hot, _count_cuts_reached(rows, keys, cuts))), is_hot
+    keyed = rows.withColumn(_SORT_KEY, F.when(is_hot, _sort_key(keys)))
+    table_type = ArrayType(keyed.schema[_SORT_KEY].dataType)
+    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), table_type, _EXACT_JSON)
+    sliced = with_count_below(keyed, _SLICE, table, len(cuts), F.col(_SORT_KEY))
+    return sliced.drop(_SORT_KEY), is_hot
 
 
 def _sort_key(keys: Sequence[Column]) -> Column:
@@ -196,16 +195,3 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[Column], rate: float) -> list[s
     ordered = F.sort_array(F.collect_list("key"))
     cuts = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     return sample.agg(F.transform(cuts, lambda key: F.to_json(key, _EXACT_JSON))).first()[0]
-
-
-def _count_cuts_reached(rows: DataFrame, keys: Sequence[Column], cuts: Sequence[str]) -> Column:
-    """How many cuts are at or below a row's sort key, by binary search."""
-    key = _sort_key(keys)
-    key_type = rows.select(key).schema[0].dataType
-    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _EXACT_JSON)
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length() or 1))]
-
-    def advance(reached: Column, stride: Column) -> Column:
-        return F.when(F.get(table, reached + stride - 1) <= key, reached + stride).otherwise(reached)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

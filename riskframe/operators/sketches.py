@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_doubles, double_literals, indicator, or_zero
@@ -11,6 +11,7 @@ from riskframe.operators.frames import small_frame, union_all
 from riskframe.operators.joins import lookup, with_known_size
 from riskframe.operators.ranking import curve_areas, is_positive, thresholds
 from riskframe.operators.review import REVIEW_SHARE
+from riskframe.operators.search import with_count_below
 from riskframe.sources.schemas import ACTUAL, SCORE
 
 # A sketched quantile is off by at most one part in this many of the ranks.
@@ -18,8 +19,7 @@ QUANTILE_ACCURACY = 5_000
 DISTINCT_COUNT_ERROR = 0.01
 NAMED_QUANTILES = {"p25": 1 / 4, "low_third": 1 / 3, "p50": 1 / 2, "high_third": 2 / 3, "p75": 3 / 4}
 
-_SEARCH_STEPS = 11
-_SCORE_EDGES = 2**_SEARCH_STEPS - 1
+_SCORE_EDGES = 2_047
 
 
 def _per_column(summaries: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -91,17 +91,6 @@ def estimate_cutoffs(
     )
 
 
-def _count_below(rows: DataFrame, ascending: str, value: Column, name: str) -> DataFrame:
-    """Add how many entries of a sorted array are below a value, by a compiled binary search."""
-    below = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for step in reversed(range(_SEARCH_STEPS)):
-        stride = 2**step
-        is_passed = F.get(ascending, below + (stride - 1)) < value
-        rows = rows.withColumn(name, below + F.when(is_passed, stride).otherwise(0))
-    return rows
-
-
 def estimate_ranking_quality(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``ranking_quality`` from two scans, within 0.001 for the AUC and 0.005 for the precision.
 
@@ -113,7 +102,9 @@ def estimate_ranking_quality(cases: DataFrame, groups: Sequence[str]) -> DataFra
     sketch = F.percentile_approx(SCORE, shares, 2 * QUANTILE_ACCURACY).alias("edges")
     edges = with_known_size(cases.where(is_positive()).groupBy(*groups).agg(sketch))
     score = F.col(SCORE)
-    placed = _count_below(lookup(cases, edges, groups), "edges", score, "below")
+    placed = with_count_below(
+        lookup(cases, edges, groups), "below", F.col("edges"), _SCORE_EDGES, score
+    )
     bin_number = 2 * F.col("below") + indicator(F.get("edges", "below") == score)
     binned = placed.select(*groups, ACTUAL, bin_number.alias(SCORE))
     return curve_areas(thresholds(binned, groups, few_scores=True), groups)

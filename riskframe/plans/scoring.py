@@ -1,7 +1,6 @@
 """Jobs that apply a saved model to raw payments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.models.risk_model import TOP_FACTORS, RiskModel
 from riskframe.operators.labels import with_orders
@@ -41,4 +40,4 @@ def case_contributing_factors(
 ) -> DataFrame:
     """Tell analysts which features raised the risk of each escalated payment the most."""
     in_use, decisions = _decide_all(Inputs.of(spark, source), model)
-    return in_use.explain(decisions.where(F.col(SCORE) >= in_use.cutoff), count)
+    return in_use.explain(decisions, count)

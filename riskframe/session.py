@@ -19,6 +19,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, which the code for a wide feature row easily reaches.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
