@@ -24,7 +24,7 @@ from riskframe.operators.frames import small_frame
 from riskframe.operators.scaling import Scaler
 from riskframe.operators.splits import balanced_weight, class_sizes
 from riskframe.session import concurrently
-from riskframe.sources.schemas import BOOLEAN, LABEL
+from riskframe.sources.schemas import LABEL
 from riskframe.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ _PRIOR_HEIGHT = 1e-3
 # Newton's method squares the error in each step, so a step this small leaves about 1e-8.
 _LAST_STEP = 1e-4
 # Too small to matter, but MLlib warns in every pass if there is none.
-_NEGLIGIBLE_PENALTY = 1e-16
+_NEGLIGIBLE_PENALTY = 1e-300
 
 
 def logistic_probability(intercept: float, coefficients: Mapping[str, float]) -> Column:
@@ -84,9 +84,9 @@ class LogisticTrainer:
         """
         names, scaler = self._names if names is None else names, self.scaler
         scales = {name: scaler.scale(name) for name in names if name in scaler.deviations}
-        # The solver always works on scaled columns. Flags are not centred, to keep rows sparse.
-        is_flag = {field.name: field.dataType == BOOLEAN for field in self._training.schema}
-        centres = {name: 0.0 if is_flag[name] else scaler.means[name] for name in scales}
+        # The solver always works on scaled columns. Only those far from zero are centred, which
+        # keeps rare flags sparse and stops an outlier from shifting all other rows.
+        centres = {n: scaler.means[n] if abs(scaler.means[n]) > scales[n] else 0.0 for n in scales}
         heights = [_PRIOR_HEIGHT / (1.0 if standardize else scale) for scale in scales.values()]
         regression = GeneralizedLinearRegression(
             family="binomial",

@@ -135,7 +135,8 @@ def _add_sliced_step(
     step: Mapping[str, Running],
 ) -> DataFrame:
     partition = [*groups, _SLICE]
-    group = F.struct(F.lit(0).alias("_all"), *groups)
+    # Without groups all slices form one, but a constant key would make Spark log warnings.
+    group = F.struct(*groups) if groups else F.col(_SLICE) >= 0
     per_slice = (
         rows.where(is_hot)
         .groupBy(group.alias("_rest_group"), F.col(_SLICE).alias("_rest_slice"))

@@ -63,7 +63,7 @@ def history_events(orders: DataFrame, disputed_orders: DataFrame) -> DataFrame:
             "last_purchase": purchased,
         }
     )
-    known_at = F.when(opened.isNotNull(), F.greatest(purchased, opened))
+    known_at = F.when(purchased.isNotNull() & opened.isNotNull(), F.greatest(purchased, opened))
     disputes = disputed_orders.withColumns({KNOWN_AT: known_at, "disputes": F.lit(1)})
     events = union_all([disputes, purchases])
     return events.select("customer_id", "merchant_id", KNOWN_AT, *_SUMS, "last_purchase")

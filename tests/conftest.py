@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskframe.operators.skew import HOT_ROWS_SETTING
 from riskframe.session import build_session, temporary_settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,13 @@ def small(data_folder: Path) -> str:
     return str(data_folder / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, and small keys are hot."""

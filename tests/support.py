@@ -1,16 +1,20 @@
 """Helpers to build input tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskframe.sources import storage
 from riskframe.sources.schemas import TableSpec
 from riskframe.sources.tables import conform
 from riskframe.statements import statement
@@ -25,11 +29,6 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
     return conform(spark.createDataFrame(arrow_table(spec, rows), spec.schema), spec)
 
 
-def write_table(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
-
-
 def land_file(folder: Path, table_name: str, rows: pa.Table) -> None:
     """Add one more file to a table that is a folder of files."""
     target = folder / f"{table_name}.parquet"
@@ -37,6 +36,20 @@ def land_file(folder: Path, table_name: str, rows: pa.Table) -> None:
     pq.write_table(rows, target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
+def in_parts(rows: pa.Table, count: int) -> list[pa.Table]:
+    """The rows dealt out to several tables."""
+    return [rows.take(np.arange(start, len(rows), count)) for start in range(count)]
+
+
+def write_table(folder: Path, spec: TableSpec, rows: Iterable[Mapping], files: int = 1) -> None:
+    for part in in_parts(arrow_table(spec, rows), files):
+        land_file(folder, spec.name, part)
+
+
+def stored_table(folder: str | Path, spec: TableSpec) -> pa.Table:
+    return pq.read_table(Path(folder) / f"{spec.name}.parquet")
+
+
 def stated_result(name: str, folder: str | Path) -> pa.Table:
     """What the named SQL statement gives over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -87,3 +100,22 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     differences = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return float(np.mean((differences > 0) + (differences == 0) / 2))
+
+
+@contextmanager
+def stopped_before_finishing(pattern: str) -> Iterator[None]:
+    """Expect a job to die after writing the files of a matching output, but before they count."""
+    publish = storage.publish
+
+    def publish_or_stop(spark: SparkSession, draft: str, location: str) -> None:
+        if re.search(pattern, location):
+            raise RuntimeError("stopped on purpose")
+        publish(spark, draft, location)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(storage, "publish", publish_or_stop)
+        yield
+
+
+def files_below(folder: str | Path) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
