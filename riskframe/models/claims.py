@@ -21,7 +21,8 @@ LOST, LOSS_SCORE = "lost", "loss_score"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHED_TERMS = 2**16
 _PENALTY = 0.01
-_TOLERANCE = 1e-4
+# A tighter tolerance more than doubles the passes without improving the held-out AUC.
+_TOLERANCE = 1e-2
 
 
 def is_lost() -> Column:

@@ -96,8 +96,13 @@ class LogisticTrainer:
             tol=_LAST_STEP,
             maxIter=max_iterations,
         )
+        # Scaling all weights leaves the minimiser alone. IRLS derives its starting point from them,
+        # and the large weight of a rare class would put that too far out to converge.
+        sizes = self._class_sizes.values()
+        at_most_one = F.col("weight") * (2 * min(sizes) / sum(sizes))
         with cached(self._observations(centres, scales)) as observations:
-            model = regression.fit(observations.union(self._prior_rows(heights)))
+            augmented = observations.union(self._prior_rows(heights))
+            model = regression.fit(augmented.withColumn("weight", at_most_one))
 
         *slopes, constant = model.coefficients.toArray().tolist()
         fitted = {name: slope / scales[name] for name, slope in zip(scales, slopes)}

@@ -80,6 +80,15 @@ def test_the_fit_converges_on_awkward_columns(spark, column):
     assert list(table.chance) == pytest.approx(list(1 / (1 + np.exp(-slope * centred.x - intercept))), abs=1e-4)
 
 
+def test_the_fit_converges_when_disputes_are_very_rare(spark):
+    generator = np.random.default_rng(3)
+    labels = (np.arange(100_000) < 5).astype(int)
+    table = pd.DataFrame({"label": labels, "x": generator.normal(labels), "z": generator.random(100_000)})
+    fit = LogisticTrainer(spark.createDataFrame(table), ["x", "z"], "label").fit(False, 25)
+    expected = exact_minimiser(table[["x", "z"]], labels)
+    assert [*fit.coefficients.values(), fit.intercept] == pytest.approx(expected, abs=1e-5)
+
+
 def test_training_rows_without_a_class_are_an_error(spark):
     with pytest.raises(FitError, match="is_disputed = 1"):
         LogisticTrainer(spark.range(9).selectExpr("id", "0 as is_disputed"), ["id"])
