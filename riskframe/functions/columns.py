@@ -25,8 +25,9 @@ def as_doubles(names: Iterable[str]) -> Column:
 
 
 def double_literals(values: Iterable[float]) -> Column:
-    """A constant array of finite doubles."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """A constant array of doubles. As one text it stays cheap to plan, however long it is."""
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
 
 
 def local_time(moment: date | str) -> Column:

@@ -73,7 +73,7 @@ class MerchantHistoryStore:
     def _open_timelines(
         self, stored: DataFrame, arrivals: DataFrame, newly_disputed: DataFrame
     ) -> DataFrame:
-        """Each merchant's orders from its earliest change on, after one row that sums up the rest."""
+        """Each merchant's orders from its earliest change on, and one row for all before."""
         sort_time = F.coalesce(PURCHASED_AT, local_time(_END_OF_TIME))
         candidates = narrow_to_keys(stored, "order_id", newly_disputed, "order_id")
         flipped = keep_matches(candidates.where(F.col(LABEL) == 0), newly_disputed)
@@ -90,5 +90,5 @@ class MerchantHistoryStore:
         open_rows = union_all([reopened, arrivals.withColumn("first_load", F.lit(False))])
         all_rows = union_all([stored, arrivals])
         flagged = flag_matches(open_rows, self._disputed.read(), "disputed", stand_in=all_rows)
-        counts = {"is_order": F.lit(True), "orders": F.lit(1), "disputed": indicator(F.col("disputed"))}
-        return union_all([settled, flagged.withColumns(counts)])
+        counts = {"orders": F.lit(1), "disputed": indicator(F.col("disputed"))}
+        return union_all([settled, flagged.withColumns({"is_order": F.lit(True), **counts})])

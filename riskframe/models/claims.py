@@ -1,4 +1,4 @@
-"""Whether the merchant will lose a filed dispute, judged by the buyer's words alone.
+"""Whether the merchant will lose a filed dispute, told from the buyer's words alone.
 
 The text exists only once a dispute is open, so this model is separate from the risk model.
 """
@@ -36,7 +36,9 @@ def _with_terms(claims: DataFrame) -> DataFrame:
     text = F.lower(F.coalesce("claim_text", F.lit("")))
     words = claims.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features"
+    )
     return hashing.transform(pairs.withColumn("terms", F.concat("words", "pairs")))
 
 

@@ -85,7 +85,7 @@ def _forest_interval(rows: DataFrame, names: Sequence[str], trees: int, resample
 def compare_models(
     attached: DataFrame, trees: int = TREES, resamples: int = RESAMPLES
 ) -> DataFrame:
-    """Held-out ROC-AUC of five standardised logistic models and of the forest, with its interval."""
+    """Held-out ROC-AUC of five standardised logistic models and, with its interval, a forest."""
     rows, groups = prepare_features(attached)
     features = {
         model: [name for group in used for name in groups[group]]

@@ -38,8 +38,8 @@ _NEGLIGIBLE_PENALTY = 1e-300
 
 def logistic_probability(intercept: float, coefficients: Mapping[str, float]) -> Column:
     """The probability under a linear model of the named columns, as one SQL expression."""
-    terms = [f"{intercept!r}D"]
-    terms += [f"{value!r}D * double({quoted(name)})" for name, value in sorted(coefficients.items())]
+    products = (f"{coefficients[n]!r}D * double({quoted(n)})" for n in sorted(coefficients))
+    terms = [f"{intercept!r}D", *products]
     while len(terms) > 1:
         # Adding in pairs keeps the expression shallow, however many terms there are.
         terms = [f"({' + '.join(terms[index : index + 2])})" for index in range(0, len(terms), 2)]

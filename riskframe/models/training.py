@@ -1,4 +1,4 @@
-"""Train the production model on a feature table and judge it on the held-out rows."""
+"""Train the production model on a feature table and measure it on the held-out rows."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -71,7 +71,7 @@ class Training:
 
     def top_coefficients(self, count: int = TOP_COEFFICIENTS) -> DataFrame:
         """The features with the largest signed coefficient, which push the risk up most."""
-        rounded = {name: round(value, _REPORTED_DECIMALS) for name, value in self.coefficients.items()}
+        rounded = {n: round(value, _REPORTED_DECIMALS) for n, value in self.coefficients.items()}
         ranked = sorted(rounded, key=lambda name: (-rounded[name], name))[:count]
         return small_frame(
             self.rows.sparkSession,

@@ -19,7 +19,8 @@ def first_cases(trail: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
     Only the id column is scanned in full. The other columns are read where these ids are stored.
     """
     require_columns(trail, ["case_id"], "The audit trail")
-    (last_id,) = trail.select("case_id").orderBy("case_id").limit(count).agg(F.max("case_id")).first()
+    lowest_ids = trail.select("case_id").orderBy("case_id").limit(count)
+    (last_id,) = lowest_ids.agg(F.max("case_id")).first()
     return top_lines(trail.where(F.col("case_id") <= last_id), [F.col("case_id")], count, first=0)
 
 

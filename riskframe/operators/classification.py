@@ -34,7 +34,9 @@ def confusion_matrix(cases: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Four rows per group that count actual against predicted labels, empty cells included."""
     lines = [
         F.struct(
-            F.lit(truth).alias("actual"), F.lit(guess).alias("predicted"), F.col(name).alias("cases")
+            F.lit(truth).alias("actual"),
+            F.lit(guess).alias("predicted"),
+            F.col(name).alias("cases"),
         )
         for (truth, guess), name in _CELLS.items()
     ]

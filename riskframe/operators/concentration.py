@@ -97,7 +97,7 @@ def top_merchants(
 
 
 def rate_noise_test(rates: DataFrame, min_transactions: int = MIN_TRANSACTIONS) -> DataFrame:
-    """Judge each established merchant's dispute count against the overall rate, by a z-test."""
+    """Compare each established merchant's dispute count with the overall rate, by a z-test."""
     merchants = established(rates, min_transactions).withColumn("p", overall_rate(rates).scalar())
     expected = F.col("transaction_count") * F.col("p")
     z_score = F.try_divide(F.col("disputed_count") - expected, F.sqrt(expected * (1 - F.col("p"))))

@@ -41,7 +41,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("line", _LINE_END, "")
     inside_quotes = F.concat(F.lit('"'), text)
-    judged = lines.withColumns(
+    marked = lines.withColumns(
         {
             "arrival": F.monotonically_increasing_id(),
             "opens": is_open_record(text),
@@ -55,7 +55,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     flips, sets = opens & closes, ~stays & ~(opens & closes)
     parity = (indicator(opens) + F.col("flips_before")).alias("parity")
     placed = running_totals(
-        materialize(judged),
+        materialize(marked),
         ["file_name"],
         [F.col("split_start"), F.col("arrival")],
         {"line_no": count_before(), "flips_before": sum_before(indicator(flips))},

@@ -20,10 +20,9 @@ from riskframe.functions.csv_fields import (
     unquote,
 )
 from riskframe.operators.joins import lookup, with_known_size
-from riskframe.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec
+from riskframe.sources.schemas import BIGINT, DOUBLE, RECORD_KEY, STRING, TIMESTAMP, TableSpec
 
 OK, REJECTED_FILE, MALFORMED, BAD_NUMBER = "ok", "rejected_file", "malformed", "bad_number"
-RECORD_KEY = ("file_name", "record_no")
 
 
 def _any_of(conditions: Iterable[Column]) -> Column:

@@ -147,5 +147,5 @@ class FeatureEncoding:
 
     def active_flags(self) -> Column:
         """The names of the flags that are set on a feature row, one per category."""
-        vocabulary = self.vocabulary
-        return F.array(*(flag_name(F.lit(name), vocabulary.decode(name)) for name in vocabulary.levels))
+        categories, decode = self.vocabulary.levels, self.vocabulary.decode
+        return F.array(*(flag_name(F.lit(name), decode(name)) for name in categories))

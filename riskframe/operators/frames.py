@@ -51,6 +51,14 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def name_indexes(summaries: DataFrame, names: Sequence[str], name_column: str) -> DataFrame:
+    """Replace each summary's ``index`` by its name. A name without a summary gets nulls."""
+    schema = f"index int, {name_column} string"
+    stacked = union_all([small_frame(summaries.sparkSession, enumerate(names), schema), summaries])
+    merged = stacked.groupBy("index").agg(*(F.max(n).alias(n) for n in stacked.columns[1:]))
+    return merged.drop("index")
+
+
 def number_lines(report: DataFrame, order: Sequence[Column], first: int = 1) -> DataFrame:
     """Add ``position`` to a report of a few lines, counting in ascending ``order``."""
     keys = [key.alias(f"key_{index}") for index, key in enumerate(order)]

@@ -15,12 +15,16 @@ from riskframe.functions.columns import floor_divide, or_zero, quoted, ratio_or_
 from riskframe.operators.joins import lookup, with_known_size
 from riskframe.operators.ranking import curve_areas, is_positive, thresholds
 from riskframe.operators.running import count_before, group_max, group_sum, running_totals
+from riskframe.operators.sketches import RANK_ERROR, sketch_quantiles
+from riskframe.operators.skew import is_broadcastable
 from riskframe.sources.schemas import ACTUAL, BOOLEAN, CUTOFF, DECISION, SCORE
 
 ESCALATE, RESOLVE = "escalate", "resolve"
 REVIEW_SHARE = Fraction(1, 10)
 MISS_COSTS = (5, 10, 20)
 
+_BAND_MARGIN = 0.0025
+
 
 def decision_at(cutoff: Column | float) -> Column:
     """'escalate' for a score at or above the cutoff, else 'resolve'."""
@@ -35,7 +39,7 @@ def _interpolate(upper: Column, lower: Column, scaled_rank: Column, scale: int)
 def _budget_cutoffs(
     cases: DataFrame, groups: Sequence[str], budgets: range, scale: int
 ) -> DataFrame:
-    """Per group and budget, counted in ``scale``-ths, the cutoff and what reviewing from it gives."""
+    """Per group and budget, counted in ``scale``-ths, the cutoff and what it reviews."""
     reviewed = F.col("true_positives") + F.col("false_positives")
     above = reviewed - F.col("positives") - F.col("negatives")
     total = F.col("all_positives") + F.col("all_negatives")
@@ -69,12 +73,29 @@ def _yield_measures() -> list[Column]:
     ]
 
 
+def _clamped_around_cutoff(cases: DataFrame, groups: Sequence[str], share: Fraction) -> DataFrame:
+    """The cases with every score outside a narrow band around the cutoff moved to the band's edge.
+
+    That leaves the exact cutoff as it is, and only about 0.5% of the distinct scores to shuffle.
+    """
+    if is_broadcastable(cases):
+        return cases
+    band = [min(max(1 - share + offset, 0), 1) for offset in (-_BAND_MARGIN, _BAND_MARGIN)]
+    banded = lookup(cases, with_known_size(sketch_quantiles(cases, groups, SCORE, band)), groups)
+    # The band must hold the two scores next to the cutoff, whatever the sketch's error.
+    room = min(_BAND_MARGIN, float(share), float(1 - share)) - RANK_ERROR
+    low, high = F.col("quantiles")[0], F.col("quantiles")[1]
+    clamped = F.when(F.col("value_count") * room > 3, F.least(F.greatest(SCORE, low), high))
+    return banded.select(*groups, F.coalesce(clamped, SCORE).alias(SCORE))
+
+
 def decide_by_budget(
     cases: DataFrame, groups: Sequence[str], share: Fraction = REVIEW_SHARE
 ) -> DataFrame:
-    """Add the ``cutoff`` of each case's group and the case's ``decision``."""
+    """Add the ``cutoff`` of each case's group and the case's ``decision``. Labels play no role."""
+    unlabelled = _clamped_around_cutoff(cases, groups, share).withColumn(ACTUAL, F.lit(0))
     budget = range(share.numerator, share.numerator + 1)
-    cutoffs = _budget_cutoffs(cases.withColumn(ACTUAL, F.lit(0)), groups, budget, share.denominator)
+    cutoffs = _budget_cutoffs(unlabelled, groups, budget, share.denominator)
     known = with_known_size(cutoffs.select(*groups, CUTOFF, "lowest_reviewed"))
     # Comparing with a real score keeps the rounding of the cutoff out of the decision.
     decision = decision_at(F.col("lowest_reviewed"))

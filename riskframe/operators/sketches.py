@@ -1,110 +1,79 @@
-"""Estimates from mergeable sketches, for when scanning is affordable but shuffling is not."""
+"""Approximate quantiles and distinct counts from one scan.
 
-from collections.abc import Sequence
-from fractions import Fraction
+Spark merges the sketches of all partitions of a group in a single task, which is a bottleneck
+once there are very many partitions. Here they are merged in two levels.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from riskframe.functions.columns import as_doubles, double_literals, indicator, or_zero
-from riskframe.operators.frames import small_frame, union_all
-from riskframe.operators.joins import lookup, with_known_size
-from riskframe.operators.ranking import curve_areas, is_positive, thresholds
-from riskframe.operators.review import REVIEW_SHARE
-from riskframe.operators.search import with_count_below
-from riskframe.sources.schemas import ACTUAL, SCORE
-
-# A sketched quantile is off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 5_000
-DISTINCT_COUNT_ERROR = 0.01
-NAMED_QUANTILES = {"p25": 1 / 4, "low_third": 1 / 3, "p50": 1 / 2, "high_third": 2 / 3, "p75": 3 / 4}
+from collections.abc import Iterable, Sequence
 
-_SCORE_EDGES = 2_047
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from riskframe.functions.columns import double_literals, floor_divide
+from riskframe.operators.running import group_sum, sum_before, window_totals
 
-def _per_column(summaries: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Summaries by column ``index`` with the column's ``name``, also if there were no rows."""
-    listed = small_frame(summaries.sparkSession, enumerate(names), "index int, name string")
-    stacked = union_all([listed, summaries])
-    return stacked.groupBy("index").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+_SHARDS = 256
+_PARTITIONS_PER_SHARD = 64
+_ACCURACY = 10_000
+_GRID_POINTS = 8_000
+_GRID = [(point + 0.5) / _GRID_POINTS for point in range(_GRID_POINTS)]
+_LOG2_KEPT_HASHES = 14
 
+# The largest share of the values by which a sketched quantile's rank can be off.
+RANK_ERROR = 1 / _ACCURACY + 1 / (2 * _GRID_POINTS)
 
-def estimate_quantiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column and named quantile, the exact count of values and the sketched quantile."""
-    shares = double_literals(NAMED_QUANTILES.values())
-    sketched = (
-        rows.select(F.posexplode(as_doubles(names)).alias("index", "value"))
-        .groupBy("index")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-    )
-    quantiles = F.posexplode(F.lit(list(NAMED_QUANTILES))).alias("place", "quantile_name")
-    lines = _per_column(sketched, names).select("*", quantiles)
-    return lines.select(
-        F.col("name").alias("feature"),
-        "quantile_name",
-        or_zero("value_count").alias("value_count"),
-        F.get("estimates", "place").alias("estimate"),
-    )
 
+def _by_shard(rows: DataFrame, groups: Sequence[str], name: str) -> GroupedData:
+    shard = floor_divide(F.spark_partition_id(), _PARTITIONS_PER_SHARD) % _SHARDS
+    return rows.select(*groups, name, shard.alias("shard")).groupBy(*groups, "shard")
 
-def estimate_distinct_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """For every column of the named tables, exact row and null counts and a distinct estimate.
 
-    HyperLogLog++ depends only on the set of values, so repeats and row order change nothing.
-    """
-    names, values = [], []
-    for table, rows in tables.items():
-        exploded = rows.select(F.posexplode(F.array(*rows.columns)).alias("index", "value"))
-        values.append(exploded.withColumn("index", F.col("index") + len(names)))
-        names += [f"{table}.{name}" for name in rows.columns]
-    counts = {
-        "row_count": F.count("*"),
-        "null_count": F.count_if(F.isnull("value")),
-        "distinct_estimate": F.approx_count_distinct("value", DISTINCT_COUNT_ERROR),
-    }
-    sketched = union_all(values).groupBy("index").agg(*(counts[name].alias(name) for name in counts))
-    return _per_column(sketched, names).select(
-        F.col("name").alias("key_name"), *(or_zero(name).alias(name) for name in counts)
+def _weighted_points(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+    """Evenly spaced quantiles of each shard with its ``size``: a bounded number per group."""
+    grid = double_literals(_GRID)
+    shards = _by_shard(rows.where(F.isnotnull(name)), groups, name).agg(
+        F.count("*").alias("size"), F.percentile_approx(name, grid, _ACCURACY).alias("grid")
     )
+    return shards.select(*groups, "size", F.posexplode("grid").alias("point", "value"))
 
 
-def estimate_cutoffs(
-    cases: DataFrame, groups: Sequence[str], share: Fraction = REVIEW_SHARE
+def sketch_quantiles(
+    rows: DataFrame, groups: Sequence[str], name: str, shares: Iterable[float]
 ) -> DataFrame:
-    """Each group's sketched review cutoff, and the exact counts that it escalates and catches."""
-    cutoff = F.percentile_approx(SCORE, float(1 - share), QUANTILE_ACCURACY)
-    cutoffs = with_known_size(cases.groupBy(*groups).agg(cutoff.alias("cutoff")))
-    is_escalated = F.col(SCORE) >= F.col("cutoff")
+    """Per group a column's exact ``value_count``, and a few approximate ``quantiles`` of it."""
     return (
-        lookup(cases, cutoffs, groups)
+        _weighted_points(rows, groups, name)
         .groupBy(*groups)
         .agg(
-            F.count("*").alias("cases"),
-            F.max("cutoff").alias("cutoff"),
-            F.count_if(is_escalated).alias("escalated"),
-            F.count_if(is_escalated & is_positive()).alias("caught"),
-            (F.count_if(is_escalated) / F.count("*")).alias("escalated_share"),
+            F.sum(F.when(F.col("point") == 0, F.col("size"))).alias("value_count"),
+            F.percentile("value", double_literals(shares), F.col("size")).alias("quantiles"),
         )
     )
 
 
-def estimate_ranking_quality(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``ranking_quality`` from two scans, within 0.001 for the AUC and 0.005 for the precision.
+def sketch_edges(rows: DataFrame, groups: Sequence[str], name: str, count: int) -> DataFrame:
+    """Per group up to ``count`` ascending ``edges``: values that cut a column into equal parts."""
+    totals = {"before": sum_before("size"), "total": group_sum("size")}
+    placed = window_totals(_weighted_points(rows, groups, name), groups, [F.col("value")], totals)
+    part = F.floor(F.col("before") / F.col("total") * count)
+    starts = placed.groupBy(*groups, part).agg(F.min("value").alias("edge"))
+    return starts.groupBy(*groups).agg(F.sort_array(F.collect_set("edge")).alias("edges"))
 
-    Scores are binned at sketched quantiles of the positives. Each edge is a bin of its own, which
-    keeps ties exact, and under 0.1% of the positives lie between two edges, however the scores
-    are crowded. Only the order inside those bins is lost.
+
+def sketch_distinct(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+    """Per group the exact ``row_count`` and ``null_count``, and a ``distinct_estimate``.
+
+    The estimate is exact up to 16,384 values and has a standard error of 0.8% beyond. It depends
+    only on the set of values, so repeats and row order change nothing.
     """
-    shares = double_literals(index / (_SCORE_EDGES - 1) for index in range(_SCORE_EDGES))
-    sketch = F.percentile_approx(SCORE, shares, 2 * QUANTILE_ACCURACY).alias("edges")
-    edges = with_known_size(cases.where(is_positive()).groupBy(*groups).agg(sketch))
-    score = F.col(SCORE)
-    placed = with_count_below(
-        lookup(cases, edges, groups), "below", F.col("edges"), _SCORE_EDGES, score
+    shards = _by_shard(rows, groups, name).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull(name)).alias("nulls"),
+        F.theta_sketch_agg(name, _LOG2_KEPT_HASHES).alias("sketch"),
+    )
+    merged = F.theta_union_agg("sketch", _LOG2_KEPT_HASHES)
+    return shards.groupBy(*groups).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("nulls").alias("null_count"),
+        F.theta_sketch_estimate(merged).alias("distinct_estimate"),
     )
-    bin_number = 2 * F.col("below") + indicator(F.get("edges", "below") == score)
-    binned = placed.select(*groups, ACTUAL, bin_number.alias(SCORE))
-    return curve_areas(thresholds(binned, groups, few_scores=True), groups)

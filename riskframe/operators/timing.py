@@ -66,7 +66,8 @@ def daily_timing(timeline: DataFrame) -> DataFrame:
 def timing_summary(timeline: DataFrame) -> DataFrame:
     """One row with the timing counts, their shares and the distribution of both gaps."""
     gaps = materialize(timeline.select(DELIVERED_AT, DELIVERY_GAP, PURCHASE_GAP))
-    profiles = {line.feature: line for line in profile(gaps, [DELIVERY_GAP, PURCHASE_GAP]).collect()}
+    both = profile(gaps, [DELIVERY_GAP, PURCHASE_GAP]).collect()
+    profiles = {line.feature: line for line in both}
 
     def distribution(prefix: str, gap: str) -> list[Column]:
         return [

@@ -38,7 +38,9 @@ def decision_overview(spark: SparkSession, source: Source) -> DataFrame:
     return review.decision_counts(_trail(spark, source))
 
 
-def preview_audit_trail(spark: SparkSession, source: Source, *, count: int = PAGE_SIZE) -> DataFrame:
+def preview_audit_trail(
+    spark: SparkSession, source: Source, *, count: int = PAGE_SIZE
+) -> DataFrame:
     """Show the first cases as whole rows."""
     return cases.first_cases(_trail(spark, source), count)
 

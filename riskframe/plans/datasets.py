@@ -9,6 +9,7 @@ from riskframe.operators import labels
 from riskframe.operators.frames import table_size, union_all
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.schemas import DELIVERED_AT, JOINED, LABEL, PURCHASED_AT, RAW_TABLES
+from riskframe.sources.tables import conform, read_files
 from riskframe.sources.versions import Version
 from riskframe.sources.workspace import Output, Workspace
 
@@ -52,6 +53,18 @@ def build_joined_dataset(spark: SparkSession, source: Source, output: Output = N
     return joined_stage(Inputs.of(spark, source), Workspace.of(spark, output), reuse=False).read()
 
 
+def export_joined_csv(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Save the joined rows as headed CSV in ``joined_csv``, for tools outside Spark.
+
+    Returns the files as any CSV input is read, which shows what the format loses: text that is
+    empty or spells a missing value comes back as null.
+    """
+    inputs = Inputs.of(spark, source)
+    joined = labels.join_and_label(*inputs.raw_tables())
+    saved = Workspace.of(spark, output).versions("joined_csv").write(joined, "csv")
+    return conform(read_files(spark, saved.location, JOINED.types), inputs.declared(JOINED))
+
+
 def label_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Give each payment its merchant, channel and a disputed flag, however many disputes it has."""
     return labels.label_transactions(*Inputs.of(spark, source).raw_tables())

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import sketches
+from riskframe.operators import estimates
 from riskframe.operators.review import REVIEW_SHARE
 from riskframe.plans.datasets import joined_rows
 from riskframe.sources.inputs import Inputs, Source
@@ -21,14 +21,14 @@ from riskframe.sources.tables import present_columns
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles and tertiles of the six raw numbers, within 0.1% of the ranks."""
     rows = joined_rows(Inputs.of(spark, source), RAW_NUMBERS)
-    return sketches.estimate_quantiles(rows, RAW_NUMBERS)
+    return estimates.estimate_quantiles(rows, RAW_NUMBERS)
 
 
 def approx_key_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct values of every id column of the raw tables, to about 1%."""
     tables = zip(RAW_TABLES, Inputs.of(spark, source).raw_tables())
     ids = {spec.name: rows.select(present_columns(rows, ENTITY_IDS)) for spec, rows in tables}
-    return sketches.estimate_distinct_keys(ids)
+    return estimates.estimate_distinct_keys(ids)
 
 
 def approx_review_cutoff(
@@ -36,13 +36,13 @@ def approx_review_cutoff(
 ) -> DataFrame:
     """Estimate each model's review cutoff, and count exactly what it would escalate and catch."""
     cases = Inputs.of(spark, source).read(HOLDOUT_SCORES)
-    return sketches.estimate_cutoffs(cases, [MODEL_NAME], review_share)
+    return estimates.estimate_cutoffs(cases, [MODEL_NAME], review_share)
 
 
 def approx_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each model's ROC-AUC and average precision without shuffling its scores."""
     cases = Inputs.of(spark, source).read(HOLDOUT_SCORES)
-    quality = sketches.estimate_ranking_quality(cases, [MODEL_NAME]).drop("negatives")
+    quality = estimates.estimate_ranking_quality(cases, [MODEL_NAME]).drop("negatives")
     return quality.withColumnsRenamed(
         {"roc_auc": "auc_estimate", "average_precision": "average_precision_estimate"}
     )

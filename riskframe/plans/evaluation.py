@@ -1,4 +1,4 @@
-"""Jobs that judge several models by their scores for the same held-out cases."""
+"""Jobs that evaluate several models by their scores for the same held-out cases."""
 
 from collections.abc import Sequence
 from fractions import Fraction

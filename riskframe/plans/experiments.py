@@ -83,7 +83,8 @@ def train_risk_forest(spark: SparkSession, source: Source, *, trees: int = TREES
     """Train the random forest on current and history features, and score the held-out payments."""
     rows, groups = prepare_features(payments_with_history(Inputs.of(spark, source)))
     names = [name for group in groups.values() for name in group]
-    both_sides = union_all([rows.where(is_training()), score_held_out_by_forest(rows, names, trees)])
+    held_out = score_held_out_by_forest(rows, names, trees)
+    both_sides = union_all([rows.where(is_training()), held_out])
     return both_sides.select(*ROW_IDS, F.col(LABEL).alias(ACTUAL), SPLIT, SCORE)
 
 
@@ -99,7 +100,7 @@ def fit_logistic_coefficients(
         joined = joined_rows(inputs, [LABEL, *RAW_NUMBERS, *CATEGORIES])
         rows = materialize(blank_missing_level(joined))
         fills, vocabulary = concurrently(
-            spark, partial(fill_values, rows, RAW_NUMBERS), partial(Vocabulary.fit, rows, CATEGORIES)
+            spark, lambda: fill_values(rows, RAW_NUMBERS), lambda: Vocabulary.fit(rows, CATEGORIES)
         )
         encoded = vocabulary.encode(fill_missing(rows, fills))
         trainer = LogisticTrainer(encoded, [*RAW_NUMBERS, *vocabulary.columns])

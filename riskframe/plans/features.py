@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import indicator, local_time
+from riskframe.functions.columns import indicator, local_time, quoted
 from riskframe.operators import splits
 from riskframe.operators.features import (
     AMOUNT,
@@ -12,10 +12,11 @@ from riskframe.operators.features import (
     AmountBuckets,
     FeatureEncoding,
     blank_missing_level,
+    feature_columns,
     with_derived_numbers,
 )
 from riskframe.operators.frames import small_frame, table_size
-from riskframe.operators.scaling import Scaler, exact_medians, fill_missing
+from riskframe.operators.scaling import Scaler, exact_medians, fill_missing, fill_values
 from riskframe.operators.splits import SPLIT, SPLIT_IDS, TEST, TRAIN, is_test, is_training
 from riskframe.operators.vocabulary import vocabulary_table
 from riskframe.plans.datasets import joined_rows, joined_stage
@@ -68,6 +69,16 @@ def build_feature_table(spark: SparkSession, source: Source, output: Output = No
     return rows.select(present_columns(rows, shown))
 
 
+def build_model_matrix(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Give the ids, the label, and the filled numbers and flags that the model learns from."""
+    inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
+    saved = feature_stage(joined_stage(inputs, workspace), workspace)
+    rows, flags = saved.read(), saved_encoding(saved).vocabulary.columns
+    names = feature_columns(rows)
+    filled = fill_missing(rows, fill_values(rows, [name for name in names if name not in flags]))
+    return filled.select(*present_columns(rows, ROW_IDS), LABEL, *map(quoted, names))
+
+
 def category_vocabulary(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """List the flags that encode the seven categories with their counts, saved as ``vocabulary``.
 
@@ -81,7 +92,7 @@ def category_vocabulary(spark: SparkSession, source: Source, output: Output = No
 
 
 def impute_model_features(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Fill the gaps in the model's ten numbers with exact medians, which are saved as ``medians``."""
+    """Fill the gaps in the model's ten numbers with exact medians, saved as ``medians``."""
     joined = joined_rows(Inputs.of(spark, source), [*ROW_IDS, LABEL, *RAW_NUMBERS, PURCHASED_AT])
     rows = materialize(with_derived_numbers(joined).drop(PURCHASED_AT))
     medians = exact_medians(rows, MODEL_NUMBERS)

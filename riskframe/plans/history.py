@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_doubles
 from riskframe.operators import history, point_in_time
-from riskframe.operators.frames import table_size, union_all
+from riskframe.operators.frames import name_indexes, table_size, union_all
 from riskframe.operators.labels import join_and_label
 from riskframe.operators.profiles import profile
 from riskframe.operators.ranking import ranking_quality
@@ -77,7 +77,7 @@ def payments_with_history(inputs: Inputs) -> DataFrame:
 
 
 def build_customer_history(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Give every order eight features of its customer's earlier orders; save ``customer_history``."""
+    """Give each order eight features of its customer's past orders; save ``customer_history``."""
     inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
     return history_stage(CUSTOMER_HISTORY.name, inputs, workspace, reuse=False).read()
 
@@ -122,8 +122,8 @@ def feature_signal_auc(spark: SparkSession, source: Source) -> DataFrame:
     rows = materialize(payments_with_history(Inputs.of(spark, source)).select(LABEL, *ALL_NUMBERS))
     values = F.posexplode(as_doubles(ALL_NUMBERS)).alias("index", SCORE)
     cases = rows.select(F.col(LABEL).alias(ACTUAL), values).where(F.isnotnull(SCORE))
-    feature = F.get(F.lit(list(ALL_NUMBERS)), "index").alias("feature")
-    return ranking_quality(cases, ["index"]).select(feature, "positives", "negatives", "roc_auc")
+    quality = ranking_quality(cases, ["index"]).select("index", "positives", "negatives", "roc_auc")
+    return name_indexes(quality, ALL_NUMBERS, "feature").fillna(0, ["positives", "negatives"])
 
 
 def customer_history_point_in_time(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError
 from riskframe.operators import exports
 from riskframe.operators.csv_records import assemble_records, read_lines
-from riskframe.operators.exports import RECORD_KEY
 from riskframe.plans.datasets import save_joined
 from riskframe.session import concurrently
 from riskframe.sources.inputs import Inputs, Source
@@ -22,6 +21,7 @@ from riskframe.sources.schemas import (
     EXPORT_RECORDS,
     ORDERS,
     RAW_TABLES,
+    RECORD_KEY,
     TRANSACTIONS,
     TableSpec,
 )

@@ -1,2 +1,3 @@
 -- The transactions with NaN as null.
-SELECT * REPLACE (if(isnan(payment_value), NULL, payment_value) AS payment_value) FROM payment_transactions
+SELECT * REPLACE (if(isnan(payment_value), NULL, payment_value) AS payment_value)
+FROM payment_transactions

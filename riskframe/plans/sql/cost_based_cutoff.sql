@@ -1,5 +1,6 @@
 WITH candidates AS (
-    SELECT model_name, threshold AS cutoff, true_positives AS caught, false_positives AS false_alarms
+    SELECT model_name, threshold AS cutoff, true_positives AS caught,
+        false_positives AS false_alarms
     FROM $threshold_curve
     UNION ALL
     SELECT DISTINCT model_name, NULL, 0, 0 FROM holdout_scores),

@@ -8,5 +8,5 @@ SELECT file_name, record_no, outcome,
     v['dispute_status'] AS dispute_status,
     v['dispute_opened_at']::TIMESTAMP AS dispute_opened_at,
     v['claim_text'] AS claim_text
-FROM $judged_records
+FROM $checked_records
 WHERE source = 'disputes'

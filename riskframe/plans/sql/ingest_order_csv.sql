@@ -14,5 +14,5 @@ SELECT file_name, record_no, outcome,
     v['purchase_to_delivery_days']::DOUBLE AS purchase_to_delivery_days,
     v['payment_total']::DOUBLE AS payment_total,
     v['payment_count']::BIGINT AS payment_count
-FROM $judged_records
+FROM $checked_records
 WHERE source = 'orders'

@@ -6,5 +6,5 @@ SELECT file_name, record_no, outcome,
     v['payment_value']::DOUBLE AS payment_value,
     v['authorization_status'] AS authorization_status,
     v['transaction_status'] AS transaction_status
-FROM $judged_records
+FROM $checked_records
 WHERE source = 'transactions'

@@ -13,5 +13,5 @@ FROM (
     FROM $export_files
     JOIN (SELECT source, list(column_name) AS declared FROM $declared_columns GROUP BY source)
         USING (source))
-LEFT JOIN $judged_records USING (file_name)
+LEFT JOIN $checked_records USING (file_name)
 GROUP BY file_name, rejected, absent_columns, unknown_columns

@@ -64,7 +64,8 @@ def train_and_save(
         "top_coefficients": training.top_coefficients,
         "convergence": partial(training.fit.convergence, spark),
     }
-    workspace.finish(TRAINING, reports, training_inputs(features, review_share), [MODEL, AUDIT_TRAIL])
+    made_from = training_inputs(features, review_share)
+    workspace.finish(TRAINING, reports, made_from, [MODEL, AUDIT_TRAIL])
     return training, model
 
 
@@ -130,8 +131,8 @@ def split_leakage_check(spark: SparkSession, source: Source) -> DataFrame:
 
     def evaluate(scheme: str) -> DataFrame:
         training = train(features, encoding, schemes[scheme])
-        figures = side_by_side(splits.split_overlap(training.rows), ranking_quality(training.held_out))
-        return figures.select(
+        sizes, quality = splits.split_overlap(training.rows), ranking_quality(training.held_out)
+        return side_by_side(sizes, quality).select(
             F.lit(scheme).alias("scheme"),
             "total_rows",
             "train_rows",

@@ -66,8 +66,9 @@ def upsert_order_updates(spark: SparkSession, source: Source, output: Output = N
     current = store.table.read()
     known = narrow_to_keys(orders.select("order_id"), "order_id", updates, "order_id")
     flagged = flag_matches(current, known, "was_known", stand_in=orders)
-    action = F.when(F.isnull("update_id"), "kept").when(F.col("was_known"), "updated")
-    return flagged.select(*ORDERS.columns, action.otherwise("inserted").alias("action"), "update_id")
+    changed = F.when(F.col("was_known"), "updated").otherwise("inserted")
+    action = F.when(F.isnull("update_id"), "kept").otherwise(changed)
+    return flagged.select(*ORDERS.columns, action.alias("action"), "update_id")
 
 
 def refresh_customer_history(
@@ -101,13 +102,14 @@ def refresh_merchant_history(
     if batch:
         store.merge(batch, orders, disputes)
     else:
-        made_from = inputs.signatures(ORDERS, DISPUTES)
+        made_from = [*inputs.signatures(ORDERS, DISPUTES), first_load_before]
         is_old_order = _is_before(PURCHASED_AT, first_load_before)
         is_old_dispute = _is_before(OPENED_AT, first_load_before)
-        if _needs_first_load(store.table, [*made_from, first_load_before]):
+        if _needs_first_load(store.table, made_from):
             first = orders.where(is_old_order), disputes.where(is_old_dispute)
-            store.load(*first, made_from=[*made_from, first_load_before])
-        store.merge("after-first-load", orders.where(~is_old_order), disputes.where(~is_old_dispute))
+            store.load(*first, made_from=made_from)
+        later = orders.where(~is_old_order), disputes.where(~is_old_dispute)
+        store.merge("after-first-load", *later)
     history = store.table.read()
     return history.select("order_id", *MERCHANT_FEATURES, "first_load", "first_dispute_count")
 
@@ -122,8 +124,8 @@ def merge_late_disputes(
 ) -> DataFrame:
     """Keep one label per payment current in ``payment_labels`` as its disputes arrive.
 
-    The first load takes the disputes before ``first_load_before``, and the rest are merged
-    quarter by quarter. With ``batch``, the source holds only new rows, to be merged under that name.
+    The first load takes the disputes before ``first_load_before``, and the rest are merged by
+    quarter. With ``batch``, the source holds only new rows, to be merged under that name.
     """
     inputs, store = Inputs.of(spark, source), LabelStore(Workspace.of(spark, output))
     disputes = inputs.disputes()

@@ -15,6 +15,8 @@ from riskframe.sources.schemas import (
     ORDERS,
     PROVENANCE,
     PURCHASED_AT,
+    RAW_TABLES,
+    RECORD_KEY,
     TRANSACTIONS,
     TableSpec,
 )
@@ -86,8 +88,8 @@ class Inputs:
     def read(self, spec: TableSpec, strict_times: Sequence[str] = ()) -> DataFrame:
         """The table with its declared types, without the bookkeeping columns of ingestion."""
         rows = read_table(self.spark, self.location(spec), spec.types)
-        if added := [name for name in PROVENANCE if name in rows.columns and name not in spec.types]:
-            rows = rows.drop(*added)
+        if spec in RAW_TABLES and set(RECORD_KEY) <= set(rows.columns):
+            rows = rows.drop(*PROVENANCE)
         return conform(rows, self.declared(spec), strict_times)
 
     def transactions(self) -> DataFrame:
@@ -102,7 +104,8 @@ class Inputs:
 
     def raw_tables(self, strict: bool = False) -> list[DataFrame]:
         """Transactions, orders and disputes, in the order in which the operators take them."""
-        return concurrently(self.spark, self.transactions, lambda: self.orders(strict), self.disputes)
+        readers = self.transactions, lambda: self.orders(strict), self.disputes
+        return concurrently(self.spark, *readers)
 
     def _signature(self, spec: TableSpec) -> str:
         location = self.location(spec)

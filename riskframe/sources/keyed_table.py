@@ -108,7 +108,7 @@ class KeyedTable:
             return stored
 
         # Snapshot rows have no sequence number, and null ranks lowest.
-        rank = F.struct(*self.recency, _SEQUENCE)
+        rank = F.struct(*self.recency, _SEQUENCE) if self.recency else F.col(_SEQUENCE)
         rivals = [stored.dropna(subset=self.recency)] if self.recency else []
         newest = union_all(changes + rivals).groupBy(*self.key).agg(F.max(rank).alias(_NEWEST))
         rows = lookup(union_all([stored, *changes]), newest, self.key)

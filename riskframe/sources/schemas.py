@@ -25,8 +25,8 @@ SCORE, ACTUAL, DECISION, CUTOFF = "risk_score", "actual_disputed", "decision", "
 MODEL_NAME = "model_name"
 
 # Columns that ingestion adds to tell where a row came from.
-MICRO_BATCH = "micro_batch"
-PROVENANCE = ("file_name", "record_no", MICRO_BATCH)
+RECORD_KEY, MICRO_BATCH = ("file_name", "record_no"), "micro_batch"
+PROVENANCE = (*RECORD_KEY, MICRO_BATCH)
 
 ROW_IDS = ("transaction_id", "order_id", "dispute_id")
 ENTITY_IDS = (*ROW_IDS, "canonical_order_id", "customer_id", "merchant_id")

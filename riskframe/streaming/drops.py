@@ -48,11 +48,10 @@ def stream_csv_drops(
     else:
         job.run(job.arrivals(EXPORT_RECORDS), ingest)
 
-    accepted = (
-        log.read().select(F.lit(name).alias("source"), F.lit(exports.OK).alias("reason"), "file_name")
-        for name, log in typed.items()
-    )
-    records = union_all([*accepted, quarantine.read()])
-    return records.groupBy("source", F.col("reason").alias("outcome")).agg(
-        F.count("*").alias("record_count"), F.count_distinct("file_name").alias("file_count")
+    accepted = (log.read().withColumn("source", F.lit(name)) for name, log in typed.items())
+    outcome = F.coalesce("reason", F.lit(exports.OK)).alias("outcome")
+    return (
+        union_all([*accepted, quarantine.read()])
+        .groupBy("source", outcome)
+        .agg(F.count("*").alias("record_count"), F.count_distinct("file_name").alias("file_count"))
     )

@@ -79,7 +79,8 @@ def stamp_history(
     orders: DataFrame, events: DataFrame, earlier: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add ``LIVE_FEATURES`` from the events before each purchase and ``earlier`` entity totals."""
-    totals = {f"_{name}": sum_before(name) for name in _SUMS} | {"_last": max_before("last_purchase")}
+    totals = {f"_{name}": sum_before(name) for name in _SUMS}
+    totals["_last"] = max_before("last_purchase")
     purchased, stamped = F.col(PURCHASED_AT), orders
     # An order that arrives late may find a later purchase already counted.
     gap = F.when(F.col("_last") > purchased, 0).otherwise(days_between(F.col("_last"), purchased))
@@ -150,14 +151,12 @@ def stream_score_with_live_history(
         }
         # The stamps are stored before the totals move on, so a repeated batch keeps them.
         stamped.append(stamp_history(orders, events, earlier), batch_id)
-        concurrently(
-            spark,
-            lambda: trail.append(decide_on_batch(in_use, payments, stamped.read()), batch_id),
-            *(
-                partial(state.accumulate, events, str(batch_id), partial(_entity_totals, *state.key))
-                for state in states.values()
-            ),
+        decisions = decide_on_batch(in_use, payments, stamped.read())
+        updates = (
+            partial(state.accumulate, events, str(batch_id), partial(_entity_totals, *state.key))
+            for state in states.values()
         )
+        concurrently(spark, partial(trail.append, decisions, batch_id), *updates)
 
     streams = [
         job.arrivals(ORDERS).select(_ORDER_COLUMNS),
@@ -166,5 +165,5 @@ def stream_score_with_live_history(
     ]
     job.run_together(streams, decide)
     decisions = trail.read()
-    history = present_columns(decisions, LIVE_FEATURES)
-    return decisions.select("transaction_id", "order_id", "model_id", *history, SCORE, CUTOFF, DECISION)
+    shown = ("transaction_id", "order_id", "model_id", *LIVE_FEATURES, SCORE, CUTOFF, DECISION)
+    return decisions.select(present_columns(decisions, shown))

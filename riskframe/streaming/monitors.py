@@ -30,7 +30,7 @@ def stream_daily_dispute_timing(
     files_per_batch: int | None = None,
     poll_seconds: float | None = None,
 ) -> DataFrame:
-    """Count day by day whether arriving disputes open after delivery; late ones correct their day."""
+    """Count per day whether arriving disputes open after delivery; late ones correct their day."""
     job = StreamJob.of("dispute_timing", spark, source, output, files_per_batch, poll_seconds)
     table = job.table("days", "opened_day")
 

@@ -14,7 +14,7 @@ from riskframe.streaming.runner import StreamJob
 
 
 def decide_on_batch(model: RiskModel, payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """The audit rows for a batch of payments, without shuffling the orders that it does not name."""
+    """The audit rows for a batch of payments, without shuffling orders that it does not name."""
     named = narrow_to_keys(model.order_inputs(orders), "order_id", payments, "canonical_order_id")
     return model.decide(with_orders(payments, named))
 

@@ -1,3 +1,3 @@
 SELECT source, outcome, count(*) AS record_count, count(DISTINCT file_name) AS file_count
-FROM $judged_records
+FROM $checked_records
 GROUP BY source, outcome

@@ -11,7 +11,7 @@ from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans import features
 from riskframe.sources.schemas import CATEGORIES, JOINED, MODEL_NUMBERS
 from riskframe.sources.workspace import Workspace
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stated_result
 
 
 def amounts(spark, values):
@@ -81,6 +81,14 @@ def test_the_saved_feature_table_sets_one_flag_per_category_and_keeps_the_rest(s
     assert set(feature_columns(saved.read())) == {*MODEL_NUMBERS, *vocabulary.columns}
 
 
+def test_the_model_matrix_holds_the_filled_numbers_and_every_flag(spark, tiny):
+    matrix, numbers = features.build_model_matrix(spark, tiny), stated_result("impute_model_features", tiny)
+    numbers = numbers.drop_columns("filled_count")
+    assert_same_rows(matrix.select(numbers.column_names), numbers)
+    flag_counts = matrix.drop(*numbers.column_names).toPandas().sum()
+    assert sorted(flag_counts) == sorted(stated_result("category_vocabulary", tiny)["row_count"].to_pylist())
+
+
 def test_scaling_uses_the_population_deviation_and_leaves_constants_unscaled(spark):
     schema = "varying double, constant double, empty double"
     training = small_frame(spark, [(1.0, 0.1, None), (3.0, 0.1, None)] * 3, schema)

@@ -7,8 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.operators import bootstrap, cases, classification, ranking, review, sketches
+from riskframe.operators import bootstrap, cases, classification, ranking, review
+from riskframe.operators.estimates import (
+    NAMED_QUANTILES,
+    estimate_distinct_keys,
+    estimate_ranking_quality,
+)
 from riskframe.operators.frames import small_frame
+from riskframe.operators.sketches import sketch_quantiles
 from riskframe.plans import estimates, evaluation
 from riskframe.session import temporary_settings
 from riskframe.sources.schemas import HOLDOUT_SCORES, RAW_TABLES
@@ -50,6 +56,17 @@ def test_a_cutoff_between_adjacent_doubles_separates_them(spark):
     assert review.review_queues(rows, [MODEL], Fraction(9, 10)).count() == 1
 
 
+@pytest.mark.parametrize("share", [Fraction(1, 10), Fraction(1, 1_000), Fraction(1)])
+def test_the_cutoff_of_many_cases_is_exact(spark, as_if_large, share):
+    scores = np.random.default_rng(6).random(20_000)
+    models = {"distinct": scores, "tied": scores.round(1)}
+    decided = review.decide_by_budget(scored(spark, 0, **models), [MODEL], share).toPandas()
+    for name, rows in decided.groupby(MODEL):
+        cutoff = np.quantile(models[name], float(1 - share))
+        assert list(set(rows.cutoff)) == pytest.approx([cutoff], rel=1e-12)
+        assert ((rows.decision == "escalate") == (rows.risk_score >= cutoff)).all()
+
+
 def test_a_score_of_exactly_one_half_predicts_no_dispute(spark):
     matrix = classification.confusion_matrix(scored(spark, LABELS, A=SCORES))
     assert_same_rows(matrix, [(0, 0, 4), (0, 1, 3), (1, 0, 1), (1, 1, 2)])
@@ -127,7 +144,7 @@ def test_estimated_ranking_quality_holds_for_tied_crowded_and_sharp_scores(spark
     }
     rows = scored(spark, labels, **models)
     exact = {row.model_name: row for row in ranking.ranking_quality(rows, [MODEL]).collect()}
-    for line in sketches.estimate_ranking_quality(rows, [MODEL]).collect():
+    for line in estimate_ranking_quality(rows, [MODEL]).collect():
         truth = exact.pop(line.model_name)
         assert line[:4] == truth[:4]
         assert line.roc_auc == pytest.approx(truth.roc_auc, abs=0.001)
@@ -155,7 +172,7 @@ def test_estimated_quantiles_and_cutoffs_keep_their_rank_bounds(spark, request,
     for feature, name, count, estimate in lines:
         values = joined[feature].dropna()
         assert count == len(values)
-        share = sketches.NAMED_QUANTILES[name]
+        share = NAMED_QUANTILES[name]
         assert is_near_quantile(estimate, values, share) if count else estimate is None
 
     per_model = stored_table(folder, HOLDOUT_SCORES).to_pandas().groupby(MODEL)
@@ -166,6 +183,15 @@ def test_estimated_quantiles_and_cutoffs_keep_their_rank_bounds(spark, request,
         assert (line.cases, line.escalated, line.caught) == (len(own), len(escalated), sum(escalated))
 
 
+def test_sketches_of_unequal_shards_are_merged_by_their_size(spark):
+    rows = spark.range(200_000, numPartitions=130).where("id < 100000 or id % 10 = 0")
+    values = rows.selectExpr("'all' as part", "double(id) as value")
+    (line,) = sketch_quantiles(values, ["part"], "value", [0.5, 0.95]).collect()
+    assert line.value_count == 110_000
+    known = values.toPandas().value
+    assert all(map(is_near_quantile, line.quantiles, [known] * 2, [0.5, 0.95]))
+
+
 def test_estimated_key_counts_are_close(spark, small):
     tables = {spec.name: stored_table(small, spec).to_pandas() for spec in RAW_TABLES}
     lines = estimates.approx_key_counts(spark, small).collect()
@@ -180,6 +206,6 @@ def test_estimated_key_counts_are_close(spark, small):
 def test_repeating_rows_does_not_change_a_distinct_estimate(spark):
     ids = spark.range(50_000)
     tables = {"once": ids, "twice": ids.union(ids).repartition(3), "none": ids.limit(0)}
-    found = {row[0]: row[-1] for row in sketches.estimate_distinct_keys(tables).collect()}
+    found = {row[0]: row[-1] for row in estimate_distinct_keys(tables).collect()}
     assert found["once.id"] == found["twice.id"]
     assert found["none.id"] == 0

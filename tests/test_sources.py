@@ -87,6 +87,10 @@ def test_jobs_give_the_same_results_from_other_formats(spark, tiny, tmp_path, fi
     assert_as_stated(segments, "segment_review_metrics", tiny)
 
 
+def test_the_csv_export_reads_back_as_the_joined_table(spark, tiny):
+    assert_as_stated(datasets.export_joined_csv(spark, tiny), "build_joined_dataset", tiny)
+
+
 def test_a_table_can_come_from_the_catalog(spark, tiny):
     Inputs(spark, tiny).orders().createOrReplaceTempView("catalog_orders")
     inputs = Inputs(spark, locations={ORDERS.name: "table:catalog_orders"})
