@@ -16,7 +16,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "riskframe-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any time that gets shifted by mistake.

@@ -83,7 +83,8 @@ def write_odd_tables(folder: Path) -> None:
         return one_of(None, *(time + shift for time in TIMES))
 
     def amount() -> float | None:
-        return one_of(None, NAN, 0.0, -0.0, -4.0, 16.0, *(choose.randrange(999) / 4 for _ in "abcd"))
+        quarters = (choose.randrange(999) / 4 for _ in range(4))
+        return one_of(None, NAN, 0.0, -0.0, -4.0, 16.0, *quarters)
 
     def order(order_id: int | None) -> dict:
         return {
@@ -183,8 +184,12 @@ def write_odd_tables(folder: Path) -> None:
     for name, values in flags.items():
         trail = trail.append_column(name, pa.array(values))
 
-    flag_terms = ["payment_type_Voucher", "payment_type_voucher", "payment_type_nan", "unknown_flag"]
-    flag_terms += ["order_channel_", "order_channel_web ", "order_channel_a.b`c", "amount_bucket_low"]
+    flag_terms = [
+        *(f"payment_type_{value}" for value in ("Voucher", "voucher", "nan")),
+        "unknown_flag",
+        *(f"order_channel_{value}" for value in ("", "web ", "a.b`c")),
+        "amount_bucket_low",
+    ]
     terms = [
         {
             "model_id": model_id,

@@ -112,9 +112,10 @@ def stopped_before_finishing(pattern: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         publish(spark, draft, location)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(storage, "publish", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def files_below(folder: str | Path) -> set[Path]:

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows
 
 
 def records_of(spark, folder):
-    return assemble_records(read_lines(spark.read, str(folder))).orderBy("record_no").drop("file_name")
+    records = assemble_records(read_lines(spark.read, str(folder)))
+    return records.orderBy("record_no").drop("file_name")
 
 
 def write_drop(folder, **texts):
@@ -29,7 +30,8 @@ def test_records_survive_being_split_anywhere(spark, as_if_large, tmp_path, line
     choose = random.Random(11)
 
     def record():
-        fields = ["".join(choose.choices(["é", "x", ",", '"', "\n", "\r\n"], k=choose.randrange(5))) for _ in "abc"]
+        pieces = ["é", "x", ",", '"', "\n", "\r\n"]
+        fields = ["".join(choose.choices(pieces, k=choose.randrange(5))) for _ in range(3)]
         text = io.StringIO()
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
@@ -42,7 +44,8 @@ def test_records_survive_being_split_anywhere(spark, as_if_large, tmp_path, line
 
 
 def test_a_cut_off_record_does_not_swallow_the_records_after_it(spark, tmp_path):
-    write_drop(tmp_path / "drop", disputes='﻿id,text\n1,"cut\n2,fine\n\n3,"two\n\nlines"\n4,"cut\n5,last')
+    text = '\N{BYTE ORDER MARK}id,text\n1,"cut\n2,fine\n\n3,"two\n\nlines"\n4,"cut\n5,last'
+    write_drop(tmp_path / "drop", disputes=text)
     assert [tuple(row) for row in records_of(spark, tmp_path).collect()] == [
         (0, "id,text"),
         (1, '1,"cut'),
@@ -60,14 +63,17 @@ def drops(tmp_path):
         transactions="canonical_order_id,transaction_id\n10,1\n11,2\n12,three\n",
         disputes='transaction_id,canonical_order_id,claim_text\n1,10,"late,\nand wet"\n',
     )
-    write_drop(tmp_path / "drops" / "second", transactions="transaction_id\n4\n", orders="order_id\n10\n")
+    write_drop(
+        tmp_path / "drops" / "second", transactions="transaction_id\n4\n", orders="order_id\n10\n"
+    )
     return str(tmp_path / "drops")
 
 
 def test_folders_of_files_are_joined_across_drops_and_bad_records_set_aside(spark, drops, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "out"))
     joined = ingest.join_csv_exports(spark, drops, workspace)
-    assert_same_rows(joined.select("transaction_id", "order_id", "is_disputed"), [(1, 10, 1), (2, None, 0)])
+    links = joined.select("transaction_id", "order_id", "is_disputed")
+    assert_same_rows(links, [(1, 10, 1), (2, None, 0)])
     assert_same_rows(
         workspace.load("quarantine/records").select("record_no", "record_text", "reason"),
         [(3, "12,three", "bad_number"), (1, "4", "rejected_file")],

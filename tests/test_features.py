@@ -64,13 +64,14 @@ def test_too_many_category_values_are_an_error_not_a_truncation(spark, monkeypat
 def test_a_saved_vocabulary_sets_no_flag_for_an_unseen_value(spark, tiny, tmp_path):
     features.category_vocabulary(spark, tiny, str(tmp_path))
     vocabulary = Vocabulary.from_table(Workspace(spark, str(tmp_path)).load("vocabulary"))
-    values = dict.fromkeys(vocabulary.levels, "unseen") | {"order_channel": "web", "payment_type": None}
+    values = dict.fromkeys(vocabulary.levels, "unseen")
+    values.update(order_channel="web", payment_type=None)
     rows = small_frame(spark, [values.values()], ", ".join(f"{name} string" for name in values))
     flags = vocabulary.encode(rows).first().asDict()
     assert {name for name in flags if flags[name]} == {"order_channel_web", "payment_type_nan"}
 
 
-def test_the_saved_feature_table_sets_one_flag_per_category_and_keeps_the_rest(spark, odd, tmp_path):
+def test_saved_features_set_one_flag_per_category_and_keep_other_columns(spark, odd, tmp_path):
     features.build_feature_table(spark, odd, str(tmp_path))
     saved = Workspace(spark, str(tmp_path)).saved("features")
     vocabulary, table = features.saved_encoding(saved).vocabulary, saved.read().toPandas()
@@ -82,11 +83,12 @@ def test_the_saved_feature_table_sets_one_flag_per_category_and_keeps_the_rest(s
 
 
 def test_the_model_matrix_holds_the_filled_numbers_and_every_flag(spark, tiny):
-    matrix, numbers = features.build_model_matrix(spark, tiny), stated_result("impute_model_features", tiny)
-    numbers = numbers.drop_columns("filled_count")
+    matrix = features.build_model_matrix(spark, tiny)
+    numbers = stated_result("impute_model_features", tiny).drop_columns("filled_count")
     assert_same_rows(matrix.select(numbers.column_names), numbers)
     flag_counts = matrix.drop(*numbers.column_names).toPandas().sum()
-    assert sorted(flag_counts) == sorted(stated_result("category_vocabulary", tiny)["row_count"].to_pylist())
+    vocabulary = stated_result("category_vocabulary", tiny)
+    assert sorted(flag_counts) == sorted(vocabulary["row_count"].to_pylist())
 
 
 def test_scaling_uses_the_population_deviation_and_leaves_constants_unscaled(spark):

@@ -36,7 +36,8 @@ def test_the_core_flow_reports_on_its_own_held_out_rows(tiny, finished_flow):
     (row,) = finished_flow[2].to_pylist()
     classes = stated_result("class_weights", tiny).to_pandas().set_index("is_disputed")
     assert row["joined_rows"] == classes.class_rows.sum()
-    assert (row["test_rows"], row["test_disputed"]) == (classes.test_rows.sum(), classes.test_rows[1])
+    assert row["test_rows"] == classes.test_rows.sum()
+    assert row["test_disputed"] == classes.test_rows[1]
     assert row["feature_count"] == 10 + stated_result("category_vocabulary", tiny).num_rows
     assert row["reviewed"] >= row["test_rows"] // 10
 

@@ -44,7 +44,8 @@ def orders(spark):
 @pytest.fixture(scope="module")
 def transactions(spark):
     rows = [(1, 1, 60.0), (2, 1, 40.0), (3, 2, 50.0), (4, 4, 30.0), (5, 99, 1.0)]
-    return table(spark, TRANSACTIONS, ["transaction_id", "canonical_order_id", "payment_value"], rows)
+    names = ["transaction_id", "canonical_order_id", "payment_value"]
+    return table(spark, TRANSACTIONS, names, rows)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def disputes(spark):
     return table(spark, DISPUTES, names, rows)
 
 
-def test_the_join_repeats_a_payment_per_dispute_and_the_flag_does_not(transactions, orders, disputes):
+def test_the_join_repeats_a_payment_per_dispute_unlike_the_flag(transactions, orders, disputes):
     columns = ["transaction_id", "order_id", LABEL]
     once_each = [(1, 1, 1), (2, 1, 0), (3, 2, 0), (4, 4, 0), (5, None, 0)]
     joined = labels.join_and_label(transactions, orders, disputes, columns)

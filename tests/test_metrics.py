@@ -35,7 +35,8 @@ def scored(spark, labels, **scores_by_model):
 
 def resampled_aucs(labels, scores, count=3_000):
     """AUCs of classic n-out-of-n resamples, which are the same ones for equally many labels."""
-    weights = np.random.default_rng(5).multinomial(len(labels), [1 / len(labels)] * len(labels), count)
+    size = len(labels)
+    weights = np.random.default_rng(5).multinomial(size, [1 / size] * size, count)
     positives, negatives = weights[:, labels == 1], weights[:, labels == 0]
     wins = (np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2
     return ((positives @ wins) * negatives).sum(1) / positives.sum(1) / negatives.sum(1)
@@ -73,7 +74,8 @@ def test_a_score_of_exactly_one_half_predicts_no_dispute(spark):
 
 
 def test_metrics_of_an_empty_trail_are_counts_of_zero_and_nulls(spark):
-    empty = small_frame(spark, [], "case_id long, risk_score double, actual_disputed long, decision string")
+    schema = "case_id long, risk_score double, actual_disputed long, decision string"
+    empty = small_frame(spark, [], schema)
     assert_same_rows(review.review_metrics(empty), [(0, 0, 0, 0, None, 0.0, 0.0, None, None, None)])
     assert review.budget_curve(empty).isEmpty()
     assert review.review_metrics_by_flag(empty).isEmpty()
@@ -126,7 +128,8 @@ def test_paired_gains_use_the_same_resamples_for_both_models(spark, sample):
 
 
 def test_models_without_both_classes_get_no_interval(spark, odd):
-    intervals = {row.model_name: row for row in evaluation.bootstrap_auc_interval(spark, odd).collect()}
+    lines = evaluation.bootstrap_auc_interval(spark, odd).collect()
+    intervals = {row.model_name: row for row in lines}
     assert intervals["no disputes"][1:] == (11, None, 0, None, None, None)
     gains = {row.model_name: row for row in evaluation.paired_auc_difference(spark, odd).collect()}
     assert set(gains) == set(intervals) - {"A"}
@@ -180,7 +183,8 @@ def test_estimated_quantiles_and_cutoffs_keep_their_rank_bounds(spark, request,
         own = per_model.get_group(line.model_name)
         escalated = own.actual_disputed[own.risk_score >= line.cutoff]
         assert is_near_quantile(line.cutoff, own.risk_score, 0.9)
-        assert (line.cases, line.escalated, line.caught) == (len(own), len(escalated), sum(escalated))
+        assert line.cases == len(own)
+        assert (line.escalated, line.caught) == (len(escalated), sum(escalated))
 
 
 def test_sketches_of_unequal_shards_are_merged_by_their_size(spark):

@@ -77,13 +77,15 @@ def test_the_fit_converges_on_awkward_columns(spark, column):
     centred = table[["x"]] - table.x.median()
     slope, intercept = exact_minimiser(centred, table.label.to_numpy())
     assert fit.converged
-    assert list(table.chance) == pytest.approx(list(1 / (1 + np.exp(-slope * centred.x - intercept))), abs=1e-4)
+    expected = 1 / (1 + np.exp(-slope * centred.x - intercept))
+    assert list(table.chance) == pytest.approx(list(expected), abs=1e-4)
 
 
 def test_the_fit_converges_when_disputes_are_very_rare(spark):
     generator = np.random.default_rng(3)
     labels = (np.arange(100_000) < 5).astype(int)
-    table = pd.DataFrame({"label": labels, "x": generator.normal(labels), "z": generator.random(100_000)})
+    columns = {"x": generator.normal(labels), "z": generator.random(len(labels))}
+    table = pd.DataFrame({"label": labels, **columns})
     fit = LogisticTrainer(spark.createDataFrame(table), ["x", "z"], "label").fit(False, 25)
     expected = exact_minimiser(table[["x", "z"]], labels)
     assert [*fit.coefficients.values(), fit.intercept] == pytest.approx(expected, abs=1e-5)
@@ -141,7 +143,8 @@ def test_the_leakage_check_counts_the_two_published_splits(spark, tiny):
     lines = {line.scheme: line for line in training.split_leakage_check(spark, tiny).collect()}
     links = stated_result("build_joined_dataset", tiny).to_pandas()
     order_of = links.groupby("transaction_id").canonical_order_id.first()
-    for scheme, job in {"by_row": features.stratified_split, "by_order": features.order_grouped_split}.items():
+    published = {"by_row": features.stratified_split, "by_order": features.order_grouped_split}
+    for scheme, job in published.items():
         rows = job(spark, tiny).toPandas()
         sides = rows.split.value_counts()
         shared = (rows.groupby(rows.transaction_id.map(order_of)).split.nunique() > 1).sum()
@@ -174,7 +177,8 @@ def test_the_risk_forest_scores_only_held_out_rows_with_balanced_classes(spark,
 
 def test_the_claim_model_learns_from_whole_texts_and_ignores_case(spark, data_folder, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
-    rows = experiments.classify_claim_outcome(spark, str(data_folder / "sf0.1"), workspace).toPandas()
+    source = str(data_folder / "sf0.1")
+    rows = experiments.classify_claim_outcome(spark, source, workspace).toPandas()
     assert rows.loss_score.between(0, 1).all()
     assert ((rows.split == "unlabelled") == rows.lost.isna()).all()
     held_out = rows[rows.split == "test"]

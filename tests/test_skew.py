@@ -34,8 +34,8 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("keep_unmatched", [True, False])
 def test_pairs_equal_a_plain_join_with_keys_hot_on_either_side_or_both(spark, keep_unmatched):
-    left = keyed(spark, 200, "case id % 5 when 0 then 1 when 1 then 2 when 2 then null else id end", "a")
-    right = keyed(spark, 90, "case id % 4 when 0 then 2 when 1 then 3 when 2 then null else id end", "b")
+    left = keyed(spark, 200, "array(1, 2, null, id, id)[id % 5]", "a")
+    right = keyed(spark, 90, "array(2, 3, null, id)[id % 4]", "b")
     expected = left.join(right, "key", "left" if keep_unmatched else "inner")
     assert_same_rows(pair_rows(left, right, "key", "key", keep_unmatched), expected)
 
@@ -66,7 +66,8 @@ def test_clashing_column_names_are_refused(spark):
 def test_narrowing_keeps_every_row_that_a_batch_can_match(spark, limit, kept):
     table, batch = keyed(spark, 5_000, "id", "a"), keyed(spark, 3, "nullif(id * 3, 0)", "b")
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        assert sorted(row.key for row in narrow_to_keys(table, "key", batch, "key").collect()) == kept
+        narrowed = narrow_to_keys(table, "key", batch, "key")
+        assert sorted(row.key for row in narrowed.collect()) == kept
         assert narrow_to_keys(table, "key", batch.limit(0), "key").isEmpty()
 
 

@@ -20,26 +20,36 @@ from tests.support import assert_as_stated, assert_same_rows, files_below, stopp
 
 # These exports, with their faults, are made up for the tests.
 EXPORTS = {
-    "transactions.csv": "transaction_id,canonical_order_id,payment_installments,payment_value,fee\n"
-    "t1,o1,3.0,NaN,0.5\nt2,o9,NA,7,\n",
-    "orders.csv": "order_id,order_purchase_timestamp,order_delivered_customer_date,gift,boxes,note\n"
-    'o1,2024-01-01 13:00:00,2024-01-02,True,2,"a, ""b""\nc"\no2,not a date,null,false,,7\n',
-    "disputes.csv": "transaction_id,canonical_order_id,dispute_opened_at\nt1,o1,2024-01-03\nt5,o2,soon\n",
+    "transactions.csv": [
+        "transaction_id,canonical_order_id,payment_installments,payment_value,fee",
+        "t1,o1,3.0,NaN,0.5",
+        "t2,o9,NA,7,",
+    ],
+    "orders.csv": [
+        "order_id,order_purchase_timestamp,order_delivered_customer_date,gift,boxes,note",
+        'o1,2024-01-01 13:00:00,2024-01-02,True,2,"a, ""b""\nc"',
+        "o2,not a date,null,false,,7",
+    ],
+    "disputes.csv": [
+        "transaction_id,canonical_order_id,dispute_opened_at",
+        "t1,o1,2024-01-03",
+        "t5,o2,soon",
+    ],
 }
 
 
 @pytest.fixture
 def exports(spark, tmp_path):
-    for name, text in EXPORTS.items():
-        (tmp_path / name).write_text(text)
+    for name, records in EXPORTS.items():
+        (tmp_path / name).write_text("\n".join(records))
     return Inputs(spark, str(tmp_path), text_ids=True)
 
 
-def test_csv_gets_declared_types_and_unknown_columns_pass_through_with_inferred_ones(spark, exports):
+def test_csv_columns_get_their_declared_type_or_else_an_inferred_one(spark, exports):
     joined = datasets.build_joined_dataset(spark, exports)
-    columns = ["payment_installments", "payment_value", "fee", PURCHASED_AT, "gift", "boxes", "note"]
+    payment = ["transaction_id", "payment_installments", "payment_value", "fee"]
     assert_same_rows(
-        joined.select("transaction_id", *columns, "is_disputed"),
+        joined.select(*payment, PURCHASED_AT, "gift", "boxes", "note", "is_disputed"),
         [
             ("t1", 3, None, 0.5, datetime(2024, 1, 1, 13), True, 2, 'a, "b"\nc', 1),
             ("t2", None, 7.0, None, None, None, None, None, 0),
@@ -48,7 +58,8 @@ def test_csv_gets_declared_types_and_unknown_columns_pass_through_with_inferred_
 
 
 @pytest.mark.parametrize(
-    "job", [audits.audit_dispute_target, history.build_customer_history, history.build_merchant_history]
+    "job",
+    [audits.audit_dispute_target, history.build_customer_history, history.build_merchant_history],
 )
 def test_strict_jobs_name_an_unreadable_purchase_time(spark, exports, job):
     with pytest.raises(InputError, match="unreadable time 'not a date'"):
@@ -72,7 +83,7 @@ def test_absent_tables_and_required_columns_are_named(spark, exports):
     with pytest.raises(InputError, match="risk_score, actual_disputed, decision"):
         audit_trail.report_business_metrics(spark, Inputs(spark, None, {"decision_trail": orders}))
     with pytest.raises(InputError, match="transaction_id, canonical_order_id"):
-        datasets.build_joined_dataset(spark, Inputs(spark, exports.folder, {"payment_transactions": orders}))
+        Inputs(spark, None, {"payment_transactions": orders}).transactions()
 
 
 @pytest.mark.parametrize("file_format", ["csv", "orc"])

@@ -14,7 +14,8 @@ def is_about_a_fifth(is_test):
 
 def assert_rows_are_the_joined_rows(result, folder):
     columns = [name for name in result.columns if name != "split"]
-    assert_same_rows(result.select(columns), stated_result("build_joined_dataset", folder).select(columns))
+    joined = stated_result("build_joined_dataset", folder)
+    assert_same_rows(result.select(columns), joined.select(columns))
 
 
 def test_exactly_a_fifth_of_each_class_is_held_out_at_random(spark, small):
@@ -56,4 +57,5 @@ def test_an_order_is_never_on_both_sides_of_the_grouped_split(spark, small):
 def test_weighted_training_rows_give_both_classes_the_same_total(spark, odd, tmp_path):
     features.class_weights(spark, odd, str(tmp_path))
     rows = Workspace(spark, str(tmp_path)).load("weighted_training_rows").toPandas()
-    assert list(rows.groupby("is_disputed").class_weight.sum()) == pytest.approx([len(rows) / 2] * 2)
+    totals = rows.groupby("is_disputed").class_weight.sum()
+    assert list(totals) == pytest.approx([len(rows) / 2] * 2)

@@ -73,7 +73,8 @@ def test_batches_stops_and_replays_change_nothing(spark, odd, tmp_path, job, str
 def test_a_stream_reads_csv_files(spark, tiny, tmp_path):
     write_files(Inputs(spark, tiny).disputes(), str(tmp_path / "landing"), "csv")
     inputs = Inputs(spark, tiny, {DISPUTES.name: str(tmp_path / "landing")})
-    assert_as_stated(stream_daily_dispute_timing(spark, inputs), "stream_daily_dispute_timing", tiny)
+    days = stream_daily_dispute_timing(spark, inputs)
+    assert_as_stated(days, "stream_daily_dispute_timing", tiny)
 
 
 def test_drops_are_loaded_once_and_feed_the_batch_jobs(spark, odd, tmp_path):
@@ -125,7 +126,8 @@ def test_a_dispute_raises_the_risk_of_later_payments_only(spark, tmp_path):
         order = {"order_id": order_id, "customer_id": 7, "merchant_id": 9, PURCHASED_AT: day}
         write_table(tmp_path, ORDERS, [order])
         write_table(tmp_path, TRANSACTIONS, [{"canonical_order_id": order_id}])
-        claims = [{"canonical_order_id": each, OPENED_AT: day.replace(hour=9)} for each in disputed_ids]
+        opened = day.replace(hour=9)
+        claims = [{"canonical_order_id": each, OPENED_AT: opened} for each in disputed_ids]
         write_table(tmp_path, DISPUTES, claims)
 
     def run():
@@ -138,8 +140,8 @@ def test_a_dispute_raises_the_risk_of_later_payments_only(spark, tmp_path):
     with stopped_before_finishing("decisions/micro_batch=1"):
         run()
     land(4, [1, 4])
-    history = ["customer_live_order_count", "customer_live_days_since_order", "merchant_live_dispute_count"]
+    customer = ["customer_live_order_count", "customer_live_days_since_order"]
     assert_same_rows(
-        run().select("order_id", *history, "decision"),
+        run().select("order_id", *customer, "merchant_live_dispute_count", "decision"),
         [(1, 0, 0, 0, "resolve"), (2, 1, 1, 0, "resolve"), (4, 2, 2, 1, "escalate")],
     )

@@ -31,7 +31,7 @@ from tests.support import (
         (updates.refresh_merchant_history, "merchant_history/.*_changes"),
     ],
 )
-def test_a_stopped_job_resumes_and_a_repeated_one_changes_nothing(spark, odd, tmp_path, job, stop_at):
+def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(spark, odd, tmp_path, job, stop_at):
     with stopped_before_finishing(stop_at):
         job(spark, odd, str(tmp_path))
     assert_as_stated(job(spark, odd, str(tmp_path)), job.__name__, odd)
@@ -74,12 +74,14 @@ def test_merchant_history_takes_late_orders_and_writes_only_what_changes(spark,
         for index, part in enumerate(in_parts(stored_table(odd, spec), 3)):
             land_file(tmp_path / str(index), spec.name, part)
     for index, batch in enumerate([None, "second", "third"]):
-        result = updates.refresh_merchant_history(spark, f"{tmp_path}/{index}", str(output), batch=batch)
-    assert_as_stated(result.drop("first_load", "first_dispute_count"), "build_merchant_history", odd)
+        source = f"{tmp_path}/{index}"
+        result = updates.refresh_merchant_history(spark, source, str(output), batch=batch)
+    history = result.drop("first_load", "first_dispute_count")
+    assert_as_stated(history, "build_merchant_history", odd)
 
     land_file(tmp_path / "repeat", ORDERS.name, stored_table(odd, ORDERS).slice(0, 0))
     land_file(tmp_path / "repeat", DISPUTES.name, stored_table(odd, DISPUTES))
-    updates.refresh_merchant_history(spark, f"{tmp_path}/repeat", str(output), batch="known disputes")
+    updates.refresh_merchant_history(spark, f"{tmp_path}/repeat", str(output), batch="repeat")
     last_change = max(output.glob("current_merchant_history/*/_changes/*"))
     assert spark.read.parquet(str(last_change)).isEmpty()
     with pytest.raises(OutputError, match="other inputs"):
