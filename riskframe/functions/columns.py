@@ -1,6 +1,6 @@
 """Small expressions for missing values, ratios, time gaps, ordering and row identity."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -71,10 +71,14 @@ def nulls_last(*names: str) -> list[Column]:
     return [key for name in names for key in (F.isnull(name), F.col(name))]
 
 
-def content_hash(names: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash that is equal for rows that are equal in the named columns."""
+def content_hash(names: Sequence[str], seed: int = 0, rounded: Collection[str] = ()) -> Column:
+    """A 64-bit hash that is equal for rows that are equal in the named columns.
+
+    Those among them that are ``rounded`` count only with their first seven digits or so.
+    """
+    values = (f"float({quoted(name)})" if name in rounded else quoted(name) for name in names)
     # Spark's hash skips nulls, so (null, 1) and (1, null) need the null flags to differ.
-    parts = (f"{quoted(name)}, isnull({quoted(name)})" for name in names)
+    parts = (f"{value}, isnull({value})" for value in values)
     return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
 
 

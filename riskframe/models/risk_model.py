@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ class RiskModel:
     coefficients: Mapping[str, float]
     cutoff: float
 
-    @property
+    @cached_property
     def feature_columns(self) -> dict[str, str]:
         """The column in which ``score`` leaves each feature."""
         columns = {flag.name: flag.column for flag in self.encoding.vocabulary.flags}

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import as_doubles
+from riskframe.functions.columns import as_doubles, quoted
 from riskframe.operators.frames import small_frame
 from riskframe.operators.quantiles import QUARTILES, exact_quantiles
 from riskframe.session import concurrently
@@ -25,7 +25,9 @@ class Moments(NamedTuple):
 
 
 def moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
-    """Summarise numeric or boolean columns in one pass."""
+    """Summarise numeric columns in one pass."""
+    if not names:
+        return {}
     value = F.col("value")
     statistics = (F.avg, F.stddev_samp, F.stddev_pop, F.min, F.max)
     summaries = (
@@ -37,6 +39,14 @@ def moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     return {name: found.get(name, Moments()) for name in names}
 
 
+def flag_shares(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+    """The share of true values in each boolean column, which is all there is to know about it."""
+    if not names:
+        return {}
+    shares = (f"try_divide(count_if({quoted(name)}), count(*))" for name in names)
+    return dict(zip(names, rows.selectExpr(*shares).first()))
+
+
 def profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per column with its counts, mean, sample deviation, extremes and exact quartiles.
 

@@ -1,5 +1,6 @@
 """Fill missing numbers with medians, and standardise columns."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column
-from riskframe.operators.profiles import moments
+from riskframe.operators.profiles import flag_shares, moments
 from riskframe.operators.quantiles import MEDIAN, exact_quantiles
+from riskframe.session import concurrently
+from riskframe.sources.schemas import BOOLEAN
 
 
 def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
@@ -41,8 +44,14 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Scaler":
-        means, deviations = {}, {}
-        for name, summary in moments(rows, names).items():
+        booleans = {field.name for field in rows.schema if field.dataType == BOOLEAN}
+        means, summaries = concurrently(
+            rows.sparkSession,
+            lambda: flag_shares(rows, [name for name in names if name in booleans]),
+            lambda: moments(rows, [name for name in names if name not in booleans]),
+        )
+        deviations = {name: math.sqrt(p * (1 - p)) for name, p in means.items() if p and p < 1}
+        for name, summary in summaries.items():
             # The computed mean and deviation of a constant can be off in their last digits.
             if summary.minimum == summary.maximum:
                 means[name] = summary.minimum

@@ -16,7 +16,7 @@ from riskframe.functions.columns import content_hash, random_draw
 from riskframe.operators.quantiles import OrderStatistics
 from riskframe.operators.running import count_before, running_totals
 from riskframe.session import SEED
-from riskframe.sources.schemas import LABEL
+from riskframe.sources.schemas import DOUBLE, LABEL
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import present_columns
 
@@ -50,7 +50,9 @@ def stratified_split(
     ``rows`` is read twice. The result is stored and cheap to read again.
     """
     identified = rows.withColumn("_ids", F.xxhash64(label, *present_columns(rows, ids)))
-    order = [content_hash(sorted(rows.columns))]
+    # Rounding keeps the last digits of a sum, which depend on partitioning, out of the order.
+    doubles = {field.name for field in rows.schema if field.dataType == DOUBLE}
+    order = [content_hash(sorted(rows.columns), rounded=doubles)]
     numbered = running_totals(identified, ["_ids"], order, {"_copy": count_before()})
     drawn = materialize(
         numbered.withColumn(DRAW, random_draw(seed, "_ids", "_copy")).drop("_ids", "_copy")
