@@ -150,12 +150,12 @@ def _add_sliced_step(
             for name, total in step.items()
         ),
     )
-    # One row per slice of a hot group: about MAX_PIECES + MAX_HOT_KEYS rows at the very most.
     same_slice = (group == F.col("_rest_group")) & (F.col(_SLICE) == F.col("_rest_slice"))
     merged = {
         name: total.merge(F.col(f"_rest_of_{name}"), _over(total, total.value, partition, order))
         for name, total in step.items()
     }
+    # One row per slice of a hot group: no more than about MAX_PIECES + MAX_HOT_KEYS at any size.
     return rows.join(F.broadcast(rest), same_slice, "left").withColumns(merged).drop(*rest.columns)
 
 
@@ -176,7 +176,7 @@ def _slice_hot_groups(
     cuts = _sample_cuts(stand_in.where(is_hot), keys, rate)
     if len(set(cuts)) < len(cuts):
         # Rows tied on every key fill more than a slice. Only a stored random key can part them.
-        rows = materialize(rows.withColumn(_TIE_BREAK, F.rand(SEED + 1)))
+        rows = materialize(rows.withColumn(_TIE_BREAK, F.rand()))
         keys.append(F.col(_TIE_BREAK))
         cuts = _sample_cuts(rows.where(is_hot), keys, rate)
     keyed = rows.withColumn(_SORT_KEY, F.when(is_hot, _sort_key(keys)))
@@ -191,7 +191,10 @@ def _sort_key(keys: Sequence[Column]) -> Column:
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[Column], rate: float) -> list[str]:
-    """Ascending sort keys, as JSON, that cut the rows into about equal slices."""
+    """Ascending sort keys, as JSON, that cut the rows into about equal slices.
+
+    ``rate`` is set for ``_SAMPLES_PER_SLICE`` keys per slice, so the sample is bounded too.
+    """
     sample = rows.select(_sort_key(keys).alias("key")).sample(fraction=rate, seed=SEED)
     ordered = F.sort_array(F.collect_list("key"))
     cuts = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)

@@ -1,19 +1,45 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskframe import statements
 from riskframe.cli import jobs
-from tests.support import assert_as_stated
+from riskframe.session import temporary_settings
+from tests.support import AS_IF_LARGE, assert_as_stated
+
+STATED = {name: job for name, job in jobs().items() if name in statements.names()}
+
+
+def run_selected_jobs(request, spark, folder):
+    """Run the jobs whose tests were selected, several at a time: one alone leaves cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return STATED[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def generated_results(request, spark, tiny):
+    return run_selected_jobs(request, spark, tiny)
+
 
-STATED = [name for name in jobs() if name in statements.names()]
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd):
+    with temporary_settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, odd)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, tiny, name):
-    assert_as_stated(jobs()[name](spark, tiny), name, tiny)
+def test_on_generated_tables(generated_results, tiny, name):
+    assert_as_stated(generated_results[name].result(), name, tiny)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_with_hot_keys(spark, odd, as_if_large, name):
-    assert_as_stated(jobs()[name](spark, odd), name, odd)
+def test_on_odd_tables_with_hot_keys(odd_results, odd, name):
+    assert_as_stated(odd_results[name].result(), name, odd)
