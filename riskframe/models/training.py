@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from riskframe.operators.scaling import fill_missing, fill_values
 from riskframe.operators.splits import SPLIT_IDS, is_test, is_training, stratified_split
 from riskframe.session import concurrently
 from riskframe.sources.schemas import ACTUAL, CUTOFF, DECISION, LABEL, ROW_IDS, SCORE
+from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import present_columns
 
 MAX_ITERATIONS = 1_000
@@ -37,9 +39,10 @@ class Training:
     fit: LogisticFit
     rows: DataFrame
 
-    @property
+    @cached_property
     def held_out(self) -> DataFrame:
-        return self.rows.where(is_test())
+        """The test rows, scored once and stored."""
+        return materialize(self.rows.where(is_test()))
 
     @property
     def coefficients(self) -> dict[str, float]:
@@ -58,7 +61,10 @@ class Training:
         )
 
     def audit_trail(self, cutoff: float) -> DataFrame:
-        """Each held-out row as a case with its ids, features, score, label, cutoff and decision."""
+        """Each held-out row as a case with its ids, features, score, label, cutoff and decision.
+
+        ``case_id`` is unique within this trail, even where payment ids are null or repeated.
+        """
         return self.held_out.select(
             F.monotonically_increasing_id().alias("case_id"),
             *present_columns(self.rows, ROW_IDS),

@@ -32,7 +32,7 @@ BUCKET_NAMES = ("low", "medium", "high")
 FEATURE_INPUTS = (*RAW_NUMBERS, *CATEGORIES, PURCHASED_AT)
 
 # Columns that identify a row or are known only after a dispute.
-NEVER_FEATURES = frozenset((*ENTITY_IDS, *PROVENANCE, LABEL, *DISPUTE_FIELDS))
+NEVER_FEATURES = frozenset((*ENTITY_IDS, *PROVENANCE, "update_id", LABEL, *DISPUTE_FIELDS))
 
 
 def with_derived_numbers(rows: DataFrame) -> DataFrame:

@@ -88,9 +88,10 @@ def train_risk_model(
     inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
     features = feature_stage(joined_stage(inputs, workspace), workspace)
     training, model = train_and_save(features, workspace, review_share)
-    outcome = {SCORE: F.col(SCORE), CUTOFF: model.cutoff, DECISION: decision_at(model.cutoff)}
-    held_out_only = (F.when(splits.is_test(), value).alias(name) for name, value in outcome.items())
-    return training.rows.select(*ROW_IDS, ACTUAL, splits.SPLIT, *held_out_only)
+    shown = (*ROW_IDS, ACTUAL, splits.SPLIT)
+    outcome = {CUTOFF: F.lit(model.cutoff), DECISION: decision_at(model.cutoff)}
+    decided = training.held_out.select(*shown, SCORE).withColumns(outcome)
+    return union_all([decided, training.rows.where(splits.is_training()).select(*shown)])
 
 
 def top_risk_coefficients(

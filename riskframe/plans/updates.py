@@ -14,9 +14,8 @@ from riskframe.functions.columns import local_time
 from riskframe.incremental.customer_history import CustomerHistoryStore
 from riskframe.incremental.labels import LabelStore
 from riskframe.incremental.merchant_history import MerchantHistoryStore
-from riskframe.incremental.orders import OrderStore, nightly_exports
+from riskframe.incremental.orders import OrderStore
 from riskframe.operators.frames import collect_at_most
-from riskframe.operators.joins import flag_matches, narrow_to_keys
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import (
@@ -52,23 +51,15 @@ def _needs_first_load(table: KeyedTable, made_from: Sequence[str]) -> bool:
 
 
 def upsert_order_updates(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Merge nightly exports of changed and new orders into the saved table ``orders``.
+    """Merge nightly exports of changed and new orders into the saved table ``current_orders``.
 
     Returns the table with what happened to each row since the first load, as ``action``.
     """
     inputs, store = Inputs.of(spark, source), OrderStore(Workspace.of(spark, output))
-    orders, updates = inputs.orders(), inputs.read(ORDER_UPDATES)
     if not store.table.exists():
-        store.load(orders)
-    for batch, export in nightly_exports(updates):
-        store.merge(batch, export)
-
-    current = store.table.read()
-    known = narrow_to_keys(orders.select("order_id"), "order_id", updates, "order_id")
-    flagged = flag_matches(current, known, "was_known", stand_in=orders)
-    changed = F.when(F.col("was_known"), "updated").otherwise("inserted")
-    action = F.when(F.isnull("update_id"), "kept").otherwise(changed)
-    return flagged.select(*ORDERS.columns, action.alias("action"), "update_id")
+        store.load(inputs.orders())
+    store.merge(inputs.read(ORDER_UPDATES))
+    return store.table.read().select(*ORDERS.columns, "action", "update_id")
 
 
 def refresh_customer_history(
