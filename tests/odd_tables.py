@@ -69,8 +69,8 @@ EXPORTS = {
 }
 
 
-def write_odd_tables(folder: Path) -> None:
-    choose = random.Random(7)
+def write_odd_tables(folder: Path, seed: int = 7) -> None:
+    choose = random.Random(seed)
 
     def one_of(*values: object) -> object:
         return choose.choice(values)

@@ -25,7 +25,7 @@ from tests.support import (
 @pytest.mark.parametrize(
     ("job", "stop_at"),
     [
-        (updates.upsert_order_updates, "/orders/.*_changes/version-0+2"),
+        (updates.upsert_order_updates, "current_orders/.*_changes/version-0+2"),
         (updates.merge_late_disputes, "payment_labels/.*_changes/version-0+2"),
         (updates.refresh_customer_history, "_changes"),
         (updates.refresh_merchant_history, "merchant_history/.*_changes"),
