@@ -1,10 +1,13 @@
 """Streams give the batch result whatever the arrival order, batch size and interruptions."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow.compute as pc
 import pytest
 
+from riskframe.errors import InputError
 from riskframe.models.risk_model import RiskModel
 from riskframe.operators.features import FeatureEncoding
 from riskframe.operators.vocabulary import Vocabulary
@@ -70,6 +73,40 @@ def test_batches_stops_and_replays_change_nothing(spark, odd, tmp_path, job, str
     assert_as_stated(job(spark, inputs, str(output)), job.__name__, odd)
 
 
+def test_a_polling_job_starts_on_an_empty_folder_and_takes_files_as_they_land(spark, odd, tmp_path):
+    landing, published = tmp_path / "landing", tmp_path / "streams" / "review_monitor" / "figures"
+    landing.mkdir()
+    inputs = Inputs(spark, locations={DECISION_TRAIL.name: str(landing)})
+    for part in in_parts(stored_table(odd, DECISION_TRAIL), 2):
+        land_file(tmp_path, "waiting", part)
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_review_monitor, spark, inputs, str(tmp_path), poll_seconds=0.2)
+        wait_until(lambda: spark.streams.active)
+        try:
+            for count, path in enumerate(sorted((tmp_path / "waiting.parquet").iterdir()), start=1):
+                (landing / path.name).hardlink_to(path)
+                wait_until(lambda: len(list(published.glob("*/_finished.json"))) == count)
+        finally:
+            spark.streams.active[0].stop()
+    assert_as_stated(running.result(), "stream_review_monitor", odd)
+
+
+def test_a_stream_refuses_files_without_a_link_and_tables_that_get_replaced(spark, tiny, tmp_path):
+    unlinked = Inputs(spark, tiny, {TRANSACTIONS.name: f"{tiny}/{ORDERS.name}.parquet"})
+    with pytest.raises(InputError, match="lacks the required column"):
+        stream_dispute_matches(spark, unlinked)
+    Workspace(spark, str(tmp_path)).save("audit_trail", Inputs(spark, tiny).read(DECISION_TRAIL))
+    with pytest.raises(InputError, match="replaced as a whole"):
+        stream_review_monitor(spark, str(tmp_path))
+
+
 def test_a_stream_reads_csv_files(spark, tiny, tmp_path):
     write_files(Inputs(spark, tiny).disputes(), str(tmp_path / "landing"), "csv")
     inputs = Inputs(spark, tiny, {DISPUTES.name: str(tmp_path / "landing")})
