@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import indicator, local_time, nulls_last
 from riskframe.operators.frames import union_all
 from riskframe.operators.history import MERCHANT_INPUTS, merchant_features, with_merchant_history
-from riskframe.operators.joins import (
-    flag_matches,
-    keep_matches,
-    lookup,
-    narrow_to_keys,
-    with_known_size,
-)
+from riskframe.operators.joins import flag_matches, keep_matches, lookup_summary, narrow_to_keys
 from riskframe.operators.labels import disputed_order_ids
 from riskframe.operators.running import running_totals, sum_before
 from riskframe.sources.keyed_table import KeyedTable
@@ -78,8 +72,8 @@ class MerchantHistoryStore:
         candidates = narrow_to_keys(stored, "order_id", newly_disputed, "order_id")
         flipped = keep_matches(candidates.where(F.col(LABEL) == 0), newly_disputed)
         changes = union_all([arrivals, flipped]).groupBy("merchant_id")
-        starts = with_known_size(changes.agg(F.min(sort_time).alias("since")))
-        affected = lookup(stored, starts, ["merchant_id"])
+        starts = changes.agg(F.min(sort_time).alias("since"))
+        affected = lookup_summary(stored, starts, ["merchant_id"])
 
         settled = (
             affected.where(sort_time < F.col("since"))

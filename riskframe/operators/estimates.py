@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_doubles, indicator, or_zero
 from riskframe.operators.frames import name_indexes, union_all
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup_summary
 from riskframe.operators.ranking import curve_areas, is_positive, thresholds
 from riskframe.operators.review import REVIEW_SHARE
 from riskframe.operators.search import with_count_below
@@ -55,7 +55,7 @@ def estimate_cutoffs(
     cutoff = F.col("quantiles")[0]
     is_escalated = F.col(SCORE) >= cutoff
     return (
-        lookup(cases, cutoffs, groups)
+        lookup_summary(cases, cutoffs, groups)
         .groupBy(*groups)
         .agg(
             F.count("*").alias("cases"),
@@ -75,8 +75,9 @@ def estimate_ranking_quality(cases: DataFrame, groups: Sequence[str]) -> DataFra
     are crowded. Only the order inside those bins is lost.
     """
     sketched = materialize(sketch_edges(cases.where(is_positive()), groups, SCORE, _SCORE_EDGES))
+    with_edges = lookup_summary(cases, sketched, groups)
     score, edges = F.col(SCORE), F.col("edges")
-    placed = with_count_below(lookup(cases, sketched, groups), "below", edges, _SCORE_EDGES, score)
+    placed = with_count_below(with_edges, "below", edges, _SCORE_EDGES, score)
     bin_number = 2 * F.col("below") + indicator(F.get(edges, "below") == score)
     binned = placed.select(*groups, ACTUAL, bin_number.alias(SCORE))
     return curve_areas(thresholds(binned, groups, few_scores=True), groups)

@@ -19,7 +19,7 @@ from riskframe.functions.csv_fields import (
     split_fields,
     unquote,
 )
-from riskframe.operators.joins import lookup, with_known_size
+from riskframe.operators.joins import lookup_summary, with_known_size
 from riskframe.sources.schemas import BIGINT, DOUBLE, RECORD_KEY, STRING, TIMESTAMP, TableSpec
 
 OK, REJECTED_FILE, MALFORMED, BAD_NUMBER = "ok", "rejected_file", "malformed", "bad_number"
@@ -64,7 +64,7 @@ def _check(records: DataFrame, headers: DataFrame, specs: Sequence[TableSpec]) -
     )
     cleaned = F.transform("places", lambda place: unquote(F.get("fields", place)))
     rows = (
-        lookup(records, with_known_size(layouts), ["file_name"])
+        lookup_summary(records, layouts, ["file_name"])
         .withColumn("fields", _fields_split_once())
         .withColumn("texts", F.transform(cleaned, missing_to_null))
     )

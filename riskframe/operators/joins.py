@@ -3,7 +3,7 @@
 Adaptive execution splits neither the right side of a left join nor a join that reads an
 aggregate, and both are common here. So hot keys are salted: their rows on the crowded side are
 cut into pieces, and their rows on the other side are copied to every piece. All other keys join
-as usual, in the same single shuffle. Whether a side is broadcast is left to Spark's size check.
+as usual, in the same single shuffle. A side is broadcast only after a check of its size.
 
 Hot keys are found in a sample. A side that is costly to compute, or is a stream, can name a
 ``stand_in``: a stored table with the same keys, which is sampled in its place.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import column
-from riskframe.operators.skew import hot_keys, is_among, is_broadcastable, piece_count
+from riskframe.functions.columns import column, quoted
+from riskframe.operators.skew import hot_keys, is_among, is_broadcastable, is_small, piece_count
 from riskframe.session import concurrently
 from riskframe.sources.scratch import materialize
 
@@ -144,11 +144,17 @@ def drop_matches(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
-    """A summary of a large table, stored first if Spark would take it for large too.
+    """A summary of a large table, stored first if Spark would take it for large too."""
+    return summary if is_small(summary) else materialize(summary)
 
-    A join with it is then a broadcast join if it is really small, and a shuffle join otherwise.
-    """
-    return summary if is_broadcastable(summary) else materialize(summary)
+
+def lookup_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` in a table that is usually tiny: measured, and broadcast only if it is small."""
+    summary = with_known_size(summary)
+    if not is_small(summary):
+        return lookup(rows, summary, keys)
+    names = dict.fromkeys([*rows.columns, *summary.columns])
+    return rows.join(F.broadcast(summary), list(keys), "left").select(*map(quoted, names))
 
 
 def narrow_to_keys(table: DataFrame, key: str, batch: DataFrame, batch_key: str) -> DataFrame:

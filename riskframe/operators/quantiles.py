@@ -1,15 +1,15 @@
 """Exact quantiles of whole columns, without sorting or shuffling the rows.
 
 Spark's exact ``percentile`` gathers every distinct value in one task. Here a first pass counts
-the values in bins about 1% wide, and each further pass splits only the bins that hold a wanted
+the values in bins about 2% wide, and each further pass splits only the bins that hold a wanted
 rank, until the rank falls on a bin's smallest or largest value. A pass serves all columns and
 ranks at once, and only bin counts leave the executors. A million values take two passes and a
-trillion about four.
+trillion three or four.
 """
 
 import math
-from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_doubles, double_literals
+from riskframe.operators.running import sum_before, window_totals
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
 
-_BINS_PER_DOUBLING = 64
-_BINS_PER_SPLIT = 4_096
+_BINS_PER_DOUBLING = 32
+_BINS_PER_SPLIT = 16_384
 _BIN_PER_VALUE = 2.0**60
 _BELOW_LOWEST_EXPONENT = -1_100
 
@@ -70,6 +71,9 @@ class _Bin(NamedTuple):
     low: float
     high: float
 
+    def holds(self, rank: int) -> bool:
+        return 0 <= rank - self.first_rank < self.size
+
     def value_at(self, rank: int) -> float | None:
         """The value at a rank inside this bin, if the bin's ends tell it."""
         if rank == self.first_rank or self.low == self.high:
@@ -84,22 +88,30 @@ class OrderStatistics:
     """
 
     def __init__(self, rows: DataFrame, names: Sequence[str]):
-        self._rows = rows
+        self._rows, self._bins = rows, []
+        self.counts = dict.fromkeys(names, 0)
         value = F.col("value")
         magnitude = F.rint((F.log2(F.abs(value)) - _BELOW_LOWEST_EXPONENT) * _BINS_PER_DOUBLING)
         bin_number = F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
-        columns = [_Bin(name, 0, 0, -math.inf, math.inf) for name in names]
-        self._bins = dict(zip(names, self._count_bins(columns, value.isNotNull(), bin_number)))
-        self.counts = {name: sum(each.size for each in self._bins[name]) for name in names}
+        # The range of a double bounds the number of bins. Real columns fill a few hundred.
+        counted = self._count_bins(names, value.isNotNull(), bin_number).collect() if names else []
+        for index, _, size, low, high in sorted(counted):
+            name = names[index]
+            self._bins.append(_Bin(name, self.counts[name], size, low, high))
+            self.counts[name] += size
 
     def at_ranks(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
         """The value at each (column, rank), counting ranks from 0 in ascending order."""
-        holders = {(name, rank): _holder(self._bins[name], rank) for name, rank in wanted}
-        while unknown := [key for key, each in holders.items() if each.value_at(key[1]) is None]:
-            parts = self._split(list(dict.fromkeys(holders[key] for key in unknown)))
-            for key in unknown:
-                holders[key] = _holder(parts[holders[key]], key[1])
-        return {key: each.value_at(key[1]) for key, each in holders.items()}
+        found, bins = dict.fromkeys(wanted), self._bins
+        while bins:
+            unresolved = defaultdict(list)
+            for name, rank in [key for key, value in found.items() if value is None]:
+                holder = next(each for each in bins if each.name == name and each.holds(rank))
+                found[name, rank] = holder.value_at(rank)
+                if found[name, rank] is None:
+                    unresolved[holder].append(rank)
+            bins = self._split(unresolved) if unresolved else []
+        return found
 
     def quantiles(self, shares: Sequence[Fraction]) -> dict[str, list[Quantile]]:
         """The linearly interpolated quantiles of every column that has a value."""
@@ -119,7 +131,10 @@ class OrderStatistics:
             for name in places
         }
 
-    def _split(self, wholes: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
+    def _split(self, ranks_by_bin: Mapping[_Bin, Sequence[int]]) -> list[_Bin]:
+        """Cut each bin into finer ones, and return those that hold one of its wanted ranks."""
+        wholes = list(ranks_by_bin)
+
         def per_whole(values: Iterable[float]) -> Column:
             return F.get(double_literals(values), "index")
 
@@ -129,32 +144,23 @@ class OrderStatistics:
             _BINS_PER_SPLIT if each.size > _BINS_PER_SPLIT else _BIN_PER_VALUE for each in wholes
         )
         bin_number = F.rint((value - low) / (high - low) * steps)
-        return dict(zip(wholes, self._count_bins(wholes, value.between(low, high), bin_number)))
-
-    def _count_bins(
-        self, wholes: Sequence[_Bin], is_inside: Column, bin_number: Column
-    ) -> list[list[_Bin]]:
-        """The bins of each whole in ascending order. Their number does not grow with the rows."""
-        if not wholes:
-            return []
-        values = F.posexplode(as_doubles(each.name for each in wholes)).alias("index", "value")
-        counted = (
-            self._rows.select(values)
-            .where(is_inside)
-            .groupBy("index", bin_number.alias("bin"))
-            .agg(F.count("*"), F.min("value"), F.max("value"))
-            .toArrow()
-        )
-        parts: list[list[_Bin]] = [[] for _ in wholes]
-        next_ranks = [each.first_rank for each in wholes]
-        for index, _, size, low, high in sorted(zip(*counted.to_pydict().values())):
-            parts[index].append(_Bin(wholes[index].name, next_ranks[index], size, low, high))
-            next_ranks[index] += size
-        return parts
-
-
-def _holder(bins: Sequence[_Bin], rank: int) -> _Bin:
-    return bins[bisect_right(bins, rank, key=lambda each: each.first_rank) - 1]
+        names = [each.name for each in wholes]
+        parts = self._count_bins(names, value.between(low, high), bin_number)
+        placed = window_totals(parts, ["index"], [F.col("bin")], {"before": sum_before("size")})
+
+        offsets = [[rank - each.first_rank for rank in ranks_by_bin[each]] for each in wholes]
+        first, last = F.col("before"), F.col("before") + F.col("size") - 1
+        is_wanted = F.exists(F.get(F.lit(offsets), "index"), lambda at: at.between(first, last))
+        return [
+            _Bin(wholes[index].name, wholes[index].first_rank + before, size, least, most)
+            for index, _, size, least, most, before in placed.where(is_wanted).collect()
+        ]
+
+    def _count_bins(self, names: Sequence[str], is_inside: Column, bin_number: Column) -> DataFrame:
+        """The size, minimum and maximum of each ``bin`` of the column at each ``index``."""
+        values = self._rows.select(F.posexplode(as_doubles(names)).alias("index", "value"))
+        bins = values.where(is_inside).groupBy("index", bin_number.alias("bin"))
+        return bins.agg(F.count("*").alias("size"), F.min("value"), F.max("value"))
 
 
 def exact_quantiles(

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import floor_divide, or_zero, quoted, ratio_or_zero
-from riskframe.operators.joins import lookup, with_known_size
+from riskframe.operators.joins import lookup_summary
 from riskframe.operators.ranking import curve_areas, is_positive, thresholds
 from riskframe.operators.running import count_before, group_max, group_sum, running_totals
 from riskframe.operators.sketches import RANK_ERROR, sketch_quantiles
-from riskframe.operators.skew import is_broadcastable
+from riskframe.operators.skew import is_small
 from riskframe.sources.schemas import ACTUAL, BOOLEAN, CUTOFF, DECISION, SCORE
 
 ESCALATE, RESOLVE = "escalate", "resolve"
@@ -78,10 +78,10 @@ def _clamped_around_cutoff(cases: DataFrame, groups: Sequence[str], share: Fract
 
     That leaves the exact cutoff as it is, and only about 0.5% of the distinct scores to shuffle.
     """
-    if is_broadcastable(cases):
+    if is_small(cases):
         return cases
     band = [min(max(1 - share + offset, 0), 1) for offset in (-_BAND_MARGIN, _BAND_MARGIN)]
-    banded = lookup(cases, with_known_size(sketch_quantiles(cases, groups, SCORE, band)), groups)
+    banded = lookup_summary(cases, sketch_quantiles(cases, groups, SCORE, band), groups)
     # The band must hold the two scores next to the cutoff, whatever the sketch's error.
     room = min(_BAND_MARGIN, float(share), float(1 - share)) - RANK_ERROR
     low, high = F.col("quantiles")[0], F.col("quantiles")[1]
@@ -96,10 +96,10 @@ def decide_by_budget(
     unlabelled = _clamped_around_cutoff(cases, groups, share).withColumn(ACTUAL, F.lit(0))
     budget = range(share.numerator, share.numerator + 1)
     cutoffs = _budget_cutoffs(unlabelled, groups, budget, share.denominator)
-    known = with_known_size(cutoffs.select(*groups, CUTOFF, "lowest_reviewed"))
+    known = lookup_summary(cases, cutoffs.select(*groups, CUTOFF, "lowest_reviewed"), groups)
     # Comparing with a real score keeps the rounding of the cutoff out of the decision.
     decision = decision_at(F.col("lowest_reviewed"))
-    return lookup(cases, known, groups).withColumn(DECISION, decision).drop("lowest_reviewed")
+    return known.withColumn(DECISION, decision).drop("lowest_reviewed")
 
 
 def review_queues(

@@ -13,6 +13,8 @@ from riskframe.session import SEED, parallelism
 
 HOT_ROWS_SETTING = "spark.riskframe.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
+SMALL_BYTES_SETTING = "spark.riskframe.smallTableBytes"
+DEFAULT_SMALL_BYTES = 10 * 2**20
 
 # A key outside the largest 4,000 holds under 0.025% of the rows, so it needs no splitting.
 MAX_HOT_KEYS = 4_000
@@ -21,10 +23,21 @@ _SAMPLES_PER_HOT_KEY = 40
 _PIECES_PER_TASK = 4
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a stored table comes from the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the frame passes the size check by which Spark decides to broadcast it."""
+    """Whether the frame passes the size check by which Spark itself decides to broadcast it."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every executor can hold the frame, even where automatic broadcasts are off."""
+    limit = rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))
+    return _estimated_bytes(rows) <= int(limit)
 
 
 def hot_rows(spark: SparkSession) -> int:

@@ -14,14 +14,18 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskframe.operators.skew import HOT_ROWS_SETTING
+from riskframe.operators.skew import HOT_ROWS_SETTING, SMALL_BYTES_SETTING
 from riskframe.sources import storage
 from riskframe.sources.schemas import TableSpec
 from riskframe.sources.tables import conform
 from riskframe.statements import statement
 
 # Settings under which small tables take the paths of large ones: no broadcasts, many hot keys.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "8"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SMALL_BYTES_SETTING: "0",
+    HOT_ROWS_SETTING: "8",
+}
 
 
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
