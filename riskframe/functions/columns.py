@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+DRAW_STEP = 2.0**-53
 
 
 def quoted(name: str) -> str:
@@ -84,4 +85,4 @@ def content_hash(names: Sequence[str], seed: int = 0, rounded: Collection[str] =
 
 def random_draw(seed: int, *keys: Column | str) -> Column:
     """A uniform number from 0 up to 1 that depends only on the seed and the keys' values."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) * DRAW_STEP

@@ -12,7 +12,7 @@ from riskframe.operators.bootstrap import RESAMPLES, auc_interval
 from riskframe.operators.frames import small_frame
 from riskframe.operators.ranking import ranking_quality
 from riskframe.operators.scaling import fill_missing, fill_values
-from riskframe.operators.splits import DRAW, is_test, is_training, stratified_split
+from riskframe.operators.splits import DRAW, is_test, is_training, model_split
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.session import concurrently
 from riskframe.sources.schemas import (
@@ -46,7 +46,7 @@ def prepare_features(attached: DataFrame) -> tuple[DataFrame, dict[str, Sequence
     stored = materialize(attached)
     divided, fills, vocabulary = concurrently(
         stored.sparkSession,
-        lambda: stratified_split(stored),
+        lambda: model_split(stored),
         lambda: fill_values(stored, ALL_NUMBERS),
         lambda: Vocabulary.fit(stored, CATEGORIES),
     )

@@ -17,7 +17,7 @@ from riskframe.operators.frames import small_frame
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.review import REVIEW_SHARE, decision_at
 from riskframe.operators.scaling import fill_missing, fill_values
-from riskframe.operators.splits import SPLIT_IDS, is_test, is_training, stratified_split
+from riskframe.operators.splits import SPLIT_IDS, is_test, is_training, model_split
 from riskframe.session import concurrently
 from riskframe.sources.schemas import ACTUAL, CUTOFF, DECISION, LABEL, ROW_IDS, SCORE
 from riskframe.sources.scratch import materialize
@@ -89,7 +89,7 @@ class Training:
 def train(
     features: DataFrame,
     encoding: FeatureEncoding,
-    split: Callable[[DataFrame], DataFrame] = stratified_split,
+    split: Callable[[DataFrame], DataFrame] = model_split,
 ) -> Training:
     """Fit the unscaled logistic model on every numeric and boolean column that may be a feature.
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import FitError
-from riskframe.functions.columns import content_hash, random_draw
+from riskframe.functions.columns import DRAW_STEP, content_hash, floor_divide, random_draw
 from riskframe.operators.quantiles import OrderStatistics
 from riskframe.operators.running import count_before, running_totals
 from riskframe.session import SEED
-from riskframe.sources.schemas import DOUBLE, LABEL
+from riskframe.sources.schemas import DOUBLE, LABEL, ROW_IDS
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import present_columns
 
@@ -27,6 +27,8 @@ CLASSES = (0, 1)
 
 SPLIT_IDS = ("transaction_id", "canonical_order_id", "dispute_id")
 
+_REPEATS_KEPT_TOGETHER = 32
+
 
 def is_training() -> Column:
     return F.col(SPLIT) == TRAIN
@@ -42,11 +44,14 @@ def stratified_split(
     ids: Sequence[str] = SPLIT_IDS,
     test_share: Fraction = TEST_SHARE,
     seed: int = SEED,
+    together: int = 1,
 ) -> DataFrame:
     """Hold out exactly ``test_share`` of each class of a 0/1 label, rounded to the nearest row.
 
     Adds ``split``, which is 'unlabelled' for a null label, and ``split_draw``, a random number
-    of each row's own. Rows with the same ids are numbered first, so that each copy draws alone.
+    of each row's own. Rows with the same ids are numbered and draw in runs of ``together``, so
+    that even a huge group of copies is divided fairly.
+
     ``rows`` is read twice. The result is stored and cheap to read again.
     """
     identified = rows.withColumn("_ids", F.xxhash64(label, *present_columns(rows, ids)))
@@ -54,9 +59,9 @@ def stratified_split(
     doubles = {field.name for field in rows.schema if field.dataType == DOUBLE}
     order = [content_hash(sorted(rows.columns), rounded=doubles)]
     numbered = running_totals(identified, ["_ids"], order, {"_copy": count_before()})
-    drawn = materialize(
-        numbered.withColumn(DRAW, random_draw(seed, "_ids", "_copy")).drop("_ids", "_copy")
-    )
+    copy = F.col("_copy")
+    draw = random_draw(seed, "_ids", floor_divide(copy, together)) + copy % together * DRAW_STEP
+    drawn = materialize(numbered.withColumn(DRAW, draw).drop("_ids", "_copy"))
 
     draws = {f"class_{each}": F.when(F.col(label) == each, F.col(DRAW)) for each in CLASSES}
     statistics = OrderStatistics(drawn.withColumns(draws), list(draws))
@@ -71,6 +76,14 @@ def stratified_split(
     return drawn.withColumn(SPLIT, side.otherwise(TRAIN))
 
 
+def model_split(rows: DataFrame) -> DataFrame:
+    """The ``stratified_split`` that models use: it keeps the repeats of a joined row on one side.
+
+    A model is then not tested on a row that it has seen, and the ids tell which rows it saw.
+    """
+    return stratified_split(rows, ids=ROW_IDS, together=_REPEATS_KEPT_TOGETHER)
+
+
 def grouped_split(
     rows: DataFrame,
     group: str = "canonical_order_id",

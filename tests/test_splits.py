@@ -44,6 +44,14 @@ def test_copies_fall_on_both_sides_and_layout_changes_nothing(spark, as_if_large
     assert reseeded.exceptAll(result.drop(splits.DRAW)).count() > 300
 
 
+def test_the_model_split_is_exact_and_parts_only_the_repeats_at_its_threshold(spark):
+    rows = spark.range(3_003).selectExpr("id div 3 as transaction_id", "id", "0 as is_disputed")
+    table = splits.model_split(rows).toPandas()
+    assert (table.split == "test").sum() == 601
+    assert (table.groupby("transaction_id").split.nunique() > 1).sum() == 1
+    assert table[splits.DRAW].is_unique
+
+
 def test_an_order_is_never_on_both_sides_of_the_grouped_split(spark, small):
     result = features.order_grouped_split(spark, small)
     assert_rows_are_the_joined_rows(result, small)
