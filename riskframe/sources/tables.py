@@ -10,7 +10,15 @@ from riskframe.errors import InputError
 from riskframe.functions.columns import column, nan_to_null, quoted
 from riskframe.functions.csv_fields import has_form, missing_to_null
 from riskframe.sources import storage
-from riskframe.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, TableSpec
+from riskframe.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    ENTITY_IDS,
+    STRING,
+    TIMESTAMP,
+    TableSpec,
+)
 
 FORMATS = ("parquet", "orc", "csv")
 
@@ -43,9 +51,11 @@ def read_files(spark: SparkSession, location: str, declared: Iterable[str] = ())
     ``conform`` to convert, and the type of each other column is inferred from all its values.
     """
     file_format = detect_format(spark, location)
-    rows = spark.read.load(location, file_format, **READ_OPTIONS.get(file_format, {}))
     if file_format != "csv":
-        return rows
+        return spark.read.load(location, file_format)
+    # Spark splits a large file over tasks only if it may assume that no field spans lines.
+    options = {**READ_OPTIONS["csv"], "multiLine": _has_quoted_line_breaks(spark, location)}
+    rows = spark.read.load(location, "csv", **options)
     undeclared = [name for name in rows.columns if name not in declared]
     return _infer_types(blank_missing_tokens(rows), undeclared)
 
@@ -92,6 +102,11 @@ def blank_missing_tokens(texts: DataFrame) -> DataFrame:
     return texts.withColumns({name: missing_to_null(column(name)) for name in texts.columns})
 
 
+def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(location).where(has_open_quote).isEmpty()
+
+
 def _convert(name: str, stored: DataType, declared: DataType) -> Column:
     value = column(name)
     if declared == TIMESTAMP:
@@ -102,7 +117,8 @@ def _convert(name: str, stored: DataType, declared: DataType) -> Column:
     else:
         value = nan_to_null(value) if stored == DOUBLE else value
         converted = value.try_cast(declared)
-    problem = F.concat(F.lit(f"{name} is not a {declared.simpleString()}: "), value.cast(STRING))
+    advice = ". Use --text-ids if ids are not numbers." if name in ENTITY_IDS else ""
+    problem = F.format_string(f"{name} is not a {declared.simpleString()}: %s{advice}", value)
     return F.when(value.isNotNull(), F.coalesce(converted, F.raise_error(problem)))
 
 

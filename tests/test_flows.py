@@ -1,11 +1,16 @@
 """The end-to-end jobs: what they save, and how they go on after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
+from riskframe.operators.labels import flag_disputed_transactions
 from riskframe.plans import flows
+from riskframe.plans.audit_trail import browse_audit_cases
+from riskframe.plans.scoring import case_contributing_factors
 from riskframe.sources.inputs import Inputs
-from riskframe.sources.schemas import DISPUTES, RAW_TABLES
+from riskframe.sources.schemas import DISPUTES, ENTITY_IDS, RAW_TABLES, TRANSACTIONS
+from riskframe.sources.tables import present_columns, write_files
 from riskframe.sources.workspace import Workspace
 from tests.support import (
     assert_same_rows,
@@ -62,6 +67,21 @@ def test_a_stopped_flow_resumes_and_a_fresh_run_replaces_it(spark, tiny, finishe
     assert not set(resumed) & set(saved_versions(workspace))
 
 
+def test_the_flow_runs_on_csv_with_text_ids_and_learns_from_unknown_numbers(spark, odd, tmp_path):
+    for spec, rows in zip(RAW_TABLES, Inputs(spark, odd).raw_tables()):
+        if spec is TRANSACTIONS:
+            rows = flag_disputed_transactions(rows, Inputs(spark, odd).disputes())
+            rows = rows.withColumnRenamed("is_disputed", "fraud.signal")
+        ids = {name: F.concat(F.lit("id-"), name) for name in present_columns(rows, ENTITY_IDS)}
+        write_files(rows.withColumns(ids), str(tmp_path / spec.export_name), "csv")
+    inputs = Inputs(spark, str(tmp_path), text_ids=True)
+    workspace = Workspace(spark, str(tmp_path / "out"), "csv")
+    assert flows.run_core_flow(spark, inputs, workspace).first().roc_auc > 0.99
+    factors = case_contributing_factors(spark, inputs, model=workspace.location("model"), count=1)
+    assert set(factors.toPandas().feature) == {"fraud.signal"}
+    assert not browse_audit_cases(spark, workspace.folder).isEmpty()
+
+
 def test_a_bad_input_stops_the_flow_before_any_stage(spark, tiny, tmp_path):
     inputs = Inputs(spark, tiny, {DISPUTES.name: f"{tiny}/risk_models.parquet"})
     with pytest.raises(InputError, match="payment_disputes lacks"):

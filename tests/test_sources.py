@@ -9,6 +9,7 @@ import pytest
 from riskframe.errors import InputError
 from riskframe.operators.frames import small_frame
 from riskframe.plans import audit_trail, audits, datasets, history
+from riskframe.session import temporary_settings
 from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.inputs import Inputs, read_table
 from riskframe.sources.keyed_table import KeyedTable
@@ -98,6 +99,13 @@ def test_jobs_give_the_same_results_from_other_formats(spark, tiny, tmp_path, fi
     assert_as_stated(segments, "segment_review_metrics", tiny)
 
 
+def test_a_csv_file_is_split_over_tasks_unless_a_field_spans_lines(spark, exports):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        transactions, orders, _ = exports.raw_tables()
+        assert transactions.rdd.getNumPartitions() > orders.rdd.getNumPartitions() == 1
+        assert transactions.count() == orders.count() == 2
+
+
 def test_the_csv_export_reads_back_as_the_joined_table(spark, tiny):
     assert_as_stated(datasets.export_joined_csv(spark, tiny), "build_joined_dataset", tiny)
 
