@@ -15,7 +15,7 @@ from riskframe.models.risk_model import RiskModel
 from riskframe.operators.features import FeatureEncoding, feature_columns
 from riskframe.operators.frames import small_frame
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.review import REVIEW_SHARE, decision_at
+from riskframe.operators.review import REVIEW_SHARE, as_review_share, decision_at
 from riskframe.operators.scaling import fill_missing, fill_values
 from riskframe.operators.splits import SPLIT_IDS, is_test, is_training, model_split
 from riskframe.session import concurrently
@@ -52,7 +52,7 @@ class Training:
 
     def freeze(self, model_id: int, review_share: Fraction = REVIEW_SHARE) -> RiskModel:
         """The deployable model, whose cutoff sends ``review_share`` of held-out rows to review."""
-        found = exact_quantiles(self.held_out, [SCORE], [1 - review_share])
+        found = exact_quantiles(self.held_out, [SCORE], [1 - as_review_share(review_share)])
         if not found:
             raise FitError("There are too few rows to hold any out and set a review cutoff.")
         cutoff = found[SCORE][0].as_minimum

@@ -10,7 +10,7 @@ from riskframe.functions.columns import as_doubles, indicator, or_zero
 from riskframe.operators.frames import name_indexes, union_all
 from riskframe.operators.joins import lookup_summary
 from riskframe.operators.ranking import curve_areas, is_positive, thresholds
-from riskframe.operators.review import REVIEW_SHARE
+from riskframe.operators.review import REVIEW_SHARE, as_review_share
 from riskframe.operators.search import with_count_below
 from riskframe.operators.sketches import sketch_distinct, sketch_edges, sketch_quantiles
 from riskframe.sources.schemas import ACTUAL, CUTOFF, SCORE
@@ -51,7 +51,7 @@ def estimate_cutoffs(
 ) -> DataFrame:
     """Each group's sketched review cutoff, and the exact counts that it escalates and catches."""
     # Sketching again may give a slightly different cutoff, so the first one is stored.
-    cutoffs = materialize(sketch_quantiles(cases, groups, SCORE, [1 - share]))
+    cutoffs = materialize(sketch_quantiles(cases, groups, SCORE, [1 - as_review_share(share)]))
     cutoff = F.col("quantiles")[0]
     is_escalated = F.col(SCORE) >= cutoff
     return (

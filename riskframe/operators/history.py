@@ -101,14 +101,16 @@ def attach_histories(
     that hot keys can be found without computing them twice.
     """
     # Joining on the payment's own link keeps the partitioning of its join with the orders.
-    link = "canonical_order_id"
-    stand_ins = {
-        "left_stand_in": transactions or joined,
-        "right_stand_in": orders and orders.withColumnRenamed("order_id", link),
-    }
+    link, payments = "canonical_order_id", transactions or joined
     for history in histories:
-        linked = history.withColumnRenamed("order_id", link)
-        joined = pair_rows(joined, linked, link, link, **stand_ins)
+        joined = pair_rows(
+            joined,
+            history.withColumnRenamed("order_id", link),
+            link,
+            link,
+            left_stand_in=payments,
+            right_stand_in=(orders or history).withColumnRenamed("order_id", link),
+        )
     return joined
 
 

@@ -1,7 +1,7 @@
 """How well scores rank disputes: exact ROC and precision-recall curves and their areas.
 
-The functions take cases with ``risk_score`` and ``actual_disputed`` and work per value of
-``groups``, such as a model name. Scores are never rounded or binned.
+The functions take cases with a non-null ``risk_score`` and ``actual_disputed``, and work per value
+of ``groups``, such as a model name. Scores are never rounded or binned.
 """
 
 from collections.abc import Sequence

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.errors import InputError
 from riskframe.functions.columns import floor_divide, or_zero, quoted, ratio_or_zero
 from riskframe.operators.joins import lookup_summary
 from riskframe.operators.ranking import curve_areas, is_positive, thresholds
@@ -26,6 +27,13 @@ MISS_COSTS = (5, 10, 20)
 _BAND_MARGIN = 0.0025
 
 
+def as_review_share(share: Fraction | float) -> Fraction:
+    """The share as an exact fraction, so that 0.1 means one tenth, after a check of its range."""
+    if not 0 < share <= 1:
+        raise InputError(f"A review share must be above 0 and at most 1, not {share}.")
+    return Fraction(share).limit_denominator()
+
+
 def decision_at(cutoff: Column | float) -> Column:
     """'escalate' for a score at or above the cutoff, else 'resolve'."""
     return F.when(F.col(SCORE) >= cutoff, ESCALATE).otherwise(RESOLVE)
@@ -93,6 +101,7 @@ def decide_by_budget(
     cases: DataFrame, groups: Sequence[str], share: Fraction = REVIEW_SHARE
 ) -> DataFrame:
     """Add the ``cutoff`` of each case's group and the case's ``decision``. Labels play no role."""
+    share = as_review_share(share)
     unlabelled = _clamped_around_cutoff(cases, groups, share).withColumn(ACTUAL, F.lit(0))
     budget = range(share.numerator, share.numerator + 1)
     cutoffs = _budget_cutoffs(unlabelled, groups, budget, share.denominator)
@@ -106,7 +115,7 @@ def review_queues(
     cases: DataFrame, groups: Sequence[str], share: Fraction = REVIEW_SHARE
 ) -> DataFrame:
     """The cases within each group's own budget, with their ``queue_position``, riskiest first."""
-    rank = F.col("_rank")
+    share, rank = as_review_share(share), F.col("_rank")
     scaled_rank = (F.col("group_cases") - 1) * share.numerator
     last_reviewed = floor_divide(scaled_rank, share.denominator)
     ranked = running_totals(

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
+from riskframe.models.risk_model import RiskModel
 from riskframe.operators.labels import flag_disputed_transactions
 from riskframe.plans import flows
 from riskframe.plans.audit_trail import browse_audit_cases
+from riskframe.plans.datasets import joined_stage
 from riskframe.plans.scoring import case_contributing_factors
 from riskframe.sources.inputs import Inputs
 from riskframe.sources.schemas import DISPUTES, ENTITY_IDS, RAW_TABLES, TRANSACTIONS
@@ -65,6 +67,7 @@ def test_a_stopped_flow_resumes_and_a_fresh_run_replaces_it(spark, tiny, finishe
 
     assert_same_rows(flows.run_core_flow(spark, tiny, workspace, fresh=True), unbroken)
     assert not set(resumed) & set(saved_versions(workspace))
+    assert RiskModel.load(spark, workspace.location("model")).model_id == 2
 
 
 def test_the_flow_runs_on_csv_with_text_ids_and_learns_from_unknown_numbers(spark, odd, tmp_path):
@@ -95,7 +98,7 @@ def test_a_stage_is_redone_when_its_input_has_changed(spark, tiny, tmp_path):
     workspace, counts = Workspace(spark, str(tmp_path / "out")), []
     for _ in range(2):
         land_file(tmp_path, "disputes", disputes)
-        counts.append(flows.joined_stage(inputs, workspace).read().where("is_disputed = 1").count())
+        counts.append(joined_stage(inputs, workspace).read().where("is_disputed = 1").count())
     assert counts[1] == 2 * counts[0]
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.errors import InputError
 from riskframe.operators import bootstrap, cases, classification, ranking, review
 from riskframe.operators.estimates import (
     NAMED_QUANTILES,
@@ -57,7 +58,7 @@ def test_a_cutoff_between_adjacent_doubles_separates_them(spark):
     assert review.review_queues(rows, [MODEL], Fraction(9, 10)).count() == 1
 
 
-@pytest.mark.parametrize("share", [Fraction(1, 10), Fraction(1, 1_000), Fraction(1)])
+@pytest.mark.parametrize("share", [0.1, Fraction(1, 1_000), 1])
 def test_the_cutoff_of_many_cases_is_exact(spark, as_if_large, share):
     scores = np.random.default_rng(6).random(20_000)
     models = {"distinct": scores, "tied": scores.round(1)}
@@ -68,6 +69,12 @@ def test_the_cutoff_of_many_cases_is_exact(spark, as_if_large, share):
         assert ((rows.decision == "escalate") == (rows.risk_score >= cutoff)).all()
 
 
+@pytest.mark.parametrize("share", [0, 10])
+def test_a_review_share_out_of_range_is_refused(spark, share):
+    with pytest.raises(InputError, match="review share"):
+        review.review_queues(scored(spark, LABELS, A=SCORES), [MODEL], share)
+
+
 def test_a_score_of_exactly_one_half_predicts_no_dispute(spark):
     matrix = classification.confusion_matrix(scored(spark, LABELS, A=SCORES))
     assert_same_rows(matrix, [(0, 0, 4), (0, 1, 3), (1, 0, 1), (1, 1, 2)])
