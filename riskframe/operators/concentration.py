@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.frames import top_lines
-from riskframe.operators.labels import flag_disputed_orders
+from riskframe.operators.labels import PAIR_COUNTS, flag_disputed_orders
 from riskframe.sources.schemas import LABEL, PURCHASED_AT
 
 SEGMENT_DIMENSIONS = ("payment_type", "order_channel", "transaction_status")
@@ -15,12 +15,9 @@ TOP_MERCHANTS = 10
 Z_95_PERCENT = 1.96
 
 
-def _rate_aggregates() -> list[Column]:
-    return [
-        F.count("*").alias("transaction_count"),
-        F.sum(LABEL).alias("disputed_count"),
-        (F.sum(LABEL) / F.count("*")).alias("dispute_rate"),
-    ]
+def _rates(counts: DataFrame, *by: str) -> DataFrame:
+    totals = counts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in PAIR_COUNTS))
+    return totals.withColumn("dispute_rate", F.col("disputed_count") / F.col("transaction_count"))
 
 
 def purchase_years(orders: DataFrame, disputes: DataFrame) -> DataFrame:
@@ -57,16 +54,16 @@ def purchase_range(years: DataFrame) -> DataFrame:
     return years.agg(*(extreme(name).alias(name) for name, extreme in extremes.items()))
 
 
-def segment_rates(labelled: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
-    """The dispute rate of each value of each dimension, highest first, from a single pass."""
-    segments = labelled.unpivot(LABEL, list(dimensions), "dimension", "segment").dropna()
-    rates = segments.groupBy("dimension", "segment").agg(*_rate_aggregates())
+def segment_rates(counts: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """From ``count_labelled_pairs``, the rate of each value of each dimension, highest first."""
+    segments = counts.unpivot(list(PAIR_COUNTS), list(dimensions), "dimension", "segment").dropna()
+    rates = _rates(segments, "dimension", "segment")
     return rates.orderBy("dimension", F.desc("dispute_rate"), "segment")
 
 
-def merchant_rates(labelled: DataFrame) -> DataFrame:
-    """Counts and dispute rate per merchant. Payments without a merchant get a row of their own."""
-    return labelled.groupBy("merchant_id").agg(*_rate_aggregates())
+def merchant_rates(counts: DataFrame) -> DataFrame:
+    """From ``count_labelled_pairs``, the rate of each merchant and of payments without one."""
+    return _rates(counts, "merchant_id")
 
 
 def established(rates: DataFrame, min_transactions: int = MIN_TRANSACTIONS) -> DataFrame:

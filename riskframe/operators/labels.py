@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import indicator, or_zero, quoted
 from riskframe.operators.frames import count_rows, side_by_side
 from riskframe.operators.joins import flag_matches, keep_matches, lookup, pair_rows
+from riskframe.operators.skew import hot_keys
 from riskframe.sources.schemas import DISPUTE_FIELDS, LABEL
 from riskframe.sources.tables import present_columns, require_columns
 
+PAIR_COUNTS = ("transaction_count", "disputed_count")
+
 
 def is_canceled() -> Column:
     """1 for the status spelled exactly 'canceled', else 0."""
@@ -90,6 +93,27 @@ def label_transactions(
     return with_orders(flagged, orders.select(*order), transactions).select(*payment, *order, LABEL)
 
 
+def count_labelled_pairs(
+    transactions: DataFrame, orders: DataFrame, disputes: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """``transaction_count`` and ``disputed_count`` of the rows of ``label_transactions``.
+
+    ``by`` names the payment and order columns to count by. If an order has very many payments,
+    they are counted before the join, so an id that repeats in both tables is not paired out.
+    """
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in PAIR_COUNTS))
+
+    flagged = flag_disputed_transactions(transactions, disputes)
+    payments = flagged.withColumns(dict(zip(PAIR_COUNTS, (F.lit(1), F.col(LABEL)))))
+    link = F.col("canonical_order_id")
+    if hot_keys(transactions.where(link.isNotNull()), link):
+        payments = totals(payments, "canonical_order_id", *present_columns(transactions, by))
+    named = orders.select("order_id", *present_columns(orders, by))
+    return totals(with_orders(payments, named, stand_in=transactions), *by)
+
+
 def order_totals(transactions: DataFrame) -> DataFrame:
     """The sum of all payments per ``order_id``, as ``order_value``."""
     linked = transactions.where(F.isnotnull("canonical_order_id"))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import concentration, integrity, labels, timing
-from riskframe.operators.concentration import MIN_TRANSACTIONS, TOP_MERCHANTS
+from riskframe.operators.concentration import MIN_TRANSACTIONS, SEGMENT_DIMENSIONS, TOP_MERCHANTS
 from riskframe.operators.frames import side_by_side
-from riskframe.plans.datasets import label_transactions
 from riskframe.session import concurrently
 from riskframe.sources.inputs import Inputs, Source
-from riskframe.sources.schemas import DISPUTES, LABEL, ORDERS, RAW_TABLES
+from riskframe.sources.schemas import DISPUTES, ORDERS, RAW_TABLES
 from riskframe.sources.scratch import materialize, scratch_scope
 from riskframe.sources.workspace import Output, Workspace
 
@@ -38,13 +37,13 @@ def target_stage(inputs: Inputs, workspace: Workspace, reuse: bool = True) -> Da
 def _target_reports(
     transactions: DataFrame, orders: DataFrame, disputes: DataFrame
 ) -> dict[str, DataFrame]:
-    pairs = labels.label_transactions(transactions, orders, disputes)
-    labelled, years = concurrently(
+    by = ["merchant_id", *SEGMENT_DIMENSIONS]
+    counts, years = concurrently(
         orders.sparkSession,
-        lambda: materialize(pairs.select("merchant_id", *concentration.SEGMENT_DIMENSIONS, LABEL)),
+        lambda: materialize(labels.count_labelled_pairs(transactions, orders, disputes, by)),
         lambda: materialize(concentration.purchase_years(orders, disputes)),
     )
-    rates = concentration.merchant_rates(labelled)
+    rates = concentration.merchant_rates(counts)
     return {
         "summary": side_by_side(
             integrity.key_summary(transactions, orders, disputes),
@@ -53,11 +52,16 @@ def _target_reports(
             concentration.rate_dispersion(rates),
         ),
         "years": concentration.yearly_counts(years),
-        "segments": concentration.segment_rates(labelled),
+        "segments": concentration.segment_rates(counts),
         "top_merchants": concentration.top_merchants(rates),
     }
 
 
+def _merchant_rates(spark: SparkSession, source: Source) -> DataFrame:
+    tables = Inputs.of(spark, source).raw_tables()
+    return concentration.merchant_rates(labels.count_labelled_pairs(*tables, ["merchant_id"]))
+
+
 def audit_dispute_timing(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Check that disputes open after delivery; otherwise delivery features would leak the label."""
     return timing_stage(Inputs.of(spark, source), Workspace.of(spark, output), reuse=False)
@@ -86,14 +90,15 @@ def yearly_order_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def segment_dispute_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Compare dispute rates across payment types, order channels and transaction statuses."""
-    return concentration.segment_rates(label_transactions(spark, source))
+    tables = Inputs.of(spark, source).raw_tables()
+    return concentration.segment_rates(labels.count_labelled_pairs(*tables, SEGMENT_DIMENSIONS))
 
 
 def merchant_dispute_rates(
     spark: SparkSession, source: Source, *, min_transactions: int = MIN_TRANSACTIONS
 ) -> DataFrame:
     """Give the dispute rate of every merchant with enough payments."""
-    rates = concentration.merchant_rates(label_transactions(spark, source))
+    rates = _merchant_rates(spark, source)
     return concentration.established(rates, min_transactions)
 
 
@@ -105,7 +110,7 @@ def top_dispute_merchants(
     min_transactions: int = MIN_TRANSACTIONS,
 ) -> DataFrame:
     """Name the merchants with the highest dispute rate, beside the overall rate."""
-    rates = materialize(concentration.merchant_rates(label_transactions(spark, source)))
+    rates = materialize(_merchant_rates(spark, source))
     return concentration.top_merchants(rates, count, min_transactions)
 
 
@@ -113,7 +118,7 @@ def merchant_rate_noise_test(
     spark: SparkSession, source: Source, *, min_transactions: int = MIN_TRANSACTIONS
 ) -> DataFrame:
     """Tell merchants whose dispute rate really stands out from those with small-sample luck."""
-    rates = materialize(concentration.merchant_rates(label_transactions(spark, source)))
+    rates = materialize(_merchant_rates(spark, source))
     return concentration.rate_noise_test(rates, min_transactions)
 
 

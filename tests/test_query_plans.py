@@ -43,6 +43,12 @@ def test_scans_read_only_the_columns_that_a_job_needs(plan_of):
     }
 
 
+def test_salting_does_not_make_scans_read_whole_rows(plan_of, as_if_large):
+    plan = plan_of(features.order_grouped_split)
+    assert "_left_piece" in plan
+    assert not re.search("ReadSchema:.*(string|double|timestamp)", plan)
+
+
 def test_a_case_lookup_reaches_the_scan(plan_of):
     assert "EqualTo(case_id,5)" in plan_of(audit_trail.look_up_case, case_id=5)
 

@@ -10,6 +10,7 @@ from riskframe.errors import InputError
 from riskframe.functions.columns import nulls_last
 from riskframe.operators import running
 from riskframe.operators.joins import drop_matches, keep_matches, lookup, narrow_to_keys, pair_rows
+from riskframe.operators.labels import count_labelled_pairs, join_coverage
 from riskframe.session import temporary_settings
 from tests.support import assert_same_rows
 
@@ -57,6 +58,16 @@ def test_lookup_and_existence_joins_match_keys_of_different_width(spark):
     assert_same_rows(drop_matches(rows, wanted), rows.join(wanted, "key", "anti"))
 
 
+def test_pairs_of_an_order_id_that_fills_both_tables_are_counted_without_building_them(spark):
+    size = 300_000
+    transactions = spark.range(size).selectExpr("id as transaction_id", "7L as canonical_order_id")
+    orders = spark.range(size).selectExpr("7L as order_id", "id % 2 as merchant_id")
+    disputes = spark.range(10).selectExpr("id as transaction_id")
+    counts = count_labelled_pairs(transactions, orders, disputes, ["merchant_id"])
+    assert_same_rows(counts, [(merchant, size**2 // 2, 5 * size) for merchant in (0, 1)])
+    assert join_coverage(transactions, orders, disputes).first().joined_rows == size**2
+
+
 def test_clashing_column_names_are_refused(spark):
     with pytest.raises(InputError, match="Amount"):
         pair_rows(keyed(spark, 1, "id", "amount"), keyed(spark, 1, "id", "Amount"), "key", "key")
