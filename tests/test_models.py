@@ -48,17 +48,19 @@ def test_the_production_fit_is_the_exact_minimiser_on_its_training_rows(spark, o
     assert fit.converged and fit.iterations < 15
 
 
-def test_standardised_coefficients_are_the_exact_minimiser(spark, tiny, tmp_path):
-    joined = stated_result("build_joined_dataset", tiny).to_pandas()
-    numbers = joined[list(RAW_NUMBERS)]
-    flags = pd.get_dummies(joined[list(CATEGORIES)], dummy_na=True)
-    matrix = pd.concat([numbers.fillna(numbers.median()), flags], axis=1).astype(float)
-    scales = matrix.std(ddof=0).replace(0, 1)
+@pytest.mark.parametrize("tables", ["tiny", "odd"])
+def test_standardised_coefficients_are_the_exact_minimiser(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    joined = stated_result("build_joined_dataset", folder).to_pandas()
+    numbers, texts = joined[list(RAW_NUMBERS)], joined[list(CATEGORIES)]
+    flags = pd.get_dummies(texts.mask(texts == "nan"), dummy_na=True)
+    matrix = pd.concat([numbers.fillna(numbers.median()).fillna(0), flags], axis=1).astype(float)
+    scales = matrix.std(ddof=0).mask(matrix.nunique() == 1, 1)
     solution = exact_minimiser((matrix - matrix.mean()) / scales, joined.is_disputed.to_numpy())
     expected = zip(
         [*matrix, "intercept"], [*matrix.mean(), None], [*scales, None], solution, np.exp(solution)
     )
-    result = experiments.fit_logistic_coefficients(spark, tiny, str(tmp_path))
+    result = experiments.fit_logistic_coefficients(spark, folder, str(tmp_path))
     assert_same_rows(result, expected, tolerance=1e-5)
     report = Workspace(spark, str(tmp_path)).report("logistic_coefficients", "convergence")
     assert report.first().converged
@@ -123,6 +125,12 @@ def test_a_reloaded_model_gives_the_scores_and_decisions_of_training(spark, tiny
     assert list(both.decision_x) == list(both.decision_y)
 
 
+def test_oddly_spelled_flags_survive_saving_and_loading(spark, odd):
+    rescored = training.reload_and_rescore(spark, odd).toPandas()
+    assert len(rescored) == stated_result("build_joined_dataset", odd).num_rows
+    assert (rescored.trained_score == rescored.reloaded_score).all()
+
+
 def test_a_trained_model_scores_raw_payments_from_its_location_alone(spark, tiny, trained):
     workspace, result = trained
     decisions = scoring.score_transactions(spark, tiny, model=workspace.location("model"))

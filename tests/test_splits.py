@@ -52,9 +52,11 @@ def test_the_model_split_is_exact_and_parts_only_the_repeats_at_its_threshold(sp
     assert table[splits.DRAW].is_unique
 
 
-def test_an_order_is_never_on_both_sides_of_the_grouped_split(spark, small):
-    result = features.order_grouped_split(spark, small)
-    assert_rows_are_the_joined_rows(result, small)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_an_order_is_never_on_both_sides_of_the_grouped_split(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    result = features.order_grouped_split(spark, folder)
+    assert_rows_are_the_joined_rows(result, folder)
     per_order = result.toPandas().groupby("canonical_order_id")
     assert (per_order.split.nunique() == 1).all()
     is_test = per_order.split.first() == "test"
