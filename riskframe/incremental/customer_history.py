@@ -40,7 +40,7 @@ class CustomerHistoryStore:
 
     def merge(self, batch: str, updates: DataFrame, transactions: DataFrame) -> None:
         """Apply the updates that are news, and redo the old and new customers of their orders."""
-        if batch in self.table.merged_batches():
+        if self.table.has_merged(batch):
             return
         with scratch_scope(self.table.spark):
             stored, recency = self.table.read(), F.struct(*RECENCY)

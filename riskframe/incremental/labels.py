@@ -62,7 +62,7 @@ class LabelStore:
 
     def merge(self, batch: str, disputes: DataFrame, transactions: DataFrame | None = None) -> None:
         """Add a batch of new disputes and payments, rewriting only the labels that it names."""
-        if batch in self.table.merged_batches() and self.quarantine.has(batch):
+        if self.table.has_merged(batch) and self.quarantine.has(batch):
             return
         new_payments = [transactions.select(_KEY)] if transactions else []
         with scratch_scope(self.spark):

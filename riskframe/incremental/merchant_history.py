@@ -41,7 +41,7 @@ class MerchantHistoryStore:
 
     def merge(self, batch: str, orders: DataFrame, disputes: DataFrame) -> None:
         """Take in new orders and disputes, writing only the rows that they add or change."""
-        if batch in self.table.merged_batches():
+        if self.table.has_merged(batch):
             return
         newly_disputed = disputed_order_ids(disputes).dropna()
         self._disputed.merge(newly_disputed.distinct(), batch)

@@ -3,6 +3,7 @@
 The objective is the summed weighted log loss plus half the sum of the squared coefficients,
 without the intercept. One-hot flags are collinear, so MLlib's L-BFGS needs well over a hundred
 passes to get near its minimum. MLlib's IRLS, which is Newton's method, reaches it in about five.
+Its full steps can overshoot on nearly separable rows with long tails; L-BFGS then takes over.
 
 IRLS rescales its own ``regParam`` in every pass, so the penalty is supplied as data instead
 (Greenland's data augmentation prior): one extra row per feature, with label 1/2, a small value
@@ -11,11 +12,12 @@ IRLS rescales its own ``regParam`` in every pass, so the penalty is supplied as
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from riskframe.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
+_MAX_NEWTON_STEPS = 50
+_LINE_SEARCH_TOLERANCE = 1e-10
 _PRIOR_HEIGHT = 1e-3
 # Newton's method squares the error in each step, so a step this small leaves about 1e-8.
 _LAST_STEP = 1e-4
@@ -64,6 +68,20 @@ class LogisticFit:
         return small_frame(spark, lines, "iterations int, converged boolean")
 
 
+def _unscaled(
+    model: GeneralizedLinearRegressionModel | LogisticRegressionModel,
+    centres: Mapping[str, float],
+    scales: Mapping[str, float],
+    iterations: int,
+    limit: int,
+) -> LogisticFit:
+    *slopes, constant = model.coefficients.toArray().tolist()
+    coefficients = {name: slope / scales[name] for name, slope in zip(scales, slopes)}
+    shift = sum(coefficients[name] * centres[name] for name in coefficients)
+    intercept = model.intercept + constant - shift
+    return LogisticFit(intercept, coefficients, iterations, converged=iterations < limit)
+
+
 class LogisticTrainer:
     """Fits models on the same training rows, whose features must have no missing values."""
 
@@ -82,39 +100,50 @@ class LogisticTrainer:
 
         With ``standardize`` the penalty applies to the coefficients of the z-scores.
         """
-        names, scaler = self._names if names is None else names, self.scaler
-        scales = {name: scaler.scale(name) for name in names if name in scaler.deviations}
-        # The solver always works on scaled columns. Only those far from zero are centred, which
-        # keeps rare flags sparse and stops an outlier from shifting all other rows.
-        centres = {n: scaler.means[n] if abs(scaler.means[n]) > scales[n] else 0.0 for n in scales}
-        heights = [_PRIOR_HEIGHT / (1.0 if standardize else scale) for scale in scales.values()]
+        names = self._names if names is None else names
+        varying = [name for name in names if name in self.scaler.deviations]
+        # The penalty counts a feature's coefficient per this many of its own units.
+        units = {name: self.scaler.scale(name) if standardize else 1.0 for name in varying}
+        fit = self._fit_by_newton(units, min(max_iterations, _MAX_NEWTON_STEPS))
+        if not fit.converged and max_iterations > fit.iterations:
+            safe = self._fit_by_line_search(units, max_iterations - fit.iterations)
+            fit = replace(safe, iterations=fit.iterations + safe.iterations)
+        if not fit.converged:
+            logger.warning("The logistic fit did not converge in %d iterations.", fit.iterations)
+        return replace(fit, coefficients={name: fit.coefficients.get(name, 0.0) for name in names})
+
+    def _fit_by_newton(self, units: Mapping[str, float], limit: int) -> LogisticFit:
+        means, scales = self.scaler.means, {name: self.scaler.scale(name) for name in units}
+        # Only columns far from zero are centred, which keeps rare flags sparse and stops an
+        # outlier from shifting all other rows.
+        centres = {name: means[name] if abs(means[name]) > scales[name] else 0.0 for name in units}
+        priors = self._prior_rows([_PRIOR_HEIGHT * units[name] / scales[name] for name in units])
+        # Scaling all weights leaves the minimiser alone. IRLS derives its starting point from them,
+        # and the large weight of a rare class would put that too far out to converge.
+        sizes = self._class_sizes.values()
+        at_most_one = F.col("weight") * (2 * min(sizes) / sum(sizes))
         regression = GeneralizedLinearRegression(
             family="binomial",
             weightCol="weight",
             fitIntercept=False,
             regParam=_NEGLIGIBLE_PENALTY,
             tol=_LAST_STEP,
-            maxIter=max_iterations,
+            maxIter=limit,
         )
-        # Scaling all weights leaves the minimiser alone. IRLS derives its starting point from them,
-        # and the large weight of a rare class would put that too far out to converge.
-        sizes = self._class_sizes.values()
-        at_most_one = F.col("weight") * (2 * min(sizes) / sum(sizes))
         with cached(self._observations(centres, scales)) as observations:
-            augmented = observations.union(self._prior_rows(heights))
-            model = regression.fit(augmented.withColumn("weight", at_most_one))
-
-        *slopes, constant = model.coefficients.toArray().tolist()
-        fitted = {name: slope / scales[name] for name, slope in zip(scales, slopes)}
-        iterations = model.summary.numIterations
-        if iterations >= max_iterations:
-            logger.warning("The logistic fit did not converge in %d iterations.", iterations)
-        return LogisticFit(
-            intercept=constant - sum(fitted[name] * centres[name] for name in fitted),
-            coefficients={name: fitted.get(name, 0.0) for name in names},
-            iterations=iterations,
-            converged=iterations < max_iterations,
-        )
+            model = regression.fit(observations.union(priors).withColumn("weight", at_most_one))
+        return _unscaled(model, centres, scales, model.summary.numIterations, limit)
+
+    def _fit_by_line_search(self, units: Mapping[str, float], limit: int) -> LogisticFit:
+        centres = dict.fromkeys(units, 0.0)
+        model = LogisticRegression(
+            weightCol="weight",
+            regParam=1 / sum(self._class_sizes.values()),
+            standardization=False,
+            tol=_LINE_SEARCH_TOLERANCE,
+            maxIter=limit,
+        ).fit(self._observations(centres, units))
+        return _unscaled(model, centres, units, model.summary.totalIterations, limit)
 
     def _observations(self, centres: Mapping[str, float], scales: Mapping[str, float]) -> DataFrame:
         """The training rows as vectors that end in a constant 1 for the intercept."""

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.errors import InputError
 from riskframe.models.comparison import FOREST_MODEL
 from riskframe.models.forest import TREES
 from riskframe.models.risk_model import RiskModel
@@ -38,6 +39,9 @@ from riskframe.sources.workspace import Output, Workspace
 
 
 def _with_own_trail(inputs: Inputs, workspace: Workspace) -> Inputs:
+    """The inputs with the audit trail of the workspace's last training."""
+    if workspace.versions(AUDIT_TRAIL).latest() is None:
+        raise InputError("Neither source nor output holds an audit trail. Train a model first.")
     trail = workspace.location(AUDIT_TRAIL)
     return replace(inputs, locations={**inputs.locations, DECISION_TRAIL.name: trail})
 
@@ -101,22 +105,27 @@ def run_investigation(
     """
     inputs, workspace, reuse = Inputs.of(spark, source), Workspace.of(spark, output), not fresh
     if not inputs.find(DECISION_TRAIL):
-        workspace.saved(AUDIT_TRAIL)
         inputs = _with_own_trail(inputs, workspace)
 
+    timing = timing_stage(inputs, workspace, reuse)
+    target = target_stage(inputs, workspace, reuse)
+    history_stage(CUSTOMER_HISTORY.name, inputs, workspace, reuse)
+    history_stage(MERCHANT_HISTORY.name, inputs, workspace, reuse)
+    comparison = comparison_stage(inputs, workspace, trees, resamples, reuse)
+    metrics = metrics_stage(inputs, workspace, reuse)
+
     def first_order_share(history: str, name: str) -> DataFrame:
-        history_stage(history, inputs, workspace, reuse)
         return workspace.report(history, "cold_start").select(F.col("cold_start_share").alias(name))
 
     def of_model(model: str, measure: str) -> Column:
         return F.max(F.when(F.col(MODEL_NAME) == model, F.col(measure)))
 
     return side_by_side(
-        timing_stage(inputs, workspace, reuse).select("after_share", "before_purchase"),
-        target_stage(inputs, workspace, reuse).select("dispute_rate", "merchant_rate_std"),
+        timing.select("after_share", "before_purchase"),
+        target.select("dispute_rate", "merchant_rate_std"),
         first_order_share(CUSTOMER_HISTORY.name, "new_customer_share"),
         first_order_share(MERCHANT_HISTORY.name, "new_merchant_share"),
-        comparison_stage(inputs, workspace, trees, resamples, reuse).agg(
+        comparison.agg(
             of_model("A", "roc_auc").alias("auc_current"),
             of_model("B", "roc_auc").alias("auc_customer"),
             of_model("D", "roc_auc").alias("auc_merchant"),
@@ -124,5 +133,5 @@ def run_investigation(
             of_model(FOREST_MODEL, "auc_lower").alias("auc_lower"),
             of_model(FOREST_MODEL, "auc_upper").alias("auc_upper"),
         ),
-        metrics_stage(inputs, workspace, reuse).select("review_lift"),
+        metrics.select("review_lift"),
     )

@@ -32,6 +32,7 @@ from riskframe.sources.workspace import Output, Workspace
 
 FIRST_LOAD_BEFORE = "2025-10-01"
 
+_LATER_ROWS = "after-first-load"
 _MAX_QUARTERS = 40_000
 
 
@@ -100,7 +101,7 @@ def refresh_merchant_history(
             first = orders.where(is_old_order), disputes.where(is_old_dispute)
             store.load(*first, made_from=made_from)
         later = orders.where(~is_old_order), disputes.where(~is_old_dispute)
-        store.merge("after-first-load", *later)
+        store.merge(_LATER_ROWS, *later)
     history = store.table.read()
     return history.select("order_id", *MERCHANT_FEATURES, "first_load", "first_dispute_count")
 
@@ -133,5 +134,5 @@ def merge_late_disputes(
     quarter = F.coalesce(dated, F.lit("undated"))
     quarters = collect_at_most(later.select(quarter).distinct(), _MAX_QUARTERS, "quarters")
     for (name,) in sorted(quarters):
-        store.merge(name, later.where(quarter == name))
+        store.merge(f"{_LATER_ROWS}-{name}", later.where(quarter == name))
     return store.table.read()

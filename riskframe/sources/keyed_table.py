@@ -1,5 +1,6 @@
 """A Parquet table that takes batches of changed rows without being rewritten for each."""
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -13,6 +14,8 @@ from riskframe.sources import storage
 from riskframe.sources.scratch import materialize
 from riskframe.sources.versions import Version, Versions
 
+logger = logging.getLogger(__name__)
+
 _SEQUENCE, _REMOVED, _NEWEST = "_sequence", "_removed", "_newest"
 
 
@@ -56,6 +59,12 @@ class KeyedTable:
         versions = [snapshot, *reversed(list(self._changes(snapshot).finished()))]
         return [name for version in versions for name in version.details["batches"]]
 
+    def has_merged(self, batch: str) -> bool:
+        """Whether a batch of this name must be skipped, which is logged."""
+        if is_merged := batch in self.merged_batches():
+            logger.info("%s already holds the batch %s.", self.location, batch)
+        return is_merged
+
     def merge(
         self, rows: DataFrame, batch: str | None = None, removed: DataFrame | None = None
     ) -> None:
@@ -63,7 +72,7 @@ class KeyedTable:
 
         ``removed`` lists keys that lose their stored rows even if ``rows`` has none for them.
         """
-        if batch and batch in self.merged_batches():
+        if batch and self.has_merged(batch):
             return
         batches = [batch] if batch else []
         if (snapshot := self._snapshots.latest()) is None:
@@ -85,7 +94,7 @@ class KeyedTable:
         ``add_up`` gets the increments together with the stored rows of their keys, and returns
         one row per key.
         """
-        if batch in self.merged_batches():
+        if self.has_merged(batch):
             return
         if self.exists():
             increments = materialize(add_up(increments))

@@ -93,6 +93,17 @@ def test_the_fit_converges_when_disputes_are_very_rare(spark):
     assert [*fit.coefficients.values(), fit.intercept] == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_line_search_takes_over_where_newton_steps_overshoot(spark):
+    lines = [(1644, 382, 1), (22, 0, 1), (7, 53, 0), (0, 24, 0), (27, 60, 0), (0, 1, 0)]
+    rows = small_frame(spark, lines, "a int, b int, is_disputed int")
+    fit = LogisticTrainer(rows, ["a", "b"]).fit(standardize=False, max_iterations=1_000)
+    table = rows.withColumn("chance", fit.probability()).toPandas()
+    errors = (table.chance - table.is_disputed) * table.is_disputed.map({1: 1.5, 0: 0.75})
+    gradient = [errors.sum(), *(errors @ table[name] + fit.coefficients[name] for name in "ab")]
+    assert fit.converged
+    assert gradient == pytest.approx([0, 0, 0], abs=1e-4)
+
+
 def test_training_rows_without_a_class_are_an_error(spark):
     with pytest.raises(FitError, match="is_disputed = 1"):
         LogisticTrainer(spark.range(9).selectExpr("id", "0 as is_disputed"), ["id"])
