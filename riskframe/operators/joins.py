@@ -14,17 +14,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import column, quoted
-from riskframe.operators.skew import hot_keys, is_among, is_broadcastable, is_small, piece_count
+from riskframe.functions.columns import quoted
+from riskframe.operators.skew import (
+    hot_keys,
+    is_among,
+    is_broadcastable,
+    is_small,
+    piece_count,
+    spreading_hash,
+)
 from riskframe.session import concurrently
 from riskframe.sources.scratch import materialize
 
 _KEY, _MATCHED = "_key", "_matched"
 _UNSALTED = -1
-_SALTED_COLUMNS = 3
 
 
 @dataclass(frozen=True)
@@ -49,11 +54,7 @@ class _Salt:
         return f"_{self.side}_copy"
 
     def cut(self, crowded: DataFrame, key: Column) -> DataFrame:
-        # Unlike a random number, this hash is the same when a lost task runs again. A few whole
-        # numbers tell most rows apart, and the partition id spreads exact copies.
-        whole = [field.name for field in crowded.schema if isinstance(field.dataType, IntegralType)]
-        spread = F.xxhash64(F.spark_partition_id(), *map(column, whole[:_SALTED_COLUMNS]))
-        piece = F.pmod(spread, F.lit(self.pieces)).cast("int")
+        piece = F.pmod(spreading_hash(crowded), F.lit(self.pieces)).cast("int")
         return crowded.withColumn(
             self.piece, F.when(is_among(key, self.keys), piece).otherwise(_UNSALTED)
         )

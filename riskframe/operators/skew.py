@@ -5,10 +5,14 @@ The findings only steer how work is spread. Results never depend on them.
 
 import math
 from collections.abc import Collection, Hashable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from riskframe.functions.columns import column
 from riskframe.session import SEED, parallelism
 
 HOT_ROWS_SETTING = "spark.riskframe.hotKeyRows"
@@ -21,6 +25,7 @@ MAX_HOT_KEYS = 4_000
 MAX_PIECES = 32_768
 _SAMPLES_PER_HOT_KEY = 40
 _PIECES_PER_TASK = 4
+_HASHED_COLUMNS = 3
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -60,6 +65,21 @@ def piece_count(spark: SparkSession, row_count: int) -> int:
     return min(max(math.ceil(tasks * _PIECES_PER_TASK), 2), MAX_PIECES)
 
 
+def spreading_hash(rows: DataFrame) -> Column:
+    """A hash that parts even copies of a row, yet is the same when a lost task runs again.
+
+    It takes the row's partition, a few of its whole numbers and its position in a Parquet file.
+    """
+    whole = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    parts = [F.spark_partition_id(), *map(column, whole[:_HASHED_COLUMNS])]
+    # Aggregated and combined frames no longer know their files.
+    with suppress(AnalysisException):
+        origin = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(origin).schema[0].dataType.names:
+            parts.append(origin["row_index"])
+    return F.xxhash64(*parts)
+
+
 def is_among(key: Column, values: Collection[Hashable]) -> Column:
     """Whether the key is one of the values, where None stands for null."""
     listed = key.isin([value for value in values if value is not None])

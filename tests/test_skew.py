@@ -45,10 +45,16 @@ def test_pairs_equal_a_plain_join_with_keys_hot_on_either_side_or_both(spark, ke
 def test_a_hot_join_key_is_spread_over_tasks(spark, all_tasks, hot_side):
     left = keyed(spark, 4_000, "7" if hot_side == "left" else "id", "a")
     right = keyed(spark, 4_000, "7" if hot_side == "right" else "id", "b")
-    pairs = pair_rows(left, right, "key", "key").withColumn("task", F.spark_partition_id())
+    pairs = pair_rows(left, right, "key", "key")
     assert largest_task_share(pairs.where("b is not null")) < 0.5
 
 
+def test_exact_copies_in_a_single_file_are_spread_over_tasks(spark, all_tasks, tmp_path):
+    keyed(spark, 4_000, "7L", "a").drop("a").coalesce(1).write.parquet(f"{tmp_path}/copies")
+    copies, others = spark.read.parquet(f"{tmp_path}/copies"), keyed(spark, 9, "id", "b")
+    assert largest_task_share(pair_rows(copies, others, "key", "key")) < 0.4
+
+
 def test_lookup_and_existence_joins_match_keys_of_different_width(spark):
     rows = keyed(spark, 120, "int(if(id % 3 = 0, 5, nullif(id, 1)))", "a")
     table = keyed(spark, 40, "id", "b")
