@@ -4,10 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import bpe
+from riskframe.llm.arc import convert_to_warc
+from riskframe.llm.archive_files import http_header
+from riskframe.llm.chat import ChatTemplate, format_conversations
+from riskframe.llm.jaccard import JaccardJoin
+from riskframe.llm.katz import KatzModel
 from riskframe.llm.language import LanguageIdentifier
+from riskframe.llm.mixing import plan_mix
+from riskframe.llm.projection_search import ProjectionIndex
+from riskframe.llm.sharding import assign_shards
+from riskframe.llm.texts import or_empty, word_count
+from riskframe.llm.vectors import is_finite
+from riskframe.llm.voronoi_join import VoronoiJoin
+from riskframe.llm.warc import read_warc
+from riskframe.operators.joins import lookup
 from riskframe.sources import storage
+from riskframe.sources.scratch import materialize
 
 _HELD_OUT_FOLD = 2
+_BYTES_PER_RECORD = 8
+
+# What ``top_quantized_matches`` returns, in DuckDB's SQL.
+TOP_QUANTIZED_MATCHES_SQL = """
+WITH quantized AS (
+    SELECT DISTINCT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_dot_product(query.steps, other.steps)::BIGINT AS score
+    FROM quantized AS query JOIN quantized AS other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +71,115 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_corpus_table(spark, folder, "documents").withColumn("held_out", is_held_out(4))
     predicted = LanguageIdentifier.fit(documents.where(~F.col("held_out"))).predict(documents)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "code_bits")
+
+
+def digest_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations, then count and digest the turns and learned text read back from that.
+
+    SHA-256 cannot be taken in parts, so here a conversation's parts do meet in one row.
+    """
+    formatted = F.col("formatted")
+    parts = format_conversations(turns, template).withColumns(
+        {
+            "turns": template.parse(formatted),
+            "learned": template.masked_text(formatted, F.col("loss_spans")),
+        }
+    )
+    whole = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "turns", "learned"))).alias("parts"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
+    read_back, learned = F.flatten("parts.turns"), F.array_join("parts.learned", "")
+    lines = F.transform(read_back, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return whole.select(
+        "conv_id",
+        F.size(read_back).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, about the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return ProjectionIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def top_quantized_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, exactly the 5 best others, with components in 256ths."""
+    finite = read_corpus_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda value: F.floor(value.cast("double") * 256))
+    quantized = finite.select("vec_id", steps.alias("embedding"))
+    return VoronoiJoin(k=5).search(quantized.where("vec_id % 50 = 0"), quantized)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its group, linking those that share 85% of their 4-word shingles."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return JaccardJoin(width=4, threshold=0.85).components(documents)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model and under add-one unigrams.
+
+    Both learn from six sevenths of the documents.
+    """
+    documents = read_corpus_table(spark, folder, "documents").select(
+        "doc_id", is_held_out(7).alias("held_out"), "text"
+    )
+    model = KatzModel.fit(documents.where(~F.col("held_out")))
+    train_tokens = F.lit(model.words.ids.total).cast("long").alias("train_tokens")
+    return model.words.score(model.score(documents)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def convert_page_archives(spark: SparkSession, source: str, target: str, id_header: str) -> DataFrame:
+    """Convert ARC files to WARC, read those back and describe the record of each page.
+
+    A page's id is in the HTTP header ``id_header``, and the least id keeps a repeated payload.
+    """
+    page_id = http_header(id_header).try_cast("long")
+    convert_to_warc(spark, source, target, precedence=page_id)
+    stored = F.struct(page_id.alias("page_id"), "payload_bytes", "payload_sha256")
+    pages = read_warc(spark, target, with_payload=False).where(F.isnotnull("http_head"))
+    pages = materialize(pages.select("record_type", "record_id", "refers_to", stored.alias("own")))
+
+    responses, revisits = (pages.where(F.col("record_type") == t) for t in ("response", "revisit"))
+    originals = responses.select(F.col("record_id").alias("refers_to"), F.col("own").alias("first"))
+    resolved = responses.unionByName(lookup(revisits, originals, ["refers_to"]), True)
+    full = F.coalesce("first", "own")
+    return resolved.select(
+        "own.page_id",
+        full["payload_bytes"].alias("payload_bytes"),
+        full["payload_sha256"].alias("payload_digest"),
+        "record_type",
+        F.col("first.page_id").alias("refers_to"),
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Shuffle all documents into shards whose row counts are at most one apart."""
+    text = or_empty(F.col("text"))
+    measured = read_corpus_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + _BYTES_PER_RECORD).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    dealt = assign_shards(materialize(measured), shards)
+    return dealt.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document.
+
+    The sources weigh 5, 2 and 1 in turn, and no document is taken more than three times.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    measured = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    planned = plan_mix(materialize(measured), (5, 2, 1), max_copies=3, size=F.col("size"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
