@@ -1,5 +1,6 @@
 """Small expressions for missing values, ratios, time gaps, ordering and row identity."""
 
+import json
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
@@ -31,6 +32,11 @@ def double_literals(values: Iterable[float]) -> Column:
     return F.split(F.lit(text), ",").cast("array<double>")
 
 
+def text_literals(values: Iterable[str]) -> Column:
+    """A constant array of texts that is as cheap to plan as ``double_literals``."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def local_time(moment: date | str) -> Column:
     """A constant timestamp without a zone, which the session's time zone does not shift."""
     return F.lit(str(moment)).cast("timestamp_ntz")

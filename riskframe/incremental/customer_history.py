@@ -43,17 +43,21 @@ class CustomerHistoryStore:
         if self.table.has_merged(batch):
             return
         with scratch_scope(self.table.spark):
-            stored, recency = self.table.read(), F.struct(*RECENCY)
-            applied = stored.dropna(subset=RECENCY).select("order_id", recency.alias("applied"))
-            offered = latest_updates(_with_timeline(updates))
-            compared = lookup(offered, applied, ["order_id"], stand_in=updates)
+            offered = materialize(latest_updates(_with_timeline(updates)))
+            # An update does not say whose order it was, so that is looked up in a few columns.
+            owners = self.table.read().select("order_id", _TIMELINE, *RECENCY)
+            owners = narrow_to_keys(owners, "order_id", offered, "order_id")
+            owners = materialize(keep_matches(owners, offered.select("order_id")))
+            recency = F.struct(*RECENCY)
+            applied = owners.dropna(subset=RECENCY).select("order_id", recency.alias("applied"))
             is_news = F.isnull("applied") | (recency > F.col("applied"))
+            compared = lookup(offered, applied, ["order_id"])
             winners = materialize(compared.where(is_news).drop("applied"))
 
             updated_ids = winners.select("order_id")
-            replaced = keep_matches(stored, updated_ids).select(_TIMELINE)
+            replaced = keep_matches(owners, updated_ids).select(_TIMELINE)
             timelines = materialize(replaced.union(winners.select(_TIMELINE)).distinct())
-            others = drop_matches(keep_matches(stored, timelines), updated_ids)
+            others = drop_matches(self.table.rows_for(timelines), updated_ids)
             orders = materialize(others.select(winners.columns).union(winners))
 
             payments = narrow_to_keys(transactions, "canonical_order_id", orders, "order_id")

@@ -9,7 +9,6 @@ from riskframe.functions.columns import indicator, or_zero
 from riskframe.operators.frames import union_all
 from riskframe.operators.joins import drop_matches
 from riskframe.session import concurrently
-from riskframe.sources.batch_log import BatchLog
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import LABEL, OPENED_AT
 from riskframe.sources.scratch import materialize, scratch_scope
@@ -43,8 +42,13 @@ def _labels(payments: DataFrame, disputes: DataFrame, is_first_load: bool) -> Da
     return totals.where("is_payment").drop("is_payment")
 
 
+def _unmatched(disputes: DataFrame, payments: DataFrame) -> DataFrame:
+    reason = F.when(F.isnull(_KEY), "no_transaction_id").otherwise("unknown_transaction")
+    return drop_matches(disputes, payments.select(_KEY)).withColumn("reason", reason)
+
+
 class LabelStore:
-    """One label per payment id, and the disputes whose payment is unknown.
+    """One label per payment id, and the disputes that wait in quarantine for their payment.
 
     ``flipped`` marks the payments whose disputes all arrived after the first load.
     """
@@ -52,29 +56,30 @@ class LabelStore:
     def __init__(self, workspace: Workspace):
         self.spark = workspace.spark
         self.table = KeyedTable(self.spark, workspace.location("payment_labels"), [_KEY])
-        self.quarantine = BatchLog(self.spark, workspace.location("quarantine", "disputes"))
+        self.quarantine = KeyedTable(self.spark, workspace.location("quarantine/disputes"), [_KEY])
 
     def load(self, transactions: DataFrame, disputes: DataFrame, **details: Any) -> None:
         """Store the first labels."""
         payments = transactions.select(_KEY)
-        self._set_aside("first-load", disputes, payments)
+        self.quarantine.create(_unmatched(disputes, payments))
         self.table.create(_labels(payments, disputes, is_first_load=True), **details)
 
     def merge(self, batch: str, disputes: DataFrame, transactions: DataFrame | None = None) -> None:
-        """Add a batch of new disputes and payments, rewriting only the labels that it names."""
-        if self.table.has_merged(batch) and self.quarantine.has(batch):
+        """Add a batch of new disputes and payments, rewriting only the labels that it names.
+
+        A new payment takes its waiting disputes. They leave the quarantine only once they count.
+        """
+        if self.quarantine.has_merged(batch):
             return
         new_payments = [transactions.select(_KEY)] if transactions else []
         with scratch_scope(self.spark):
             named = union_all([disputes.select(_KEY), *new_payments])
-            payments = union_all([materialize(self.table.rows_for(named)), *new_payments])
-            concurrently(
+            labelled, waiting = concurrently(
                 self.spark,
-                lambda: self._set_aside(batch, disputes, payments),
-                lambda: self.table.merge(_labels(payments, disputes, is_first_load=False), batch),
+                lambda: materialize(self.table.rows_for(named)),
+                lambda: materialize(self.quarantine.rows_for(named).drop("reason")),
             )
-
-    def _set_aside(self, batch: str, disputes: DataFrame, payments: DataFrame) -> None:
-        reason = F.when(F.isnull(_KEY), "no_transaction_id").otherwise("unknown_transaction")
-        unmatched = drop_matches(disputes, payments.select(_KEY))
-        self.quarantine.append(unmatched.withColumn("reason", reason), batch)
+            payments = union_all([labelled, *new_payments])
+            disputes = union_all([disputes, waiting])
+            self.table.merge(_labels(payments, disputes, is_first_load=False), batch)
+            self.quarantine.merge(_unmatched(disputes, payments), batch, waiting.select(_KEY))

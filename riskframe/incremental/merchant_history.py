@@ -72,8 +72,8 @@ class MerchantHistoryStore:
         candidates = narrow_to_keys(stored, "order_id", newly_disputed, "order_id")
         flipped = keep_matches(candidates.where(F.col(LABEL) == 0), newly_disputed)
         changes = union_all([arrivals, flipped]).groupBy("merchant_id")
-        starts = changes.agg(F.min(sort_time).alias("since"))
-        affected = lookup_summary(stored, starts, ["merchant_id"])
+        starts = materialize(changes.agg(F.min(sort_time).alias("since")))
+        affected = lookup_summary(self.table.rows_near(starts), starts, ["merchant_id"])
 
         settled = (
             affected.where(sort_time < F.col("since"))
@@ -81,8 +81,9 @@ class MerchantHistoryStore:
             .agg(F.count("*").alias("orders"), F.sum(LABEL).alias("disputed"))
         )
         reopened = affected.where(sort_time >= F.col("since")).drop("since")
-        open_rows = union_all([reopened, arrivals.withColumn("first_load", F.lit(False))])
-        all_rows = union_all([stored, arrivals])
-        flagged = flag_matches(open_rows, self._disputed.read(), "disputed", stand_in=all_rows)
+        arrivals = arrivals.withColumn("first_load", F.lit(False))
+        open_rows = materialize(union_all([reopened, arrivals]))
+        disputed = self._disputed.rows_for(open_rows.select("order_id"))
+        flagged = flag_matches(open_rows, disputed, "disputed")
         counts = {"orders": F.lit(1), "disputed": indicator(F.col("disputed"))}
         return union_all([settled, flagged.withColumns({"is_order": F.lit(True), **counts})])

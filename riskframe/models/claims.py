@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.functions.columns import quoted
-from riskframe.operators.frames import small_frame
+from riskframe.models.logistic import convergence_report
 from riskframe.sources.versions import Versions
 
 LOST, LOSS_SCORE = "lost", "loss_score"
@@ -21,8 +21,7 @@ LOST, LOSS_SCORE = "lost", "loss_score"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHED_TERMS = 2**16
 _PENALTY = 0.01
-# A tighter tolerance more than doubles the passes without improving the held-out AUC.
-_TOLERANCE = 1e-2
+_MAX_ITERATIONS = 1_000
 
 
 def is_lost() -> Column:
@@ -44,34 +43,49 @@ def _with_terms(claims: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClaimModel:
-    """Logistic regression on hashed words and word pairs, which needs no stored vocabulary."""
+    """Logistic regression on hashed words and word pairs, which needs no stored vocabulary.
 
-    regression: LogisticRegressionModel
+    Until both outcomes have occurred there is no regression, and every claim gets ``lost_share``.
+    """
+
+    regression: LogisticRegressionModel | None
+    lost_share: float
 
     @classmethod
     def fit(cls, training: DataFrame) -> "ClaimModel":
-        """Learn from rows with ``claim_text`` and a ``lost`` label."""
-        # One empty claim per outcome keeps the fit defined while an outcome has not occurred yet.
-        neutral = small_frame(training.sparkSession, [("", 0), ("", 1)], "text string, lost int")
-        examples = _with_terms(training.select("claim_text", LOST).union(neutral))
+        """Learn from rows with ``claim_text`` and a ``lost`` label. No rows give even odds."""
+        (share,) = training.agg(F.avg(LOST)).first()
+        if share in (None, 0, 1):
+            return cls(None, 0.5 if share is None else share)
         regression = LogisticRegression(
-            labelCol=LOST, regParam=_PENALTY, standardization=False, tol=_TOLERANCE
+            labelCol=LOST, regParam=_PENALTY, standardization=False, maxIter=_MAX_ITERATIONS
         )
-        return cls(regression.fit(examples))
+        return cls(regression.fit(_with_terms(training.select("claim_text", LOST))), share)
+
+    def convergence(self, spark: SparkSession) -> DataFrame:
+        """How the fit went, for a model that has just been fitted."""
+        iterations = self.regression.summary.totalIterations if self.regression else 0
+        return convergence_report(spark, iterations, iterations < _MAX_ITERATIONS)
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add ``loss_score``, the chance that the merchant loses."""
+        if self.regression is None:
+            return claims.withColumn(LOSS_SCORE, F.lit(self.lost_share))
         scored = self.regression.transform(_with_terms(claims))
         chance = vector_to_array("probability")[1].alias(LOSS_SCORE)
         return scored.select(*map(quoted, claims.columns), chance)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Replace the model at a location by this one."""
-        with Versions(spark, location).add() as folder:
-            self.regression.save(folder)
+        details = {"lost_share": self.lost_share, "is_constant": self.regression is None}
+        with Versions(spark, location).add(**details) as folder:
+            if self.regression:
+                self.regression.save(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ClaimModel":
-        if saved := Versions(spark, location).latest():
-            return cls(LogisticRegressionModel.load(saved.location))
-        raise InputError(f"No claim model has been saved at {location}.")
+        if (saved := Versions(spark, location).latest()) is None:
+            raise InputError(f"No claim model has been saved at {location}.")
+        is_constant = saved.details.get("is_constant")
+        regression = None if is_constant else LogisticRegressionModel.load(saved.location)
+        return cls(regression, saved.details.get("lost_share", 0.5))

@@ -1,12 +1,13 @@
 """Which groups of features carry signal: six models on one split."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.models.forest import TREES, score_held_out_by_forest
+from riskframe.models.forest import Forest
 from riskframe.models.logistic import LogisticTrainer
 from riskframe.operators.bootstrap import RESAMPLES, auc_interval
 from riskframe.operators.frames import small_frame
@@ -30,7 +31,7 @@ from riskframe.sources.scratch import materialize
 
 STANDARDIZED_MAX_ITERATIONS = 2_000
 
-# The feature groups of each model.
+# The feature groups of each model. The current group is the raw numbers and all flags.
 LOGISTIC_MODELS = {
     "A": ("current",),
     "B": ("customer",),
@@ -41,70 +42,81 @@ LOGISTIC_MODELS = {
 FOREST_MODEL = "F"
 
 
-def prepare_features(attached: DataFrame) -> tuple[DataFrame, dict[str, Sequence[str]]]:
-    """Payments with history, split, filled and encoded, and the columns of each feature group."""
-    stored = materialize(attached)
-    divided, fills, vocabulary = concurrently(
-        stored.sparkSession,
-        lambda: model_split(stored),
-        lambda: fill_values(stored, ALL_NUMBERS),
-        lambda: Vocabulary.fit(stored, CATEGORIES),
-    )
-    groups = {
-        "current": (*RAW_NUMBERS, *vocabulary.columns),
-        "customer": CUSTOMER_FEATURES,
-        "merchant": MERCHANT_FEATURES,
-    }
-    return vocabulary.encode(fill_missing(divided, fills)), groups
+@dataclass(frozen=True)
+class Comparison:
+    """Payments with history, split and filled, and the vocabulary of their categories."""
 
+    rows: DataFrame
+    vocabulary: Vocabulary
 
-def _logistic_aucs(rows: DataFrame, features: dict[str, list[str]]) -> dict[str, float]:
-    everything = list(dict.fromkeys(name for names in features.values() for name in names))
-    fit = LogisticTrainer(rows.where(is_training()), everything).fit
-    fits = concurrently(
-        rows.sparkSession,
-        *(partial(fit, True, STANDARDIZED_MAX_ITERATIONS, names) for names in features.values()),
-    )
-    scores = (each.probability().alias(model) for model, each in zip(features, fits))
-    side_by_side = materialize(rows.where(is_test()).select(F.col(LABEL).alias(ACTUAL), *scores))
-    cases = side_by_side.unpivot(ACTUAL, list(features), MODEL_NAME, SCORE)
-    return dict(ranking_quality(cases, [MODEL_NAME]).select(MODEL_NAME, "roc_auc").collect())
+    @classmethod
+    def prepare(cls, attached: DataFrame, numbers: Sequence[str] = ALL_NUMBERS) -> "Comparison":
+        stored = materialize(attached)
+        divided, fills, vocabulary = concurrently(
+            stored.sparkSession,
+            lambda: model_split(stored),
+            lambda: fill_values(stored, numbers),
+            lambda: Vocabulary.fit(stored, CATEGORIES),
+        )
+        return cls(vocabulary.index(fill_missing(divided, fills)), vocabulary)
 
+    def run(
+        self,
+        forest: Forest = Forest(),
+        resamples: int = RESAMPLES,
+        customer: Sequence[str] = CUSTOMER_FEATURES,
+        merchant: Sequence[str] = MERCHANT_FEATURES,
+    ) -> DataFrame:
+        """Held-out ROC-AUC of five standardised logistic models and, with its interval, a forest.
 
-def _forest_interval(rows: DataFrame, names: Sequence[str], trees: int, resamples: int) -> tuple:
-    cases = score_held_out_by_forest(rows, names, trees).select(
-        F.lit(FOREST_MODEL).alias(MODEL_NAME),
-        F.col(DRAW).alias("case_id"),
-        F.col(LABEL).alias(ACTUAL),
-        SCORE,
-    )
-    interval = auc_interval(materialize(cases), MODEL_NAME, resamples)
-    return interval.select("roc_auc", "auc_mean", "auc_lower", "auc_upper").first() or (None,) * 4
+        Without resamples there is no interval.
+        """
+        groups = {"current": RAW_NUMBERS, "customer": customer, "merchant": merchant}
+        numbers = {
+            model: [name for group in used for name in groups[group]]
+            for model, used in LOGISTIC_MODELS.items()
+        }
+        everything = [name for names in groups.values() for name in names]
+        interval, logistic, sizes = concurrently(
+            self.rows.sparkSession,
+            lambda: self._forest_interval(forest, everything, resamples),
+            lambda: self._logistic_results(numbers, everything),
+            self.rows.agg(F.count_if(is_training()), F.count_if(is_test())).first,
+        )
+        lines = [(model, count, *sizes, auc, None, None, None) for model, count, auc in logistic]
+        feature_count = len(everything) + len(self.vocabulary.flags)
+        lines.append((FOREST_MODEL, feature_count, *sizes, *interval))
+        return small_frame(
+            self.rows.sparkSession,
+            lines,
+            "model_name string, feature_count int, train_rows bigint, test_rows bigint, "
+            "roc_auc double, auc_mean double, auc_lower double, auc_upper double",
+        )
 
+    def _logistic_results(self, numbers: dict[str, list[str]], everything: list[str]) -> list:
+        """Each logistic model's name, number of features and held-out ROC-AUC."""
+        training, test = self.rows.where(is_training()), self.rows.where(is_test())
+        trainer = LogisticTrainer(training, everything, vocabulary=self.vocabulary)
+        fit = partial(trainer.fit, True, STANDARDIZED_MAX_ITERATIONS)
+        runs = (partial(fit, numbers[m], "current" in LOGISTIC_MODELS[m]) for m in numbers)
+        fits = dict(zip(numbers, concurrently(test.sparkSession, *runs)))
+        scores = (each.probability().alias(model) for model, each in fits.items())
+        side_by_side = materialize(test.select(F.col(LABEL).alias(ACTUAL), *scores))
+        cases = side_by_side.unpivot(ACTUAL, list(fits), MODEL_NAME, SCORE)
+        aucs = dict(ranking_quality(cases, [MODEL_NAME]).select(MODEL_NAME, "roc_auc").collect())
+        return [(model, len(each.coefficients), aucs.get(model)) for model, each in fits.items()]
 
-def compare_models(
-    attached: DataFrame, trees: int = TREES, resamples: int = RESAMPLES
-) -> DataFrame:
-    """Held-out ROC-AUC of five standardised logistic models and, with its interval, a forest."""
-    rows, groups = prepare_features(attached)
-    features = {
-        model: [name for group in used for name in groups[group]]
-        for model, used in LOGISTIC_MODELS.items()
-    }
-    everything = [name for names in groups.values() for name in names]
-    interval, aucs, sizes = concurrently(
-        rows.sparkSession,
-        lambda: _forest_interval(rows, everything, trees, resamples),
-        lambda: _logistic_aucs(rows, features),
-        rows.agg(F.count_if(is_training()), F.count_if(is_test())).first,
-    )
-    lines = [
-        (model, len(names), *sizes, aucs.get(model), None, None, None)
-        for model, names in features.items()
-    ]
-    return small_frame(
-        rows.sparkSession,
-        [*lines, (FOREST_MODEL, len(everything), *sizes, *interval)],
-        "model_name string, feature_count int, train_rows bigint, test_rows bigint, "
-        "roc_auc double, auc_mean double, auc_lower double, auc_upper double",
-    )
+    def _forest_interval(self, forest: Forest, numbers: Sequence[str], resamples: int) -> list:
+        cases = forest.score_held_out(self.rows, numbers, self.vocabulary).select(
+            F.lit(FOREST_MODEL).alias(MODEL_NAME),
+            F.col(DRAW).alias("case_id"),
+            F.col(LABEL).alias(ACTUAL),
+            SCORE,
+        )
+        cases = materialize(cases)
+        if resamples:
+            quality = auc_interval(cases, MODEL_NAME, resamples)
+        else:
+            quality = ranking_quality(cases)
+        found = line.asDict() if (line := quality.first()) else {}
+        return [found.get(name) for name in ("roc_auc", "auc_mean", "auc_lower", "auc_upper")]

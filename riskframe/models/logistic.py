@@ -2,168 +2,236 @@
 
 The objective is the summed weighted log loss plus half the sum of the squared coefficients,
 without the intercept. One-hot flags are collinear, so MLlib's L-BFGS needs well over a hundred
-passes to get near its minimum. MLlib's IRLS, which is Newton's method, reaches it in about five.
-Its full steps can overshoot on nearly separable rows with long tails; L-BFGS then takes over.
-
-IRLS rescales its own ``regParam`` in every pass, so the penalty is supplied as data instead
-(Greenland's data augmentation prior): one extra row per feature, with label 1/2, a small value
-``h`` for that feature alone and weight ``4 / h**2``, adds ``coefficient**2 / 2`` to the loss.
+passes to get near its minimum, and MLlib's Newton solver ends at 4,096 terms. Here each Newton
+pass is one aggregation of the loss, its gradient and its curvature. A row sets one flag per
+category, so that matrix is sparse and there may be any number of flags.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted
+from riskframe.functions.columns import double_literals, or_zero, quoted
 from riskframe.operators.frames import small_frame
 from riskframe.operators.scaling import Scaler
 from riskframe.operators.splits import balanced_weight, class_sizes
+from riskframe.operators.vocabulary import NO_FLAGS, SLOTS, Vocabulary
 from riskframe.session import concurrently
 from riskframe.sources.schemas import LABEL
-from riskframe.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-_MAX_NEWTON_STEPS = 50
-_LINE_SEARCH_TOLERANCE = 1e-10
-_PRIOR_HEIGHT = 1e-3
 # Newton's method squares the error in each step, so a step this small leaves about 1e-8.
 _LAST_STEP = 1e-4
-# Too small to matter, but MLlib warns in every pass if there is none.
-_NEGLIGIBLE_PENALTY = 1e-300
-
-
-def logistic_probability(intercept: float, coefficients: Mapping[str, float]) -> Column:
-    """The probability under a linear model of the named columns, as one SQL expression."""
-    products = (f"{coefficients[n]!r}D * double({quoted(n)})" for n in sorted(coefficients))
-    terms = [f"{intercept!r}D", *products]
+_LOSS_ROUNDING = 1e-12
+_RESIDUAL = 1e-12
+# Stands for a term in the rows of the sums that hold the gradient, and for both in the loss's row.
+_NONE = -1
+
+
+def logistic_probability(
+    intercept: float, coefficients: Mapping[str, float], vocabulary: Vocabulary = NO_FLAGS
+) -> Column:
+    """The probability under a linear model of number columns and the flags in ``SLOTS``."""
+    numbers = sorted(set(coefficients) - set(vocabulary.names))
+    terms = [f"{intercept!r}D", *(f"{coefficients[n]!r}D * double({quoted(n)})" for n in numbers)]
     while len(terms) > 1:
         # Adding in pairs keeps the expression shallow, however many terms there are.
         terms = [f"({' + '.join(terms[index : index + 2])})" for index in range(0, len(terms), 2)]
-    return F.expr(f"1D / (1D + exp(-({terms[0]})))")
+    by_slot = double_literals(coefficients.get(name, 0.0) for name in vocabulary.names)
+    flags = (or_zero(by_slot[F.col(SLOTS)[place]]) for place in range(len(vocabulary.levels)))
+    return 1 / (1 + F.exp(-sum(flags, F.expr(terms[0]))))
 
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A fitted model. Its coefficients apply to the unscaled columns."""
+    """A fitted model. Its coefficients go by feature name and apply to the unscaled features."""
 
     intercept: float
     coefficients: Mapping[str, float]
+    vocabulary: Vocabulary
     iterations: int
     converged: bool
 
     def probability(self) -> Column:
-        return logistic_probability(self.intercept, self.coefficients)
+        return logistic_probability(self.intercept, self.coefficients, self.vocabulary)
 
     def convergence(self, spark: SparkSession) -> DataFrame:
-        """One row that tells how many iterations the fit took and whether it converged."""
-        lines = [(self.iterations, self.converged)]
-        return small_frame(spark, lines, "iterations int, converged boolean")
+        return convergence_report(spark, self.iterations, self.converged)
 
 
-def _unscaled(
-    model: GeneralizedLinearRegressionModel | LogisticRegressionModel,
-    centres: Mapping[str, float],
-    scales: Mapping[str, float],
-    iterations: int,
-    limit: int,
-) -> LogisticFit:
-    *slopes, constant = model.coefficients.toArray().tolist()
-    coefficients = {name: slope / scales[name] for name, slope in zip(scales, slopes)}
-    shift = sum(coefficients[name] * centres[name] for name in coefficients)
-    intercept = model.intercept + constant - shift
-    return LogisticFit(intercept, coefficients, iterations, converged=iterations < limit)
+def convergence_report(spark: SparkSession, iterations: int, converged: bool) -> DataFrame:
+    """One row that tells how many iterations a fit took and whether it converged."""
+    return small_frame(spark, [(iterations, converged)], "iterations int, converged boolean")
 
 
 class LogisticTrainer:
-    """Fits models on the same training rows, whose features must have no missing values."""
-
-    def __init__(self, training: DataFrame, names: Sequence[str], label: str = LABEL):
-        self._training, self._names, self._label = training, names, label
-        self._class_sizes, self.scaler = concurrently(
+    """Fits models on the same stored training rows, whose numbers must have no missing values.
+
+    The rows hold the flags of ``vocabulary`` in the compact form of ``Vocabulary.index``.
+    """
+
+    def __init__(
+        self,
+        training: DataFrame,
+        numbers: Sequence[str],
+        label: str = LABEL,
+        vocabulary: Vocabulary = NO_FLAGS,
+    ):
+        self._training, self._numbers, self._label = training, numbers, label
+        self._vocabulary = vocabulary
+        self._class_sizes, scaler, counts = concurrently(
             training.sparkSession,
             lambda: class_sizes(training, label),
-            lambda: Scaler.fit(training, names),
+            lambda: Scaler.fit(training, numbers),
+            lambda: vocabulary.count_flags(training),
         )
+        total = sum(self._class_sizes.values())
+        self.scaler = scaler.with_flags({name: count / total for name, count in counts.items()})
 
     def fit(
-        self, standardize: bool, max_iterations: int, names: Sequence[str] | None = None
+        self,
+        standardize: bool,
+        max_iterations: int,
+        numbers: Sequence[str] | None = None,
+        with_flags: bool = True,
     ) -> LogisticFit:
-        """Fit on all features or on ``names``. A constant feature gets the coefficient 0.
+        """Fit on all features, or on some. A constant feature gets the coefficient 0.
 
         With ``standardize`` the penalty applies to the coefficients of the z-scores.
         """
-        names = self._names if names is None else names
-        varying = [name for name in names if name in self.scaler.deviations]
-        # The penalty counts a feature's coefficient per this many of its own units.
-        units = {name: self.scaler.scale(name) if standardize else 1.0 for name in varying}
-        fit = self._fit_by_newton(units, min(max_iterations, _MAX_NEWTON_STEPS))
-        if not fit.converged and max_iterations > fit.iterations:
-            safe = self._fit_by_line_search(units, max_iterations - fit.iterations)
-            fit = replace(safe, iterations=fit.iterations + safe.iterations)
-        if not fit.converged:
-            logger.warning("The logistic fit did not converge in %d iterations.", fit.iterations)
-        return replace(fit, coefficients={name: fit.coefficients.get(name, 0.0) for name in names})
-
-    def _fit_by_newton(self, units: Mapping[str, float], limit: int) -> LogisticFit:
-        means, scales = self.scaler.means, {name: self.scaler.scale(name) for name in units}
-        # Only columns far from zero are centred, which keeps rare flags sparse and stops an
-        # outlier from shifting all other rows.
-        centres = {name: means[name] if abs(means[name]) > scales[name] else 0.0 for name in units}
-        priors = self._prior_rows([_PRIOR_HEIGHT * units[name] / scales[name] for name in units])
-        # Scaling all weights leaves the minimiser alone. IRLS derives its starting point from them,
-        # and the large weight of a rare class would put that too far out to converge.
-        sizes = self._class_sizes.values()
-        at_most_one = F.col("weight") * (2 * min(sizes) / sum(sizes))
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="weight",
-            fitIntercept=False,
-            regParam=_NEGLIGIBLE_PENALTY,
-            tol=_LAST_STEP,
-            maxIter=limit,
+        scaler, numbers = self.scaler, self._numbers if numbers is None else numbers
+        vocabulary = self._vocabulary if with_flags else NO_FLAGS
+        varying = [name for name in numbers if name in scaler.deviations]
+        names = [*varying, *vocabulary.names]
+        # The solver sees numbers divided by their scale. Only those far from zero are centred,
+        # which stops an outlier from shifting all other rows.
+        scales = {name: scaler.scale(name) for name in varying}
+        centres = {n: scaler.means[n] if abs(scaler.means[n]) > scales[n] else 0.0 for n in scales}
+        units = [(scaler.scale(n) if standardize else 1.0) / scales.get(n, 1.0) for n in names]
+
+        solution, iterations, converged = _minimise(
+            self._observations(centres, scales, vocabulary),
+            penalties=np.square([0.0, *units]),
+            is_free=np.array([True, *(name in scaler.deviations for name in names)]),
+            max_iterations=max_iterations,
         )
-        with cached(self._observations(centres, scales)) as observations:
-            model = regression.fit(observations.union(priors).withColumn("weight", at_most_one))
-        return _unscaled(model, centres, scales, model.summary.numIterations, limit)
-
-    def _fit_by_line_search(self, units: Mapping[str, float], limit: int) -> LogisticFit:
-        centres = dict.fromkeys(units, 0.0)
-        model = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / sum(self._class_sizes.values()),
-            standardization=False,
-            tol=_LINE_SEARCH_TOLERANCE,
-            maxIter=limit,
-        ).fit(self._observations(centres, units))
-        return _unscaled(model, centres, units, model.summary.totalIterations, limit)
-
-    def _observations(self, centres: Mapping[str, float], scales: Mapping[str, float]) -> DataFrame:
-        """The training rows as vectors that end in a constant 1 for the intercept."""
+        if not converged:
+            logger.warning("The logistic fit did not converge in %d iterations.", iterations)
+        constant, *slopes = solution.tolist()
+        found = {name: slope / scales.get(name, 1.0) for name, slope in zip(names, slopes)}
+        intercept = constant - sum(found[name] * centres[name] for name in centres)
+        coefficients = {name: found.get(name, 0.0) for name in (*numbers, *vocabulary.names)}
+        return LogisticFit(intercept, coefficients, vocabulary, iterations, converged)
+
+    def _observations(
+        self, centres: Mapping[str, float], scales: Mapping[str, float], vocabulary: Vocabulary
+    ) -> DataFrame:
+        """The rows as ``values``, led by a 1 for the intercept, and their flags' ``slots``."""
         values = [f"(double({quoted(n)}) - {centres[n]!r}D) / {scales[n]!r}D" for n in scales]
-        slots = {f"slot_{index}": value for index, value in enumerate([*values, "1D"])}
-        scaled = self._training.selectExpr(
-            quoted(self._label), *(f"{value} as {slot}" for slot, value in slots.items())
-        )
-        assembler = VectorAssembler(inputCols=list(slots), outputCol="features")
-        return assembler.transform(scaled).select(
-            "features",
+        return self._training.select(
+            F.expr(f"array({', '.join(['1D', *values])})").alias("values"),
+            (F.col(SLOTS) if vocabulary.levels else F.array().cast("array<int>")).alias("slots"),
             F.col(self._label).cast("double").alias("label"),
             balanced_weight(self._class_sizes, self._label).alias("weight"),
         )
 
-    def _prior_rows(self, heights: Sequence[float]) -> DataFrame:
-        priors = small_frame(self._training.sparkSession, enumerate(heights), "slot int, h double")
-        values = F.transform(
-            F.sequence(F.lit(0), F.lit(len(heights))),
-            lambda slot: F.when(slot == F.col("slot"), F.col("h")).otherwise(0.0),
-        )
-        weight = F.lit(4 / _PRIOR_HEIGHT**2)
-        return priors.select(array_to_vector(values), F.lit(0.5), weight)
+
+def _minimise(
+    observations: DataFrame, penalties: np.ndarray, is_free: np.ndarray, max_iterations: int
+) -> tuple[np.ndarray, int, bool]:
+    """Take Newton steps, halving any that raises the objective, until one is negligible."""
+    best, step, lowest = np.zeros(len(penalties)), np.zeros(len(penalties)), np.inf
+    for iteration in range(1, max_iterations + 1):
+        trial = best + step
+        rows, columns, sums = _loss_sums(observations, trial)
+        objective = sums[columns == _NONE].sum() + penalties @ trial**2 / 2
+        if not objective <= lowest * (1 + _LOSS_ROUNDING):
+            step /= 2
+            continue
+        best, lowest = trial, objective
+        is_slope, is_curve = (rows == _NONE) & (columns != _NONE), rows != _NONE
+        gradient = np.bincount(columns[is_slope], sums[is_slope], len(best)) + penalties * best
+        curvature = rows[is_curve], columns[is_curve], sums[is_curve]
+        step = _solve(curvature, penalties, -gradient, is_free)
+        if np.abs(step).max() < _LAST_STEP:
+            return best + step, iteration, True
+    return best, max_iterations, False
+
+
+def _loss_sums(observations: DataFrame, coefficients: np.ndarray) -> list[np.ndarray]:
+    """One pass: the loss, its gradient and its curvature's upper triangle, as sparse entries."""
+
+    def entries(rows: np.ndarray | int, columns: np.ndarray | int, sums: np.ndarray) -> pa.Table:
+        parts = np.broadcast_arrays(np.int64(rows), np.int64(columns), sums)
+        return pa.table([part.ravel() for part in parts], ["row", "column", "sum"])
+
+    def added_up(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by(["row", "column"], use_threads=False)
+        return grouped.aggregate([("sum", "sum")]).rename_columns({"sum_sum": "sum"})
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = []
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+            slots = batch["slots"].flatten().to_numpy().astype(np.int64)
+            flags = slots.reshape(len(batch), len(slots) // len(batch)) + values.shape[1]
+            labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+
+            dense = np.arange(values.shape[1])
+            margins = np.einsum("ij,j->i", values, coefficients[dense]) + coefficients[flags].sum(1)
+            if_positive, if_negative = np.logaddexp(0, -margins), np.logaddexp(0, margins)
+            losses = weights * np.where(labels == 1, if_positive, if_negative)
+            slopes = weights * (np.exp(-if_positive) - labels)
+            curves = weights * np.exp(-if_positive - if_negative)
+            # Summed against a term, these give its gradient and its curvature with each value.
+            factors, leading = np.vstack([slopes, values.T * curves]), np.r_[_NONE, dense][:, None]
+            with_dense = np.triu(np.einsum("ki,ij->kj", factors, values), -1)
+            totals += [entries(_NONE, _NONE, losses.sum()), entries(leading, dense, with_dense)]
+            for category in flags.T:
+                terms, index = np.unique(category, return_inverse=True)
+                with_flag = np.array([np.bincount(index, factor) for factor in factors])
+                totals.append(entries(leading, terms, with_flag))
+            for one, other in combinations_with_replacement(flags.T, 2):
+                pairs = pa.array(one * len(coefficients) + other).dictionary_encode()
+                terms = np.divmod(pairs.dictionary.to_numpy(), len(coefficients))
+                totals.append(entries(*terms, np.bincount(pairs.indices.to_numpy(), curves)))
+            totals = [added_up(totals)]
+        yield from (batch for table in totals for batch in table.to_batches())
+
+    partial = observations.mapInArrow(sum_up, "row long, column long, sum double")
+    total = partial.groupBy("row", "column").agg(F.sum("sum")).toArrow()
+    return [each.to_numpy() for each in total.columns]
+
+
+def _solve(
+    upper: tuple[np.ndarray, ...], diagonal: np.ndarray, wanted: np.ndarray, is_free: np.ndarray
+) -> np.ndarray:
+    """Solve a sparse symmetric system plus a diagonal by conjugate gradients, in the free terms."""
+    rows, columns, values = upper
+    size, is_off = len(wanted), rows != columns
+    diagonal = diagonal + np.bincount(rows[~is_off], values[~is_off], size)
+    rows, columns, values = rows[is_off], columns[is_off], values[is_off]
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        above = np.bincount(rows, values * vector[columns], size)
+        return diagonal * vector + above + np.bincount(columns, values * vector[rows], size)
+
+    solution, residual, inverse = np.zeros(size), wanted, is_free / diagonal
+    direction = inverse * residual
+    first = error = residual @ direction
+    for _ in range(20 * size):
+        if error <= first * _RESIDUAL**2:
+            break
+        change = times(direction)
+        length = error / (direction @ change)
+        solution, residual = solution + length * direction, residual - length * change
+        error, earlier = residual @ (inverse * residual), error
+        direction = inverse * residual + error / earlier * direction
+    return solution

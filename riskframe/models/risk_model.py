@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import as_doubles, double_literals, quoted
+from riskframe.functions.columns import column, double_literals, quoted, text_literals
 from riskframe.models.logistic import logistic_probability
 from riskframe.operators.classification import predicted_label
 from riskframe.operators.features import (
@@ -18,10 +18,10 @@ from riskframe.operators.features import (
     AmountBuckets,
     FeatureEncoding,
 )
-from riskframe.operators.frames import collect_at_most, small_frame
+from riskframe.operators.frames import small_frame
 from riskframe.operators.review import ESCALATE, decision_at
 from riskframe.operators.scaling import fill_missing
-from riskframe.operators.vocabulary import MAX_FLAGS, MISSING_LEVEL, Vocabulary
+from riskframe.operators.vocabulary import MISSING_LEVEL, SLOTS, Vocabulary
 from riskframe.session import concurrently
 from riskframe.sources import storage
 from riskframe.sources.inputs import Inputs
@@ -42,7 +42,6 @@ from riskframe.sources.versions import Versions
 
 TOP_FACTORS = 3
 
-_MAX_TERMS = 2 * MAX_FLAGS
 _TERMS_SCHEMA = MODEL_TERMS.schema.add("is_number", BOOLEAN)
 
 
@@ -61,19 +60,13 @@ class RiskModel:
     coefficients: Mapping[str, float]
     cutoff: float
 
-    @cached_property
-    def feature_columns(self) -> dict[str, str]:
-        """The column in which ``score`` leaves each feature."""
-        columns = {flag.name: flag.column for flag in self.encoding.vocabulary.flags}
-        return {name: columns.get(name, name) for name in self.coefficients}
-
     def order_inputs(self, orders: DataFrame) -> DataFrame:
         """The orders with only the columns that scoring reads."""
         wanted = dict.fromkeys(("order_id", *FEATURE_INPUTS, *self.fill_values))
         return orders.select(*map(quoted, present_columns(orders, wanted)))
 
-    def score(self, payments: DataFrame) -> DataFrame:
-        """Turn payments with their order's columns into filled features and add ``risk_score``.
+    def features(self, payments: DataFrame) -> DataFrame:
+        """Turn payments with their order's columns into filled numbers and categories as scored.
 
         An input column that the rows lack counts as missing on every row.
         """
@@ -82,48 +75,74 @@ class RiskModel:
             for name in (*FEATURE_INPUTS, *self.fill_values)
             if name not in payments.columns
         }
-        features = fill_missing(self.encoding.apply(payments.withColumns(absent)), self.fill_values)
-        by_column = {self.feature_columns[name]: value for name, value in self.coefficients.items()}
-        return features.withColumn(SCORE, logistic_probability(self.intercept, by_column))
+        return fill_missing(self.encoding.derive(payments.withColumns(absent)), self.fill_values)
+
+    def score_features(self, features: DataFrame) -> DataFrame:
+        """Add ``risk_score`` to rows of ``features``, leaving their flags in the compact form."""
+        vocabulary = self.encoding.vocabulary
+        probability = logistic_probability(self.intercept, self.coefficients, vocabulary)
+        return vocabulary.index(features).withColumn(SCORE, probability)
+
+    def score(self, payments: DataFrame) -> DataFrame:
+        """Turn payments into their features as scored, with their ``risk_score``."""
+        return self.score_features(self.features(payments))
+
+    def with_score(self, payments: DataFrame, name: str) -> DataFrame:
+        """Add the score under a name, and leave the payments as they are for another model."""
+        scored = self.score(payments.withColumn("_raw", F.struct("*")))
+        return scored.select("_raw.*", F.col(SCORE).alias(name))
 
-    def decide(self, payments: DataFrame) -> DataFrame:
+    def decide(self, payments: DataFrame, *kept: str) -> DataFrame:
         """One audit row per payment: ids, model, features as scored, score, cutoff and decision."""
-        return self.score(payments).select(
+        vocabulary = self.encoding.vocabulary
+        decisions = self.score(payments).select(
             "transaction_id",
             "order_id",
             F.lit(self.model_id).cast("bigint").alias("model_id"),
-            *map(quoted, self.feature_columns.values()),
+            *map(quoted, self.fill_values),
+            SLOTS,
             SCORE,
             predicted_label().alias("predicted"),
             F.lit(self.cutoff).alias(CUTOFF),
             decision_at(self.cutoff).alias(DECISION),
+            *kept,
         )
+        unused = [flag.column for flag in vocabulary.flags if flag.name not in self.coefficients]
+        return vocabulary.expand(decisions).drop(*unused)
 
-    def explain(self, decisions: DataFrame, count: int = TOP_FACTORS) -> DataFrame:
-        """For each escalated row of ``decide``, the features that raised its risk the most.
+    def factors(self, count: int = TOP_FACTORS) -> Column:
+        """For a row of ``score``, the features that raised its risk the most, strongest first.
 
-        Each row is ranked within itself, so nothing is shuffled and ids need not be unique.
+        Each is a struct of ``feature``, ``feature_value`` and ``contribution``. A row is ranked
+        within itself, so nothing is shuffled and ids need not be unique.
         """
-        names, columns = zip(*sorted(self.feature_columns.items()))
-        coefficients = double_literals(self.coefficients[name] for name in names)
 
-        def raising_term(value: Column, index: Column) -> Column:
+        def term(name: Column, value: Column, coefficient: Column | float) -> Column:
             # Ascending order puts the largest contribution first, and of equal ones the first name.
-            negated = -value * coefficients[index]
-            term = F.struct(negated.alias("negated"), index.alias("index"), value.alias("value"))
-            return F.when(negated < 0, term)
+            negated = (-value * coefficient).alias("negated")
+            return F.struct(negated, name.alias("feature"), value.alias("feature_value"))
+
+        def as_factor(each: Column) -> Column:
+            named = (each[name].alias(name) for name in ("feature", "feature_value"))
+            return F.struct(*named, (-each["negated"]).alias("contribution"))
+
+        vocabulary = self.encoding.vocabulary
+        names = text_literals(vocabulary.names)
+        by_slot = double_literals(self.coefficients.get(name, 0.0) for name in vocabulary.names)
+        slots = (F.col(SLOTS)[place] for place in range(len(vocabulary.levels)))
+        terms = F.array(
+            *(term(F.lit(n), column(n), self.coefficients[n]) for n in self.fill_values),
+            *(term(names[slot], F.lit(1.0), by_slot[slot]) for slot in slots),
+        )
+        raising = F.sort_array(F.filter(terms, lambda each: each["negated"] < 0))
+        return F.transform(F.slice(raising, 1, count), as_factor)
 
-        terms = F.sort_array(F.array_compact(F.transform(as_doubles(columns), raising_term)))
-        strongest = F.when(F.col(DECISION) == ESCALATE, F.slice(terms, 1, count))
+    def explain(self, payments: DataFrame, count: int = TOP_FACTORS) -> DataFrame:
+        """One row for each of the ``factors`` of each payment that the model escalates."""
+        strongest = F.when(decision_at(self.cutoff) == ESCALATE, self.factors(count))
         kept = ("transaction_id", "order_id", SCORE)
-        factors = decisions.select(*kept, F.posexplode(strongest).alias("place", "term"))
-        return factors.select(
-            *kept,
-            (F.col("place") + 1).alias("position"),
-            F.get(F.lit(list(names)), "term.index").alias("feature"),
-            F.col("term.value").alias("feature_value"),
-            (-F.col("term.negated")).alias("contribution"),
-        )
+        factors = self.score(payments).select(*kept, F.posexplode(strongest).alias("place", "term"))
+        return factors.select(*kept, (F.col("place") + 1).alias("position"), "term.*")
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Replace the model at a location by this one, as ``risk_models`` and ``model_terms``."""
@@ -158,10 +177,22 @@ class RiskModel:
         )
         if header is None:
             raise InputError(f"{RISK_MODELS.name} holds no model.")
+        return cls._from_terms(header, all_terms)
+
+    @classmethod
+    def all_from_tables(cls, inputs: Inputs) -> list["RiskModel"]:
+        """Every model in the inputs' two model tables, by ascending id."""
+        headers = inputs.read(RISK_MODELS).orderBy("model_id").collect()
+        if not headers:
+            raise InputError(f"{RISK_MODELS.name} holds no model.")
+        all_terms = inputs.read(MODEL_TERMS)
+        return [cls._from_terms(header, all_terms) for header in headers]
+
+    @classmethod
+    def _from_terms(cls, header: Row, all_terms: DataFrame) -> "RiskModel":
         if "is_number" not in all_terms.columns:
             all_terms = all_terms.withColumn("is_number", F.col("feature").isin(*MODEL_NUMBERS))
-        own_terms = all_terms.where(F.col("model_id") == header.model_id)
-        terms = collect_at_most(own_terms, _MAX_TERMS, "model terms")
+        terms = all_terms.where(F.col("model_id") == header.model_id).collect()
 
         fills = {term.feature: term.fill_value for term in terms if term.is_number}
         buckets = None

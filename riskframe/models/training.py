@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from riskframe.operators.frames import small_frame
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.review import REVIEW_SHARE, as_review_share, decision_at
 from riskframe.operators.scaling import fill_missing, fill_values
-from riskframe.operators.splits import SPLIT_IDS, is_test, is_training, model_split
+from riskframe.operators.splits import DRAW, SPLIT_IDS, is_test, is_training, model_split
+from riskframe.operators.vocabulary import SLOTS
 from riskframe.session import concurrently
 from riskframe.sources.schemas import ACTUAL, CUTOFF, DECISION, LABEL, ROW_IDS, SCORE
-from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import present_columns
 
 MAX_ITERATIONS = 1_000
@@ -39,45 +38,44 @@ class Training:
     fit: LogisticFit
     rows: DataFrame
 
-    @cached_property
-    def held_out(self) -> DataFrame:
-        """The test rows, scored once and stored."""
-        return materialize(self.rows.where(is_test()))
-
     @property
-    def coefficients(self) -> dict[str, float]:
-        """The coefficients by feature name."""
-        name_of = self.encoding.vocabulary.feature_name
-        return {name_of(column): value for column, value in self.fit.coefficients.items()}
+    def held_out(self) -> DataFrame:
+        return self.rows.where(is_test())
 
     def freeze(self, model_id: int, review_share: Fraction = REVIEW_SHARE) -> RiskModel:
         """The deployable model, whose cutoff sends ``review_share`` of held-out rows to review."""
         found = exact_quantiles(self.held_out, [SCORE], [1 - as_review_share(review_share)])
         if not found:
             raise FitError("There are too few rows to hold any out and set a review cutoff.")
-        cutoff = found[SCORE][0].as_minimum
-        return RiskModel(
-            model_id, self.encoding, self.fill_values, self.fit.intercept, self.coefficients, cutoff
-        )
+        return self.with_cutoff(model_id, found[SCORE][0].as_minimum)
+
+    def with_cutoff(self, model_id: int, cutoff: float) -> RiskModel:
+        """The deployable model with a given cutoff."""
+        fit, fills = self.fit, self.fill_values
+        return RiskModel(model_id, self.encoding, fills, fit.intercept, fit.coefficients, cutoff)
 
     def audit_trail(self, cutoff: float) -> DataFrame:
         """Each held-out row as a case with its ids, features, score, label, cutoff and decision.
 
-        ``case_id`` is unique within this trail, even where payment ids are null or repeated.
+        ``case_id`` is a hash of the row's ids and its draw, which tells copies apart. So it names
+        the same payment however the rows are stored or partitioned.
         """
-        return self.held_out.select(
-            F.monotonically_increasing_id().alias("case_id"),
-            *present_columns(self.rows, ROW_IDS),
-            *map(quoted, self.fit.coefficients),
+        ids = present_columns(self.rows, ROW_IDS)
+        cases = self.held_out.select(
+            F.shiftrightunsigned(F.xxhash64(*ids, DRAW), 1).alias("case_id"),
+            *ids,
+            *map(quoted, self.fill_values),
+            SLOTS,
             SCORE,
             ACTUAL,
             F.lit(cutoff).alias(CUTOFF),
             decision_at(cutoff).alias(DECISION),
         )
+        return self.encoding.vocabulary.expand(cases)
 
     def top_coefficients(self, count: int = TOP_COEFFICIENTS) -> DataFrame:
         """The features with the largest signed coefficient, which push the risk up most."""
-        rounded = {n: round(value, _REPORTED_DECIMALS) for n, value in self.coefficients.items()}
+        rounded = {n: round(each, _REPORTED_DECIMALS) for n, each in self.fit.coefficients.items()}
         ranked = sorted(rounded, key=lambda name: (-rounded[name], name))[:count]
         return small_frame(
             self.rows.sparkSession,
@@ -93,17 +91,18 @@ def train(
 ) -> Training:
     """Fit the unscaled logistic model on every numeric and boolean column that may be a feature.
 
-    Missing numbers take their median over all rows. ``features`` is read several times.
+    ``features`` holds its flags in the compact form and is read several times. Missing numbers take
+    their median over all rows.
     """
-    names, flags = feature_columns(features), set(encoding.vocabulary.columns)
+    numbers = feature_columns(features)
     ids = present_columns(features, dict.fromkeys((*ROW_IDS, *SPLIT_IDS)))
     divided, fills = concurrently(
         features.sparkSession,
-        lambda: split(features.select(*ids, LABEL, *map(quoted, names))),
-        lambda: fill_values(features, [name for name in names if name not in flags]),
+        lambda: split(features.select(*ids, LABEL, *map(quoted, numbers), SLOTS)),
+        lambda: fill_values(features, numbers),
     )
     filled = fill_missing(divided, fills)
-    trainer = LogisticTrainer(filled.where(is_training()), names)
+    trainer = LogisticTrainer(filled.where(is_training()), numbers, vocabulary=encoding.vocabulary)
     fit = trainer.fit(standardize=False, max_iterations=MAX_ITERATIONS)
     scored = filled.withColumn(SCORE, fit.probability()).withColumnRenamed(LABEL, ACTUAL)
     return Training(encoding, fills, fit, scored)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted
+from riskframe.functions.columns import content_hash, quoted
 from riskframe.operators.frames import top_lines
+from riskframe.operators.running import count_before, running_totals
 from riskframe.sources.schemas import ACTUAL, DECISION, SCORE
 from riskframe.sources.tables import present_columns, require_columns
 
@@ -13,6 +14,16 @@ PAGE_SIZE = 200
 _OUTCOME = ("position", SCORE, ACTUAL, DECISION)
 
 
+def number_cases(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Put a ``case_id`` before rows that extend the stored ``decisions`` one for one.
+
+    It counts up by transaction id and then by content, so only identical rows can swap theirs.
+    """
+    order = [F.col("transaction_id"), content_hash(sorted(decisions.columns))]
+    numbered = running_totals(rows, [], order, {"case_id": count_before()}, stand_in=decisions)
+    return numbered.select("case_id", *map(quoted, rows.columns))
+
+
 def first_cases(trail: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
     """The cases with the lowest ids as whole rows, with their ``position`` from 0.
 
@@ -30,6 +41,13 @@ def find_case(trail: DataFrame, case_id: int) -> DataFrame:
     return trail.where(F.col("case_id") == case_id)
 
 
+def payment_cases(trail: DataFrame, transaction_id: int | str) -> DataFrame:
+    """All cases of a payment, and none if it is unknown."""
+    require_columns(trail, ["case_id", "transaction_id"], "The audit trail")
+    wanted = F.lit(transaction_id).try_cast(trail.schema["transaction_id"].dataType)
+    return trail.where(F.col("transaction_id") == wanted)
+
+
 def riskiest_case(trail: DataFrame) -> DataFrame:
     """The case with the highest score; of several, the one with the lowest id."""
     require_columns(trail, ["case_id"], "The audit trail")

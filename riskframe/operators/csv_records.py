@@ -1,15 +1,19 @@
-"""Turn raw CSV files into numbered records, however large a file is.
+"""Turn raw CSV files into numbered records or named columns, however large a file is.
 
 Spark reads a CSV file with quoted line breaks in a single task. Here files are read as lines, in
 as many splits as they have, and running totals work out which lines lie inside a quoted field.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from riskframe.functions.columns import indicator, or_zero
-from riskframe.functions.csv_fields import is_open_record, is_whole_record
+from riskframe.errors import InputError
+from riskframe.functions.columns import indicator, or_zero, text_literals
+from riskframe.functions.csv_fields import is_open_record, is_whole_record, split_fields, unquote
+from riskframe.operators.joins import lookup_summary
 from riskframe.operators.running import (
     count_before,
     max_before,
@@ -22,9 +26,11 @@ from riskframe.sources.scratch import materialize
 _LINE_END = r"\r\z"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all CSV files below a folder, with the file and split they come from."""
-    lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, location: str, pattern: str = "*.csv"
+) -> DataFrame:
+    """The lines of the matching files at or below a location, with their file and split."""
+    lines = reader.text(location, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -39,11 +45,64 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     their quoted field closes properly, so a cut-off record never swallows the records after it.
     Blank lines between records are skipped.
     """
+    return _join_lines(_stored_in_order(lines))
+
+
+def read_columns(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """The fields of the unshuffled rows of ``read_lines`` as stored text columns, one per name.
+
+    Each file's fields go by its own header, so files may order their columns differently, and a
+    column that a file or a cut-off record lacks is null. A header without one of the ``required``
+    names is an error. Only the files that have a line break within a field are shuffled.
+    """
+    lines, place = _stored_in_order(lines), F.struct("split_start", "arrival")
+    text = F.regexp_replace("line", _LINE_END, "")
+    spans_lines = F.col("line").contains('"') & is_open_record(text)
+    files = lines.groupBy("file_name").agg(
+        F.min(place).alias("first"), F.bool_or(spans_lines).alias("spans_lines")
+    )
+    files = materialize(files)
+    lines = lookup_summary(lines, files, ["file_name"])
+    records = lines.where(~F.col("spans_lines") & (text != "")).select(
+        "file_name", (place == F.col("first")).alias("is_header"), text.alias("record_text")
+    )
+    if not files.where("spans_lines").isEmpty():
+        joined = _join_lines(lines.where("spans_lines").drop("first", "spans_lines"))
+        is_header = (F.col("record_no") == 0).alias("is_header")
+        records = records.union(materialize(joined.select("file_name", is_header, "record_text")))
+
+    # Broken quoting is taken as plain text. The ingest jobs set such records aside instead.
+    fields = F.coalesce(split_fields(F.col("record_text")), F.split("record_text", ","))
+    split = records.select("file_name", "is_header", fields.alias("fields"))
+    headers = split.where("is_header").select("file_name", F.transform("fields", unquote))
+    headers = materialize(headers.toDF("file_name", "names"))
+    names = _column_names(headers, required)
+    places = F.transform(text_literals(names), lambda name: F.array_position("names", name) - 1)
+    placed = headers.select("file_name", places.cast("array<int>").alias("places"))
+    rows = lookup_summary(split.where(~F.col("is_header")), placed, ["file_name"])
+    columns = (unquote(F.get("fields", F.col("places")[at])).alias(n) for at, n in enumerate(names))
+    return materialize(rows.select(*columns)) if names else rows.select()
+
+
+def _column_names(headers: DataFrame, required: Sequence[str]) -> list[str]:
+    """All names in the headers, in the order of the files that first have them."""
+    layouts = headers.groupBy("names").agg(F.min("file_name").alias("example")).collect()
+    for names, example in layouts:
+        if absent := [name for name in required if name not in names]:
+            raise InputError(f"{example} lacks the required column(s) {', '.join(absent)}.")
+    ordered = sorted(layouts, key=lambda layout: layout.example)
+    return list(dict.fromkeys(name for layout in ordered for name in layout.names if name))
+
+
+def _stored_in_order(lines: DataFrame) -> DataFrame:
+    return materialize(lines.withColumn("arrival", F.monotonically_increasing_id()))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("line", _LINE_END, "")
     inside_quotes = F.concat(F.lit('"'), text)
     marked = lines.withColumns(
         {
-            "arrival": F.monotonically_increasing_id(),
             "opens": is_open_record(text),
             "stays": is_open_record(inside_quotes),
             "closes": is_whole_record(inside_quotes),
@@ -55,7 +114,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     flips, sets = opens & closes, ~stays & ~(opens & closes)
     parity = (indicator(opens) + F.col("flips_before")).alias("parity")
     placed = running_totals(
-        materialize(marked),
+        marked,
         ["file_name"],
         [F.col("split_start"), F.col("arrival")],
         {"line_no": count_before(), "flips_before": sum_before(indicator(flips))},

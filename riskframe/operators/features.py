@@ -138,14 +138,20 @@ class FeatureEncoding:
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 
-    def apply(self, joined: DataFrame) -> DataFrame:
-        """Add the derived numbers and replace the categories by flags, keeping all else."""
+    def derive(self, joined: DataFrame) -> DataFrame:
+        """Add the derived numbers and the amount bucket, keeping all else."""
         rows = with_derived_numbers(blank_missing_level(joined))
-        if self.buckets:
-            rows = rows.withColumn(AMOUNT_BUCKET, self.buckets.bucket())
-        return self.vocabulary.encode(rows)
+        return rows.withColumn(AMOUNT_BUCKET, self.buckets.bucket()) if self.buckets else rows
+
+    def index(self, joined: DataFrame) -> DataFrame:
+        """``derive``, with the categories in the compact form that models work on."""
+        return self.vocabulary.index(self.derive(joined))
+
+    def apply(self, joined: DataFrame) -> DataFrame:
+        """``derive``, with the categories replaced by a boolean column per flag."""
+        return self.vocabulary.encode(self.derive(joined))
 
     def active_flags(self) -> Column:
-        """The names of the flags that are set on a feature row, one per category."""
-        categories, decode = self.vocabulary.levels, self.vocabulary.decode
-        return F.array(*(flag_name(F.lit(name), decode(name)) for name in categories))
+        """The names of the flags that a row in the compact form sets, one per category."""
+        categories, value = self.vocabulary.levels, self.vocabulary.value
+        return F.array(*(flag_name(F.lit(name), value(name)) for name in categories))

@@ -11,9 +11,13 @@ Hot keys are found in a sample. A side that is costly to compute, or is a stream
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from riskframe.errors import InputError
 from riskframe.functions.columns import quoted
@@ -30,6 +34,7 @@ from riskframe.sources.scratch import materialize
 
 _KEY, _MATCHED = "_key", "_matched"
 _UNSALTED = -1
+_MAX_CLUSTERS, _MAX_RANGES = 4_096, 24
 
 
 @dataclass(frozen=True)
@@ -161,19 +166,35 @@ def lookup_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
 def narrow_to_keys(table: DataFrame, key: str, batch: DataFrame, batch_key: str) -> DataFrame:
     """A large table without rows that a batch cannot match, as far as that needs no shuffle.
 
-    The batch's key range reaches the scan, which skips the files outside it. If the batch's keys
-    are few enough to broadcast, only the matching rows remain.
+    The ranges in which the batch's keys cluster reach the scan, which skips the files outside
+    them, so a stray key costs one more file. If the batch's keys are few enough to broadcast, only
+    the matching rows remain.
     """
     if is_broadcastable(table):
         return table
     keys = batch.select(F.col(batch_key).alias(_KEY))
-    low, high = keys.agg(F.min(_KEY), F.max(_KEY)).first()
-    in_range = table.where(F.col(key).between(low, high))
+    tests = (F.col(key).between(low, high) for low, high in _key_ranges(keys.dropna()))
+    in_range = table.where(reduce(or_, tests, F.lit(False)))
     if not is_broadcastable(keys):
         return in_range
     return in_range.join(keys.distinct(), F.col(key) == F.col(_KEY), "left_semi")
 
 
+def _key_ranges(keys: DataFrame) -> list[tuple]:
+    """A few ranges that cover the keys and leave out the widest gaps between them."""
+    ends = F.min(_KEY), F.max(_KEY)
+    if not isinstance(keys.schema[_KEY].dataType, IntegralType):
+        return [keys.agg(*ends).first()]
+    for dropped_bits in range(8, 64, 8):
+        clusters = keys.groupBy(F.shiftright(F.col(_KEY).cast("long"), dropped_bits)).agg(*ends)
+        if len(found := clusters.coalesce(1).take(_MAX_CLUSTERS + 1)) <= _MAX_CLUSTERS:
+            break
+    lows, highs = (sorted(cluster[end] for cluster in found) for end in (1, 2))
+    gaps = sorted(range(1, len(found)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = sorted({0, *gaps[: _MAX_RANGES - 1], len(found)})
+    return [(lows[start], highs[end - 1]) for start, end in pairwise(cuts)]
+
+
 def _reject_clashes(left: DataFrame, right: DataFrame) -> None:
     taken = {name.lower() for name in left.columns}
     clashes = [name for name in right.columns if name.lower() in taken]

@@ -3,37 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.running import count_before, running_totals
-from riskframe.operators.skew import is_small
+from riskframe.operators.running import count_before, running_totals, window_totals
+from riskframe.operators.skew import hot_rows, is_small
 from riskframe.sources.scratch import materialize
 
-_KEY, _SCREEN, _REPEATED = "_copy_key", "_copy_screen", "_repeated_screen"
+_KEY = "_copy_key"
 
 
 def with_copy_number(
-    rows: DataFrame, name: str, key: Column, screen: Column | None = None
+    rows: DataFrame, name: str, key: Column, order: Column | None = None
 ) -> DataFrame:
-    """Number the rows that share a key, from 0 and in any order.
+    """Number the rows that share a key, which must not be null, from 0 by ``order`` if given.
 
-    ``screen`` is a cheaper value that rows with one key also share, such as a hash of their ids.
-    Neither may be null. If few of its values repeat, only their rows go through the window.
+    The repeated keys are found from the key alone. If they are few, only their rows are shuffled.
+    ``rows`` is read several times.
     """
 
     def numbered(part: DataFrame) -> DataFrame:
-        keyed = part.withColumn(_KEY, key)
-        return running_totals(keyed, [_KEY], [F.col(_KEY)], {name: count_before()}).drop(_KEY)
-
-    screened = rows.withColumn(_SCREEN, key if screen is None else screen)
-    counts = screened.groupBy(F.col(_SCREEN).alias(_REPEATED)).count()
-    repeated = materialize(counts.where(F.col("count") > 1).select(_REPEATED))
-    first = F.lit(0).cast("long")
-    if repeated.isEmpty():
+        keys = [F.col(_KEY) if order is None else order]
+        add = running_totals if most >= hot_rows(rows.sparkSession) else window_totals
+        return add(part, [_KEY], keys, {name: count_before()}).drop(_KEY)
+
+    keyed, first = rows.withColumn(_KEY, key), F.lit(0).cast("long")
+    repeated = materialize(keyed.groupBy(_KEY).count().where("count > 1"))
+    if (most := repeated.agg(F.max("count")).first()[0]) is None:
         return rows.withColumn(name, first)
     if not is_small(repeated):
-        return numbered(rows)
-
-    def part(how: str) -> DataFrame:
-        return screened.join(F.broadcast(repeated), F.col(_SCREEN) == F.col(_REPEATED), how)
-
-    single = part("left_anti").withColumn(name, first)
-    return single.unionByName(numbered(part("left_semi"))).drop(_SCREEN)
+        return numbered(keyed)
+    single, copies = (keyed.join(F.broadcast(repeated), _KEY, how) for how in ("anti", "semi"))
+    return single.drop(_KEY).withColumn(name, first).unionByName(numbered(copies))

@@ -87,13 +87,16 @@ def running_totals(
     any other.
 
     ``rows`` is evaluated more than once and must give the same keys each time. If it is costly,
-    pass a ``stand_in``, a cheaper frame with about the same keys, to be sampled in its place.
+    pass a ``stand_in``, a cheaper frame with about the same keys, to be sampled in its place. It is
+    then computed only once, and stored if a group is hot.
     """
     sliced = _slice_hot_groups(rows, stand_in or rows, groups, order)
     if sliced is None:
         return window_totals(rows, groups, order, *steps)
 
     rows, is_hot = sliced
+    if stand_in is not None:
+        rows = materialize(rows)
     for step in steps:
         rows = _add_sliced_step(rows, is_hot, groups, order, step)
     return rows.drop(_SLICE, _TIE_BREAK)

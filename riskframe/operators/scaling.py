@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column
-from riskframe.operators.profiles import flag_shares, moments
+from riskframe.operators.profiles import moments
 from riskframe.operators.quantiles import MEDIAN, exact_quantiles
-from riskframe.session import concurrently
-from riskframe.sources.schemas import BOOLEAN
 
 
 def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
@@ -44,14 +42,8 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Scaler":
-        booleans = {field.name for field in rows.schema if field.dataType == BOOLEAN}
-        means, summaries = concurrently(
-            rows.sparkSession,
-            lambda: flag_shares(rows, [name for name in names if name in booleans]),
-            lambda: moments(rows, [name for name in names if name not in booleans]),
-        )
-        deviations = {name: math.sqrt(p * (1 - p)) for name, p in means.items() if p and p < 1}
-        for name, summary in summaries.items():
+        means, deviations = {}, {}
+        for name, summary in moments(rows, names).items():
             # The computed mean and deviation of a constant can be off in their last digits.
             if summary.minimum == summary.maximum:
                 means[name] = summary.minimum
@@ -59,6 +51,11 @@ class Scaler:
                 means[name], deviations[name] = summary.mean, summary.population_deviation
         return cls(means, deviations)
 
+    def with_flags(self, shares: Mapping[str, float]) -> "Scaler":
+        """The scaler with 0/1 features added, given the share of rows that set each."""
+        deviations = {name: math.sqrt(p * (1 - p)) for name, p in shares.items() if 0 < p < 1}
+        return Scaler({**self.means, **shares}, {**self.deviations, **deviations})
+
     def scale(self, name: str) -> float:
         """What a column is divided by: its deviation, or 1 if it is constant."""
         return self.deviations.get(name, 1.0)

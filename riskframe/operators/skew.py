@@ -28,7 +28,7 @@ _PIECES_PER_TASK = 4
 _HASHED_COLUMNS = 3
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, which for a stored table comes from the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -36,13 +36,13 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the frame passes the size check by which Spark itself decides to broadcast it."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every executor can hold the frame, even where automatic broadcasts are off."""
     limit = rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))
-    return _estimated_bytes(rows) <= int(limit)
+    return estimated_bytes(rows) <= int(limit)
 
 
 def hot_rows(spark: SparkSession) -> int:

@@ -7,14 +7,16 @@ how the rows are ordered, stored or partitioned, and a task that runs again deci
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import FitError
-from riskframe.functions.columns import DRAW_STEP, content_hash, floor_divide, random_draw
+from riskframe.functions.columns import DRAW_STEP, content_hash, random_draw
 from riskframe.operators.quantiles import OrderStatistics
-from riskframe.operators.running import count_before, running_totals
+from riskframe.operators.repeats import with_copy_number
 from riskframe.session import SEED
 from riskframe.sources.schemas import DOUBLE, LABEL, ROW_IDS
 from riskframe.sources.scratch import materialize
@@ -27,8 +29,6 @@ CLASSES = (0, 1)
 
 SPLIT_IDS = ("transaction_id", "canonical_order_id", "dispute_id")
 
-_REPEATS_KEPT_TOGETHER = 32
-
 
 def is_training() -> Column:
     return F.col(SPLIT) == TRAIN
@@ -38,32 +38,42 @@ def is_test() -> Column:
     return F.col(SPLIT) == TEST
 
 
+def _class_draws(label: str) -> dict[str, Column]:
+    """A column per class with the draws of its rows."""
+    return {f"class_{each}": F.when(F.col(label) == each, F.col(DRAW)) for each in CLASSES}
+
+
 def stratified_split(
     rows: DataFrame,
     label: str = LABEL,
     ids: Sequence[str] = SPLIT_IDS,
     test_share: Fraction = TEST_SHARE,
     seed: int = SEED,
-    together: int = 1,
+    together: bool = False,
 ) -> DataFrame:
     """Hold out exactly ``test_share`` of each class of a 0/1 label, rounded to the nearest row.
 
     Adds ``split``, which is 'unlabelled' for a null label, and ``split_draw``, a random number
-    of each row's own. Rows with the same ids are numbered and draw in runs of ``together``, so
-    that even a huge group of copies is divided fairly.
+    of each row's own. Rows with the same ids draw on their own too, unless they are to stay
+    ``together``: then any number of them draws as one, and only the one group on which a class's
+    exact count ends can be parted. Rows without any id stay with their exact copies only.
 
-    ``rows`` is read twice. The result is stored and cheap to read again.
+    ``rows`` is read several times. The result is stored and cheap to read again.
     """
-    identified = rows.withColumn("_ids", F.xxhash64(label, *present_columns(rows, ids)))
+    ids = present_columns(rows, ids)
+    identity = F.xxhash64(label, *ids)
     # Rounding keeps the last digits of a sum, which depend on partitioning, out of the order.
     doubles = {field.name for field in rows.schema if field.dataType == DOUBLE}
-    order = [content_hash(sorted(rows.columns), rounded=doubles)]
-    numbered = running_totals(identified, ["_ids"], order, {"_copy": count_before()})
-    copy = F.col("_copy")
-    draw = random_draw(seed, "_ids", floor_divide(copy, together)) + copy % together * DRAW_STEP
-    drawn = materialize(numbered.withColumn(DRAW, draw).drop("_ids", "_copy"))
-
-    draws = {f"class_{each}": F.when(F.col(label) == each, F.col(DRAW)) for each in CLASSES}
+    content = content_hash(sorted(rows.columns), rounded=doubles)
+    draw = random_draw(seed, identity, "_copy")
+    if together:
+        has_id = reduce(or_, map(F.isnotnull, ids), F.lit(False))
+        shared = random_draw(seed, identity, F.when(has_id, 0).otherwise(content))
+        draw = shared + F.col("_copy") * DRAW_STEP
+    numbered = with_copy_number(rows, "_copy", identity, content)
+    drawn = materialize(numbered.withColumn(DRAW, draw).drop("_copy"))
+
+    draws = _class_draws(label)
     statistics = OrderStatistics(drawn.withColumns(draws), list(draws))
     sizes = {
         name: math.floor(count * test_share + Fraction(1, 2))
@@ -81,7 +91,7 @@ def model_split(rows: DataFrame) -> DataFrame:
 
     A model is then not tested on a row that it has seen, and the ids tell which rows it saw.
     """
-    return stratified_split(rows, ids=ROW_IDS, together=_REPEATS_KEPT_TOGETHER)
+    return stratified_split(rows, ids=ROW_IDS, together=True)
 
 
 def grouped_split(
@@ -120,6 +130,28 @@ def class_sizes(training: DataFrame, label: str = LABEL) -> dict[int, int]:
     return sizes
 
 
+def class_sample(
+    training: DataFrame, max_rows: int, label: str = LABEL
+) -> tuple[DataFrame, dict[int, int]]:
+    """At most ``max_rows`` of a split's rows, by their draws, and how many of each class they are.
+
+    The rarer class gets up to half of them.
+    """
+    sizes = class_sizes(training, label)
+    if sum(sizes.values()) <= max_rows:
+        return training, sizes
+    if max_rows < len(CLASSES):
+        raise FitError(f"{max_rows} training row(s) cannot hold both classes.")
+    rare = min(sizes, key=sizes.get)
+    of_rare = min(sizes[rare], max_rows // 2)
+    kept = {each: of_rare if each == rare else max_rows - of_rare for each in CLASSES}
+    draws = _class_draws(label)
+    statistics = OrderStatistics(training.withColumns(draws), list(draws))
+    limits = statistics.at_ranks((name, size - 1) for name, size in zip(draws, kept.values()))
+    is_kept = reduce(or_, (draws[name] <= limit for (name, _), limit in limits.items()))
+    return training.where(is_kept), kept
+
+
 def balanced_weight(sizes: Mapping[int, int], label: str = LABEL) -> Column:
     """A row's weight when both classes count equally: all rows over twice those of its class."""
     total = sum(sizes.values())

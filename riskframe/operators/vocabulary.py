@@ -1,4 +1,8 @@
-"""One-hot encoding: a boolean flag per category value, and always one for a missing value."""
+"""One-hot encoding: a flag per category value, and always one for a missing value.
+
+Rows have two forms. Models work on the compact one, an array of the numbers of a row's flags,
+whose size does not depend on the vocabulary's. Saved tables have a boolean column per flag.
+"""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -10,16 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import column, nulls_last, quoted
-from riskframe.operators.frames import collect_at_most, count_rows, small_frame, union_all
+from riskframe.functions.columns import column, nulls_last, quoted, text_literals
+from riskframe.operators.frames import count_rows, small_frame, union_all
+from riskframe.operators.joins import lookup_summary
 from riskframe.operators.running import count_before, running_totals
 from riskframe.sources.scratch import materialize
 
 # How a missing value is spelled in a flag's name.
 MISSING_LEVEL = "nan"
 
-# Every flag becomes a column and a model term, and MLlib's IRLS takes up to 4,096 terms.
-MAX_FLAGS = 4_000
+# The compact form: per category the number of the row's flag, or null if it sets none.
+SLOTS = "flag_slots"
+
+# A category with more values is joined with them instead of searching a list.
+_SEARCHED_VALUES = 64
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -47,7 +55,7 @@ def vocabulary_table(rows: DataFrame, categories: Sequence[str], preset: Levels)
     """One row per flag with its position in its category and the number of rows that set it.
 
     The values of ``categories`` are found in the rows and sorted; those in ``preset`` keep their
-    order. Unlike a ``Vocabulary``, the table may be of any size.
+    order.
     """
     always = [(name, None, 0, None) for name in (*categories, *preset)]
     always += [(name, value, 0, rank) for name in preset for rank, value in enumerate(preset[name])]
@@ -70,7 +78,10 @@ def vocabulary_table(rows: DataFrame, categories: Sequence[str], preset: Levels)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The values of each category that get a flag. Any other value sets none."""
+    """The values of each category that get a flag. Any other value sets none.
+
+    It has one entry for each coefficient of a model, or each column of a table, that it encodes.
+    """
 
     levels: Levels
 
@@ -80,7 +91,7 @@ class Vocabulary:
         levels: dict[str, list[str]] = {name: [] for name in categories}
         if categories:
             found = _count_values(rows, categories).dropna()
-            for category, value, _ in sorted(collect_at_most(found, MAX_FLAGS, "category values")):
+            for category, value, _ in sorted(found.collect()):
                 levels[category].append(value)
         return cls(levels)
 
@@ -89,7 +100,7 @@ class Vocabulary:
         """The vocabulary that a saved ``vocabulary_table`` lists."""
         listed = table.select("category", "position", "category_value")
         levels: dict[str, list[str]] = {}
-        for category, _, value in sorted(collect_at_most(listed, MAX_FLAGS, "category values")):
+        for category, _, value in sorted(listed.collect()):
             levels.setdefault(category, []).extend([] if value is None else [value])
         return cls(levels)
 
@@ -113,26 +124,90 @@ class Vocabulary:
                 seen[columns[key].casefold()] += 1
                 columns[key] += f"__{taken + 1}"
             seen[columns[key].casefold()] = 1
-        return [Flag(*key, name, columns[key]) for key, name in names.items()]
+        # The text 'nan' would share its name with the missing value, so both go by their columns.
+        uses = Counter(names.values())
+        return [
+            Flag(*key, name if uses[name] == 1 else columns[key], columns[key])
+            for key, name in names.items()
+        ]
 
     @property
     def columns(self) -> list[str]:
         return [flag.column for flag in self.flags]
 
-    def feature_name(self, column_name: str) -> str:
-        """The name of the flag in this column; any other column's name is returned as it is."""
-        return next((flag.name for flag in self.flags if flag.column == column_name), column_name)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each category column by its flag columns."""
+    @property
+    def names(self) -> list[str]:
+        return [flag.name for flag in self.flags]
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Replace the category columns by ``SLOTS``."""
+        slots, joined = [], []
+        for category, values in self.levels.items():
+            if len(values) <= _SEARCHED_VALUES:
+                found = F.nullifzero(F.array_position(text_literals(values), column(category))) - 1
+            else:
+                joined.append(f"_position_in_{category}")
+                schema = f"{quoted(joined[-1])} int, {quoted(category)} string"
+                table = small_frame(rows.sparkSession, enumerate(values), schema)
+                rows, found = lookup_summary(rows, table, [category]), column(joined[-1])
+            position = F.when(column(category).isNull(), len(values)).otherwise(found)
+            slots.append(position + self._ranges[category].start)
+        indexed = rows.withColumn(SLOTS, F.array(*slots).cast("array<int>"))
+        return indexed.drop(*self.levels, *joined)
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Replace ``SLOTS``, where it stands, by a boolean column per flag."""
         taken = {name.lower() for name in rows.columns}
         if clashes := [name for name in self.columns if name.lower() in taken]:
             raise InputError(f"The column(s) {', '.join(clashes)} have the name of a flag.")
-        values = {category: column(category) for category in self.levels}
-        flags = {flag.column: values[flag.category].eqNullSafe(flag.value) for flag in self.flags}
-        return rows.withColumns(flags).drop(*self.levels)
-
-    def decode(self, category: str) -> Column:
-        """A category's value, read back from its flag columns."""
-        own = [flag for flag in self.flags if flag.category == category]
-        return F.coalesce(*(F.when(column(flag.column), flag.value) for flag in own)).cast("string")
+        flags = [
+            f"{SLOTS}[{place}] <=> {slot} AS {quoted(self.flags[slot].column)}"
+            for place, slots in enumerate(self._ranges.values())
+            for slot in slots
+        ]
+        others, at = list(map(quoted, rows.columns)), rows.columns.index(SLOTS)
+        return rows.selectExpr(*others[:at], *flags, *others[at + 1 :])
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace each category column by its flag columns."""
+        return self.expand(self.index(rows))
+
+    def slots_of(self, rows: DataFrame) -> Column:
+        """``SLOTS`` as read from those flag columns that the rows have."""
+        present, slots = set(rows.columns), []
+        for own in self._ranges.values():
+            names = (self.flags[slot].column for slot in own)
+            flags = ", ".join(quoted(name) if name in present else "false" for name in names)
+            slots.append(f"nullifzero(array_position(array({flags}), true)) + {own.start - 1}")
+        return F.expr(f"array({', '.join(slots)})").cast("array<int>")
+
+    def contract(self, rows: DataFrame) -> DataFrame:
+        """Replace the flag columns by ``SLOTS``."""
+        flags = set(self.columns)
+        others = [quoted(name) for name in rows.columns if name not in flags]
+        return rows.select(*others, self.slots_of(rows).alias(SLOTS))
+
+    def position(self, category: str) -> Column:
+        """Which of a category's flags a row in the compact form sets, counting from 0."""
+        return F.col(SLOTS)[list(self.levels).index(category)] - self._ranges[category].start
+
+    def value(self, category: str) -> Column:
+        """A category's value, read back from a row in the compact form."""
+        return F.get(text_literals(self.levels[category]), self.position(category))
+
+    def count_flags(self, rows: DataFrame) -> dict[str, int]:
+        """How many rows in the compact form set each flag, by its name."""
+        if not self.levels:
+            return {}
+        counts = dict(rows.select(F.explode(SLOTS).alias("slot")).groupBy("slot").count().collect())
+        return {name: counts.get(slot, 0) for slot, name in enumerate(self.names)}
+
+    @cached_property
+    def _ranges(self) -> dict[str, range]:
+        ranges, start = {}, 0
+        for category, values in self.levels.items():
+            ranges[category] = range(start, start := start + len(values) + 1)
+        return ranges
+
+
+NO_FLAGS = Vocabulary({})

@@ -50,9 +50,17 @@ def browse_audit_cases(spark: SparkSession, source: Source, *, count: int = PAGE
     return cases.case_fields(preview_audit_trail(spark, source, count=count))
 
 
-def look_up_case(spark: SparkSession, source: Source, *, case_id: int | None = None) -> DataFrame:
-    """Show one case field by field: the one with ``case_id``, or else the riskiest."""
+def look_up_case(
+    spark: SparkSession,
+    source: Source,
+    *,
+    case_id: int | None = None,
+    transaction_id: str | None = None,
+) -> DataFrame:
+    """Show cases field by field: a payment's, the one with ``case_id``, or else the riskiest."""
     trail = _trail(spark, source)
+    if transaction_id is not None:
+        return cases.case_fields(cases.payment_cases(trail, transaction_id))
     found = cases.riskiest_case(trail) if case_id is None else cases.find_case(trail, case_id)
     return cases.case_fields(found)
 

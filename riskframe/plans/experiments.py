@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.claims import LOSS_SCORE, LOST, ClaimModel, is_lost
-from riskframe.models.comparison import (
-    STANDARDIZED_MAX_ITERATIONS,
-    compare_models,
-    prepare_features,
-)
-from riskframe.models.forest import TREES, score_held_out_by_forest
+from riskframe.models.comparison import STANDARDIZED_MAX_ITERATIONS, Comparison
+from riskframe.models.forest import MAX_TRAINING_ROWS, TREES, Forest
 from riskframe.models.logistic import LogisticTrainer
 from riskframe.operators.bootstrap import RESAMPLES
 from riskframe.operators.features import blank_missing_level
 from riskframe.operators.frames import small_frame, union_all
-from riskframe.operators.history import attach_histories
+from riskframe.operators.history import (
+    attach_histories,
+    with_customer_history,
+    with_merchant_history,
+)
+from riskframe.operators.labels import join_and_label
+from riskframe.operators.point_in_time import (
+    KNOWN_CUSTOMER_FEATURES,
+    KNOWN_MERCHANT_FEATURES,
+    customer_events,
+    merchant_events,
+    with_known_history,
+)
 from riskframe.operators.ranking import ranking_quality
 from riskframe.operators.scaling import fill_missing, fill_values
 from riskframe.operators.splits import SPLIT, is_test, is_training, stratified_split
@@ -28,10 +36,12 @@ from riskframe.session import concurrently
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.schemas import (
     ACTUAL,
+    ALL_NUMBERS,
     CATEGORIES,
     CUSTOMER_HISTORY,
     LABEL,
     MERCHANT_HISTORY,
+    MODEL_NAME,
     RAW_NUMBERS,
     ROW_IDS,
     SCORE,
@@ -39,11 +49,11 @@ from riskframe.sources.schemas import (
 from riskframe.sources.scratch import materialize, scratch_scope
 from riskframe.sources.workspace import Output, Workspace
 
-COMPARISON = "model_comparison"
+COMPARISON, POINT_IN_TIME_COMPARISON = "model_comparison", "point_in_time_comparison"
 
 
 def comparison_stage(
-    inputs: Inputs, workspace: Workspace, trees: int, resamples: int, reuse: bool = True
+    inputs: Inputs, workspace: Workspace, forest: Forest, resamples: int, reuse: bool = True
 ) -> DataFrame:
     """The saved model comparison. The tables that it reads are built if they are absent."""
     tables = concurrently(
@@ -52,12 +62,12 @@ def comparison_stage(
         partial(history_stage, CUSTOMER_HISTORY.name, inputs, workspace),
         partial(history_stage, MERCHANT_HISTORY.name, inputs, workspace),
     )
-    made_from = [*(table.location for table in tables), f"{trees} trees, {resamples} resamples"]
+    made_from = [*(table.location for table in tables), f"{forest}, {resamples} resamples"]
     if not (reuse and workspace.is_finished(COMPARISON, made_from)):
         joined, *histories = (table.read() for table in tables)
         with scratch_scope(inputs.spark):
             attached = attach_histories(joined.select(*CURRENT_COLUMNS), *histories)
-            summary = compare_models(attached, trees, resamples)
+            summary = Comparison.prepare(attached).run(forest, resamples)
         workspace.finish(COMPARISON, {"summary": summary}, made_from)
     return workspace.report(COMPARISON, "summary")
 
@@ -68,23 +78,81 @@ def compare_risk_models(
     output: Output = None,
     *,
     trees: int = TREES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     resamples: int = RESAMPLES,
 ) -> DataFrame:
     """Compare six models on one split, to learn which features and model family carry signal.
 
     A uses the payment's own features, B customer history, C both, D merchant history and E all
-    of them. F is a random forest on all of them and gets a bootstrap interval.
+    of them. F is a random forest on all of them and gets a bootstrap interval. It alone learns
+    from at most ``max_training_rows``; all models are measured on every test row.
+    """
+    inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
+    forest = Forest(trees, max_training_rows)
+    return comparison_stage(inputs, workspace, forest, resamples, reuse=False)
+
+
+def compare_point_in_time_models(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    trees: int = TREES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    resamples: int = RESAMPLES,
+) -> DataFrame:
+    """Measure how much of the history's signal is look-ahead, by comparing the six models twice.
+
+    Once they use the plain history and once only what was known at each purchase, on one split.
+    A payment takes the history of its own order row, so history multiplies no rows.
     """
     inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
-    return comparison_stage(inputs, workspace, trees, resamples, reuse=False)
+    with scratch_scope(spark):
+        transactions, orders, disputes = inputs.raw_tables(strict=True)
+        orders = materialize(with_customer_history(orders, transactions))
+        orders = materialize(with_merchant_history(orders, disputes))
+        events = customer_events(orders, transactions), merchant_events(orders, disputes)
+        orders = materialize(with_known_history(orders, *events))
+        numbers = (*ALL_NUMBERS, *KNOWN_CUSTOMER_FEATURES, *KNOWN_MERCHANT_FEATURES)
+        columns = list(dict.fromkeys((*CURRENT_COLUMNS, *numbers)))
+        joined = join_and_label(transactions, orders, disputes, columns)
+        run = partial(Comparison.prepare(joined, numbers).run, Forest(trees, max_training_rows))
+        original, known = concurrently(
+            spark,
+            partial(run, resamples=0),
+            partial(run, resamples, KNOWN_CUSTOMER_FEATURES, KNOWN_MERCHANT_FEATURES),
+        )
+    both = original.alias("original").join(known.alias("known"), MODEL_NAME)
+    summary = both.orderBy(MODEL_NAME).select(
+        MODEL_NAME,
+        "known.train_rows",
+        "known.test_rows",
+        F.col("original.feature_count").alias("original_feature_count"),
+        F.col("known.feature_count").alias("known_feature_count"),
+        F.col("original.roc_auc").alias("original_auc"),
+        F.col("known.roc_auc").alias("known_auc"),
+        (F.col("original.roc_auc") - F.col("known.roc_auc")).alias("look_ahead"),
+        *(f"known.auc_{name}" for name in ("mean", "lower", "upper")),
+    )
+    workspace.finish(POINT_IN_TIME_COMPARISON, {"summary": summary})
+    return workspace.report(POINT_IN_TIME_COMPARISON, "summary")
 
 
-def train_risk_forest(spark: SparkSession, source: Source, *, trees: int = TREES) -> DataFrame:
-    """Train the random forest on current and history features, and score the held-out payments."""
-    rows, groups = prepare_features(payments_with_history(Inputs.of(spark, source)))
-    names = [name for group in groups.values() for name in group]
-    held_out = score_held_out_by_forest(rows, names, trees)
-    both_sides = union_all([rows.where(is_training()), held_out])
+def train_risk_forest(
+    spark: SparkSession,
+    source: Source,
+    *,
+    trees: int = TREES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Train the random forest on current and history features, and score the held-out payments.
+
+    It learns from at most ``max_training_rows``, drawn per class, and scores every test row.
+    """
+    prepared = Comparison.prepare(payments_with_history(Inputs.of(spark, source)))
+    forest = Forest(trees, max_training_rows)
+    held_out = forest.score_held_out(prepared.rows, ALL_NUMBERS, prepared.vocabulary)
+    both_sides = union_all([prepared.rows.where(is_training()), held_out])
     return both_sides.select(*ROW_IDS, F.col(LABEL).alias(ACTUAL), SPLIT, SCORE)
 
 
@@ -102,15 +170,15 @@ def fit_logistic_coefficients(
         fills, vocabulary = concurrently(
             spark, lambda: fill_values(rows, RAW_NUMBERS), lambda: Vocabulary.fit(rows, CATEGORIES)
         )
-        encoded = vocabulary.encode(fill_missing(rows, fills))
-        trainer = LogisticTrainer(encoded, [*RAW_NUMBERS, *vocabulary.columns])
+        encoded = vocabulary.index(fill_missing(rows, fills))
+        trainer = LogisticTrainer(encoded, RAW_NUMBERS, vocabulary=vocabulary)
         fit = trainer.fit(standardize=True, max_iterations=STANDARDIZED_MAX_ITERATIONS)
     workspace.finish("logistic_coefficients", {"convergence": fit.convergence(spark)})
 
     means, scale = trainer.scaler.means, trainer.scaler.scale
     at_means = fit.intercept + sum(value * means[name] for name, value in fit.coefficients.items())
     lines = [
-        (vocabulary.feature_name(name), means[name], scale(name), value * scale(name))
+        (name, means[name], scale(name), value * scale(name))
         for name, value in fit.coefficients.items()
     ]
     return small_frame(
@@ -124,7 +192,7 @@ def fit_logistic_coefficients(
 def classify_claim_outcome(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Learn from claim texts whether the merchant will lose, and score every dispute.
 
-    Saves ``claim_model`` and ``claim_scores``, and reports the held-out ROC-AUC.
+    Saves ``claim_model`` and ``claim_scores``, and reports the held-out ROC-AUC and convergence.
     """
     workspace, ids = Workspace.of(spark, output), ("dispute_id", "transaction_id")
     claims = Inputs.of(spark, source).disputes().select(*ids, is_lost().alias(LOST), "claim_text")
@@ -138,5 +206,6 @@ def classify_claim_outcome(spark: SparkSession, source: Source, output: Output =
             partial(model.save, spark, workspace.location("claim_model")),
         )
     held_out = scores.where(is_test()).withColumnsRenamed({LOST: ACTUAL, LOSS_SCORE: SCORE})
-    workspace.finish("claim_outcome", {"ranking": ranking_quality(held_out)})
+    reports = {"ranking": ranking_quality(held_out), "convergence": model.convergence(spark)}
+    workspace.finish("claim_outcome", reports)
     return scores

@@ -62,9 +62,10 @@ def build_feature_table(spark: SparkSession, source: Source, output: Output = No
     inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
     saved = feature_stage(joined_stage(inputs, workspace), workspace, reuse=False)
     encoding = saved_encoding(saved)
-    rows = saved.read().withColumn("active_flags", encoding.active_flags())
+    rows = encoding.vocabulary.contract(saved.read())
+    rows = rows.withColumn("active_flags", encoding.active_flags())
     if encoding.buckets:
-        rows = rows.withColumn(AMOUNT_BUCKET, encoding.vocabulary.decode(AMOUNT_BUCKET))
+        rows = rows.withColumn(AMOUNT_BUCKET, encoding.vocabulary.value(AMOUNT_BUCKET))
     shown = (*ROW_IDS, LABEL, AMOUNT, AMOUNT_BUCKET, *DERIVED_NUMBERS, "active_flags")
     return rows.select(present_columns(rows, shown))
 
@@ -73,7 +74,7 @@ def build_model_matrix(spark: SparkSession, source: Source, output: Output = Non
     """Give the ids, the label, and the filled numbers and flags that the model learns from."""
     inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
     saved = feature_stage(joined_stage(inputs, workspace), workspace)
-    rows, flags = saved.read(), saved_encoding(saved).vocabulary.columns
+    rows, flags = saved.read(), set(saved_encoding(saved).vocabulary.columns)
     names = feature_columns(rows)
     filled = fill_missing(rows, fill_values(rows, [name for name in names if name not in flags]))
     return filled.select(*present_columns(rows, ROW_IDS), LABEL, *map(quoted, names))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.models.comparison import FOREST_MODEL
-from riskframe.models.forest import TREES
+from riskframe.models.forest import MAX_TRAINING_ROWS, TREES, Forest
 from riskframe.models.risk_model import RiskModel
 from riskframe.operators.bootstrap import RESAMPLES
 from riskframe.operators.frames import side_by_side
@@ -96,6 +96,7 @@ def run_investigation(
     *,
     fresh: bool = False,
     trees: int = TREES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     resamples: int = RESAMPLES,
 ) -> DataFrame:
     """Run both audits, both histories, the model comparison and the business metrics in order.
@@ -111,7 +112,8 @@ def run_investigation(
     target = target_stage(inputs, workspace, reuse)
     history_stage(CUSTOMER_HISTORY.name, inputs, workspace, reuse)
     history_stage(MERCHANT_HISTORY.name, inputs, workspace, reuse)
-    comparison = comparison_stage(inputs, workspace, trees, resamples, reuse)
+    forest = Forest(trees, max_training_rows)
+    comparison = comparison_stage(inputs, workspace, forest, resamples, reuse)
     metrics = metrics_stage(inputs, workspace, reuse)
 
     def first_order_share(history: str, name: str) -> DataFrame:

@@ -28,8 +28,6 @@ from riskframe.sources.schemas import (
 from riskframe.sources.scratch import materialize, scratch_scope
 from riskframe.sources.workspace import Output, Workspace
 
-_NAMED_FAILURES = 20
-
 
 def _records(inputs: Inputs) -> DataFrame:
     if inputs.has_raw_drops():
@@ -90,15 +88,14 @@ def validate_csv_exports(
 ) -> DataFrame:
     """Tell for each file whether it is clean and what is wrong with it; save ``csv_validation``.
 
-    With ``strict``, the job then fails if any file does not pass.
+    With ``strict``, the job then fails if any file does not pass, and names every one of them.
     """
     inputs = Inputs.of(spark, source)
     verdicts = exports.validate_files(_records(inputs), list(map(inputs.declared, RAW_TABLES)))
     report = Workspace.of(spark, output).save("csv_validation", verdicts)
     failed = report.where(~F.col("passes")).select("file_name")
-    if strict and (first := failed.orderBy("file_name").take(_NAMED_FAILURES)):
-        names = ", ".join(row.file_name for row in first)
-        raise InputError(f"{failed.count()} file(s) do not pass, starting with: {names}")
+    if strict and (names := sorted(row.file_name for row in failed.toLocalIterator())):
+        raise InputError(f"{len(names)} file(s) do not pass: {', '.join(names)}")
     return report
 
 

@@ -1,25 +1,32 @@
 """Jobs that apply a saved model to raw payments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.models.risk_model import TOP_FACTORS, RiskModel
-from riskframe.operators.labels import with_orders
+from riskframe.operators.cases import number_cases
+from riskframe.operators.labels import flag_disputed_transactions, with_orders
+from riskframe.operators.vocabulary import SLOTS
 from riskframe.session import concurrently
 from riskframe.sources.inputs import Inputs, Source
-from riskframe.sources.schemas import DECISION, SCORE
+from riskframe.sources.schemas import ACTUAL, CUTOFF, DECISION, LABEL, SCORE
+from riskframe.sources.scratch import scratch_scope
 from riskframe.sources.workspace import Output, Workspace
 
+DECISIONS = "decisions"
+
 
 def model_in_use(inputs: Inputs, location: str | None) -> RiskModel:
     """The model saved at a location, or else the newest one in the inputs' model tables."""
     return RiskModel.load(inputs.spark, location) if location else RiskModel.from_tables(inputs)
 
 
-def _decide_all(inputs: Inputs, location: str | None) -> tuple[RiskModel, DataFrame]:
+def model_and_payments(inputs: Inputs, location: str | None) -> tuple[RiskModel, DataFrame]:
+    """The ``model_in_use``, and the payments with those columns of their orders that it reads."""
     model, transactions, orders = concurrently(
         inputs.spark, lambda: model_in_use(inputs, location), inputs.transactions, inputs.orders
     )
-    return model, model.decide(with_orders(transactions, model.order_inputs(orders)))
+    return model, with_orders(transactions, model.order_inputs(orders))
 
 
 def score_transactions(
@@ -30,8 +37,8 @@ def score_transactions(
     The saved table also holds the features as scored. A rerun replaces it, so no decision is
     logged twice.
     """
-    _, decisions = _decide_all(Inputs.of(spark, source), model)
-    saved = Workspace.of(spark, output).save("decisions", decisions)
+    in_use, payments = model_and_payments(Inputs.of(spark, source), model)
+    saved = Workspace.of(spark, output).save(DECISIONS, in_use.decide(payments))
     return saved.select("transaction_id", "order_id", "model_id", SCORE, "predicted", DECISION)
 
 
@@ -39,5 +46,32 @@ def case_contributing_factors(
     spark: SparkSession, source: Source, *, model: str | None = None, count: int = TOP_FACTORS
 ) -> DataFrame:
     """Tell analysts which features raised the risk of each escalated payment the most."""
-    in_use, decisions = _decide_all(Inputs.of(spark, source), model)
-    return in_use.explain(decisions, count)
+    in_use, payments = model_and_payments(Inputs.of(spark, source), model)
+    return in_use.explain(payments, count)
+
+
+def review_payment_cases(
+    spark: SparkSession, source: Source, output: Output = None, *, model: str | None = None
+) -> DataFrame:
+    """Give every scored payment a case with its outcome and top factors; save ``review_cases``.
+
+    The cases come from the saved ``decisions``, which are made anew first. They also hold every
+    feature as scored, and are numbered and stored by transaction id. As the table
+    ``decision_trail``, they serve ``look_up_case``, the reports and the review monitor.
+    """
+    inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
+    in_use, payments = model_and_payments(inputs, model)
+    decisions = workspace.save(DECISIONS, in_use.decide(payments))
+    top = {
+        f"{name}_{place + 1}": F.get("_factors", place)[field]
+        for place in range(TOP_FACTORS)
+        for name, field in (("factor", "feature"), ("contribution", "contribution"))
+    }
+    with scratch_scope(spark):
+        labelled = flag_disputed_transactions(decisions, inputs.disputes())
+        cases = number_cases(labelled.withColumnRenamed(LABEL, ACTUAL), decisions)
+        cases = cases.withColumn(SLOTS, in_use.encoding.vocabulary.slots_of(decisions))
+        explained = cases.withColumn("_factors", in_use.factors()).withColumns(top)
+        saved = workspace.save("review_cases", explained.drop(SLOTS, "_factors"))
+    ids = ("case_id", "transaction_id", "order_id", "model_id")
+    return saved.select(*ids, SCORE, F.col(CUTOFF).alias("review_cutoff"), DECISION, ACTUAL, *top)

@@ -3,7 +3,7 @@
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.risk_model import RiskModel
@@ -28,14 +28,15 @@ TRAINING, MODEL, AUDIT_TRAIL = "training", "model", "audit_trail"
 
 
 def encodable_rows(
-    transactions: DataFrame, orders: DataFrame, disputes: DataFrame
+    transactions: DataFrame, orders: DataFrame, disputes: DataFrame, where: Column | bool = True
 ) -> tuple[DataFrame, FeatureEncoding]:
-    """The joined columns that training reads and their encoding, without saving stage tables."""
+    """The joined rows and columns that training reads and their encoding, without stage tables."""
     numbers = (*feature_columns(transactions), *feature_columns(orders))
     wanted = {*ROW_IDS, *splits.SPLIT_IDS, LABEL, *FEATURE_INPUTS, *numbers}
     available = (*transactions.columns, *orders.columns, *disputes.columns, LABEL)
     columns = [name for name in dict.fromkeys(available) if name in wanted]
-    joined = materialize(join_and_label(transactions, orders, disputes, columns))
+    joined = join_and_label(transactions, orders, disputes, columns)
+    joined = materialize(joined.where(F.lit(where)))
     return joined, FeatureEncoding.fit(joined)
 
 
@@ -48,8 +49,8 @@ def train_and_save(
     features: Version, workspace: Workspace, review_share: Fraction = REVIEW_SHARE
 ) -> tuple[Training, RiskModel]:
     """Train on a saved feature table, then save the model, the audit trail and the reports."""
-    spark = workspace.spark
-    training = train(features.read(), saved_encoding(features))
+    spark, encoding = workspace.spark, saved_encoding(features)
+    training = train(encoding.vocabulary.contract(features.read()), encoding)
     model = _next_model(training, workspace, review_share)
     trail, _ = concurrently(
         spark,
@@ -99,7 +100,7 @@ def top_risk_coefficients(
 ) -> DataFrame:
     """List the features that push the production model's risk up most, per unscaled unit."""
     joined, encoding = encodable_rows(*Inputs.of(spark, source).raw_tables())
-    return train(encoding.apply(joined), encoding).top_coefficients(count)
+    return train(encoding.index(joined), encoding).top_coefficients(count)
 
 
 def reload_and_rescore(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -109,13 +110,11 @@ def reload_and_rescore(spark: SparkSession, source: Source, output: Output = Non
     """
     workspace = Workspace.of(spark, output)
     joined, encoding = encodable_rows(*Inputs.of(spark, source).raw_tables())
-    trained = _next_model(train(encoding.apply(joined), encoding), workspace, REVIEW_SHARE)
+    trained = _next_model(train(encoding.index(joined), encoding), workspace, REVIEW_SHARE)
     trained.save(spark, workspace.location(MODEL))
     reloaded = RiskModel.load(spark, workspace.location(MODEL))
 
-    once = trained.score(joined.drop(LABEL).withColumn("raw", F.struct("*")))
-    twice = reloaded.score(once.select("raw.*", F.col(SCORE).alias("trained_score")))
-    return twice.select(
+    return reloaded.score(trained.with_score(joined.drop(LABEL), "trained_score")).select(
         *ROW_IDS,
         "trained_score",
         F.col(SCORE).alias("reloaded_score"),
@@ -127,7 +126,7 @@ def reload_and_rescore(spark: SparkSession, source: Source, output: Output = Non
 def split_leakage_check(spark: SparkSession, source: Source) -> DataFrame:
     """Measure whether letting one order's payments fall on both sides flatters the model."""
     joined, encoding = encodable_rows(*Inputs.of(spark, source).raw_tables())
-    features = encoding.apply(joined)
+    features = encoding.index(joined)
     schemes = {"by_row": splits.stratified_split, "by_order": splits.grouped_split}
 
     def evaluate(scheme: str) -> DataFrame:

@@ -15,7 +15,6 @@ from riskframe.incremental.customer_history import CustomerHistoryStore
 from riskframe.incremental.labels import LabelStore
 from riskframe.incremental.merchant_history import MerchantHistoryStore
 from riskframe.incremental.orders import OrderStore
-from riskframe.operators.frames import collect_at_most
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import (
@@ -33,7 +32,6 @@ from riskframe.sources.workspace import Output, Workspace
 FIRST_LOAD_BEFORE = "2025-10-01"
 
 _LATER_ROWS = "after-first-load"
-_MAX_QUARTERS = 40_000
 
 
 def _is_before(time: str, moment: str) -> Column:
@@ -132,7 +130,6 @@ def merge_late_disputes(
     later = disputes.where(~is_old)
     dated = F.concat(F.year(OPENED_AT), F.lit("-Q"), F.quarter(OPENED_AT))
     quarter = F.coalesce(dated, F.lit("undated"))
-    quarters = collect_at_most(later.select(quarter).distinct(), _MAX_QUARTERS, "quarters")
-    for (name,) in sorted(quarters):
+    for (name,) in sorted(later.select(quarter).distinct().collect()):
         store.merge(f"{_LATER_ROWS}-{name}", later.where(quarter == name))
     return store.table.read()

@@ -1,9 +1,10 @@
 """Where a job finds its input tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.session import concurrently
@@ -73,6 +74,14 @@ class Inputs:
         searched = f"{self.folder} does not hold it" if self.folder else "no folder was given"
         raise InputError(f"The table {spec.name} is needed, but {searched}.")
 
+    def at_current_version(self, spec: TableSpec) -> tuple["Inputs", str | None]:
+        """The inputs with a saved table pinned to its current files, and that version's name."""
+        location = self.location(spec)
+        saved = not location.startswith(CATALOG_PREFIX) and Versions(self.spark, location).latest()
+        if not saved or "key" in saved.details:
+            return self, None
+        return replace(self, locations={**self.locations, spec.name: saved.location}), saved.name
+
     def has_raw_drops(self) -> bool:
         """Whether CSV drops are files below the folder, rather than rows of ``export_records``."""
         return self.folder is not None and self.find(EXPORT_RECORDS) is None
@@ -110,7 +119,10 @@ class Inputs:
     def _signature(self, spec: TableSpec) -> str:
         location = self.location(spec)
         if location.startswith(CATALOG_PREFIX):
-            return f"{location} {self.read(spec).count()}"
+            # A catalog table may be a view or change in place, so only its content tells.
+            rows = self.read(spec)
+            checksum = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(38)"))
+            return f"{location} {rows.schema.simpleString()} {rows.agg(checksum).first()[0]}"
         return storage.signature(self.spark, location)
 
 

@@ -1,30 +1,48 @@
-"""A Parquet table that takes batches of changed rows without being rewritten for each."""
+"""A partitioned Parquet table that takes batches of changed rows at the cost of what they touch."""
 
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from riskframe.errors import InputError
+from riskframe.functions.columns import floor_divide, or_zero
 from riskframe.operators.frames import union_all
 from riskframe.operators.joins import keep_matches, lookup, narrow_to_keys
+from riskframe.operators.skew import estimated_bytes
 from riskframe.sources import storage
 from riskframe.sources.scratch import materialize
 from riskframe.sources.versions import Version, Versions
 
 logger = logging.getLogger(__name__)
 
-_SEQUENCE, _REMOVED, _NEWEST = "_sequence", "_removed", "_newest"
+BLOCK_BYTES_SETTING = "spark.riskframe.keyBlockBytes"
+DEFAULT_BLOCK_BYTES = 128 * 2**20
+
+# A named batch, or one of a stream's, whose numbers only rise.
+Batch = str | int
+
+_BLOCK, _SEQUENCE, _REMOVED, _NEWEST = "key_block", "_sequence", "_removed", "_newest"
+# Bounds the lists of blocks. Beyond it, blocks grow instead.
+_MAX_BLOCKS = 2**16
+_GROWTH_BEFORE_SPLITTING = 4
 
 
 class KeyedTable:
     """A snapshot and the batches merged since. A batch's rows replace all rows of their ``key``.
 
-    Merging writes only the batch, and reading drops the replaced rows. Once ``max_batches`` have
-    piled up they are folded into a new snapshot. Rows with a null key are never replaced. With
-    ``recency`` columns, the row with their highest values wins, whichever batch came last.
+    The snapshot is partitioned into blocks of the first key column: ranges of a number, or else
+    hashes. Merging writes only the batch, and looking keys up reads only their blocks. Once
+    ``max_batches`` have piled up, the blocks that they touch are written anew, and the next
+    snapshot refers to the others where they lie.
+
+    Rows with a null key are never replaced. With ``recency`` columns, the row with their highest
+    values wins, whichever batch came last.
     """
 
     def __init__(
@@ -46,35 +64,38 @@ class KeyedTable:
         """What was passed to ``create`` besides the rows."""
         return self._snapshot().details
 
-    def create(self, rows: DataFrame, batches: Sequence[str] = (), **details: Any) -> None:
+    def create(self, rows: DataFrame, batches: Sequence[Batch] = (), **details: Any) -> None:
         """Make ``rows`` the table's whole content, counting ``batches`` as merged."""
-        layout = {"key": self.key, "recency": self.recency, "batches": list(batches)}
-        self._snapshots.write(rows, **{**details, **layout})
-        self._snapshots.discard_superseded()
+        layout = {"key": self.key, "recency": self.recency, "blocks": 1, "block_width": None}
+        self._write(rows, {**details, **layout, "batches": list(batches), "kept_blocks": {}})
 
-    def merged_batches(self) -> list[str]:
-        """The names of all batches that the table holds, oldest first."""
+    def merged_batches(self) -> list[Batch]:
+        """The names of the batches that the table holds, oldest first, and the highest number."""
         if (snapshot := self._snapshots.latest()) is None:
             return []
         versions = [snapshot, *reversed(list(self._changes(snapshot).finished()))]
-        return [name for version in versions for name in version.details["batches"]]
-
-    def has_merged(self, batch: str) -> bool:
-        """Whether a batch of this name must be skipped, which is logged."""
-        if is_merged := batch in self.merged_batches():
+        batches = [batch for version in versions for batch in version.details["batches"]]
+        numbers = [batch for batch in batches if isinstance(batch, int)]
+        return [batch for batch in batches if isinstance(batch, str)] + numbers[-1:]
+
+    def has_merged(self, batch: Batch) -> bool:
+        """Whether this batch must be skipped, which is logged."""
+        merged = [each for each in self.merged_batches() if isinstance(each, type(batch))]
+        is_merged = batch in merged if isinstance(batch, str) else batch <= max(merged, default=-1)
+        if is_merged:
             logger.info("%s already holds the batch %s.", self.location, batch)
         return is_merged
 
     def merge(
-        self, rows: DataFrame, batch: str | None = None, removed: DataFrame | None = None
+        self, rows: DataFrame, batch: Batch | None = None, removed: DataFrame | None = None
     ) -> None:
-        """Merge rows in one step, unless a batch of that name has been merged before.
+        """Merge rows in one step, unless that batch has been merged before.
 
         ``removed`` lists keys that lose their stored rows even if ``rows`` has none for them.
         """
-        if batch and self.has_merged(batch):
+        batches = [] if batch is None else [batch]
+        if batches and self.has_merged(batch):
             return
-        batches = [batch] if batch else []
         if (snapshot := self._snapshots.latest()) is None:
             self.create(rows, batches)
             return
@@ -87,7 +108,7 @@ class KeyedTable:
             self.compact()
 
     def accumulate(
-        self, increments: DataFrame, batch: str, add_up: Callable[[DataFrame], DataFrame]
+        self, increments: DataFrame, batch: Batch, add_up: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Add a batch to running totals, exactly once.
 
@@ -102,38 +123,112 @@ class KeyedTable:
         self.merge(add_up(increments), batch)
 
     def compact(self) -> None:
-        """Fold the merged batches into a new snapshot, which any Parquet reader can use."""
-        self.create(self.read(), **{**self.details(), "batches": self.merged_batches()})
+        """Fold the merged batches into the blocks that they touch."""
+        snapshot = self._snapshot()
+        changes = [version.read() for version in self._changes(snapshot).finished()]
+        if not changes:
+            return
+        folders = _block_folders(snapshot)
+        touched = self._blocks_of(union_all(changes), snapshot)
+        kept = {block: folder for block, folder in folders.items() if block not in touched}
+        details = {**snapshot.details, "batches": self.merged_batches(), "kept_blocks": kept}
+        self._write(self._current(snapshot, touched), details)
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self._current(self._snapshot())
+
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the blocks in which these values of the first key column lie."""
         snapshot = self._snapshot()
-        stored = snapshot.read()
+        return self._current(snapshot, self._blocks_of(keys, snapshot))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys."""
+        leading = self.key[0]
+        return keep_matches(narrow_to_keys(self.rows_near(keys), leading, keys, leading), keys)
+
+    def _current(self, snapshot: Version, blocks: Collection[int] | None = None) -> DataFrame:
+        folders = _block_folders(snapshot)
+        paths = (folders[block] for block in folders if blocks is None or block in blocks)
+        reader = self.spark.read.schema(StructType.fromJson(snapshot.details["schema"]))
+        stored = reader.parquet(*(storage.child(self.location, path) for path in paths))
         changes = [
             version.read().withColumn(_SEQUENCE, F.lit(-age))
             for age, version in enumerate(self._changes(snapshot).finished())
         ]
         if not changes:
             return stored
+        changed = union_all(changes)
+        if blocks is not None:
+            changed = changed.where(self._block(snapshot.details).isin(list(blocks)))
 
         # Snapshot rows have no sequence number, and null ranks lowest.
         rank = F.struct(*self.recency, _SEQUENCE) if self.recency else F.col(_SEQUENCE)
         rivals = [stored.dropna(subset=self.recency)] if self.recency else []
-        newest = union_all(changes + rivals).groupBy(*self.key).agg(F.max(rank).alias(_NEWEST))
-        rows = lookup(union_all([stored, *changes]), newest, self.key)
+        newest = union_all([changed, *rivals]).groupBy(*self.key).agg(F.max(rank).alias(_NEWEST))
+        rows = lookup(union_all([stored, changed]), newest, self.key)
         is_current = F.isnull(_NEWEST) | (rank == F.col(_NEWEST))
         live = rows.where(is_current & ~F.col(_REMOVED).eqNullSafe(True))
         return live.drop(_SEQUENCE, _REMOVED, _NEWEST)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys."""
-        leading = self.key[0]
-        return keep_matches(narrow_to_keys(self.read(), leading, keys, leading), keys)
+    def _block(self, details: dict[str, Any]) -> Column:
+        leading, width = F.col(self.key[0]), details["block_width"]
+        number = or_zero(floor_divide(leading, width)) if width else F.xxhash64(leading)
+        return F.pmod(number, F.lit(details["blocks"])) if details["blocks"] > 1 else F.lit(0)
+
+    def _blocks_of(self, rows: DataFrame, snapshot: Version) -> set[int]:
+        if snapshot.details["blocks"] == 1:
+            return {0}
+        blocks = rows.select(self._block(snapshot.details)).distinct()
+        return {block for (block,) in blocks.collect()}
+
+    def _write(self, rows: DataFrame, details: dict[str, Any]) -> None:
+        earlier = _block_folders(self._snapshot()) if self.exists() else {}
+        with self._snapshots.add(**{**details, "schema": rows.schema.jsonValue()}) as folder:
+            if details["blocks"] == 1:
+                rows.write.parquet(storage.child(folder, f"{_BLOCK}=0"))
+            else:
+                dealt = rows.withColumn(_BLOCK, self._block(details)).hint("rebalance", _BLOCK)
+                ordered = dealt.sortWithinPartitions(_BLOCK, *self.key)
+                ordered.write.partitionBy(_BLOCK).parquet(folder)
+        snapshot = self._snapshot()
+        in_use = [*earlier.values(), *_block_folders(snapshot).values()]
+        self._snapshots.discard_superseded({path.partition("/")[0] for path in in_use})
+        self._split_if_outgrown(snapshot)
+
+    def _split_if_outgrown(self, snapshot: Version) -> None:
+        """Lay the whole table out anew, which happens only each time that it has grown fourfold."""
+        details = snapshot.details
+        written = max(len(_block_folders(snapshot)) - len(details["kept_blocks"]), 1)
+        wanted = int(self.spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+        growth = storage.size(self.spark, snapshot.location) / written / wanted
+        if growth < _GROWTH_BEFORE_SPLITTING:
+            return
+        rows = self._current(snapshot)
+        if (count := rows.count()) <= _GROWTH_BEFORE_SPLITTING * details.get("rows_at_split", 0):
+            return
+        blocks, width = min(math.ceil(estimated_bytes(rows) / wanted), _MAX_BLOCKS), None
+        if isinstance(rows.schema[self.key[0]].dataType, IntegralType):
+            # Going by the middle half of the ids keeps stray ones from widening the ranges.
+            low, high = rows.approxQuantile(self.key[0], [0.25, 0.75], 0.01) or (0, 0)
+            width = min(max(math.ceil(2 * (high - low) / blocks), 1), 2**62)
+        layout = {"blocks": blocks, "block_width": width, "kept_blocks": {}, "rows_at_split": count}
+        self._write(rows, {**details, **layout})
 
     def _snapshot(self) -> Version:
-        if snapshot := self._snapshots.latest():
-            return snapshot
-        raise InputError(f"No table has been saved at {self.location}.")
+        if (snapshot := self._snapshots.latest()) is None:
+            raise InputError(f"No table has been saved at {self.location}.")
+        # A snapshot from before tables had blocks is one block in its own folder.
+        whole = {"blocks": 1, "block_width": None, "kept_blocks": {0: snapshot.name}}
+        return replace(snapshot, details=whole | snapshot.details)
 
     def _changes(self, snapshot: Version) -> Versions:
         return Versions(self.spark, storage.child(snapshot.location, "_changes"))
+
+
+def _block_folders(snapshot: Version) -> dict[int, str]:
+    """Where each block that has rows lies, below the table's location."""
+    own = storage.matching_names(snapshot.spark, snapshot.location, f"{_BLOCK}=*")
+    kept = {int(block): folder for block, folder in snapshot.details["kept_blocks"].items()}
+    return kept | {int(name.partition("=")[2]): f"{snapshot.name}/{name}" for name in own}

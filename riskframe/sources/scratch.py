@@ -64,13 +64,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = storage.child(new_folder(spark), "rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors inside a ``with`` block. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -71,6 +71,18 @@ def signature(spark: SparkSession, location: str) -> str:
     return " ".join(map(str, parts))
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or below a location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a folder. The caller must have made it itself, in this run."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.delete(path, True)
+
+
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished draft its final name, which must not be taken."""
     file_system, target = hadoop_path(spark, location)

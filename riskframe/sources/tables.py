@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, FloatType, IntegralType
 from riskframe.errors import InputError
 from riskframe.functions.columns import column, nan_to_null, quoted
 from riskframe.functions.csv_fields import has_form, missing_to_null
+from riskframe.operators.csv_records import read_columns, read_lines
 from riskframe.sources import storage
 from riskframe.sources.schemas import (
     BIGINT,
@@ -23,6 +24,7 @@ from riskframe.sources.schemas import (
 FORMATS = ("parquet", "orc", "csv")
 
 _CSV_DIALECT = {"header": "true", "escape": '"'}
+# For files that this library wrote, each of which is one task's output.
 READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}}
 _WRITE_OPTIONS = {
     "csv": {
@@ -47,15 +49,14 @@ def detect_format(spark: SparkSession, location: str) -> str:
 def read_files(spark: SparkSession, location: str, declared: Iterable[str] = ()) -> DataFrame:
     """Read a file or folder as it is stored.
 
-    In CSV the spellings of a missing value become null. The ``declared`` columns stay text, for
-    ``conform`` to convert, and the type of each other column is inferred from all its values.
+    CSV is parsed once, by as many tasks as it has splits, and each file under its own header. The
+    spellings of a missing value become null. The ``declared`` columns stay text, for ``conform``
+    to convert, and the type of each other column is inferred from all its values.
     """
     file_format = detect_format(spark, location)
     if file_format != "csv":
         return spark.read.load(location, file_format)
-    # Spark splits a large file over tasks only if it may assume that no field spans lines.
-    options = {**READ_OPTIONS["csv"], "multiLine": _has_quoted_line_breaks(spark, location)}
-    rows = spark.read.load(location, "csv", **options)
+    rows = read_columns(read_lines(spark.read, location, "*"))
     undeclared = [name for name in rows.columns if name not in declared]
     return _infer_types(blank_missing_tokens(rows), undeclared)
 
@@ -102,11 +103,6 @@ def blank_missing_tokens(texts: DataFrame) -> DataFrame:
     return texts.withColumns({name: missing_to_null(column(name)) for name in texts.columns})
 
 
-def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(location).where(has_open_quote).isEmpty()
-
-
 def _convert(name: str, stored: DataType, declared: DataType) -> Column:
     value = column(name)
     if declared == TIMESTAMP:

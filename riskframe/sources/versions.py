@@ -6,7 +6,7 @@ leaves the earlier content whole, and a job never removes what another run has w
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -29,6 +29,10 @@ class Version:
     location: str
     details: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
     def read(self) -> DataFrame:
         """The table that ``Versions.write`` saved here."""
         file_format, schema = self.details["format"], StructType.fromJson(self.details["schema"])
@@ -70,11 +74,12 @@ class Versions:
             write_files(rows, folder, file_format)
         return Version(self.spark, folder, details)
 
-    def discard_superseded(self) -> None:
-        """Remove what this object wrote, but for the newest version and one for its readers."""
-        while len(self._written) > 2:
-            file_system, path = storage.hadoop_path(self.spark, self._written.pop(0))
-            file_system.delete(path, True)
+    def discard_superseded(self, in_use: Collection[str] = ()) -> None:
+        """Remove what this object wrote, but for the newest two versions and those named."""
+        for folder in self._written[:-2]:
+            if folder.rpartition("/")[2] not in in_use:
+                storage.remove_own(self.spark, folder)
+                self._written.remove(folder)
 
     def _names(self) -> list[str]:
         return storage.matching_names(self.spark, self.location, _PREFIX + "[0-9]" * 8)

@@ -99,8 +99,10 @@ class Workspace:
         location = storage.child(folder, name)
         (report() if callable(report) else report).write.parquet(location)
         if logger.isEnabledFor(logging.INFO):
-            lines = self.spark.read.parquet(location).limit(_LOGGED_LINES).toPandas()
-            logger.info("Report %s\n%s", location, lines.to_string(index=False))
+            saved = self.spark.read.parquet(location)
+            lines = saved.limit(_LOGGED_LINES).toPandas()
+            extent = f"{len(lines)} of {saved.count()} line(s)"
+            logger.info("Report %s, %s\n%s", location, extent, lines.to_string(index=False))
 
 
 # What jobs accept as their output: a folder, a workspace, or None to keep nothing.

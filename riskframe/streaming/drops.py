@@ -13,7 +13,7 @@ from riskframe.sources.inputs import Source
 from riskframe.sources.schemas import EXPORT_RECORDS, RAW_TABLES
 from riskframe.sources.scratch import materialize
 from riskframe.sources.workspace import Output
-from riskframe.streaming.runner import StreamJob
+from riskframe.streaming.runner import Feed, StreamJob
 
 
 def stream_csv_drops(
@@ -40,13 +40,11 @@ def stream_csv_drops(
         outputs.append((quarantine, exports.quarantined_rows(parsed)))
         concurrently(spark, *(partial(log.append, rows, batch_id) for log, rows in outputs))
 
-    def ingest_lines(lines: DataFrame, batch_id: int) -> None:
-        ingest(materialize(assemble_records(lines)), batch_id)
-
     if job.inputs.has_raw_drops():
-        job.run(read_lines(job.reader(), job.inputs.folder), ingest_lines)
+        lines = read_lines(job.reader(), job.inputs.folder)
+        job.run(ingest, Feed(lines, lambda batch: materialize(assemble_records(batch))))
     else:
-        job.run(job.arrivals(EXPORT_RECORDS), ingest)
+        job.run(ingest, job.arrivals(EXPORT_RECORDS))
 
     accepted = (log.read().withColumn("source", F.lit(name)) for name, log in typed.items())
     outcome = F.coalesce("reason", F.lit(exports.OK)).alias("outcome")

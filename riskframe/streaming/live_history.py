@@ -1,32 +1,42 @@
 """Score arriving payments with customer and merchant history that two other streams keep live.
 
-An arriving order is stamped with the history of its customer and merchant: the totals of all
-earlier batches, plus those events of its own batch that precede its purchase. Payments are scored
-with their order's stamp. So an order never sees itself or its own dispute, and a backlog that is
-worked off in one batch gets exact point-in-time history.
+A payment's features are the point-in-time history of its order: only what was known before the
+purchase. Each batch turns into changes of the events that this history sums, and the payments
+whose features these can alter are scored again. So the decisions always equal those of one batch
+over all rows so far, however the rows were batched and whichever came first.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import days_between, local_time, or_zero
+from riskframe.functions.columns import local_time
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.training import train
 from riskframe.operators.features import FEATURE_INPUTS
 from riskframe.operators.frames import union_all
-from riskframe.operators.history import only_where
-from riskframe.operators.joins import lookup
-from riskframe.operators.point_in_time import KNOWN_AT, first_disputes, totals_known_at_purchase
-from riskframe.operators.running import max_before, sum_before
+from riskframe.operators.joins import flag_matches, lookup_summary
+from riskframe.operators.labels import with_orders
+from riskframe.operators.point_in_time import (
+    KNOWN_AT,
+    KNOWN_CUSTOMER_FEATURES,
+    KNOWN_MERCHANT_FEATURES,
+    customer_events,
+    merchant_events,
+    with_known_history,
+)
+from riskframe.operators.splits import is_training
 from riskframe.plans.training import encodable_rows
 from riskframe.session import concurrently
-from riskframe.sources.inputs import Inputs, Source
+from riskframe.sources.inputs import Source
 from riskframe.sources.schemas import (
     CUTOFF,
     DECISION,
+    DELIVERED_AT,
     DISPUTES,
     OPENED_AT,
     ORDERS,
@@ -35,85 +45,155 @@ from riskframe.sources.schemas import (
     TRANSACTIONS,
 )
 from riskframe.sources.scratch import materialize, scratch_scope
-from riskframe.sources.tables import present_columns
-from riskframe.sources.versions import Versions
-from riskframe.sources.workspace import Output
-from riskframe.streaming.matching import DisputedOrders
+from riskframe.sources.workspace import Output, Workspace
 from riskframe.streaming.runner import StreamJob
-from riskframe.streaming.scoring import decide_on_batch
 
-ENTITIES = ("customer", "merchant")
-_MEASURES = ("order_count", "avg_order_total", "dispute_count", "dispute_rate", "days_since_order")
-LIVE_FEATURES = tuple(f"{entity}_live_{measure}" for entity in ENTITIES for measure in _MEASURES)
+LIVE_FEATURES = (*KNOWN_CUSTOMER_FEATURES, *KNOWN_MERCHANT_FEATURES)
 
-_PARTIES = ("order_id", "customer_id", "merchant_id", PURCHASED_AT)
-_ORDER_COLUMNS = [name for name in ORDERS.columns if name in (*_PARTIES, *FEATURE_INPUTS)]
-_SUMS = ("orders", "spent", "disputes")
+_LINK, _HISTORY, _TRAINED_ON = "canonical_order_id", "history", "training_payments"
+_HISTORY_INPUTS = ("order_id", "customer_id", "merchant_id", DELIVERED_AT)
+_ORDER_COLUMNS = [name for name in ORDERS.columns if name in (*_HISTORY_INPUTS, *FEATURE_INPUTS)]
 _START_OF_TIME = "0001-01-01"
 
 
-def history_events(orders: DataFrame, disputed_orders: DataFrame) -> DataFrame:
-    """One row per purchase and per first dispute on an order, with the time it became known."""
-    purchased, opened = F.col(PURCHASED_AT), F.col(OPENED_AT)
-    purchases = orders.withColumns(
-        {
-            KNOWN_AT: purchased,
-            "orders": F.lit(1),
-            "spent": F.col("payment_total"),
-            "last_purchase": purchased,
-        }
-    )
-    known_at = F.when(purchased.isNotNull() & opened.isNotNull(), F.greatest(purchased, opened))
-    disputes = disputed_orders.withColumns({KNOWN_AT: known_at, "disputes": F.lit(1)})
-    events = union_all([disputes, purchases])
-    return events.select("customer_id", "merchant_id", KNOWN_AT, *_SUMS, "last_purchase")
-
-
-def _entity_totals(key: str, events: DataFrame) -> DataFrame:
-    sums = (or_zero(F.sum(name)).alias(name) for name in _SUMS)
-    latest = F.max("last_purchase").alias("last_purchase")
-    return events.where(F.isnotnull(key)).groupBy(key).agg(*sums, latest)
-
-
-def stamp_history(
-    orders: DataFrame, events: DataFrame, earlier: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Add ``LIVE_FEATURES`` from the events before each purchase and ``earlier`` entity totals."""
-    totals = {f"_{name}": sum_before(name) for name in _SUMS}
-    totals["_last"] = max_before("last_purchase")
-    purchased, stamped = F.col(PURCHASED_AT), orders
-    # An order that arrives late may find a later purchase already counted.
-    gap = F.when(F.col("_last") > purchased, 0).otherwise(days_between(F.col("_last"), purchased))
-    values = (
-        F.col("_orders"),
-        F.try_divide("_spent", "_orders"),
-        F.col("_disputes"),
-        F.try_divide("_disputes", "_orders"),
-        gap,
-    )
-    for entity in ENTITIES:
-        key = f"{entity}_id"
-        known = [events.select(key, KNOWN_AT, *_SUMS, "last_purchase")]
-        if entity in earlier:
-            known.append(earlier[entity].withColumn(KNOWN_AT, local_time(_START_OF_TIME)))
-        features = {f"{entity}_live_{name}": value for name, value in zip(_MEASURES, values)}
-        stamped = (
-            totals_known_at_purchase(stamped, key, known, totals, stand_in=orders)
-            .withColumns(only_where(F.isnotnull(key) & purchased.isNotNull(), features))
-            .drop(*totals)
+class _Rows(NamedTuple):
+    orders: DataFrame
+    payments: DataFrame
+    disputes: DataFrame
+
+
+class LiveScorer:
+    """The current decisions, and the rows and events that it takes to revise them."""
+
+    def __init__(self, job: StreamJob, model: RiskModel):
+        self._spark, self._model = job.spark, model
+        self._orders = job.keyed_log("orders", "order_id")
+        self._payments = job.keyed_log("payments", _LINK)
+        self._disputes = job.keyed_log("disputes", _LINK)
+        # A batch names few of the customers but most merchants, so their events are kept by time.
+        self._customer_events = job.keyed_log("customer_events", "customer_id")
+        self._merchant_events = job.keyed_log("merchant_events", KNOWN_AT)
+        self._merchant_totals = job.table("merchant_totals", "merchant_id")
+        self.decisions = job.table("decisions", _LINK)
+
+    def take(self, orders: DataFrame, payments: DataFrame, disputes: DataFrame, batch: int) -> None:
+        """Store a batch and bring the decisions up to date. Every step is safe to repeat."""
+        if self.decisions.has_merged(batch):
+            return
+        new = _Rows(
+            *concurrently(
+                self._spark,
+                lambda: self._orders.append(orders, batch),
+                lambda: self._payments.append(payments, batch),
+                lambda: self._disputes.append(disputes, batch),
+            )
         )
-    return stamped
-
-
-def train_on_backlog(inputs: Inputs) -> RiskModel:
-    """Fit the production model with ``LIVE_FEATURES`` added, on the rows that have arrived."""
-    transactions, orders, disputes = inputs.raw_tables()
+        if batch == 0:
+            orders, payments, events = new.orders, new.payments, self._record(new, None, batch)
+        else:
+            stale = self._stale_orders(new, batch)
+            orders, linked = self._stored(
+                lambda: self._orders.rows_for(stale, batch + 1),
+                lambda: self._payments.rows_for(stale, batch + 1),
+            )
+            payments = linked.unionByName(new.payments.where(F.isnull(_LINK)))
+            events = self._stored(
+                lambda: self._customer_events.rows_for(orders.select("customer_id"), batch + 1),
+                lambda: self._merchant_events_for(orders, batch),
+            )
+        stamped = with_known_history(orders, *events).withColumn(_HISTORY, F.struct(*LIVE_FEATURES))
+        decisions = self._model.decide(with_orders(payments, materialize(stamped)), _LINK, _HISTORY)
+        self.decisions.merge(decisions, batch)
+
+    def _stale_orders(self, new: _Rows, batch: int) -> DataFrame:
+        """Log the batch's events, and return the ids of the orders that it names or affects."""
+        links = (rows.select(_LINK) for rows in (new.payments, new.disputes))
+        named = union_all([new.orders.select(F.col("order_id").alias(_LINK)), *links])
+        named = materialize(named.dropna().distinct())
+        logs = (self._orders, self._payments, self._disputes)
+        old = _Rows(*self._stored(*(partial(log.rows_for, named, batch) for log in logs)))
+        now = _Rows(*map(union_all, zip(old, new)))
+        of_customers, of_merchants = self._record(now, old, batch)
+        later = concurrently(
+            self._spark,
+            lambda: self._purchased_after(of_customers, "customer_id", batch),
+            lambda: self._purchased_after(of_merchants, "merchant_id", batch),
+        )
+        return materialize(union_all([named, *later]).dropna().distinct())
+
+    def _stored(self, *makers: Callable[[], DataFrame]) -> list[DataFrame]:
+        frames = concurrently(self._spark, *makers)
+        return concurrently(self._spark, *(partial(materialize, rows) for rows in frames))
+
+    def _record(self, now: _Rows, before: _Rows | None, batch: int) -> list[DataFrame]:
+        """Log how the events of some orders differ between two states of their rows."""
+
+        def of_customers() -> DataFrame:
+            earlier = before and customer_events(before.orders, before.payments)
+            change = _difference(customer_events(now.orders, now.payments), earlier, "customer_id")
+            return self._customer_events.append(change, batch)
+
+        def of_merchants() -> DataFrame:
+            earlier = before and merchant_events(before.orders, before.disputes)
+            change = _difference(merchant_events(now.orders, now.disputes), earlier, "merchant_id")
+            logged = self._merchant_events.append(change, batch)
+            self._merchant_totals.accumulate(logged, batch, _merchant_totals)
+            return logged
+
+        return concurrently(self._spark, of_customers, of_merchants)
+
+    def _purchased_after(self, changes: DataFrame, entity: str, batch: int) -> DataFrame:
+        """The ids of the orders that were placed after a changed event of their entity."""
+        starts = materialize(changes.groupBy(entity).agg(F.min(KNOWN_AT).alias("since")))
+        if entity == "customer_id":
+            events = self._customer_events.rows_for(starts.select(entity), batch + 1)
+        else:
+            events = self._merchant_events_since(starts, "since", batch)
+        purchases = lookup_summary(events.where("purchased > 0"), starts, [entity])
+        later = purchases.where(F.col(KNOWN_AT) > F.col("since"))
+        return later.select(F.col("order_id").alias(_LINK))
+
+    def _merchant_events_since(self, rows: DataFrame, time: str, batch: int) -> DataFrame:
+        (earliest,) = rows.agg(F.min(time).cast("string")).first()
+        is_recent = F.col(KNOWN_AT) >= local_time(earliest) if earliest else F.lit(False)
+        return self._merchant_events.read(before=batch + 1).where(is_recent)
+
+    def _merchant_events_for(self, orders: DataFrame, batch: int) -> DataFrame:
+        """The events since the orders' first purchase, and per merchant one for all before it."""
+        recent = self._merchant_events_since(orders, PURCHASED_AT, batch)
+        totals = self._merchant_totals.rows_for(orders.select("merchant_id"))
+        taken_back = recent.withColumns({name: -F.col(name) for name in ("purchased", "disputed")})
+        earlier = _merchant_totals(union_all([totals, taken_back]))
+        return union_all([recent, earlier.withColumn(KNOWN_AT, local_time(_START_OF_TIME))])
+
+
+def _difference(now: DataFrame, before: DataFrame | None, entity: str) -> DataFrame:
+    """The events that, added to those ``before``, give the same sums as those ``now``."""
+    place = [entity, "order_id", KNOWN_AT]
+    if before is not None:
+        values = [name for name in now.columns if name not in place]
+        both = now.unionByName(before.withColumns({name: -F.col(name) for name in values}))
+        sums = (F.sum(name).cast(now.schema[name].dataType).alias(name) for name in values)
+        is_changed = reduce(or_, (F.col(name) != 0 for name in values))
+        now = both.groupBy(*place).agg(*sums).where(is_changed)
+    return now.where(F.isnotnull(entity))
+
+
+def _merchant_totals(events: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("purchased", "disputed"))
+    return events.groupBy("merchant_id").agg(*sums)
+
+
+def _train_on_backlog(job: StreamJob, saved: Workspace) -> None:
+    """Fit the production model with ``LIVE_FEATURES`` added, and save it with the ids it saw."""
+    transactions, orders, disputes = job.inputs.raw_tables()
     orders = orders.select(_ORDER_COLUMNS)
-    opened = lookup(orders.select(*_PARTIES), first_disputes(disputes), ["order_id"])
-    events = history_events(orders, opened.where(F.isnotnull(OPENED_AT)))
-    stamped = materialize(stamp_history(orders, events, {}))
+    events = customer_events(orders, transactions), merchant_events(orders, disputes)
+    stamped = materialize(with_known_history(orders, *events))
     joined, encoding = encodable_rows(transactions.select(TRANSACTIONS.columns), stamped, disputes)
-    return train(encoding.apply(joined), encoding).freeze(model_id=1)
+    training = train(encoding.index(joined), encoding)
+    saved.save(_TRAINED_ON, training.rows.where(is_training()).select("transaction_id"))
+    training.freeze(model_id=1).save(job.spark, saved.location("model"))
 
 
 def stream_score_with_live_history(
@@ -127,43 +207,27 @@ def stream_score_with_live_history(
 ) -> DataFrame:
     """Score arriving payments with the history that streams of orders and disputes keep current.
 
+    A decision never waits, and is revised when its order or an earlier event arrives late. The
+    history is returned as it is, with nulls where the model filled in a median.
+
     Without a ``model``, the first start trains one on the backlog and saves it for later starts.
-    A decision never waits: a payment that arrives before its order is scored without it.
+    ``in_sample`` then marks the payment ids that it learned from.
     """
     job = StreamJob.of("live_scoring", spark, source, output, files_per_batch, poll_seconds)
-    location = model or job.location("model")
-    if not model and Versions(spark, location).latest() is None:
+    saved = Workspace(spark, job.folder)
+    if not model and saved.versions("model").latest() is None:
         with scratch_scope(spark):
-            train_on_backlog(job.inputs).save(spark, location)
-    in_use = RiskModel.load(spark, location)
-
-    disputed_orders, stamped, trail = DisputedOrders(job), job.log("orders"), job.log("decisions")
-    states = {entity: job.table(f"{entity}s", f"{entity}_id") for entity in ENTITIES}
-
-    def decide(orders: DataFrame, disputes: DataFrame, payments: DataFrame, batch_id: int) -> None:
-        orders = materialize(orders)
-        disputed = disputed_orders.newly_disputed(orders.select(*_PARTIES), disputes, batch_id)
-        events = materialize(history_events(orders, disputed))
-        earlier = {
-            entity: state.rows_for(orders.select(*state.key))
-            for entity, state in states.items()
-            if state.exists()
-        }
-        # The stamps are stored before the totals move on, so a repeated batch keeps them.
-        stamped.append(stamp_history(orders, events, earlier), batch_id)
-        decisions = decide_on_batch(in_use, payments, stamped.read())
-        updates = (
-            partial(state.accumulate, events, str(batch_id), partial(_entity_totals, *state.key))
-            for state in states.values()
-        )
-        concurrently(spark, partial(trail.append, decisions, batch_id), *updates)
-
-    streams = [
-        job.arrivals(ORDERS).select(_ORDER_COLUMNS),
-        job.arrivals(DISPUTES).select("canonical_order_id", OPENED_AT),
+            _train_on_backlog(job, saved)
+    scorer = LiveScorer(job, RiskModel.load(spark, model or saved.location("model")))
+    job.run(
+        scorer.take,
+        job.arrivals(ORDERS, _ORDER_COLUMNS),
         job.arrivals(TRANSACTIONS),
-    ]
-    job.run_together(streams, decide)
-    decisions = trail.read()
-    shown = ("transaction_id", "order_id", "model_id", *LIVE_FEATURES, SCORE, CUTOFF, DECISION)
-    return decisions.select(present_columns(decisions, shown))
+        job.arrivals(DISPUTES, [_LINK, OPENED_AT]),
+    )
+    decisions = scorer.decisions.read().select(
+        "transaction_id", "order_id", "model_id", f"{_HISTORY}.*", SCORE, CUTOFF, DECISION
+    )
+    if model:
+        return decisions.withColumn("in_sample", F.lit(False))
+    return flag_matches(decisions, saved.load(_TRAINED_ON), "in_sample")

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import ratio_or_zero
+from riskframe.functions.columns import indicator, ratio_or_zero
+from riskframe.operators.frames import union_all
 from riskframe.operators.joins import narrow_to_keys
 from riskframe.operators.ranking import is_positive
 from riskframe.operators.timing import ORDER_TIMES, daily_timing, dispute_timeline
-from riskframe.sources.inputs import Source
-from riskframe.sources.schemas import DECISION, DECISION_TRAIL, DISPUTES, OPENED_AT, SCORE
+from riskframe.sources.inputs import Inputs, Source
+from riskframe.sources.schemas import ACTUAL, DECISION, DECISION_TRAIL, DISPUTES, OPENED_AT, SCORE
 from riskframe.sources.scratch import materialize
 from riskframe.sources.workspace import Output
 from riskframe.streaming.runner import StreamJob
 
-# Rows are summed before the shuffle, and there are only a few kinds of decision to keep.
-_TINY_STATE = {"spark.sql.shuffle.partitions": "2"}
-
 
 def _daily_totals(days: DataFrame) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in days.columns if name != "opened_day")
@@ -38,12 +36,22 @@ def stream_daily_dispute_timing(
         orders = job.inputs.orders().select(*ORDER_TIMES)
         named = narrow_to_keys(orders, "order_id", disputes, "canonical_order_id")
         days = daily_timing(dispute_timeline(disputes, named))
-        table.accumulate(days, str(batch_id), _daily_totals)
+        table.accumulate(days, batch_id, _daily_totals)
 
-    job.run(job.arrivals(DISPUTES).select("canonical_order_id", OPENED_AT), count)
+    job.run(count, job.arrivals(DISPUTES, ["canonical_order_id", OPENED_AT]))
     return table.read()
 
 
+def _decision_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(DECISION).agg(
+        F.sum("cases").alias("cases"),
+        F.sum("disputed").alias("disputed"),
+        F.min("min_score").alias("min_score"),
+        (F.sum(F.col("mean_score") * F.col("cases")) / F.sum("cases")).alias("mean_score"),
+        F.max("max_score").alias("max_score"),
+    )
+
+
 def stream_review_monitor(
     spark: SparkSession,
     source: Source,
@@ -55,30 +63,28 @@ def stream_review_monitor(
     """Follow the growing audit trail and publish the load and yield of each decision.
 
     On the 'escalate' row the last three columns are the review's precision, budget and recall.
+    A trail that a job has saved is followed in its current version, with figures of its own.
     """
-    job = StreamJob.of("review_monitor", spark, source, output, files_per_batch, poll_seconds)
+    inputs, version = Inputs.of(spark, source).at_current_version(DECISION_TRAIL)
+    name = f"review_monitor/{version}" if version else "review_monitor"
+    job = StreamJob.of(name, spark, inputs, output, files_per_batch, poll_seconds)
     table = job.table("figures", DECISION)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        figures = materialize(batch)
+    def publish(cases: DataFrame, batch_id: int) -> None:
+        if table.has_merged(batch_id):
+            return
+        scores = dict.fromkeys(("min_score", "mean_score", "max_score"), F.col(SCORE))
+        ones = {"cases": F.lit(1), "disputed": indicator(is_positive())}
+        counts = cases.withColumns(ones | scores)
+        earlier = [table.read()] if table.exists() else []
+        figures = materialize(_decision_totals(union_all([counts, *earlier])))
         all_cases, all_disputed = figures.agg(F.sum("cases"), F.sum("disputed")).first()
         shares = {
             "dispute_rate": F.col("disputed") / F.col("cases"),
             "case_share": F.col("cases") / all_cases,
             "dispute_share": ratio_or_zero("disputed", F.lit(all_disputed)),
         }
-        table.create(figures.withColumns(shares))
+        table.create(figures.withColumns(shares), [batch_id])
 
-    per_decision = (
-        job.arrivals(DECISION_TRAIL)
-        .groupBy(DECISION)
-        .agg(
-            F.count("*").alias("cases"),
-            F.count_if(is_positive()).alias("disputed"),
-            F.min(SCORE).alias("min_score"),
-            F.avg(SCORE).alias("mean_score"),
-            F.max(SCORE).alias("max_score"),
-        )
-    )
-    job.run(per_decision, publish, "complete", _TINY_STATE)
+    job.run(publish, job.arrivals(DECISION_TRAIL, [DECISION, ACTUAL, SCORE]))
     return table.read()

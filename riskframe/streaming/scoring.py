@@ -35,6 +35,6 @@ def stream_score_transactions(
     def decide(payments: DataFrame, batch_id: int) -> None:
         trail.append(decide_on_batch(in_use, payments, job.inputs.orders()), batch_id)
 
-    job.run(job.arrivals(TRANSACTIONS), decide)
+    job.run(decide, job.arrivals(TRANSACTIONS))
     cutoff = F.col(CUTOFF).alias("review_cutoff")
     return trail.read().select("transaction_id", "order_id", "model_id", SCORE, cutoff, DECISION)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskframe.operators.skew import HOT_ROWS_SETTING, SMALL_BYTES_SETTING
 from riskframe.sources import storage
+from riskframe.sources.keyed_table import BLOCK_BYTES_SETTING
 from riskframe.sources.schemas import TableSpec
 from riskframe.sources.tables import conform
 from riskframe.statements import statement
@@ -25,6 +26,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     SMALL_BYTES_SETTING: "0",
     HOT_ROWS_SETTING: "8",
+    BLOCK_BYTES_SETTING: "3000",
 }
 
 

@@ -88,6 +88,14 @@ def test_strict_validation_saves_its_report_and_names_the_failing_files(spark, d
     assert workspace.load("csv_validation").count() == 4
 
 
+def test_strict_validation_names_every_one_of_many_failing_files(spark, tmp_path):
+    for number in range(30):
+        write_drop(tmp_path / f"drop_{number}", orders="order_id\nnot a number\n")
+    with pytest.raises(InputError) as failure:
+        ingest.validate_csv_exports(spark, str(tmp_path), strict=True)
+    assert all(f"drop_{number}/orders.csv" in str(failure.value) for number in range(30))
+
+
 def test_a_rerun_adds_no_rows_to_the_typed_table_or_the_quarantine(spark, odd, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     for _ in range(2):

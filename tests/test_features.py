@@ -2,8 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from riskframe.errors import FitError, InputError
-from riskframe.operators import vocabulary as vocabulary_module
+from riskframe.errors import FitError
 from riskframe.operators.features import AmountBuckets, FeatureEncoding, feature_columns
 from riskframe.operators.frames import small_frame
 from riskframe.operators.scaling import Scaler
@@ -52,13 +51,16 @@ def test_flags_that_differ_only_in_case_get_columns_of_their_own():
     vocabulary = Vocabulary({"kind": ["CARD", "Card", "card", "card__2"]})
     assert len({name.lower() for name in vocabulary.columns}) == 5
     assert [flag.column for flag in vocabulary.flags if flag.value == "card"] == ["kind_card"]
-    assert vocabulary.feature_name(vocabulary.columns[0]) == "kind_CARD"
+    assert vocabulary.names[0] == "kind_CARD" != vocabulary.columns[0]
 
 
-def test_too_many_category_values_are_an_error_not_a_truncation(spark, monkeypatch):
-    monkeypatch.setattr(vocabulary_module, "MAX_FLAGS", 3)
-    with pytest.raises(InputError, match="more than 3 category values"):
-        Vocabulary.fit(spark.range(4).selectExpr("string(id) as kind"), ["kind"])
+def test_both_forms_of_a_large_vocabulary_keep_every_value(spark):
+    rows = spark.range(101).selectExpr("id", "string(nullif(id, 100)) as kind", "'one' as few")
+    vocabulary = Vocabulary.fit(rows.where("id != 7"), ["few", "kind"])
+    compact = vocabulary.contract(vocabulary.encode(rows))
+    assert_same_rows(compact.where("id != 7"), vocabulary.index(rows).where("id != 7"))
+    expected = [(number, None if number in (7, 100) else str(number)) for number in range(101)]
+    assert_same_rows(compact.select("id", vocabulary.value("kind")), expected)
 
 
 def test_a_saved_vocabulary_sets_no_flag_for_an_unseen_value(spark, tiny, tmp_path):

@@ -6,17 +6,25 @@ import pytest
 
 from riskframe.errors import FitError
 from riskframe.models.claims import ClaimModel
-from riskframe.models.forest import score_held_out_by_forest
+from riskframe.models.forest import Forest
 from riskframe.models.logistic import LogisticTrainer
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.training import train
 from riskframe.operators.frames import small_frame
 from riskframe.operators.splits import is_test, is_training, stratified_split
-from riskframe.plans import experiments, features, scoring, training
+from riskframe.plans import experiments, features, flows, scoring, training
+from riskframe.session import temporary_settings
 from riskframe.sources.inputs import Inputs
-from riskframe.sources.schemas import CATEGORIES, RAW_NUMBERS, ROW_IDS
+from riskframe.sources.schemas import (
+    CATEGORIES,
+    DISPUTES,
+    ORDERS,
+    RAW_NUMBERS,
+    ROW_IDS,
+    TRANSACTIONS,
+)
 from riskframe.sources.workspace import Workspace
-from tests.support import assert_same_rows, pairwise_auc, stated_result
+from tests.support import assert_same_rows, pairwise_auc, stated_result, write_table
 
 
 def exact_minimiser(matrix, labels):
@@ -41,9 +49,10 @@ def trained(spark, tiny, tmp_path_factory):
 
 def test_the_production_fit_is_the_exact_minimiser_on_its_training_rows(spark, odd):
     joined, encoding = training.encodable_rows(*Inputs(spark, odd).raw_tables())
-    result = train(encoding.apply(joined), encoding)
-    rows, fit = result.rows.where(is_training()).toPandas(), result.fit
-    expected = exact_minimiser(rows[list(fit.coefficients)], rows.actual_disputed.to_numpy())
+    result = train(encoding.index(joined), encoding)
+    rows, fit = encoding.vocabulary.expand(result.rows.where(is_training())).toPandas(), result.fit
+    columns = [*result.fill_values, *encoding.vocabulary.columns]
+    expected = exact_minimiser(rows[columns], rows.actual_disputed.to_numpy())
     assert [*fit.coefficients.values(), fit.intercept] == pytest.approx(expected, abs=1e-5)
     assert fit.converged and fit.iterations < 15
 
@@ -125,6 +134,51 @@ def test_the_riskiest_tenth_of_held_out_rows_is_escalated_and_logged(trained):
     assert workspace.report("training", "ranking").first().roc_auc == pytest.approx(auc)
 
 
+def test_the_training_reports_describe_the_held_out_rows(trained):
+    workspace, result = trained
+    held_out = result.where(is_test()).toPandas()
+    actual, predicted = held_out.actual_disputed == 1, held_out.risk_score > 0.5
+    cells = [int(((actual == a) & (predicted == p)).sum()) for a in (0, 1) for p in (0, 1)]
+    confusion = sorted(workspace.report("training", "confusion").collect())
+    assert [line.cases for line in confusion] == cells
+    classes = workspace.report("training", "classes").collect()
+    (disputed,) = (line for line in classes if line.report_line == "disputed")
+    assert disputed[1:3] == pytest.approx((cells[3] / predicted.sum(), cells[3] / actual.sum()))
+
+
+def test_a_case_id_names_the_same_payment_under_any_partitioning(spark, tiny, trained, tmp_path):
+    split_finely = {"spark.sql.files.maxPartitionBytes": "9k", "spark.sql.shuffle.partitions": "3"}
+    with temporary_settings(spark, {**split_finely, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        training.train_risk_model(spark, tiny, str(tmp_path))
+    trails = (each.load("audit_trail") for each in (trained[0], Workspace(spark, str(tmp_path))))
+    assert_same_rows(*(trail.select("case_id", *ROW_IDS, "payment_value") for trail in trails))
+
+
+def test_five_thousand_spellings_are_built_trained_saved_and_scored(spark, tmp_path):
+    # The spellings are made up for the test, and every seventh one always draws a dispute.
+    links = [{"transaction_id": index, "canonical_order_id": index} for index in range(5_000)]
+    values = [{"payment_type": f"kind {n}", "payment_value": n % 50 + 0.5} for n in range(5_000)]
+    write_table(tmp_path, TRANSACTIONS, [link | rest for link, rest in zip(links, values)])
+    write_table(tmp_path, ORDERS, [{"order_id": 1}])
+    write_table(tmp_path, DISPUTES, links[::7])
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    rows = training.train_risk_model(spark, str(tmp_path), workspace).toPandas()
+    columns = workspace.load("features").columns
+    assert sum(name.startswith("payment_type_") for name in columns) == 5_001
+
+    inputs = Inputs(spark, str(tmp_path))
+    model, payments = scoring.model_and_payments(inputs, workspace.location("model"))
+    scores = model.score(payments).select("transaction_id", "risk_score").toPandas()
+    both = rows.merge(scores, on="transaction_id", suffixes=("", "_again"))
+    held_out, seen = both[both.split == "test"], both[both.split == "train"]
+    assert len(held_out) == 1_000 and list(held_out.risk_score) == list(held_out.risk_score_again)
+    # At the minimum, the coefficient of a flag with one row is minus that row's weighted error.
+    weights = len(seen) / (2 * seen.groupby("actual_disputed").split.transform("size"))
+    found = [model.coefficients[f"payment_type_kind {index}"] for index in seen.transaction_id]
+    expected = weights * (seen.actual_disputed - seen.risk_score_again)
+    assert found == pytest.approx(list(expected), abs=1e-6)
+
+
 def test_a_reloaded_model_gives_the_scores_and_decisions_of_training(spark, tiny, trained):
     rescored = training.reload_and_rescore(spark, tiny).toPandas()
     assert (rescored.trained_score == rescored.reloaded_score).all()
@@ -179,8 +233,10 @@ def test_the_forest_finds_an_interaction_and_does_not_depend_on_layout(spark):
         "int((id % 10 < 5) != (id div 10 % 10 < 5)) as is_disputed",
     )
     divided = stratified_split(rows)
-    forest = score_held_out_by_forest(divided, ["a", "b"], trees=10)
-    assert_same_rows(forest, score_held_out_by_forest(divided.repartition(3), ["a", "b"], trees=10))
+    grow = Forest(trees=10, max_training_rows=2_000).score_held_out
+    forest = grow(divided, ["a", "b"])
+    assert_same_rows(forest, grow(divided.repartition(3), ["a", "b"]))
+    assert forest.count() == 600
     linear = LogisticTrainer(divided.where(is_training()), ["a", "b"]).fit(True, 100)
     scores = forest.withColumn("linear", linear.probability()).toPandas()
     assert pairwise_auc(scores.is_disputed, scores.risk_score) > 0.95
@@ -204,6 +260,7 @@ def test_the_claim_model_learns_from_whole_texts_and_ignores_case(spark, data_fo
     auc = pairwise_auc(held_out.lost, held_out.loss_score)
     assert auc > 0.75
     assert workspace.report("claim_outcome", "ranking").first().roc_auc == pytest.approx(auc)
+    assert workspace.report("claim_outcome", "convergence").first().converged
 
     # These claims are made up for the test.
     filler, evidence = "the box " * 5_000, "I have the stamped return receipt."
@@ -212,3 +269,20 @@ def test_the_claim_model_learns_from_whole_texts_and_ignores_case(spark, data_fo
     scores = model.score(small_frame(spark, zip(texts), "claim_text string")).toPandas().loss_score
     assert scores[0] == scores[1] and scores[2] == scores[3]
     assert scores[5] > scores[4]
+
+
+@pytest.mark.parametrize(("outcomes", "expected"), [([], 0.5), ([1, 1], 1.0), ([0], 0.0)])
+def test_the_claim_model_is_constant_until_both_outcomes_occur(spark, tmp_path, outcomes, expected):
+    lines = [("text", lost) for lost in outcomes]
+    claims = small_frame(spark, lines, "claim_text string, lost int")
+    ClaimModel.fit(claims).save(spark, str(tmp_path))
+    later = small_frame(spark, [(None,)], "claim_text string")
+    assert ClaimModel.load(spark, str(tmp_path)).score(later).first().loss_score == expected
+
+
+def test_the_models_reach_their_known_quality_on_the_largest_tables(spark, data_folder, tmp_path):
+    source = str(data_folder / "sf0.1")
+    flow = flows.run_core_flow(spark, source, str(tmp_path)).first()
+    assert flow.test_rows >= 15_000 and 0.56 < flow.roc_auc < 0.66 and flow.review_lift > 1.2
+    for line in experiments.compare_risk_models(spark, source, str(tmp_path)).collect():
+        assert 0.56 < line.roc_auc < 0.66 if line.model_name in "ACEF" else line.roc_auc < 0.58

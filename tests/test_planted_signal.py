@@ -54,6 +54,18 @@ def test_the_comparison_credits_the_feature_groups_that_carry_the_signal(spark,
     assert Workspace(spark, str(tmp_path)).versions("model").latest() is None
 
 
+def test_history_that_was_not_known_in_time_shows_as_look_ahead(spark, planted):
+    result = experiments.compare_point_in_time_models(spark, planted, trees=10, resamples=100)
+    models = {line.model_name: line for line in result.collect()}
+    # No planted dispute has an opening time, so none of them was known at any purchase.
+    assert models["D"].look_ahead > 0.1 and models["A"].look_ahead == 0
+    assert models["D"].known_auc == pytest.approx(0.5, abs=0.08)
+    assert (models["B"].original_feature_count, models["B"].known_feature_count) == (8, 6)
+    assert models["F"].auc_lower < models["F"].known_auc < models["F"].auc_upper
+    total = stated_result("build_joined_dataset", planted).num_rows
+    assert {line.train_rows + line.test_rows for line in models.values()} == {total}
+
+
 def test_the_forest_scores_only_held_out_rows_and_ranks_them_well(spark, planted):
     rows = experiments.train_risk_forest(spark, planted, trees=30).toPandas()
     assert len(rows) == stated_result("attach_history_features", planted).num_rows

@@ -1,5 +1,6 @@
 """Reading inputs in their different forms, and saving outputs safely."""
 
+import csv
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,12 +8,14 @@ from urllib.parse import urlparse
 import pytest
 
 from riskframe.errors import InputError
+from riskframe.operators.csv_records import read_lines
 from riskframe.operators.frames import small_frame
+from riskframe.operators.joins import narrow_to_keys
 from riskframe.plans import audit_trail, audits, datasets, history
 from riskframe.session import temporary_settings
-from riskframe.sources.batch_log import BatchLog
+from riskframe.sources.batch_log import BatchLog, KeyedLog
 from riskframe.sources.inputs import Inputs, read_table
-from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.keyed_table import BLOCK_BYTES_SETTING, KeyedTable
 from riskframe.sources.schemas import DECISION_TRAIL, ORDERS, PURCHASED_AT, RAW_TABLES
 from riskframe.sources.scratch import materialize, scratch_scope
 from riskframe.sources.tables import write_files
@@ -99,11 +102,23 @@ def test_jobs_give_the_same_results_from_other_formats(spark, tiny, tmp_path, fi
     assert_as_stated(segments, "segment_review_metrics", tiny)
 
 
-def test_a_csv_file_is_split_over_tasks_unless_a_field_spans_lines(spark, exports):
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
-        transactions, orders, _ = exports.raw_tables()
-        assert transactions.rdd.getNumPartitions() > orders.rdd.getNumPartitions() == 1
-        assert transactions.count() == orders.count() == 2
+def test_a_csv_file_is_split_over_tasks_even_if_fields_span_lines(spark, tmp_path):
+    claims = [(number, number, f'one, "two"\r\n\n{number},3\n') for number in range(300)]
+    with (tmp_path / "disputes.csv").open("w", newline="") as file:
+        csv.writer(file).writerow(["transaction_id", "canonical_order_id", "claim_text"])
+        csv.writer(file).writerows(claims)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert read_lines(spark.read, str(tmp_path)).rdd.getNumPartitions() > 5
+        assert_same_rows(Inputs(spark, str(tmp_path)).disputes(), claims)
+
+
+def test_each_csv_file_is_read_under_its_own_header(spark, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "a.csv").write_text("order_id,merchant_id\n1,10\n\n2\n")
+    (tmp_path / "orders" / "b.csv").write_text('"a\nnote",merchant_id,order_id\r\n5" box,30,3\r\n')
+    orders = Inputs(spark, str(tmp_path)).orders()
+    assert orders.columns == ["order_id", "merchant_id", "a\nnote"]
+    assert_same_rows(orders, [(1, 10, None), (2, None, None), (3, 30, '5" box')])
 
 
 def test_the_csv_export_reads_back_as_the_joined_table(spark, tiny):
@@ -116,6 +131,18 @@ def test_a_table_can_come_from_the_catalog(spark, tiny):
     assert_as_stated(history.merchant_cold_start(spark, inputs), "merchant_cold_start", tiny)
 
 
+def test_a_catalog_table_counts_as_changed_when_only_its_values_are(spark):
+    inputs = Inputs(spark, locations={ORDERS.name: "table:repriced_orders"})
+
+    def signature(factor, partitions):
+        rows = spark.range(9, numPartitions=partitions)
+        priced = rows.selectExpr("id as order_id", f"id * {factor}D as payment_total")
+        priced.createOrReplaceTempView("repriced_orders")
+        return inputs.signatures(ORDERS)
+
+    assert signature(1, 1) == signature(1, 3) != signature(2, 3)
+
+
 def test_a_saved_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.save("numbers", spark.range(3))
@@ -144,6 +171,37 @@ def test_a_keyed_table_reads_the_same_before_and_after_folding_its_batches(spark
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_a_small_batch_with_a_stray_id_reads_and_rewrites_only_its_blocks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_batches=1)
+    batch = small_frame(spark, [(3, -1), (39_998, -1), (39_999, -1)], "id bigint, value bigint")
+    with temporary_settings(spark, {BLOCK_BYTES_SETTING: "30000"}):
+        table.create(spark.range(40_000).selectExpr("id", "abs(xxhash64(id)) as value"))
+        before, looked_up = set(table.read().inputFiles()), set(table.rows_near(batch).inputFiles())
+        table.merge(batch)
+    assert len(before) > 12 and len(looked_up) <= 2
+    assert before - set(table.read().inputFiles()) == looked_up
+    assert table.read().count() == 40_000
+    assert_same_rows(table.rows_for(batch.select("id")), batch)
+
+
+def test_a_stray_key_does_not_widen_the_ranges_that_reach_a_scan(spark, as_if_large):
+    batch = small_frame(spark, zip([7, None, *range(99_000, 99_500), -(2**62)]), "key bigint")
+    assert narrow_to_keys(spark.range(100_000), "id", batch, "key").count() == 501
+    assert narrow_to_keys(spark.range(100_000), "id", batch.where("key is null"), "key").isEmpty()
+
+
+def test_folders_and_batch_names_stay_few_over_many_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
+    log = KeyedLog(spark, str(tmp_path / "log"), "id")
+    for batch in range(33):
+        table.merge(log.append(spark.range(batch, batch + 1, numPartitions=1), batch), batch)
+        if batch in (7, 8, 32):
+            assert_same_rows(log.read(before=batch), zip(range(batch)))
+            assert_same_rows(log.read(before=batch + 1), zip(range(batch + 1)))
+    assert table.merged_batches() == [32] and table.has_merged(5) and table.read().count() == 33
+    assert len(list(tmp_path.glob("table/*"))) == 2 and len(list(tmp_path.glob("log/*"))) == 5
+
+
 def test_a_log_takes_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     log.append(spark.range(2), 0)

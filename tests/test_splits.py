@@ -52,6 +52,18 @@ def test_the_model_split_is_exact_and_parts_only_the_repeats_at_its_threshold(sp
     assert table[splits.DRAW].is_unique
 
 
+def test_the_model_split_keeps_any_number_of_repeats_together(spark):
+    rows = spark.range(200 * 64).selectExpr("id div 64 as transaction_id", "id", "0 as is_disputed")
+    sides = splits.model_split(rows).toPandas().groupby("transaction_id").split
+    assert (sides.nunique() == 1).all() and (sides.first() == "test").sum() == 40
+
+
+def test_a_class_sample_is_bounded_and_spares_the_rare_class(spark):
+    rows = spark.range(1_000).selectExpr("id as transaction_id", "int(id < 60) as is_disputed")
+    sample, sizes = splits.class_sample(splits.stratified_split(rows), 200)
+    assert sizes == dict(sample.groupBy("is_disputed").count().collect()) == {0: 140, 1: 60}
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_an_order_is_never_on_both_sides_of_the_grouped_split(spark, request, tables):
     folder = request.getfixturevalue(tables)

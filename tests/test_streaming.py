@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 
@@ -102,13 +103,25 @@ def test_a_stream_refuses_files_without_a_link_and_tables_that_get_replaced(spar
     unlinked = Inputs(spark, tiny, {TRANSACTIONS.name: f"{tiny}/{ORDERS.name}.parquet"})
     with pytest.raises(InputError, match="lacks the required column"):
         stream_dispute_matches(spark, unlinked)
-    Workspace(spark, str(tmp_path)).save("audit_trail", Inputs(spark, tiny).read(DECISION_TRAIL))
+    Workspace(spark, str(tmp_path)).save("transactions", Inputs(spark, tiny).transactions())
     with pytest.raises(InputError, match="replaced as a whole"):
-        stream_review_monitor(spark, str(tmp_path))
+        stream_dispute_matches(spark, str(tmp_path))
 
 
-def test_a_stream_reads_csv_files(spark, tiny, tmp_path):
-    write_files(Inputs(spark, tiny).disputes(), str(tmp_path / "landing"), "csv")
+def test_the_monitor_follows_the_current_version_of_a_saved_trail(spark, tiny, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), "csv")
+    trail = Inputs(spark, tiny).read(DECISION_TRAIL)
+    for rows in (trail.limit(5), trail):
+        workspace.save("audit_trail", rows)
+        figures = stream_review_monitor(spark, str(tmp_path), workspace)
+    assert_as_stated(figures, "stream_review_monitor", tiny)
+
+
+def test_a_stream_reads_csv_files_with_reordered_and_extra_columns(spark, tiny, tmp_path):
+    disputes, is_even = Inputs(spark, tiny).disputes(), "dispute_id % 2 <=> 0"
+    reordered = disputes.selectExpr("'x' as extra", *reversed(disputes.columns))
+    write_files(disputes.where(is_even), str(tmp_path / "landing" / "a"), "csv")
+    write_files(reordered.where(f"not {is_even}"), str(tmp_path / "landing" / "b"), "csv")
     inputs = Inputs(spark, tiny, {DISPUTES.name: str(tmp_path / "landing")})
     days = stream_daily_dispute_timing(spark, inputs)
     assert_as_stated(days, "stream_daily_dispute_timing", tiny)
@@ -142,19 +155,38 @@ def test_a_backlog_is_scored_with_exact_point_in_time_history(spark, tiny, tmp_p
     assert len(decisions) == stated_result("score_transactions", tiny).num_rows
     assert decisions.risk_score.between(0, 1).all()
     assert 0.03 < (decisions.decision == "escalate").mean() < 0.25
-
-    stamped = spark.read.parquet(str(tmp_path / "streams" / "live_scoring" / "orders"))
-    counts = (f"merchant_live_{name}" for name in ("order_count", "dispute_count", "dispute_rate"))
+    assert 0.75 < decisions.in_sample.mean() < 0.85
+
+    for entity in ("customer", "merchant"):
+        stated = stated_result(f"{entity}_history_point_in_time", tiny).to_pandas()
+        unique = stated.dropna(subset="order_id").drop_duplicates("order_id", keep=False)
+        both = decisions.merge(unique)
+        names = [name for name in LIVE_FEATURES if name.startswith(entity)]
+        expected = both[[name.removeprefix(f"{entity}_") for name in names]]
+        assert len(both) > 0.9 * len(decisions)
+        np.testing.assert_allclose(both[names], expected, atol=1e-9)
+
+
+def test_live_decisions_do_not_depend_on_batches_or_on_what_lands_first(spark, odd, tmp_path):
+    location, fills = str(tmp_path / "model"), dict.fromkeys(LIVE_FEATURES, 1.0)
+    weights = {name: 0.001 * (index + 1) for index, name in enumerate(LIVE_FEATURES)}
+    model = RiskModel(1, FeatureEncoding(None, Vocabulary({})), fills, -1.0, weights, 0.4)
+    model.save(spark, location)
+    # Every part spans all times and ids, and each payment lands before or after its order.
+    for shift, spec in enumerate((ORDERS, TRANSACTIONS, DISPUTES)):
+        parts = in_parts(stored_table(odd, spec), 3)
+        for part in parts[shift:] + parts[:shift]:
+            land_file(tmp_path, spec.name, part)
     assert_same_rows(
-        stamped.select("order_id", "merchant_id", PURCHASED_AT, *counts),
-        stated_result("merchant_history_point_in_time", tiny),
+        stream_score_with_live_history(spark, str(tmp_path), model=location, files_per_batch=1),
+        stream_score_with_live_history(spark, odd, model=location),
     )
 
 
 def test_a_dispute_raises_the_risk_of_later_payments_only(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "out"))
     zeros = dict.fromkeys(LIVE_FEATURES, 0.0)
-    coefficients = zeros | {"merchant_live_dispute_rate": 4.0}
+    coefficients = zeros | {"merchant_known_dispute_rate": 4.0}
     model = RiskModel(5, FeatureEncoding(None, Vocabulary({})), zeros, -1.0, coefficients, 0.5)
     model.save(spark, workspace.location("given"))
 
@@ -174,11 +206,11 @@ def test_a_dispute_raises_the_risk_of_later_payments_only(spark, tmp_path):
     land(1, [])
     run()
     land(2, [1])
-    with stopped_before_finishing("decisions/micro_batch=1"):
+    with stopped_before_finishing("decisions/.*_changes"):
         run()
     land(4, [1, 4])
-    customer = ["customer_live_order_count", "customer_live_days_since_order"]
+    customer = ["customer_known_order_count", "customer_days_since_known_order"]
     assert_same_rows(
-        run().select("order_id", *customer, "merchant_live_dispute_count", "decision"),
-        [(1, 0, 0, 0, "resolve"), (2, 1, 1, 0, "resolve"), (4, 2, 2, 1, "escalate")],
+        run().select("order_id", *customer, "merchant_known_dispute_count", "decision"),
+        [(1, 0, None, 0, "resolve"), (2, 1, 1, 0, "resolve"), (4, 2, 2, 1, "escalate")],
     )

@@ -101,3 +101,21 @@ def test_labels_take_new_payments_and_quarantine_disputes_without_one(spark, odd
     assert_same_rows(labels.drop("flipped"), expected.drop_columns("flipped"))
     unmatched = len(stored_table(odd, DISPUTES)) - pc.sum(expected["dispute_rows"]).as_py()
     assert LabelStore(workspace).quarantine.read().count() == unmatched > 0
+
+
+def test_a_dispute_that_precedes_its_payment_counts_once_the_payment_arrives(spark, odd, tmp_path):
+    is_new = (pc.field("transaction_id") > 100) & pc.field("transaction_id").is_valid()
+    payments, disputes = stored_table(odd, TRANSACTIONS), stored_table(odd, DISPUTES)
+    land_file(tmp_path / "first", TRANSACTIONS.name, payments.filter(~is_new))
+    land_file(tmp_path / "first", DISPUTES.name, disputes)
+    land_file(tmp_path / "later", TRANSACTIONS.name, payments.filter(is_new))
+    land_file(tmp_path / "later", DISPUTES.name, disputes.slice(0, 0))
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    updates.merge_late_disputes(spark, f"{tmp_path}/first", workspace)
+    with stopped_before_finishing("quarantine"):
+        updates.merge_late_disputes(spark, f"{tmp_path}/later", workspace, batch="payments")
+    labels = updates.merge_late_disputes(spark, f"{tmp_path}/later", workspace, batch="payments")
+    expected = stated_result("merge_late_disputes", odd)
+    assert_same_rows(labels.drop("flipped"), expected.drop_columns("flipped"))
+    unmatched = len(disputes) - pc.sum(expected["dispute_rows"]).as_py()
+    assert LabelStore(workspace).quarantine.read().count() == unmatched
