@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import bootstrap, ranking, review
 from riskframe.operators.bootstrap import RESAMPLES
+from riskframe.operators.calibration import calibrate, fit_calibration
 from riskframe.operators.classification import confusion_matrix
 from riskframe.operators.review import MISS_COSTS, REVIEW_SHARE
 from riskframe.sources.inputs import Inputs, Source
-from riskframe.sources.schemas import CUTOFF, HOLDOUT_SCORES, MODEL_NAME, SCORE
+from riskframe.sources.schemas import ACTUAL, CUTOFF, HOLDOUT_SCORES, MODEL_NAME, SCORE
 from riskframe.sources.workspace import Output, Workspace
 
 
@@ -54,6 +55,16 @@ def review_decisions(
     return Workspace.of(spark, output).save("review_decisions", decisions)
 
 
+def calibrate_risk_scores(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Turn each model's class-balanced scores into probabilities that match the outcomes.
+
+    The mapping is saved as ``calibration``, which ``calibrate`` applies to later scores.
+    """
+    cases = _scores(spark, source).select(MODEL_NAME, "case_id", SCORE, ACTUAL)
+    steps = Workspace.of(spark, output).save("calibration", fit_calibration(cases, [MODEL_NAME]))
+    return calibrate(cases, steps, [MODEL_NAME])
+
+
 def merchant_review_queue(
     spark: SparkSession, source: Source, *, review_share: Fraction = REVIEW_SHARE
 ) -> DataFrame:
