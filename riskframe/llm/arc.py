@@ -140,7 +140,7 @@ def _identified(records: DataFrame) -> DataFrame:
 
 def _revisits(index: DataFrame, min_bytes: int, precedence: Column) -> DataFrame:
     """The responses that repeat a payload, each with the id, URL and date of the one to keep it."""
-    large = index.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes))
+    large = index.where("record_type = 'response'").where(F.col("payload_bytes") >= min_bytes)
     order = [precedence.isNull().alias("is_last"), precedence.alias("rank"), "file", "offset"]
     first = F.min(F.struct(*order, "record_id", "url", "captured_at")).alias("first")
     repeated = large.groupBy("payload_sha256").agg(first, F.count("*").alias("copies"))

@@ -153,7 +153,8 @@ def _is_eligible() -> Column:
 
 def _inclusion_scales(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the probability per unit of priority that yields its remainder on average."""
-    classes = rows.where(_is_eligible()).groupBy("source", "priority").agg(F.sum("size").alias("cap"))
+    alike = rows.where(_is_eligible()).groupBy("source", "priority")
+    classes = alike.agg(F.sum("size").alias("cap"))
     amounts = targets.select("source", F.col("remainder").alias("amount"))
     vessels = lookup_summary(classes, amounts, ["source"]).where("amount > 0")
     vessels = materialize(vessels.withColumn("weight", F.col("cap") * F.col("priority")))
@@ -196,4 +197,5 @@ def _cutoffs(rows: DataFrame, rank: Column, measure: Column) -> DataFrame:
     filled = {"used": sum_before("measure")}
     ordered = running_totals(in_last_bin, ["source"], [F.col("rank")], filled)
     taken = ordered.where("used + measure / 2 <= room")
-    return ends.join(taken.groupBy("source").agg(F.max("rank").alias("last_rank")), "source", "left")
+    last_ranks = taken.groupBy("source").agg(F.max("rank").alias("last_rank"))
+    return ends.join(last_ranks, "source", "left")

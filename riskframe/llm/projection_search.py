@@ -79,7 +79,8 @@ class ProjectionIndex:
             return placed.append_column("point", pa.array(list(points[order])))
 
         sharded = rows.distinct().select(part_among(shards).alias("shard"), "id", "vector")
-        return cls(materialize(sharded.groupBy("shard").applyInArrow(arrange, _INDEX)), shards, projection)
+        arranged = sharded.groupBy("shard").applyInArrow(arrange, _INDEX)
+        return cls(materialize(arranged), shards, projection)
 
     def search(
         self,
@@ -147,7 +148,7 @@ def chi_square_quantile(degrees: int, probability: float) -> float:
     def tail(value: float) -> float:
         half = value / 2
         powers = np.arange(degrees % 2 / 2, degrees / 2)
-        terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+        terms = (math.exp(each * math.log(half) - half - math.lgamma(each + 1)) for each in powers)
         return sum(terms) + degrees % 2 * math.erfc(math.sqrt(half))
 
     low, high = 0.0, 10.0 * degrees + 100

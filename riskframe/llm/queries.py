@@ -36,7 +36,8 @@ WITH quantized AS (
     FROM quantized AS query JOIN quantized AS other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
@@ -136,7 +137,9 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def convert_page_archives(spark: SparkSession, source: str, target: str, id_header: str) -> DataFrame:
+def convert_page_archives(
+    spark: SparkSession, source: str, target: str, id_header: str
+) -> DataFrame:
     """Convert ARC files to WARC, read those back and describe the record of each page.
 
     A page's id is in the HTTP header ``id_header``, and the least id keeps a repeated payload.

@@ -22,7 +22,8 @@ def wrapped_with_key(rows: DataFrame, **working: Column) -> DataFrame:
     parts = []
     for name, kind in rows.dtypes:
         is_hashable = "map<" not in kind and "variant" not in kind
-        parts += [column(name) if is_hashable else column(name).cast("string"), column(name).isNull()]
+        value = column(name) if is_hashable else column(name).cast("string")
+        parts += [value, value.isNull()]
     hashed = wrapped(rows, content=F.xxhash64(*parts), **working)
     numbered = with_copy_number(hashed, "copy", F.col("content"))
     return numbered.withColumn(ROW_KEY, F.xxhash64("content", "copy")).drop("content", "copy")

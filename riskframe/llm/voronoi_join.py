@@ -90,7 +90,8 @@ class VoronoiJoin:
             cells.assign(data, cells.sphere.lift_data),
         )
         tasks = visits.groupBy(*_TASK).cogroup(offers.groupBy(*_TASK))
-        return rank_matches(tasks.applyInArrow(solve, f"query_id long, vec_id long, score {kind}"), k)
+        matches = tasks.applyInArrow(solve, f"query_id long, vec_id long, score {kind}")
+        return rank_matches(matches, k)
 
     def _draw_cells(self, data: DataFrame) -> "_Cells":
         extent = F.max(F.size("vector")), F.max(squared_norm(F.col("vector")))
@@ -117,20 +118,29 @@ class VoronoiJoin:
             needed = held.assign(least=nearest[members].min(axis=0)[held["cell"]])
             needed = needed[needed["radius"] >= needed["least"]]
             blocks = math.ceil(asked["rows"][members].sum() / self.queries_per_task)
-            shards = max(math.ceil(needed["rows"].sum() * cells.dimension / self.values_per_task), 1)
+            values = needed["rows"].sum() * cells.dimension
+            shards = max(math.ceil(values / self.values_per_task), 1)
             split = (group, blocks, shards)
             seats += [(cell, *split) for cell in asked["cell"][members]]
-            routes += [(cell, *split, least) for cell, least in zip(needed["cell"], needed["least"])]
+            routes += [(each.cell, *split, each.least) for each in needed.itertuples()]
 
         schema = "cell long, group long, blocks long, shards long"
-        seated = queries.join(F.broadcast(small_frame(spark, seats, schema)), "cell")
-        routed = data.join(F.broadcast(small_frame(spark, routes, f"{schema}, least double")), "cell")
+        seats = F.broadcast(small_frame(spark, seats, schema))
+        routes = F.broadcast(small_frame(spark, routes, f"{schema}, least double"))
         blocks, shards = F.col("blocks"), F.col("shards")
-        visits = seated.select(
-            "id", "vector", "group", part_among(blocks).alias("block"), every_part(shards).alias("shard")
+        visits = queries.join(seats, "cell").select(
+            "id",
+            "vector",
+            "group",
+            part_among(blocks).alias("block"),
+            every_part(shards).alias("shard"),
         )
-        offers = routed.where("distance >= least").select(
-            *data.columns, "group", every_part(blocks).alias("block"), part_among(shards).alias("shard")
+        routed = data.join(routes, "cell").where("distance >= least")
+        offers = routed.select(
+            *data.columns,
+            "group",
+            every_part(blocks).alias("block"),
+            part_among(shards).alias("shard"),
         )
         return visits, offers
 

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows
 
 # A time that does not exist in the test session's zone.
 DATE = "20010401023000"
-PAGE = b"<p>\xff\x00\r\n\r\nhttp://inner.example/ 192.0.2.9 20010101000000 text/html 3\nWARC/1.1\r\n" * 3
+PAGE = b"<p>\xff\x00\r\n\r\nhttp://b.example/ 192.0.2.9 20010101000000 text/html 3\nWARC/1.1\n" * 3
 
 
 def record(version: int, url: str, block: bytes, date: str = DATE, surplus: int = 0) -> bytes:
@@ -61,7 +61,8 @@ def written_records(folder: str) -> list[tuple[dict, bytes]]:
 
 
 def test_header_lines_are_read_by_the_version_in_force():
-    data = b"".join(version_block(v) + record(v, "http://a.example/a b", answer(PAGE)) for v in (2, 1))
+    url = "http://a.example/a b"
+    data = b"".join(version_block(each) + record(each, url, answer(PAGE)) for each in (2, 1))
     _, second, _, first = parse_arc(BytesIO(data))
     assert (second["version"], second["location"], second["checksum"]) == (
         2,
@@ -118,7 +119,8 @@ def test_records_get_ids_dates_types_and_digests(spark, tmp_path):
         assert int(headers["Content-Length"]) == len(block)
         assert headers["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
     by_url = {headers.get("WARC-Target-URI"): (headers, block) for headers, block in records}
-    (early, stored), (later, head) = by_url["http://early.example/a%20b"], by_url["http://later.example/"]
+    early, stored = by_url["http://early.example/a%20b"]
+    later, head = by_url["http://later.example/"]
     assert (stored, head) == (answer(PAGE, 7), answer(b""))
     assert (early["WARC-Type"], early["WARC-Date"]) == ("response", "2001-04-01T02:30:00Z")
     assert (later["WARC-Type"], later["WARC-Date"]) == ("revisit", "2005-02-03T04:05:00Z")
@@ -135,7 +137,8 @@ def test_records_get_ids_dates_types_and_digests(spark, tmp_path):
 
 def test_the_least_page_keeps_a_payload_of_a_hundred_bytes(spark, as_if_large, tmp_path):
     large, small = b"a" * 100, b"a" * 99
-    pages = [(large, page) for page in [*range(60, 4, -1), 5, ""]] + [(small, 1), (small, 2), (b"", 3)]
+    pages = [(large, page) for page in [*range(60, 4, -1), 5, ""]]
+    pages += [(small, 1), (small, 2), (b"", 3)]
     records = [record(1, "http://a.example/", answer(*page)) for page in pages]
     folders = archive_folder(tmp_path, a=b"".join(records[::2]), b=b"".join(records[1::2]))
 
@@ -143,7 +146,8 @@ def test_the_least_page_keeps_a_payload_of_a_hundred_bytes(spark, as_if_large, t
         return (page, len(payload), hashlib.sha256(payload).hexdigest(), *rest)
 
     expected = [row(page, large, "revisit", 5) for page in [*range(5, 61), None]]
-    expected += [row(*own, "response", None) for own in [(5, large), (1, small), (2, small), (3, b"")]]
+    responses = [(5, large), (1, small), (2, small), (3, b"")]
+    expected += [row(*own, "response", None) for own in responses]
     assert_same_rows(convert_page_archives(spark, *folders, "Page"), expected)
 
 

@@ -96,7 +96,8 @@ def test_every_context_sums_to_one_and_a_saved_model_scores_alike(spark, tmp_pat
         assert (10 ** bucket.log_probabilities(grams)).sum() == pytest.approx(1, abs=1e-9)
 
     texts = ["always the same", "w1 w2 unheard " * 400_000]
-    rows = numbered(spark, texts).withColumns({name: F.lit(name) for name in ("score", "key", "row")})
+    clashing = {name: F.lit(name) for name in ("score", "key", "row")}
+    rows = numbered(spark, texts).withColumns(clashing)
     plain = PlainKatz(training, 3)
     expected = [(number, "key", "row", plain.score(text)) for number, text in enumerate(texts)]
     assert_same_rows(model.score(rows).drop("text"), expected)
@@ -120,5 +121,6 @@ def test_the_job_scores_every_document_from_the_training_fold(spark, tiny):
         own = [counts[gram[-1]] for gram in plain.ngrams(text)]
         base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
         known = sum(count > 0 for count in own)
-        expected.append((doc_id, doc_id in held_out, len(own), known, total, base, plain.score(text)))
+        is_held_out = doc_id in held_out
+        expected.append((doc_id, is_held_out, len(own), known, total, base, plain.score(text)))
     assert_same_rows(queries.score_documents(spark, tiny), expected)

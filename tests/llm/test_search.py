@@ -47,7 +47,8 @@ def clustered(count: int, dimension: int, seed: int, noise: float = 0.05) -> np.
 def recall(found: list[tuple], exact: list[tuple]) -> float:
     """The share of the true neighbours that were found, with exactly their scores."""
     assert len(found) == len(exact)
-    return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in exact}) / len(exact)
+    ours, theirs = ({(match[0], *match[2:]) for match in each} for each in (found, exact))
+    return len(ours & theirs) / len(exact)
 
 
 def test_chi_square_quantiles_match_the_printed_tables():
@@ -73,8 +74,14 @@ def test_the_stopping_test_spares_most_rows_of_clustered_data(monkeypatch):
     data = pa.table({"id": order, "vector": list(vectors[order])})
     best, verified = BestMatches(data[::100], data, 32, 10), []
     verify = best.verify
-    monkeypatch.setattr(best, "verify", lambda *each: (verified.append(each[2].sum()), verify(*each)))
-    verify_until_confident(best, KdTree(points[order]), projection, 10, chi_square_quantile(10, 0.97))
+
+    def counting(asking, rows, allowed):
+        verified.append(allowed.sum())
+        verify(asking, rows, allowed)
+
+    monkeypatch.setattr(best, "verify", counting)
+    critical = chi_square_quantile(10, 0.97)
+    verify_until_confident(best, KdTree(points[order]), projection, 10, critical)
     assert len(best.table()) == 600 and sum(verified) < 0.1 * 60 * 6_000
 
 
@@ -120,7 +127,8 @@ def test_the_voronoi_join_is_exact(spark, kind):
     }[kind]
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    data = table(spark, rows, EMBEDDINGS if kind == "clusters" else "vec_id long, embedding array<long>")
+    schema = EMBEDDINGS if kind == "clusters" else "vec_id long, embedding array<long>"
+    data = table(spark, rows, schema)
     join = VoronoiJoin(k=7, pivots=60, queries_per_task=20, values_per_task=1_000)
     found = join.search(data.where("vec_id % 4 = 0"), data)
     assert sorted(as_tuples(found)) == by_brute_force(rows, 4, 7)
