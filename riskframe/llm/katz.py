@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
@@ -34,7 +34,7 @@ from riskframe.llm.ngrams import (
 from riskframe.llm.packets import PACKETS, Route, pack, unpack, unpack_in_turn
 from riskframe.llm.rows import unwrapped, wrapped
 from riskframe.llm.texts import batch_portions, offsets_of
-from riskframe.llm.word_counts import BROADCAST_WORDS, PORTION_BYTES, START, WordCounts, text_key
+from riskframe.llm.word_counts import BROADCAST_WORDS, START, WordCounts, key_numbers, text_key
 from riskframe.operators.frames import small_frame
 from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.session import parallelism
@@ -116,9 +116,8 @@ class KatzModel:
         """
         first_addresses = self._first_addresses(rows.count() / max(self.training_texts, 1))
         requests = self._requests(_keyed_texts(rows, text, self.words), first_addresses)
-        parts = self._evaluate(requests, first_addresses)
-        # Equal texts share a key, and each of them has exactly one first token.
-        scores = parts.groupBy("key").agg((F.sum("score") / F.sum("texts")).alias("score"))
+        answers = self._evaluate(requests, first_addresses)
+        scores = _by_address(answers).applyInArrow(_text_scores, "key binary, score double")
         keyed = wrapped(rows, key=text_key(column(text)))
         return unwrapped(lookup_summary(keyed, materialize(scores), ["key"]), "score")
 
@@ -138,26 +137,29 @@ class KatzModel:
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             grams, buckets, texts = layout.ngrams(batch)
-            turns = np.array([int.from_bytes(key[:4], "big") for key in batch["key"].to_pylist()])
-            addresses = first_addresses[buckets] + turns[texts] % tasks[buckets]
+            addresses = first_addresses[buckets] + key_numbers(batch["key"])[texts] % tasks[buckets]
             first, counts = _distinct_rows(addresses, layout.keys(grams), texts)
             keys = batch["key"].take(texts[first])
             return route.send(
                 gram_table(grams[:, first], count=counts, key=keys, address=addresses[first])
             )
 
-        sent = texts.mapInArrow(lambda rows: map(ask, batch_portions(rows, PORTION_BYTES)), PACKETS)
+        sent = texts.mapInArrow(lambda rows: map(ask, batch_portions(rows)), PACKETS)
         return route.deliver(sent)
 
     def _evaluate(self, requests: DataFrame, first_addresses: np.ndarray) -> DataFrame:
-        """Per key and task, the sum of its log probabilities and the number of texts begun."""
+        """Packets of what each task adds to each key's score, addressed by the key."""
         estimator, spark = self.estimator, requests.sparkSession
+        count, route = int(first_addresses[-1]), Route.among(first_addresses[-1])
 
         def evaluate(asked: pa.Table, held: pa.Table) -> pa.Table:
-            ngrams = [unpack(packet) for packet in held["packet"].drop_null()]
+            if not len(asked):
+                return pa.table({})
+            ngrams = map(unpack, held["packet"].drop_null())
             bucket = Bucket(estimator, ngrams, held.filter(held["packet"].is_null()))
-            parts = [_text_sums(bucket, table) for table in unpack_in_turn(asked["packet"])]
-            return pa.concat_tables(parts) if parts else pa.table({})
+            sums = pa.concat_tables(_text_sums(bucket, t) for t in unpack_in_turn(asked["packet"]))
+            addressed = sums.append_column("address", pa.array(key_numbers(sums["key"]) % count))
+            return pa.table(route.send(addressed.sort_by("address")))
 
         ranges = zip(range(len(first_addresses)), first_addresses, first_addresses[1:] - 1)
         ranges = small_frame(spark, ranges, "bucket long, first long, last long")
@@ -168,7 +170,7 @@ class KatzModel:
             F.explode(F.sequence("first", "last")).alias("address"), *tables.drop("bucket").columns
         )
         tasks = _by_address(requests).cogroup(_by_address(held))
-        return tasks.applyInArrow(evaluate, "key binary, score double, texts long")
+        return route.deliver(tasks.applyInArrow(evaluate, PACKETS))
 
 
 def _keyed_texts(rows: DataFrame, text: str, words: WordCounts) -> DataFrame:
@@ -176,7 +178,7 @@ def _keyed_texts(rows: DataFrame, text: str, words: WordCounts) -> DataFrame:
     return words.with_rare_words(texts)
 
 
-def _by_address(rows: DataFrame):
+def _by_address(rows: DataFrame) -> GroupedData:
     """Packets are far more work than their bytes suggest, so their partitions must not merge."""
     return rows.repartition(parallelism(rows.sparkSession), "address").groupBy("address")
 
@@ -218,9 +220,7 @@ def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
             )
         return pa.Table.from_pylist(rows)
 
-    sent = texts.drop("key").mapInArrow(
-        lambda rows: map(count, batch_portions(rows, PORTION_BYTES)), PACKETS
-    )
+    sent = texts.drop("key").mapInArrow(lambda rows: map(count, batch_portions(rows)), PACKETS)
     return _by_address(route.deliver(sent)).applyInArrow(add_up, _NGRAMS)
 
 
@@ -277,3 +277,11 @@ def _text_sums(bucket: Bucket, asked: pa.Table) -> pa.Table:
     scores = np.bincount(owners, counts * bucket.log_probabilities(grams))
     begun = np.bincount(owners, counts * (grams[-2] == START)).astype(np.int64)
     return pa.table({"key": keys.dictionary, "score": scores, "texts": begun})
+
+
+def _text_scores(answers: pa.Table) -> pa.Table:
+    parts = pa.concat_tables(map(unpack, answers["packet"])).group_by("key", use_threads=False)
+    sums = parts.aggregate([("score", "sum"), ("texts", "sum")])
+    # Equal texts share a key, and each of them has exactly one first token.
+    scores = sums["score_sum"].to_numpy() / sums["texts_sum"].to_numpy()
+    return pa.table({"key": sums["key"], "score": scores})

@@ -3,7 +3,7 @@
 N-grams are the columns of a matrix of token ids, with the predicted token in the last row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,7 +141,7 @@ class Estimator:
 class Bucket:
     """One partition of the tables, loaded to evaluate the n-grams that belong to it."""
 
-    def __init__(self, estimator: Estimator, ngrams: list[pa.Table], contexts: pa.Table) -> None:
+    def __init__(self, estimator: Estimator, ngrams: Iterable[pa.Table], contexts: pa.Table):
         self._estimator, keys = estimator, estimator.layout.keys
         self._counts, self._contexts = {}, {}
         for table in ngrams:

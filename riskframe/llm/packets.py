@@ -19,11 +19,11 @@ from riskframe.session import parallelism
 PACKETS = "address long, packet binary"
 FAN_OUT = 512
 
-_ROWS_AT_ONCE = 500_000
+_ROWS_AT_ONCE = 250_000
 
 
 def pack(rows: pa.Table) -> bytes:
-    numbers = [field.name for field in rows.schema if pa.types.is_integer(field.type)]
+    numbers = [field.name for field in rows.schema if pa.types.is_primitive(field.type)]
     sink = pa.BufferOutputStream()
     pq.write_table(
         rows,

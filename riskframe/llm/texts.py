@@ -7,11 +7,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.session import unset_among
+
 WORD = r"[^\x20\x09-\x0D]+"
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 3 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a portion at a time, unless the session sets its own limit.
+
+    Its default is 64 MiB, of which the JVM and the worker each hold several copies.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES * 3 // 4)}
+    for name, value in unset_among(spark, limit).items():
+        spark.conf.set(name, value)
 
 
 def word_count(text: Column) -> Column:
@@ -38,28 +50,26 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut an array between texts, into runs of at most ``max_bytes`` or of one longer text."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Cut an array between texts, into runs of at most ``PORTION_BYTES`` or one longer text."""
     offsets, start = offsets_of(byte_lengths(texts)), 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + PORTION_BYTES, side="right")) - 1
         end = max(end, start + 1)
         yield slice(start, end)
         start = end
 
 
-def in_portions(arrays: Iterable[pa.Array], max_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
+def in_portions(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The texts of all arrays, in order, in ``portions``."""
     for texts in arrays:
-        yield from (texts[portion] for portion in portions(texts, max_bytes))
+        yield from (texts[portion] for portion in portions(texts))
 
 
-def batch_portions(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES
-) -> Iterator[pa.RecordBatch]:
+def batch_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of all batches, in order, in ``portions`` of their ``text`` column."""
     for batch in batches:
-        yield from (batch[portion] for portion in portions(batch["text"], max_bytes))
+        yield from (batch[portion] for portion in portions(batch["text"]))
 
 
 def word_hash(word: bytes) -> int:

@@ -20,6 +20,7 @@ from riskframe.llm.rows import unwrapped, wrapped
 from riskframe.llm.texts import (
     Words,
     batch_portions,
+    limit_batches,
     offsets_of,
     or_empty,
     portions,
@@ -32,7 +33,6 @@ from riskframe.sources.scratch import materialize
 
 START, UNKNOWN, FIRST_TOKEN = 0, 1, 2
 BROADCAST_WORDS = 2**22
-PORTION_BYTES = 4 * 2**20
 
 _END = word_hash(b"")
 _KEY_BYTES = 12
@@ -44,6 +44,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.left(F.md5(or_empty(text)), F.lit(2 * _KEY_BYTES)))
 
 
+def key_numbers(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An evenly spread, non-negative number for each ``text_key``."""
+    return np.frombuffer(b"".join(keys.to_pylist()), "<u4")[:: _KEY_BYTES // 4].astype(np.int64)
+
+
 @dataclass(frozen=True)
 class TokenIds:
     """What tasks know of a vocabulary: its commonest words, and every id's count."""
@@ -102,11 +107,12 @@ class WordCounts:
         """Count all tokens. Only the commonest ``broadcast_words`` are sent to every task."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batch_portions(batches, PORTION_BYTES):
+            for batch in batch_portions(batches):
                 hashes, codes, _ = split_tokens(batch["text"])
                 counts = np.bincount(codes, minlength=len(hashes))
                 yield pa.record_batch({"hash": hashes[counts > 0], "count": counts[counts > 0]})
 
+        limit_batches(rows.sparkSession)
         partial = rows.select(column(text).alias("text")).mapInArrow(count, "hash long, count long")
         counts = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
         ranked = running_totals(counts, [], [-F.col("count"), F.col("hash")], {"id": count_before()})
@@ -127,12 +133,13 @@ class WordCounts:
 
     def with_rare_words(self, rows: DataFrame) -> DataFrame:
         """To rows of ``key`` and ``text``, add the ids of the known words that tasks lack."""
+        limit_batches(rows.sparkSession)
         ids = self.ids
         if ids.distinct <= self.broadcast_words:
             return rows.withColumn("rare_words", F.lit(None).cast(_RARE_WORDS))
 
         def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batch_portions(batches, PORTION_BYTES):
+            for batch in batch_portions(batches):
                 hashes, codes, offsets = split_tokens(batch["text"])
                 lacking = np.flatnonzero((ids.resolve(hashes) == UNKNOWN)[codes])
                 keys = batch["key"].take(np.searchsorted(offsets, lacking, side="right") - 1)
@@ -151,7 +158,7 @@ class WordCounts:
         @F.arrow_udf("struct<n_tokens: long, n_known: long, base_score: double>")
         def add_one(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for texts, rare_words in batches:
-                for portion in portions(texts, PORTION_BYTES):
+                for portion in portions(texts):
                     hashes, codes, offsets = split_tokens(texts[portion])
                     counts = ids.counts(ids.resolve(hashes, rare_words[portion]))
                     known = np.diff(offsets_of((counts > 0)[codes])[offsets])
