@@ -110,7 +110,7 @@ def compare_point_in_time_models(
     with scratch_scope(spark):
         transactions, orders, disputes = inputs.raw_tables(strict=True)
         orders = materialize(with_customer_history(orders, transactions))
-        orders = materialize(with_merchant_history(orders, disputes))
+        orders = materialize(with_merchant_history(orders, disputes).drop(LABEL))
         events = customer_events(orders, transactions), merchant_events(orders, disputes)
         orders = materialize(with_known_history(orders, *events))
         numbers = (*ALL_NUMBERS, *KNOWN_CUSTOMER_FEATURES, *KNOWN_MERCHANT_FEATURES)
