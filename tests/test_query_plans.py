@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from riskframe.operators.history import customer_history
+from riskframe.operators.repeats import with_copy_number
 from riskframe.plans import audit_trail, audits, datasets, evaluation, features, history, scoring
 from riskframe.session import temporary_settings
+from riskframe.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -65,3 +68,19 @@ def test_a_case_lookup_reaches_the_scan(plan_of):
 def test_rows_are_shuffled_only_for_their_joins_and_windows(spark, plan_of, job, shuffles):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert len(re.findall(r"\(\d+\) Exchange", plan_of(job))) == shuffles
+
+
+def test_hot_groups_do_not_repeat_the_join_before_them(spark, tiny, as_if_large, capsys):
+    transactions, orders, _ = Inputs(spark, tiny).raw_tables()
+    customer_history(orders, transactions).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and len(re.findall(r"\(\d+\) Exchange", plan)) == 3
+
+
+def test_only_repeated_rows_are_shuffled_to_be_numbered(spark, capsys):
+    rows = spark.range(100).selectExpr("least(id, 97) as key")
+    numbered = with_copy_number(rows, "copy", rows.key)
+    numbered.explain()
+    single, repeated = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in repeated
+    assert sorted(row.copy for row in numbered.collect()) == [0] * 98 + [1, 2]
