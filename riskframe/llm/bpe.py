@@ -78,10 +78,11 @@ def encode(
     A null or empty text has no tokens. There are no special tokens: their spellings are ordinary
     text, and so are bytes that are not valid UTF-8. Rows stay as they are, repeated ones too.
     """
+    model, pattern = tokenizer.model, tokenizer.pattern
 
     @F.arrow_udf("array<int>")
     def encode_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(tokenizer.pattern).findall, _PreTokenIds(tokenizer)
+        split, ids_of = regex.compile(pattern).findall, _PreTokenIds(model)
         for texts in in_portions(arrays):
             packed = [
                 b"".join(map(ids_of.__getitem__, split(raw.decode(errors="surrogateescape"))))
@@ -102,10 +103,11 @@ def decode(
 
     The result is null if the list is null, or holds a null or an id outside the vocabulary.
     """
+    model = tokenizer.model
 
     @F.arrow_udf("binary")
     def decode_ids(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=tokenizer.model)
+        processor = SentencePieceProcessor(model_proto=model)
         pieces = processor.id_to_piece(list(range(processor.unk_id())))
         tokens = pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces])
         for lists in arrays:
@@ -121,8 +123,8 @@ def decode(
 class _PreTokenIds(dict):
     """Maps a pre-token to its ids as packed 32-bit numbers, remembering a bounded number."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._processor = SentencePieceProcessor(model_proto=tokenizer.model)
+    def __init__(self, model: bytes) -> None:
+        self._processor = SentencePieceProcessor(model_proto=model)
         self._unknown = self._processor.unk_id()
 
     def __missing__(self, pre_token: str) -> bytes:

@@ -31,7 +31,7 @@ from riskframe.llm.ngrams import (
     run_starts,
     table_grams,
 )
-from riskframe.llm.packets import PACKETS, Route, pack, unpack, unpack_in_turn
+from riskframe.llm.packets import PACKETS, Route, deliver, pack, unpack, unpack_in_turn
 from riskframe.llm.rows import unwrapped, wrapped
 from riskframe.llm.texts import batch_portions, offsets_of
 from riskframe.llm.word_counts import BROADCAST_WORDS, START, WordCounts, key_numbers, text_key
@@ -145,7 +145,7 @@ class KatzModel:
             )
 
         sent = texts.mapInArrow(lambda rows: map(ask, batch_portions(rows)), PACKETS)
-        return route.deliver(sent)
+        return deliver(sent, route)
 
     def _evaluate(self, requests: DataFrame, first_addresses: np.ndarray) -> DataFrame:
         """Packets of what each task adds to each key's score, addressed by the key."""
@@ -170,7 +170,7 @@ class KatzModel:
             F.explode(F.sequence("first", "last")).alias("address"), *tables.drop("bucket").columns
         )
         tasks = _by_address(requests).cogroup(_by_address(held))
-        return route.deliver(tasks.applyInArrow(evaluate, PACKETS))
+        return deliver(tasks.applyInArrow(evaluate, PACKETS), route)
 
 
 def _keyed_texts(rows: DataFrame, text: str, words: WordCounts) -> DataFrame:
@@ -221,7 +221,7 @@ def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
         return pa.Table.from_pylist(rows)
 
     sent = texts.drop("key").mapInArrow(lambda rows: map(count, batch_portions(rows)), PACKETS)
-    return _by_address(route.deliver(sent)).applyInArrow(add_up, _NGRAMS)
+    return _by_address(deliver(sent, route)).applyInArrow(add_up, _NGRAMS)
 
 
 def _estimator(layout: Layout, ngrams: DataFrame) -> Estimator:
@@ -252,7 +252,7 @@ def _weigh_contexts(ngrams: DataFrame, estimator: Estimator) -> DataFrame:
     shorter_total = F.lit(estimator.unigram_masses()[1])
     if layout.order > 2:
         contexts = materialize(contexts)
-        totals = contexts.select(F.col("context").alias("shorter"), F.col("total").alias("its_total"))
+        totals = contexts.select("context", "total").toDF("shorter", "its_total")
         shortened = contexts.withColumn("shorter", F.slice("context", 2, layout.order))
         contexts = lookup(shortened, totals, ["shorter"])
         shorter_total = F.coalesce("its_total", shorter_total)

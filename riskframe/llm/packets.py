@@ -75,18 +75,19 @@ class Route:
         packets = [pack(rows[start:end]) for start, end in zip(starts, [*starts[1:], len(rows)])]
         return pa.record_batch({"address": ranges[starts], "packet": packets})
 
-    def deliver(self, packets: DataFrame) -> DataFrame:
-        """Split what was sent until each packet is for one address."""
-        if self.span == 1:
-            return packets
-        onward = Route(self.span // FAN_OUT)
-
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in unpack_in_turn(packet for batch in batches for packet in batch["packet"]):
-                yield onward.send(rows.sort_by("address"))
-
-        # The salt goes by the sending task, so a rerun of it sends each row the same way.
-        tasks = parallelism(packets.sparkSession)
-        salted = packets.withColumn("salt", F.spark_partition_id() % (tasks // 8 + 1))
-        spread = salted.repartition(tasks, "address", "salt").sortWithinPartitions("address")
-        return onward.deliver(spread.mapInArrow(split, PACKETS))
+
+def deliver(packets: DataFrame, route: Route) -> DataFrame:
+    """Split what was sent by a route until each packet is for one address."""
+    if route.span == 1:
+        return packets
+    onward = Route(route.span // FAN_OUT)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in unpack_in_turn(packet for batch in batches for packet in batch["packet"]):
+            yield onward.send(rows.sort_by("address"))
+
+    # The salt goes by the sending task, so a rerun of it sends each row the same way.
+    tasks = parallelism(packets.sparkSession)
+    salted = packets.withColumn("salt", F.spark_partition_id() % (tasks // 8 + 1))
+    spread = salted.repartition(tasks, "address", "salt").sortWithinPartitions("address")
+    return deliver(spread.mapInArrow(split, PACKETS), onward)

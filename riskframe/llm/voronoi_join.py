@@ -86,8 +86,8 @@ class VoronoiJoin:
 
         visits, offers = self._deal(
             cells,
-            cells.assign(queries, cells.sphere.lift_queries),
-            cells.assign(data, cells.sphere.lift_data),
+            _assign(queries, cells, cells.sphere.lift_queries),
+            _assign(data, cells, cells.sphere.lift_data),
         )
         tasks = visits.groupBy(*_TASK).cogroup(offers.groupBy(*_TASK))
         matches = tasks.applyInArrow(solve, f"query_id long, vec_id long, score {kind}")
@@ -170,17 +170,18 @@ class _Cells:
     def distances(self, points: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(squared_distances(points, self.pivots), 0))
 
-    def assign(self, rows: DataFrame, lift: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Store the distinct rows with their ``cell`` and the ``distance`` to its pivot."""
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                distances = self.distances(lift(as_matrix(batch["vector"], self.dimension)))
-                placed = batch.append_column("cell", pa.array(distances.argmin(axis=1)))
-                yield placed.append_column("distance", pa.array(distances.min(axis=1)))
+def _assign(rows: DataFrame, cells: _Cells, lift: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Store the distinct rows with their ``cell`` and the ``distance`` to its pivot."""
 
-        schema = f"{rows.schema.toNullable().toDDL()}, cell long, distance double"
-        return materialize(rows.distinct().mapInArrow(place, schema))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = cells.distances(lift(as_matrix(batch["vector"], cells.dimension)))
+            placed = batch.append_column("cell", pa.array(distances.argmin(axis=1)))
+            yield placed.append_column("distance", pa.array(distances.min(axis=1)))
+
+    schema = f"{rows.schema.toNullable().toDDL()}, cell long, distance double"
+    return materialize(rows.distinct().mapInArrow(place, schema))
 
 
 def _usable(rows: DataFrame, key: str, vector: str, kind: str) -> DataFrame:

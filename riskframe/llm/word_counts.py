@@ -115,7 +115,8 @@ class WordCounts:
         limit_batches(rows.sparkSession)
         partial = rows.select(column(text).alias("text")).mapInArrow(count, "hash long, count long")
         counts = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
-        ranked = running_totals(counts, [], [-F.col("count"), F.col("hash")], {"id": count_before()})
+        commonest_first = [-F.col("count"), F.col("hash")]
+        ranked = running_totals(counts, [], commonest_first, {"id": count_before()})
         table = materialize(ranked.withColumn("id", F.col("id") + FIRST_TOKEN))
         return cls.from_table(table, broadcast_words)
 
@@ -152,7 +153,7 @@ class WordCounts:
         return lookup(rows, lists, ["key"])
 
     def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add or replace ``n_tokens``, ``n_known`` and ``base_score``: log10 add-one probability."""
+        """Add or replace ``n_tokens``, ``n_known`` and the log10 add-one ``base_score``."""
         ids, denominator = self.ids, self.ids.total + self.ids.distinct + 1
 
         @F.arrow_udf("struct<n_tokens: long, n_known: long, base_score: double>")
@@ -162,7 +163,8 @@ class WordCounts:
                     hashes, codes, offsets = split_tokens(texts[portion])
                     counts = ids.counts(ids.resolve(hashes, rare_words[portion]))
                     known = np.diff(offsets_of((counts > 0)[codes])[offsets])
-                    sums = np.add.reduceat(np.log10((counts + 1) / denominator)[codes], offsets[:-1])
+                    scores = np.log10((counts + 1) / denominator)
+                    sums = np.add.reduceat(scores[codes], offsets[:-1])
                     yield pa.StructArray.from_arrays([np.diff(offsets), known, sums], names)
 
         names = ["n_tokens", "n_known", "base_score"]
