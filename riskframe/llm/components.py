@@ -7,7 +7,7 @@ only ever reduced to their minimum, so none has to fit into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.sources.scratch import materialize
 
 
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``: the node itself if it has no links."""
-    return lookup(rows, components, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    linked = lookup_summary(rows, components, ["node"])
+    return linked.withColumn("root", F.coalesce("root", "node"))
 
 
 def _stored(edges: DataFrame) -> DataFrame:

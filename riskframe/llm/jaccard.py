@@ -6,7 +6,7 @@ candidate only if it does so under every order, and only candidates are verified
 
 1. A sketch of all texts gives the first order, rarest first, which keeps common phrases and
    shared passages out of the prefixes.
-2. Those prefixes are shuffled once, and texts that share too few of their shingles drop out.
+2. The prefixes of distinct texts are shuffled once, and those that share too few drop out.
 3. Each shingle names one of its texts as the hub. Texts with a common hub form a neighbourhood,
    so every pair that passes the first filter lies within one.
 4. Neighbourhoods are cut into bounded tiles, where all filters are intersected and the rest is
@@ -38,10 +38,10 @@ from riskframe.llm.shingles import (
     ranking,
     shingle_sets,
 )
-from riskframe.llm.texts import batch_portions, offsets_of
-from riskframe.operators.joins import lookup, lookup_summary
+from riskframe.llm.texts import batch_portions, limit_batches, offsets_of
+from riskframe.operators.joins import lookup_summary
 from riskframe.operators.repeats import with_copy_number
-from riskframe.operators.running import group_max, running_totals
+from riskframe.operators.running import Running, group_max, group_sum, running_totals
 from riskframe.session import parallelism
 from riskframe.sources.scratch import materialize
 
@@ -72,7 +72,9 @@ class JaccardJoin:
         if not 0 < self._ratio <= 1 or min(self.width, self.orders) < 1 or self.sketch_bits < 8:
             raise InputError("Give a threshold in (0, 1], a word, an order and 8 sketch bits.")
 
-    def components(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def components(
+        self, documents: DataFrame, key: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
         """Per row its ``doc_id``, ``n_shingles`` and ``component_id``: the least id it can reach.
 
         A null or wordless text has no shingles and links to nothing. Every row is a document of
@@ -83,7 +85,9 @@ class JaccardJoin:
             "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id")
         )
 
-    def deduplicate(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def deduplicate(
+        self, documents: DataFrame, key: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
         """Keep one row of each component, with all its columns: the one with the least id.
 
         Of rows that repeat both an id and a text, any one stays.
@@ -106,15 +110,19 @@ class JaccardJoin:
             F.xxhash64(column(text)).alias("node"),
             column(text).alias("text"),
         )
+        limit_batches(documents.sparkSession)
         sketch = documents.sparkSession.sparkContext.broadcast(self._frequency_sketch(texts))
-        prefixes = materialize(self._prefixes(texts, sketch))
+        # A stored row number stays the same in every retry, and shuffles smaller than a hash.
+        numbered = self._prefixes(texts, sketch).withColumn("row", F.monotonically_increasing_id())
+        prefixes = materialize(numbered)
         components = self._connect(_neighbourhoods(prefixes, texts), sketch)
 
-        rows = prefixes.select("doc_id", "node", "n_shingles")
-        rooted = with_roots(rows.where("n_shingles > 0"), components)
-        leaders = rooted.groupBy("root").agg(F.min(_precedence()).alias("leader"))
-        wordless = rows.where("n_shingles = 0").withColumn("leader", _precedence())
-        return lookup(rooted, leaders, ["root"]).drop("root").unionByName(wordless)
+        rooted = with_roots(prefixes.select("doc_id", "node", "n_shingles"), components)
+        rooted = rooted.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root")))
+        groups = rooted.where(F.isnotnull("root")).groupBy("root")
+        leaders = groups.agg(F.min(_precedence()).alias("leader"), F.count("*").alias("rows"))
+        led = lookup_summary(rooted, leaders.where("rows > 1"), ["root"])
+        return led.withColumn("leader", F.coalesce("leader", _precedence()))
 
     def _frequency_sketch(self, texts: DataFrame) -> np.ndarray:
         """A fixed number of counters, each with the occurrences of the shingles that hash to it."""
@@ -156,7 +164,7 @@ class JaccardJoin:
                 sizes = np.array([len(each) for each in sets])
                 core, overlap = prefix_length(sizes, ratio), least_overlap(sizes, ratio)
                 lengths = np.minimum(core + overlap // _EXTENSION, sizes)
-                first = [s[ranking(s, 0, sketch.value)[:length]] for s, length in zip(sets, lengths)]
+                first = [own[ranking(own, 0, sketch.value)[:n]] for own, n in zip(sets, lengths)]
                 flat = np.concatenate(first).view(np.int64)
                 yield pa.record_batch(
                     {
@@ -212,36 +220,32 @@ def _narrowest(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max()))
 
 
-def _shared_postings(postings: DataFrame, **maxima: Column) -> DataFrame:
-    """The rows whose ``shingle`` occurs under several nodes, with maxima over its rows."""
-    maxima |= {"highest": F.col("node"), "flipped_lowest": F.bitwise_not("node")}
-    totals = {name: group_max(value) for name, value in maxima.items()}
-    counted = running_totals(postings, ["shingle"], [F.col("tie_break")], totals)
-    return counted.where(F.col("highest") != F.bitwise_not("flipped_lowest"))
+def _shared_postings(postings: DataFrame, **totals: Running) -> DataFrame:
+    """The rows whose ``shingle`` is on several rows, with totals over those."""
+    totals |= {"holders": group_sum(F.lit(1))}
+    return running_totals(postings, ["shingle"], [F.col("row")], totals).where("holders > 1")
 
 
 def _neighbourhoods(prefixes: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of ``hub``, ``node`` and ``text``, in which any two linked texts have a common hub."""
-    postings = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
-        "shingle",
-        "node",
-        "needed",
-        (F.col("position") < F.col("core")).alias("is_core"),
-        F.col("doc_id").alias("tie_break"),
-    )
-    shared = _shared_postings(postings).select("shingle", "node", "needed", "is_core")
-    shared = materialize(shared.distinct())
+    copied = prefixes.groupBy("node").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    marked = lookup_summary(prefixes, copied.where("copies > 1"), ["node"])
+    distinct = marked.where(F.isnull("first") | (F.col("row") == F.col("first")))
+    postings = distinct.select("row", "core", F.posexplode("prefix").alias("position", "shingle"))
+    postings = postings.select("shingle", "row", F.expr("position < core").alias("is_core"))
+    shared = materialize(_shared_postings(postings).drop("holders"))
 
     # The text that shares most of its prefix is the likeliest to be similar to all the others.
-    centrality = (F.count("*") / F.max("needed")).alias("centrality")
-    promising = shared.groupBy("node").agg(centrality).where("centrality >= 1")
-    core = shared.where("is_core").join(promising, "node").withColumn("tie_break", F.col("node"))
-    hubs = _shared_postings(materialize(core), hub=F.struct("centrality", "node"))
-    members = materialize(hubs.select(F.col("hub.node").alias("hub"), "node").distinct())
+    counted = shared.groupBy("row").count().join(prefixes.select("row", "node", "needed"), "row")
+    standing = F.struct(F.expr("count / needed").alias("centrality"), "node").alias("standing")
+    promising = counted.where("count >= needed").select("row", standing)
+    core = lookup_summary(shared.where("is_core"), promising, ["row"]).dropna(subset="standing")
+    hubs = _shared_postings(core, hub=group_max("standing"))
+    members = materialize(hubs.select(F.col("hub.node").alias("hub"), "standing.node").distinct())
 
     wanted = members.select("node", F.lit(True).alias("is_wanted")).distinct()
     fetched = lookup_summary(texts.select("node", "text"), wanted, ["node"]).where("is_wanted")
-    return materialize(fetched.select("node", "text").distinct().join(members, "node"))
+    return materialize(fetched.drop("is_wanted").dropDuplicates(["node"]).join(members, "node"))
 
 
 def _blocks(is_counted: Column, block_bytes: int) -> Column:
@@ -269,7 +273,8 @@ def _cross_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     members = lookup_summary(members, materialize(largest), ["hub"])
     is_outer = F.col("root") != F.col("largest")
     counts = members.groupBy("hub").agg(
-        _blocks(is_outer, block_bytes).alias("outer"), _blocks(~is_outer, block_bytes).alias("inner")
+        _blocks(is_outer, block_bytes).alias("outer"),
+        _blocks(~is_outer, block_bytes).alias("inner"),
     )
     members = lookup_summary(members, materialize(counts), ["hub"]).where(F.col("outer") > 0)
 
