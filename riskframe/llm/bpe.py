@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskframe.errors import InputError
 from riskframe.functions.columns import column
-from riskframe.llm.texts import as_bytes, in_portions, offsets_of
+from riskframe.llm.texts import as_bytes, in_portions, limit_batches, offsets_of
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that the rank files were made with: each match is encoded on its own.
@@ -92,6 +92,7 @@ def encode(
             offsets = offsets_of([len(each) // flat.itemsize for each in packed])
             yield pa.ListArray.from_arrays(offsets, flat)
 
+    limit_batches(rows.sparkSession)
     # Without the mark, Spark would encode once more for each function that reads the ids.
     return rows.withColumn(ids, encode_texts.asNondeterministic()(column(text)))
 
