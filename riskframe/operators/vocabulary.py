@@ -181,7 +181,7 @@ class Vocabulary:
             slots.append(f"nullifzero(array_position(array({flags}), true)) + {own.start - 1}")
         return F.expr(f"array({', '.join(slots)})").cast("array<int>")
 
-    def contract(self, rows: DataFrame) -> DataFrame:
+    def collapse(self, rows: DataFrame) -> DataFrame:
         """Replace the flag columns by ``SLOTS``."""
         flags = set(self.columns)
         others = [quoted(name) for name in rows.columns if name not in flags]

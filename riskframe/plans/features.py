@@ -62,7 +62,7 @@ def build_feature_table(spark: SparkSession, source: Source, output: Output = No
     inputs, workspace = Inputs.of(spark, source), Workspace.of(spark, output)
     saved = feature_stage(joined_stage(inputs, workspace), workspace, reuse=False)
     encoding = saved_encoding(saved)
-    rows = encoding.vocabulary.contract(saved.read())
+    rows = encoding.vocabulary.collapse(saved.read())
     rows = rows.withColumn("active_flags", encoding.active_flags())
     if encoding.buckets:
         rows = rows.withColumn(AMOUNT_BUCKET, encoding.vocabulary.value(AMOUNT_BUCKET))

@@ -50,7 +50,7 @@ def train_and_save(
 ) -> tuple[Training, RiskModel]:
     """Train on a saved feature table, then save the model, the audit trail and the reports."""
     spark, encoding = workspace.spark, saved_encoding(features)
-    training = train(encoding.vocabulary.contract(features.read()), encoding)
+    training = train(encoding.vocabulary.collapse(features.read()), encoding)
     model = _next_model(training, workspace, review_share)
     trail, _ = concurrently(
         spark,

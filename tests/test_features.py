@@ -57,7 +57,7 @@ def test_flags_that_differ_only_in_case_get_columns_of_their_own():
 def test_both_forms_of_a_large_vocabulary_keep_every_value(spark):
     rows = spark.range(101).selectExpr("id", "string(nullif(id, 100)) as kind", "'one' as few")
     vocabulary = Vocabulary.fit(rows.where("id != 7"), ["few", "kind"])
-    compact = vocabulary.contract(vocabulary.encode(rows))
+    compact = vocabulary.collapse(vocabulary.encode(rows))
     assert_same_rows(compact.where("id != 7"), vocabulary.index(rows).where("id != 7"))
     expected = [(number, None if number in (7, 100) else str(number)) for number in range(101)]
     assert_same_rows(compact.select("id", vocabulary.value("kind")), expected)

@@ -1,4 +1,4 @@
-"""The reviewer's cases, calibrated scores, validation on later months and published files."""
+"""Review cases, calibrated scores, validation on later months and published files."""
 
 import csv
 from datetime import datetime
