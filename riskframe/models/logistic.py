@@ -8,6 +8,7 @@ category, so that matrix is sparse and there may be any number of flags.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -31,6 +32,8 @@ logger = logging.getLogger(__name__)
 _LAST_STEP = 1e-4
 _LOSS_ROUNDING = 1e-12
 _RESIDUAL = 1e-12
+# Starting a Python task takes about as long as summing this many rows.
+_LEAST_ROWS_PER_TASK = 50_000
 # Stands for a term in the rows of the sums that hold the gradient, and for both in the loss's row.
 _NONE = -1
 
@@ -135,7 +138,8 @@ class LogisticTrainer:
     ) -> DataFrame:
         """The rows as ``values``, led by a 1 for the intercept, and their flags' ``slots``."""
         values = [f"(double({quoted(n)}) - {centres[n]!r}D) / {scales[n]!r}D" for n in scales]
-        return self._training.select(
+        tasks = math.ceil(sum(self._class_sizes.values()) / _LEAST_ROWS_PER_TASK)
+        return self._training.coalesce(tasks).select(
             F.expr(f"array({', '.join(['1D', *values])})").alias("values"),
             (F.col(SLOTS) if vocabulary.levels else F.array().cast("array<int>")).alias("slots"),
             F.col(self._label).cast("double").alias("label"),
