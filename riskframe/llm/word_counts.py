@@ -122,14 +122,12 @@ class WordCounts:
 
     @classmethod
     def from_table(cls, table: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> "WordCounts":
-        common = table.where(F.col("id") < FIRST_TOKEN + broadcast_words)
-        common = common.select("hash", F.col("id").cast("int")).toArrow().sort_by("hash")
+        common = _broadcast_by_hash(table.where(F.col("id") < FIRST_TOKEN + broadcast_words))
+        # Arrow would otherwise hold on to the memory in which the words were sorted.
+        pa.default_memory_pool().release_unused()
         steps = table.groupBy("count").agg(F.min("id").alias("first"), F.count("*").alias("width"))
         steps = steps.select("first", "count", "width").toArrow().sort_by("first")
-        ids = TokenIds(
-            table.sparkSession.sparkContext.broadcast([each.to_numpy() for each in common.columns]),
-            *(each.to_numpy() for each in steps.columns),
-        )
+        ids = TokenIds(common, *(each.to_numpy() for each in steps.columns))
         return cls(table, ids, broadcast_words)
 
     def with_rare_words(self, rows: DataFrame) -> DataFrame:
@@ -171,3 +169,9 @@ class WordCounts:
         texts = self.with_rare_words(wrapped(rows, key=text_key(column(text)), text=column(text)))
         scored = texts.withColumn("sums", add_one.asNondeterministic()("text", "rare_words"))
         return unwrapped(scored.select("*", "sums.*"), *names)
+
+
+def _broadcast_by_hash(words: DataFrame) -> Broadcast:
+    """The ascending hashes of a bounded table of words, and their ids."""
+    ordered = words.select("hash", F.col("id").cast("int")).toArrow().sort_by("hash")
+    return words.sparkSession.sparkContext.broadcast([each.to_numpy() for each in ordered.columns])
