@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import column, nulls_last, quoted, text_literals
+from riskframe.functions.columns import column, nulls_last, or_zero, quoted, text_literals
 from riskframe.operators.frames import count_rows, small_frame, union_all
 from riskframe.operators.joins import lookup_summary
 from riskframe.operators.running import count_before, running_totals
@@ -195,6 +195,12 @@ class Vocabulary:
         """A category's value, read back from a row in the compact form."""
         return F.get(text_literals(self.levels[category]), self.position(category))
 
+    def indicators(self, category: str) -> Column:
+        """A category's flags as an array of zeros and ones, from a row in the compact form."""
+        position, zeros = self.position(category), len(self.levels[category])
+        is_set = position.isNotNull().cast("double")
+        return F.array_insert(F.array_repeat(F.lit(0.0), zeros), or_zero(position) + 1, is_set)
+
     def count_flags(self, rows: DataFrame) -> dict[str, int]:
         """How many rows in the compact form set each flag, by its name."""
         if not self.levels:
