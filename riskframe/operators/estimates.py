@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_doubles, indicator, or_zero
@@ -21,10 +21,16 @@ NAMED_QUANTILES = {"p25": 0.25, "low_third": 1 / 3, "p50": 0.5, "high_third": 2
 _SCORE_EDGES = 4_095
 
 
-def estimate_quantiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column and named quantile, the exact count of values and the sketched quantile."""
-    values = rows.select(F.posexplode(as_doubles(names)).alias("index", "value"))
-    sketched = sketch_quantiles(values, ["index"], "value", NAMED_QUANTILES.values())
+def estimate_quantiles(
+    rows: DataFrame, names: Sequence[str], weight: Column | int = 1
+) -> DataFrame:
+    """Per column and named quantile, the exact count of values and the sketched quantile.
+
+    A row stands for ``weight`` equal rows, a positive whole number.
+    """
+    indexed = F.posexplode(as_doubles(names)).alias("index", "value")
+    values = rows.select(indexed, F.lit(weight).alias("weight"))
+    sketched = sketch_quantiles(values, ["index"], "value", NAMED_QUANTILES.values(), values.weight)
     places = F.posexplode(F.lit(list(NAMED_QUANTILES))).alias("place", "quantile_name")
     lines = name_indexes(sketched, names, "feature").select("*", places)
     return lines.select(

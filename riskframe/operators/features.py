@@ -72,9 +72,16 @@ class AmountBuckets:
     fill_value: float
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "AmountBuckets":
-        """The exact tertiles of the amounts, with missing ones counted at the median."""
-        amounts, total = OrderStatistics(rows, [AMOUNT]), rows.count()
+    def fit(cls, rows: DataFrame, repeats: Column | int = 1) -> "AmountBuckets":
+        """The exact tertiles of the amounts, with missing ones counted at the median.
+
+        Each row counts ``repeats`` times.
+        """
+        amounts, (total,) = concurrently(
+            rows.sparkSession,
+            lambda: OrderStatistics(rows, [AMOUNT], repeats),
+            rows.agg(F.sum(F.lit(repeats))).first,
+        )
         if not (present := amounts.counts[AMOUNT]):
             raise FitError(f"{AMOUNT} has no value to make amount buckets from.")
         *middle, weight = neighbouring_ranks(present, MEDIAN)

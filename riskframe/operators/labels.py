@@ -17,6 +17,7 @@ from riskframe.sources.schemas import DISPUTE_FIELDS, LABEL
 from riskframe.sources.tables import present_columns, require_columns
 
 PAIR_COUNTS = ("transaction_count", "disputed_count")
+ORDER_MATCHES, DISPUTE_MATCHES = "_order_matches", "_dispute_matches"
 
 
 def is_canceled() -> Column:
@@ -132,20 +133,24 @@ def with_order_values(orders: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def with_match_counts(transactions: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Add each payment's ``ORDER_MATCHES`` and ``DISPUTE_MATCHES``; null where it has none."""
+    per_order = count_rows(orders, ORDER_MATCHES, [F.col("order_id").alias("canonical_order_id")])
+    per_payment = count_rows(disputes, DISPUTE_MATCHES, ["transaction_id"])
+    counted = lookup(transactions, per_payment, ["transaction_id"])
+    return lookup(counted, per_order, ["canonical_order_id"], stand_in=transactions)
+
+
 def _join_sizes(transactions: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
     """Sizes of the joined table, from the matches per payment and without building its rows."""
-    per_order = count_rows(orders, "orders", [F.col("order_id").alias("canonical_order_id")])
-    per_payment = count_rows(disputes, "disputes", ["transaction_id"])
     links = transactions.select("transaction_id", "canonical_order_id")
-    links = lookup(links, per_payment, ["transaction_id"])
-    links = lookup(links, per_order, ["canonical_order_id"], stand_in=transactions)
-    joined_rows = F.coalesce("orders", F.lit(1)) * F.coalesce("disputes", F.lit(1))
-    return links.agg(
+    joined_rows = F.coalesce(ORDER_MATCHES, F.lit(1)) * F.coalesce(DISPUTE_MATCHES, F.lit(1))
+    return with_match_counts(links, orders, disputes).agg(
         F.count("*").alias("transaction_rows"),
-        F.count("disputes").alias("disputed_transactions"),
+        F.count(DISPUTE_MATCHES).alias("disputed_transactions"),
         or_zero(F.sum(joined_rows)).alias("joined_rows"),
-        or_zero(F.sum(F.when(F.isnotnull("disputes"), joined_rows))).alias("disputed_rows"),
-        or_zero(F.sum(F.when(F.isnull("orders"), joined_rows))).alias("rows_without_order"),
+        or_zero(F.sum(F.when(F.isnotnull(DISPUTE_MATCHES), joined_rows))).alias("disputed_rows"),
+        or_zero(F.sum(F.when(F.isnull(ORDER_MATCHES), joined_rows))).alias("rows_without_order"),
     )
 
 

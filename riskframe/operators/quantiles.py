@@ -84,11 +84,12 @@ class _Bin(NamedTuple):
 class OrderStatistics:
     """Exact order statistics of numeric columns, ignoring nulls.
 
-    The rows are read several times, so materialize them if they are costly.
+    A row stands for ``weight`` equal rows, a positive whole number. The rows are read several
+    times, so materialize them if they are costly.
     """
 
-    def __init__(self, rows: DataFrame, names: Sequence[str]):
-        self._rows, self._bins = rows, []
+    def __init__(self, rows: DataFrame, names: Sequence[str], weight: Column | int = 1):
+        self._rows, self._weight, self._bins = rows, F.lit(weight).alias("weight"), []
         self.counts = dict.fromkeys(names, 0)
         value = F.col("value")
         magnitude = F.rint((F.log2(F.abs(value)) - _BELOW_LOWEST_EXPONENT) * _BINS_PER_DOUBLING)
@@ -158,9 +159,10 @@ class OrderStatistics:
 
     def _count_bins(self, names: Sequence[str], is_inside: Column, bin_number: Column) -> DataFrame:
         """The size, minimum and maximum of each ``bin`` of the column at each ``index``."""
-        values = self._rows.select(F.posexplode(as_doubles(names)).alias("index", "value"))
+        indexed = F.posexplode(as_doubles(names)).alias("index", "value")
+        values = self._rows.select(indexed, self._weight)
         bins = values.where(is_inside).groupBy("index", bin_number.alias("bin"))
-        return bins.agg(F.count("*").alias("size"), F.min("value"), F.max("value"))
+        return bins.agg(F.sum("weight").alias("size"), F.min("value"), F.max("value"))
 
 
 def exact_quantiles(

@@ -41,6 +41,13 @@ def thresholds(
         F.count_if(~is_positive()).alias("negatives"),
         *extra,
     )
+    return counted_thresholds(per_score, groups, few_scores)
+
+
+def counted_thresholds(
+    per_score: DataFrame, groups: Sequence[str] = (), few_scores: bool = False
+) -> DataFrame:
+    """``thresholds`` from one row per group and score with its ``positives`` and ``negatives``."""
     totals = {
         "higher_scores": count_before(),
         "true_positives": sum_before("positives"),

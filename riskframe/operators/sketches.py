@@ -6,7 +6,7 @@ once there are very many partitions. Here they are merged in two levels.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import double_literals, floor_divide
@@ -28,21 +28,41 @@ def _by_shard(rows: DataFrame, groups: Sequence[str], name: str) -> GroupedData:
     return rows.select(*groups, name, shard.alias("shard")).groupBy(*groups, "shard")
 
 
-def _weighted_points(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+def _in_units(rows: DataFrame, weight: Column | None) -> DataFrame:
+    """Each row once for every power of two in its weight, with that power as its ``unit``.
+
+    Spark's sketch takes no weights, but rows of the same unit need none.
+    """
+    if weight is None:
+        return rows.withColumn("unit", F.lit(1))
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(weight)) - 1)))
+    return bits.where(F.bit_get(weight, "bit") == 1).withColumn("unit", F.expr("1L << bit"))
+
+
+def _weighted_points(
+    rows: DataFrame, groups: Sequence[str], name: str, weight: Column | None = None
+) -> DataFrame:
     """Evenly spaced quantiles of each shard with its ``size``: a bounded number per group."""
-    grid = double_literals(_GRID)
-    shards = _by_shard(rows.where(F.isnotnull(name)), groups, name).agg(
-        F.count("*").alias("size"), F.percentile_approx(name, grid, _ACCURACY).alias("grid")
+    grid, units = double_literals(_GRID), _in_units(rows.where(F.isnotnull(name)), weight)
+    shards = _by_shard(units, [*groups, "unit"], name).agg(
+        F.sum("unit").alias("size"), F.percentile_approx(name, grid, _ACCURACY).alias("grid")
     )
     return shards.select(*groups, "size", F.posexplode("grid").alias("point", "value"))
 
 
 def sketch_quantiles(
-    rows: DataFrame, groups: Sequence[str], name: str, shares: Iterable[float]
+    rows: DataFrame,
+    groups: Sequence[str],
+    name: str,
+    shares: Iterable[float],
+    weight: Column | None = None,
 ) -> DataFrame:
-    """Per group a column's exact ``value_count``, and a few approximate ``quantiles`` of it."""
+    """Per group a column's exact ``value_count``, and a few approximate ``quantiles`` of it.
+
+    A row stands for ``weight`` equal rows, a positive whole number.
+    """
     return (
-        _weighted_points(rows, groups, name)
+        _weighted_points(rows, groups, name, weight)
         .groupBy(*groups)
         .agg(
             F.sum(F.when(F.col("point") == 0, F.col("size"))).alias("value_count"),

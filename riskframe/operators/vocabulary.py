@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.functions.columns import column, nulls_last, or_zero, quoted, text_literals
-from riskframe.operators.frames import count_rows, small_frame, union_all
+from riskframe.operators.frames import small_frame, union_all
 from riskframe.operators.joins import lookup_summary
 from riskframe.operators.running import count_before, running_totals
 from riskframe.sources.scratch import materialize
@@ -46,23 +46,25 @@ def flag_name(category: Column, value: Column) -> Column:
     return F.concat(category, F.lit("_"), F.coalesce(value, F.lit(MISSING_LEVEL)))
 
 
-def _count_values(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    values = rows.unpivot([], [quoted(name) for name in categories], "category", "category_value")
-    return count_rows(values, "row_count", ["category", "category_value"])
+def count_values(rows: DataFrame, categories: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """The ``row_count`` of each ``category`` and ``category_value``, a row counting ``weight``."""
+    names = [quoted(name) for name in categories]
+    weighted = rows.select(F.lit(weight).alias("_weight"), *names)
+    values = weighted.unpivot("_weight", names, "category", "category_value")
+    return values.groupBy("category", "category_value").agg(F.sum("_weight").alias("row_count"))
 
 
-def vocabulary_table(rows: DataFrame, categories: Sequence[str], preset: Levels) -> DataFrame:
+def vocabulary_table(found: DataFrame, categories: Sequence[str], preset: Levels) -> DataFrame:
     """One row per flag with its position in its category and the number of rows that set it.
 
-    The values of ``categories`` are found in the rows and sorted; those in ``preset`` keep their
-    order.
+    ``found`` holds rows of ``count_values``. The values of ``categories`` are sorted; those in
+    ``preset`` keep their order.
     """
     always = [(name, None, 0, None) for name in (*categories, *preset)]
     always += [(name, value, 0, rank) for name in preset for rank, value in enumerate(preset[name])]
     schema = "category string, category_value string, row_count bigint, rank int"
-    found = _count_values(rows, [*categories, *preset])
     flags = materialize(
-        union_all([found, small_frame(rows.sparkSession, always, schema)])
+        union_all([found, small_frame(found.sparkSession, always, schema)])
         .groupBy("category", "category_value")
         .agg(F.sum("row_count").alias("row_count"), F.max("rank").alias("rank"))
     )
@@ -90,7 +92,7 @@ class Vocabulary:
         """Every value that occurs, exactly as spelled, sorted by code point."""
         levels: dict[str, list[str]] = {name: [] for name in categories}
         if categories:
-            found = _count_values(rows, categories).dropna()
+            found = count_values(rows, categories).dropna()
             for category, value, _ in sorted(found.collect()):
                 levels[category].append(value)
         return cls(levels)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import labels
 from riskframe.operators.frames import table_size, union_all
+from riskframe.operators.multiplicity import weighted_sides
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.schemas import DELIVERED_AT, JOINED, LABEL, PURCHASED_AT, RAW_TABLES
-from riskframe.sources.tables import conform, read_files
+from riskframe.sources.tables import conform, present_columns, read_files
 from riskframe.sources.versions import Version
 from riskframe.sources.workspace import Output, Workspace
 
@@ -19,6 +20,14 @@ def joined_rows(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     return labels.join_and_label(*inputs.raw_tables(), columns)
 
 
+def joined_sides(inputs: Inputs, columns: Sequence[str], *histories: DataFrame) -> list[DataFrame]:
+    """The ``weighted_sides`` with some columns, for jobs that look at one column at a time."""
+    transactions, orders, disputes = inputs.raw_tables()
+    payment = ["transaction_id", "canonical_order_id", *present_columns(transactions, columns)]
+    order = ["order_id", *present_columns(orders, columns)]
+    return weighted_sides(transactions.select(payment), orders.select(order), disputes, *histories)
+
+
 def save_joined(
     tables: Sequence[DataFrame], workspace: Workspace, made_from: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,8 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import estimates
+from riskframe.operators.frames import union_all
+from riskframe.operators.multiplicity import joined_row_count
 from riskframe.operators.review import REVIEW_SHARE
-from riskframe.plans.datasets import joined_rows
+from riskframe.plans.datasets import joined_sides
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.schemas import (
     ENTITY_IDS,
@@ -20,8 +22,8 @@ from riskframe.sources.tables import present_columns
 
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles and tertiles of the six raw numbers, within 0.1% of the ranks."""
-    rows = joined_rows(Inputs.of(spark, source), RAW_NUMBERS)
-    return estimates.estimate_quantiles(rows, RAW_NUMBERS)
+    rows = union_all(joined_sides(Inputs.of(spark, source), RAW_NUMBERS))
+    return estimates.estimate_quantiles(rows, RAW_NUMBERS, joined_row_count())
 
 
 def approx_key_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,11 +15,12 @@ from riskframe.operators.features import (
     feature_columns,
     with_derived_numbers,
 )
-from riskframe.operators.frames import small_frame, table_size
+from riskframe.operators.frames import small_frame, table_size, union_all
+from riskframe.operators.multiplicity import joined_row_count
 from riskframe.operators.scaling import Scaler, exact_medians, fill_missing, fill_values
 from riskframe.operators.splits import SPLIT, SPLIT_IDS, TEST, TRAIN, is_test, is_training
-from riskframe.operators.vocabulary import vocabulary_table
-from riskframe.plans.datasets import joined_rows, joined_stage
+from riskframe.operators.vocabulary import count_values, vocabulary_table
+from riskframe.plans.datasets import joined_rows, joined_sides, joined_stage
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.schemas import (
     CATEGORIES,
@@ -85,10 +86,14 @@ def category_vocabulary(spark: SparkSession, source: Source, output: Output = No
 
     ``Vocabulary.from_table`` turns the saved table into an encoder for later rows.
     """
-    joined = joined_rows(Inputs.of(spark, source), [*CATEGORIES, AMOUNT])
-    rows = materialize(blank_missing_level(joined))
-    bucketed = rows.withColumn(AMOUNT_BUCKET, AmountBuckets.fit(rows).bucket())
-    table = vocabulary_table(bucketed, CATEGORIES, {AMOUNT_BUCKET: BUCKET_NAMES})
+    payments, orders = joined_sides(Inputs.of(spark, source), [*CATEGORIES, AMOUNT])
+    names, repeats = (*CATEGORIES, AMOUNT_BUCKET), joined_row_count()
+    payments = payments.withColumn(AMOUNT_BUCKET, AmountBuckets.fit(payments, repeats).bucket())
+    found = union_all(
+        count_values(blank_missing_level(side), present_columns(side, names), repeats)
+        for side in (payments, orders)
+    )
+    table = vocabulary_table(found, CATEGORIES, {AMOUNT_BUCKET: BUCKET_NAMES})
     return Workspace.of(spark, output).save("vocabulary", table)
 
 

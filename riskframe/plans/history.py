@@ -9,8 +9,10 @@ from riskframe.functions.columns import as_doubles
 from riskframe.operators import history, point_in_time
 from riskframe.operators.frames import name_indexes, table_size, union_all
 from riskframe.operators.labels import join_and_label
+from riskframe.operators.multiplicity import DISPUTED_ROWS, UNDISPUTED_ROWS
 from riskframe.operators.profiles import profile
-from riskframe.operators.ranking import ranking_quality
+from riskframe.operators.ranking import counted_thresholds, curve_areas
+from riskframe.plans.datasets import joined_sides
 from riskframe.session import concurrently
 from riskframe.sources.inputs import Inputs, Source
 from riskframe.sources.schemas import (
@@ -119,10 +121,21 @@ def feature_signal_auc(spark: SparkSession, source: Source) -> DataFrame:
 
     An AUC near 0.5 means no signal, and one near 0 or 1 points to a leak.
     """
-    rows = materialize(payments_with_history(Inputs.of(spark, source)).select(LABEL, *ALL_NUMBERS))
+    inputs = Inputs.of(spark, source)
+    transactions, orders, disputes = inputs.raw_tables(strict=True)
+    histories = concurrently(
+        spark,
+        lambda: history.customer_history(orders, transactions),
+        lambda: history.merchant_history(orders, disputes),
+    )
+    rows = union_all(joined_sides(inputs, RAW_NUMBERS, *histories))
     values = F.posexplode(as_doubles(ALL_NUMBERS)).alias("index", SCORE)
-    cases = rows.select(F.col(LABEL).alias(ACTUAL), values).where(F.isnotnull(SCORE))
-    quality = ranking_quality(cases, ["index"]).select("index", "positives", "negatives", "roc_auc")
+    cases = rows.select(DISPUTED_ROWS, UNDISPUTED_ROWS, values).where(F.isnotnull(SCORE))
+    per_value = cases.groupBy("index", SCORE).agg(
+        F.sum(DISPUTED_ROWS).alias("positives"), F.sum(UNDISPUTED_ROWS).alias("negatives")
+    )
+    areas = curve_areas(counted_thresholds(per_value, ["index"]), ["index"])
+    quality = areas.select("index", "positives", "negatives", "roc_auc")
     return name_indexes(quality, ALL_NUMBERS, "feature").fillna(0, ["positives", "negatives"])
 
 
