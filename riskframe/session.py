@@ -14,6 +14,11 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site per column operation slows wide projections down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job repeats a few hundred generated classes over its passes. Spark would keep only a
+    # hundred, and compile each anew for every stage number and every session's class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
