@@ -21,6 +21,11 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def sql_text(value: str | None) -> str:
+    """A text or null as an SQL constant. Its bytes are spelled out, so nothing needs escaping."""
+    return "NULL" if value is None else f"string(X'{value.encode().hex()}')"
+
+
 def as_doubles(names: Iterable[str]) -> Column:
     """The named numeric or boolean columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.columns import column, nulls_last, or_zero, quoted, text_literals
+from riskframe.functions.columns import column, nulls_last, or_zero, quoted, sql_text, text_literals
 from riskframe.operators.frames import small_frame, union_all
 from riskframe.operators.joins import lookup_summary
 from riskframe.operators.running import count_before, running_totals
@@ -159,9 +159,7 @@ class Vocabulary:
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """Replace ``SLOTS``, where it stands, by a boolean column per flag."""
-        taken = {name.lower() for name in rows.columns}
-        if clashes := [name for name in self.columns if name.lower() in taken]:
-            raise InputError(f"The column(s) {', '.join(clashes)} have the name of a flag.")
+        self._reject_clashes(rows.columns)
         flags = [
             f"{SLOTS}[{place}] <=> {slot} AS {quoted(self.flags[slot].column)}"
             for place, slots in enumerate(self._ranges.values())
@@ -172,7 +170,13 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each category column by its flag columns."""
-        return self.expand(self.index(rows))
+        others = [name for name in rows.columns if name not in self.levels]
+        self._reject_clashes(others)
+        flags = (
+            f"{quoted(flag.category)} <=> {sql_text(flag.value)} AS {quoted(flag.column)}"
+            for flag in self.flags
+        )
+        return rows.selectExpr(*map(quoted, others), *flags)
 
     def slots_of(self, rows: DataFrame) -> Column:
         """``SLOTS`` as read from those flag columns that the rows have."""
@@ -210,6 +214,11 @@ class Vocabulary:
         counts = dict(rows.select(F.explode(SLOTS).alias("slot")).groupBy("slot").count().collect())
         return {name: counts.get(slot, 0) for slot, name in enumerate(self.names)}
 
+    def _reject_clashes(self, others: Sequence[str]) -> None:
+        taken = {name.lower() for name in others}
+        if clashes := [name for name in self.columns if name.lower() in taken]:
+            raise InputError(f"The column(s) {', '.join(clashes)} have the name of a flag.")
+
     @cached_property
     def _ranges(self) -> dict[str, range]:
         ranges, start = {}, 0
