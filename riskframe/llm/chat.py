@@ -21,6 +21,8 @@ from riskframe.functions.columns import floor_divide, nulls_last
 from riskframe.llm.texts import or_empty
 from riskframe.operators.running import count_before, running_totals
 
+TURNS_PER_PART = 1_024
+
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -86,7 +88,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     learned_role: str = "assistant",
-    turns_per_part: int = 1_024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 

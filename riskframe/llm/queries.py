@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from riskframe.llm import bpe
 from riskframe.llm.arc import convert_to_warc
 from riskframe.llm.archive_files import http_header
-from riskframe.llm.chat import ChatTemplate, format_conversations
+from riskframe.llm.chat import TURNS_PER_PART, ChatTemplate, format_conversations
+from riskframe.llm.chat_digests import digest_part_by_part, digest_single_parts
 from riskframe.llm.jaccard import JaccardJoin
 from riskframe.llm.katz import KatzModel
 from riskframe.llm.language import LanguageIdentifier
@@ -17,7 +18,7 @@ from riskframe.llm.texts import or_empty, word_count
 from riskframe.llm.vectors import is_finite
 from riskframe.llm.voronoi_join import VoronoiJoin
 from riskframe.llm.warc import read_warc
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.sources import storage
 from riskframe.sources.scratch import materialize
 
@@ -77,29 +78,16 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def digest_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, then count and digest the turns and learned text read back from that.
 
-    SHA-256 cannot be taken in parts, so here a conversation's parts do meet in one row.
+    Those that go on in several parts are found from their ids, and hashed one part at a time.
     """
-    formatted = F.col("formatted")
-    parts = format_conversations(turns, template).withColumns(
-        {
-            "turns": template.parse(formatted),
-            "learned": template.masked_text(formatted, F.col("loss_spans")),
-        }
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", "turns", "learned"))).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    read_back, learned = F.flatten("parts.turns"), F.array_join("parts.learned", "")
-    lines = F.transform(read_back, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return whole.select(
-        "conv_id",
-        F.size(read_back).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    rows = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
+    lengths = materialize(rows.groupBy("key").count().where(F.col("count") > TURNS_PER_PART))
+    if lengths.isEmpty():
+        return digest_single_parts(format_conversations(rows, template), template)
+    marked = lookup_summary(rows, lengths, ["key"])
+    short = format_conversations(marked.where(F.isnull("count")), template)
+    long = format_conversations(marked.where(F.isnotnull("count")), template)
+    return digest_single_parts(short, template).unionByName(digest_part_by_part(long, template))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.llm.chat import ChatTemplate, format_conversations
+from riskframe.llm.chat_digests import digest_part_by_part
 from riskframe.llm.queries import digest_conversations
 from tests.llm.corpora import ODD_TEXTS, executed_plan, table
 from tests.support import assert_same_rows
@@ -78,6 +79,20 @@ def test_a_huge_conversation_goes_on_in_bounded_parts(spark, as_if_large):
     assert_same_rows(digest_conversations(turns).drop("formatted_chars"), plain_digests(rows))
 
 
+def test_digests_do_not_depend_on_the_parts(spark):
+    parts = format_conversations(table(spark, hostile_turns(), TURNS), turns_per_part=3)
+    digests = digest_part_by_part(parts, ChatTemplate())
+    assert_same_rows(digests.drop("formatted_chars"), plain_digests(hostile_turns()))
+    lengths = parts.groupBy("conv_id").agg(F.sum(F.length("formatted")))
+    assert_same_rows(digests.select("conv_id", "formatted_chars"), lengths)
+
+
+def test_long_and_short_conversations_are_digested_side_by_side(spark):
+    rows = [*hostile_turns(), *((None, turn, "assistant", f"é{turn}") for turn in range(1_100))]
+    digests = digest_conversations(table(spark, rows, TURNS).withColumn("count", F.lit(0)))
+    assert_same_rows(digests.drop("formatted_chars"), plain_digests(rows))
+
+
 def test_no_turns_give_no_rows(spark):
     assert digest_conversations(table(spark, [], TURNS)).collect() == []
 
