@@ -6,18 +6,21 @@ every context's probabilities sum to exactly 1. At the bottom it goes to the one
 A context from which nothing is freed counts once more instead, so no text is impossible.
 
 Nothing is pruned. Fitting shuffles each task's distinct n-grams to their buckets. Scoring sends
-each text's distinct n-grams the same way, evaluates them there and adds up the parts.
+each text's distinct n-grams the same way, evaluates them there and adds up the parts. The texts
+are never shuffled: only the n-grams with a word that tasks lack are joined with the vocabulary.
 """
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskframe.errors import InputError
 from riskframe.functions.columns import column
@@ -28,18 +31,36 @@ from riskframe.llm.ngrams import (
     Layout,
     good_turing_discounts,
     gram_table,
+    ngram_places,
     run_starts,
     table_grams,
 )
-from riskframe.llm.packets import PACKETS, Route, deliver, pack, unpack, unpack_in_turn
+from riskframe.llm.packets import (
+    PACKETS,
+    Outbox,
+    Route,
+    deliver,
+    gathered,
+    pack,
+    unpack,
+    unpack_in_turn,
+)
 from riskframe.llm.rows import unwrapped, wrapped
-from riskframe.llm.texts import batch_portions, offsets_of
-from riskframe.llm.word_counts import BROADCAST_WORDS, START, WordCounts, key_numbers, text_key
-from riskframe.operators.frames import small_frame
+from riskframe.llm.texts import batch_portions, limit_batches, offsets_of
+from riskframe.llm.word_counts import (
+    BASE_COLUMNS,
+    BROADCAST_WORDS,
+    START,
+    UNKNOWN,
+    WordCounts,
+    split_tokens,
+    text_key,
+)
+from riskframe.operators.frames import small_frame, union_all
 from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.session import parallelism
 from riskframe.sources import storage
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import materialize_and_free, new_folder, scratch_scope
 
 # Bounds the list of the buckets' loads, which scoring collects. Beyond it, buckets grow instead.
 MAX_BUCKETS = 2**22
@@ -50,6 +71,13 @@ _CONTEXT_SUMS = (
 )
 _CONTEXTS = "bucket long, length int, context array<long>, total double, backoff double"
 _COUNTED = range(LARGEST_DISCOUNTED + 2)
+# Many buckets are evaluated in waves, so that only one wave's shuffles are on disk at a time.
+_MAX_WAVES, _TASKS_PER_WAVE = 4, 32
+# Neighbouring texts are summed by the same task, since a run of their numbers packs well.
+_TEXTS_PER_RUN = 256
+
+# Turns n-grams, their buckets and their texts' numbers into rows that are sorted by ``address``.
+_Arrange = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -85,7 +113,7 @@ class KatzModel:
         words = WordCounts.fit(rows, text, broadcast_words)
         buckets = min(max(math.ceil(words.ids.total / tokens_per_bucket), 1), MAX_BUCKETS)
         layout = Layout(words.ids, order, buckets)
-        ngrams = materialize(_count_ngrams(_keyed_texts(rows, text, words), layout))
+        ngrams = _count_ngrams(rows.select(column(text).alias("text")), words, layout)
         estimator = _estimator(layout, ngrams)
         return cls(words, ngrams, _weigh_contexts(ngrams, estimator), estimator, rows.count())
 
@@ -109,17 +137,34 @@ class KatzModel:
         layout = Layout(words.ids, settings["order"], settings["buckets"])
         return cls(words, ngrams, contexts, _estimator(layout, ngrams), settings["texts"])
 
-    def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def score(self, rows: DataFrame, text: str = "text", with_base: bool = False) -> DataFrame:
         """Add or replace ``score``: the log10 probability of each whole text and its end.
 
         It is always finite. A null text scores like an empty one. Rows stay as they are.
+        ``with_base`` adds the columns of ``WordCounts.score`` too. Unlike calling one after the
+        other, that does not carry the texts through a join.
         """
+        keyed = wrapped(rows, key=text_key(column(text)), text=column(text))
         first_addresses = self._first_addresses(rows.count() / max(self.training_texts, 1))
-        requests = self._requests(_keyed_texts(rows, text, self.words), first_addresses)
-        answers = self._evaluate(requests, first_addresses)
-        scores = _by_address(answers).applyInArrow(_text_scores, "key binary, score double")
-        keyed = wrapped(rows, key=text_key(column(text)))
-        return unwrapped(lookup_summary(keyed, materialize(scores), ["key"]), "score")
+        requests, keys = self._requests(keyed.select("key", "text"), first_addresses)
+        scores = self._scores_by_key(requests, keys, first_addresses)
+        keyed, others = (self.words.score(keyed), BASE_COLUMNS) if with_base else (keyed, ())
+        return unwrapped(lookup_summary(keyed, scores, ["key"], stand_in=keys), "score", *others)
+
+    def _scores_by_key(
+        self, requests: DataFrame, keys: DataFrame, first_addresses: np.ndarray
+    ) -> DataFrame:
+        """The ``score`` of each distinct ``key``."""
+        held, count = self._tables_by_address(first_addresses), int(first_addresses[-1])
+        waves, parts = min(math.ceil(count / _TASKS_PER_WAVE), _MAX_WAVES), []
+        for wave in range(waves):
+            is_due = F.col("address") % waves == wave
+            answers = self._evaluate(requests.where(is_due), held.where(is_due), count // waves)
+            sums = _by_address(answers).applyInArrow(_text_scores, "number long, score double")
+            parts.append(materialize_and_free(sums))
+        by_text = union_all([keys, *parts]).groupBy("number")
+        scores = by_text.agg(F.max("key").alias("key"), F.sum("score").alias("score"))
+        return materialize_and_free(scores.groupBy("key").agg(F.min("score").alias("score")))
 
     def _first_addresses(self, growth: float) -> np.ndarray:
         """Where each bucket's tasks begin, if it gets one per average load it can expect."""
@@ -130,27 +175,38 @@ class KatzModel:
         average = max(layout.ids.total / layout.buckets, 1)
         return offsets_of(np.maximum(np.round(loads / average), 1).astype(np.int64))
 
-    def _requests(self, texts: DataFrame, first_addresses: np.ndarray) -> DataFrame:
-        """Packets of each text's distinct n-grams, with their counts and the text's key."""
+    def _requests(self, texts: DataFrame, first_addresses: np.ndarray) -> tuple[DataFrame, ...]:
+        """Packets of each text's distinct n-grams with their counts, and the texts' keys.
+
+        A text meets hundreds of buckets, so it goes by a running number, which packs far better
+        than its key.
+        """
         layout, route = self.estimator.layout, Route.among(first_addresses[-1])
         tasks = np.diff(first_addresses)
 
-        def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            grams, buckets, texts = layout.ngrams(batch)
-            addresses = first_addresses[buckets] + key_numbers(batch["key"])[texts] % tasks[buckets]
-            first, counts = _distinct_rows(addresses, layout.keys(grams), texts)
-            keys = batch["key"].take(texts[first])
-            return route.send(
-                gram_table(grams[:, first], count=counts, key=keys, address=addresses[first])
+        def ask(grams: np.ndarray, buckets: np.ndarray, numbers: np.ndarray) -> pa.Table:
+            addresses = first_addresses[buckets] + numbers % tasks[buckets]
+            first, counts = _distinct_rows(addresses, layout.keys(grams), numbers)
+            return gram_table(
+                grams[:, first], count=counts, number=numbers[first], address=addresses[first]
             )
 
-        sent = texts.mapInArrow(lambda rows: map(ask, batch_portions(rows)), PACKETS)
-        return deliver(sent, route)
+        return _send_ngrams(texts, self.words, layout, route, ask)
 
-    def _evaluate(self, requests: DataFrame, first_addresses: np.ndarray) -> DataFrame:
-        """Packets of what each task adds to each key's score, addressed by the key."""
-        estimator, spark = self.estimator, requests.sparkSession
-        count, route = int(first_addresses[-1]), Route.among(first_addresses[-1])
+    def _tables_by_address(self, first_addresses: np.ndarray) -> DataFrame:
+        """The rows of both tables, once for each task of their bucket."""
+        ranges = zip(range(len(first_addresses)), first_addresses, first_addresses[1:] - 1)
+        ranges = small_frame(self.ngrams.sparkSession, ranges, "bucket long, first long, last long")
+        tables = self.contexts.unionByName(
+            self.ngrams.select("bucket", "packet"), allowMissingColumns=True
+        )
+        return lookup_summary(tables, ranges, ["bucket"]).select(
+            F.explode(F.sequence("first", "last")).alias("address"), *tables.drop("bucket").columns
+        )
+
+    def _evaluate(self, requests: DataFrame, held: DataFrame, count: int) -> DataFrame:
+        """Packets of what each task adds to each text's score, dealt to ``count`` addresses."""
+        estimator, route = self.estimator, Route.among(count)
 
         def evaluate(asked: pa.Table, held: pa.Table) -> pa.Table:
             if not len(asked):
@@ -158,24 +214,75 @@ class KatzModel:
             ngrams = map(unpack, held["packet"].drop_null())
             bucket = Bucket(estimator, ngrams, held.filter(held["packet"].is_null()))
             sums = pa.concat_tables(_text_sums(bucket, t) for t in unpack_in_turn(asked["packet"]))
-            addressed = sums.append_column("address", pa.array(key_numbers(sums["key"]) % count))
-            return pa.table(route.send(addressed.sort_by("address")))
+            runs = hash_array(sums["number"].to_numpy() // _TEXTS_PER_RUN)
+            addressed = sums.append_column("address", pa.array(runs % count, pa.int64()))
+            return pa.table(route.send([addressed.sort_by("address")]))
 
-        ranges = zip(range(len(first_addresses)), first_addresses, first_addresses[1:] - 1)
-        ranges = small_frame(spark, ranges, "bucket long, first long, last long")
-        tables = self.contexts.unionByName(
-            self.ngrams.select("bucket", "packet"), allowMissingColumns=True
-        )
-        held = lookup_summary(tables, ranges, ["bucket"]).select(
-            F.explode(F.sequence("first", "last")).alias("address"), *tables.drop("bucket").columns
-        )
         tasks = _by_address(requests).cogroup(_by_address(held))
         return deliver(tasks.applyInArrow(evaluate, PACKETS), route)
 
 
-def _keyed_texts(rows: DataFrame, text: str, words: WordCounts) -> DataFrame:
-    texts = rows.select(text_key(column(text)).alias("key"), column(text).alias("text"))
-    return words.with_rare_words(texts)
+def _send_ngrams(
+    texts: DataFrame, words: WordCounts, layout: Layout, route: Route, arrange: _Arrange
+) -> tuple[DataFrame, DataFrame]:
+    """The packets of all n-grams, and the ``number`` of each text that has a ``key``.
+
+    One pass over the texts stores three kinds of rows: packets, numbered keys, and the n-grams
+    with a word that tasks lack. Those get their ids by joins and then become packets too.
+    """
+    tokens = [f"token_{place}" for place in range(layout.order)]
+    hashes = [f"hash_{place}" for place in range(layout.order)]
+    longs = dict.fromkeys(["address", "number", *tokens, *hashes], pa.int64())
+    schema = pa.schema({**longs, "packet": pa.binary(), "key": pa.binary()})
+    lacks_words, has_keys = words.rare is not None, "key" in texts.columns
+
+    def split(batch: pa.RecordBatch, outbox: Outbox) -> Iterator[pa.RecordBatch]:
+        found = split_tokens(batch["text"])
+        places = ngram_places(found, layout.order)
+        grams, buckets = layout.ngrams(np.append(layout.ids.resolve(found.hashes), START), places)
+        numbers = np.repeat(batch["number"].to_numpy(), np.diff(found.offsets))
+        if has_keys:
+            yield batch.select(["number", "key"])
+        if lacks_words:
+            waits = (grams == UNKNOWN).any(axis=0)
+            ids, lacking = grams[:, waits], found.hashes.take(places[:, waits], mode="clip")
+            lacking = [pa.array(each, mask=mask) for each, mask in zip(lacking, ids != UNKNOWN)]
+            yield pa.record_batch([numbers[waits], *ids, *lacking], ["number", *tokens, *hashes])
+            grams, buckets, numbers = (a.compress(~waits, -1) for a in (grams, buckets, numbers))
+        if len(numbers):
+            yield from outbox.add(arrange(grams, buckets, numbers))
+
+    def padded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(batch), field.type) for field in schema}
+        return pa.record_batch(nulls | dict(zip(batch.column_names, batch.columns)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outbox = Outbox(route)
+        for batch in batch_portions(batches):
+            yield from map(padded, split(batch, outbox))
+        yield from map(padded, outbox.flush())
+
+    def send_late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outbox = Outbox(route)
+        for rows in gathered(map(pa.table, batches)):
+            ids, places = np.unique(table_grams(rows), return_inverse=True)
+            grams, buckets = layout.ngrams(ids, places.reshape(layout.order, -1))
+            yield from outbox.add(arrange(grams, buckets, rows["number"].to_numpy()))
+        yield from outbox.flush()
+
+    limit_batches(texts.sparkSession)
+    numbered = texts.withColumn("number", F.monotonically_increasing_id())
+    stored = materialize_and_free(numbered.mapInArrow(send, from_arrow_schema(schema)))
+    sent = stored.select("address", "packet").dropna()
+    if lacks_words:
+        late = waiting = stored.select("number", *tokens, *hashes).dropna(subset=tokens)
+        for token, key in zip(tokens, hashes):
+            late = lookup(late, words.rare.select("id", "hash").toDF("id", key), [key], waiting)
+            late = late.withColumn(token, F.coalesce("id", token)).drop("id", key)
+        sent = sent.unionByName(materialize_and_free(late.mapInArrow(send_late, PACKETS)))
+    if route.span > 1:
+        sent = materialize_and_free(deliver(sent, route))
+    return sent, stored.select("number", "key").dropna()
 
 
 def _by_address(rows: DataFrame) -> GroupedData:
@@ -192,13 +299,10 @@ def _distinct_rows(
     return order[starts], np.diff(starts, append=len(order))
 
 
-def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
-    route = Route.among(layout.buckets)
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, buckets, _ = layout.ngrams(batch)
+def _count_ngrams(texts: DataFrame, words: WordCounts, layout: Layout) -> DataFrame:
+    def count(grams: np.ndarray, buckets: np.ndarray, _: np.ndarray) -> pa.Table:
         first, counts = _distinct_rows(buckets, layout.keys(grams))
-        return route.send(gram_table(grams[:, first], count=counts, address=buckets[first]))
+        return gram_table(grams[:, first], count=counts, address=buckets[first])
 
     def add_up(received: pa.Table) -> pa.Table:
         grams, counts = np.empty((layout.order, 0), np.int64), np.empty(0, np.int64)
@@ -220,8 +324,10 @@ def _count_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
             )
         return pa.Table.from_pylist(rows)
 
-    sent = texts.drop("key").mapInArrow(lambda rows: map(count, batch_portions(rows)), PACKETS)
-    return _by_address(deliver(sent, route)).applyInArrow(add_up, _NGRAMS)
+    lasting = new_folder(texts.sparkSession)
+    with scratch_scope(texts.sparkSession):
+        sent, _ = _send_ngrams(texts, words, layout, Route.among(layout.buckets), count)
+        return materialize_and_free(_by_address(sent).applyInArrow(add_up, _NGRAMS), lasting)
 
 
 def _estimator(layout: Layout, ngrams: DataFrame) -> Estimator:
@@ -251,7 +357,7 @@ def _weigh_contexts(ngrams: DataFrame, estimator: Estimator) -> DataFrame:
     )
     shorter_total = F.lit(estimator.unigram_masses()[1])
     if layout.order > 2:
-        contexts = materialize(contexts)
+        contexts = materialize_and_free(contexts)
         totals = contexts.select("context", "total").toDF("shorter", "its_total")
         shortened = contexts.withColumn("shorter", F.slice("context", 2, layout.order))
         contexts = lookup(shortened, totals, ["shorter"])
@@ -259,7 +365,7 @@ def _weigh_contexts(ngrams: DataFrame, estimator: Estimator) -> DataFrame:
 
     backoff = (F.col("freed") / F.col("total")) / (1 - F.col("covered") / shorter_total)
     copies = contexts.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
-    return materialize(
+    return materialize_and_free(
         copies.select(
             ((F.col("first_bucket") + F.col("step")) % layout.buckets).alias("bucket"),
             (F.size("context") + 1).alias("length"),
@@ -271,17 +377,12 @@ def _weigh_contexts(ngrams: DataFrame, estimator: Estimator) -> DataFrame:
 
 
 def _text_sums(bucket: Bucket, asked: pa.Table) -> pa.Table:
-    grams, counts = table_grams(asked), asked["count"].to_numpy()
-    keys = asked["key"].combine_chunks().dictionary_encode()
-    owners = keys.indices.to_numpy()
-    scores = np.bincount(owners, counts * bucket.log_probabilities(grams))
-    begun = np.bincount(owners, counts * (grams[-2] == START)).astype(np.int64)
-    return pa.table({"key": keys.dictionary, "score": scores, "texts": begun})
+    scores = asked["count"].to_numpy() * bucket.log_probabilities(table_grams(asked))
+    numbers = asked["number"].combine_chunks().dictionary_encode()
+    sums = np.bincount(numbers.indices.to_numpy(), scores)
+    return pa.table({"number": numbers.dictionary, "score": sums})
 
 
 def _text_scores(answers: pa.Table) -> pa.Table:
-    parts = pa.concat_tables(map(unpack, answers["packet"])).group_by("key", use_threads=False)
-    sums = parts.aggregate([("score", "sum"), ("texts", "sum")])
-    # Equal texts share a key, and each of them has exactly one first token.
-    scores = sums["score_sum"].to_numpy() / sums["texts_sum"].to_numpy()
-    return pa.table({"key": sums["key"], "score": scores})
+    parts = pa.concat_tables(map(unpack, answers["packet"])).group_by("number", use_threads=False)
+    return parts.aggregate([("score", "sum")]).rename_columns({"score_sum": "score"})

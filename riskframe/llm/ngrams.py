@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskframe.llm.word_counts import FIRST_TOKEN, START, UNKNOWN, TokenIds, split_tokens
+from riskframe.llm.texts import Words
+from riskframe.llm.word_counts import FIRST_TOKEN, UNKNOWN, TokenIds
 
 # Counts above this one are taken as they are, as Katz recommends.
 LARGEST_DISCOUNTED = 5
@@ -52,18 +53,11 @@ class Layout:
     order: int
     buckets: int
 
-    def ngrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The n-gram that ends in each token of the texts, its bucket, and its text's number."""
-        hashes, codes, offsets = split_tokens(batch["text"])
-        ids = np.append(self.ids.resolve(hashes, batch["rare_words"]), START)
-        texts = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        places = [codes]
-        for _ in range(self.order - 1):
-            places.insert(0, np.roll(places[0], 1))
-            places[0][offsets[:-1]] = len(ids) - 1
-        grams = ids[np.stack(places)]
+    def ngrams(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams whose tokens are at these places among the ids, and their buckets."""
+        grams = ids[places]
         first, spread = (each[places[-2]] for each in self.homes(ids))
-        return grams, (first + grams[-1] % spread) % self.buckets, texts
+        return grams, (first + grams[-1] % spread) % self.buckets
 
     def homes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first bucket of the n-grams after each word, and over how many they are spread."""
@@ -86,6 +80,15 @@ class Layout:
         return [grams[:, order[starts]], *(np.add.reduceat(each[order], starts) for each in values)]
 
 
+def ngram_places(tokens: Words, order: int) -> np.ndarray:
+    """The codes of the n-gram that ends in each token. The one past the last is for ``START``."""
+    places = [tokens.codes]
+    for _ in range(order - 1):
+        places.insert(0, np.roll(places[0], 1))
+        places[0][tokens.offsets[:-1]] = len(tokens.hashes)
+    return np.stack(places)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first position, and all at which any column differs from the position before."""
     changes = np.logical_or.reduce([each[1:] != each[:-1] for each in columns])

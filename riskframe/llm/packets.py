@@ -5,6 +5,8 @@ of a shuffle. Packets must hold many rows for that, so a task fills only ``FAN_O
 Where there are more addresses, a packet covers a range of them and is split after a first shuffle.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from riskframe.session import parallelism
 
 PACKETS = "address long, packet binary"
-FAN_OUT = 512
+FAN_OUT = 4_096
 
 _ROWS_AT_ONCE = 250_000
+_ROWS_PER_PACKET = 2_000
+_MOST_WAITING_ROWS = 2_000_000
 
 
 def pack(rows: pa.Table) -> bytes:
@@ -43,48 +47,78 @@ def unpack(packet: pa.BinaryScalar) -> pa.Table:
 
 def unpack_in_turn(packets: Iterable[pa.BinaryScalar]) -> Iterator[pa.Table]:
     """The rows of all packets, a bounded number of them at a time."""
+    return gathered(map(unpack, packets))
+
+
+def gathered(small: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """The rows of many small tables, a bounded number of them at a time."""
     tables, rows = [], 0
-    for packet in packets:
-        tables.append(unpack(packet))
-        rows += len(tables[-1])
+    for table in small:
+        tables.append(table)
+        rows += len(table)
         if rows >= _ROWS_AT_ONCE:
             yield pa.concat_tables(tables)
             tables, rows = [], 0
-    if tables:
+    if rows:
         yield pa.concat_tables(tables)
 
 
 @dataclass(frozen=True)
 class Route:
-    """How rows reach their addresses: at first in packets that cover ``span`` of them."""
+    """How rows reach their addresses: at first in ``width`` packets that cover ``span`` of them."""
 
     span: int
+    width: int
 
     @classmethod
     def among(cls, addresses: int) -> "Route":
         span = 1
         while span * FAN_OUT < addresses:
             span *= FAN_OUT
-        return cls(span)
+        return cls(span, math.ceil(addresses / span))
+
+    def send(self, tables: Iterable[pa.Table]) -> pa.RecordBatch:
+        """Inside a task: turn tables that are each sorted by their ``address`` into ``PACKETS``."""
+        parts = defaultdict(list)
+        for rows in tables:
+            ranges = rows["address"].to_numpy() // self.span
+            starts = np.flatnonzero(np.diff(ranges, prepend=-1)).tolist()
+            rows = rows if self.span > 1 else rows.drop_columns("address")
+            for start, end in zip(starts, [*starts[1:], len(rows)]):
+                parts[int(ranges[start])].append(rows.slice(start, end - start))
+        packets = [pack(pa.concat_tables(each)) for each in parts.values()]
+        return pa.record_batch({"address": list(parts), "packet": packets})
+
+
+class Outbox:
+    """Holds a task's rows until they fill their packets, whose footers would else outweigh them."""
+
+    def __init__(self, route: Route):
+        self._route, self._tables = route, []
+        self._capacity = min(route.width * _ROWS_PER_PACKET, _MOST_WAITING_ROWS)
+
+    def add(self, rows: pa.Table) -> list[pa.RecordBatch]:
+        """Take rows that are sorted by their ``address``, and return the packets that are due."""
+        self._tables.append(rows)
+        return self.flush() if sum(map(len, self._tables)) >= self._capacity else []
 
-    def send(self, rows: pa.Table) -> pa.RecordBatch:
-        """Inside a task: turn rows that are sorted by their ``address`` into ``PACKETS``."""
-        ranges = rows["address"].to_numpy() // self.span
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        rows = rows if self.span > 1 else rows.drop_columns("address")
-        packets = [pack(rows[start:end]) for start, end in zip(starts, [*starts[1:], len(rows)])]
-        return pa.record_batch({"address": ranges[starts], "packet": packets})
+    def flush(self) -> list[pa.RecordBatch]:
+        """The packets of all rows that still wait."""
+        tables, self._tables = self._tables, []
+        return [self._route.send(tables)] if tables else []
 
 
 def deliver(packets: DataFrame, route: Route) -> DataFrame:
     """Split what was sent by a route until each packet is for one address."""
     if route.span == 1:
         return packets
-    onward = Route(route.span // FAN_OUT)
+    onward = Route(route.span // FAN_OUT, FAN_OUT)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outbox = Outbox(onward)
         for rows in unpack_in_turn(packet for batch in batches for packet in batch["packet"]):
-            yield onward.send(rows.sort_by("address"))
+            yield from outbox.add(rows.sort_by("address"))
+        yield from outbox.flush()
 
     # The salt goes by the sending task, so a rerun of it sends each row the same way.
     tasks = parallelism(packets.sparkSession)

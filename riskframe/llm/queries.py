@@ -120,7 +120,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = KatzModel.fit(documents.where(~F.col("held_out")))
     train_tokens = F.lit(model.words.ids.total).cast("long").alias("train_tokens")
-    return model.words.score(model.score(documents)).select(
+    return model.score(documents, with_base=True).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -7,7 +7,6 @@ thus know every unigram count without holding the words.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +14,28 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import column
+from riskframe.functions.columns import column, or_zero
 from riskframe.llm.rows import unwrapped, wrapped
 from riskframe.llm.texts import (
     Words,
     batch_portions,
+    in_portions,
     limit_batches,
     offsets_of,
     or_empty,
-    portions,
     split_words,
     word_hash,
 )
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.operators.running import count_before, running_totals
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import materialize_and_free
 
 START, UNKNOWN, FIRST_TOKEN = 0, 1, 2
 BROADCAST_WORDS = 2**22
+BASE_COLUMNS = ("n_tokens", "n_known", "base_score")
 
 _END = word_hash(b"")
 _KEY_BYTES = 12
-_RARE_WORDS = "array<struct<hash: long, id: long>>"
 
 
 def text_key(text: Column) -> Column:
@@ -44,11 +43,6 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.left(F.md5(or_empty(text)), F.lit(2 * _KEY_BYTES)))
 
 
-def key_numbers(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An evenly spread, non-negative number for each ``text_key``."""
-    return np.frombuffer(b"".join(keys.to_pylist()), "<u4")[:: _KEY_BYTES // 4].astype(np.int64)
-
-
 @dataclass(frozen=True)
 class TokenIds:
     """What tasks know of a vocabulary: its commonest words, and every id's count."""
@@ -71,17 +65,14 @@ class TokenIds:
         steps = np.searchsorted(self.first_ids, ids, side="right")
         return np.concatenate([[0], self.step_counts])[steps]
 
-    def resolve(self, hashes: np.ndarray, rare_words: pa.Array | None = None) -> np.ndarray:
-        """The ids of words, as far as they are common or listed among the ``rare_words``."""
-        tables = [self.common.value]
-        if rare_words is not None:
-            tables.append([each.to_numpy() for each in rare_words.flatten().sort().flatten()])
+    def resolve(self, hashes: np.ndarray) -> np.ndarray:
+        """The ids of the common words, and ``UNKNOWN`` for all others."""
+        known, known_ids = self.common.value
         ids, ascending = np.full(len(hashes), UNKNOWN), np.argsort(hashes)
-        for known, known_ids in tables:
-            if len(known):
-                index = np.minimum(np.searchsorted(known, hashes[ascending]), len(known) - 1)
-                is_known = known[index] == hashes[ascending]
-                ids[ascending[is_known]] = known_ids[index[is_known]]
+        if len(known):
+            index = np.minimum(np.searchsorted(known, hashes[ascending]), len(known) - 1)
+            is_known = known[index] == hashes[ascending]
+            ids[ascending[is_known]] = known_ids[index[is_known]]
         return ids
 
 
@@ -114,10 +105,10 @@ class WordCounts:
 
         limit_batches(rows.sparkSession)
         partial = rows.select(column(text).alias("text")).mapInArrow(count, "hash long, count long")
-        counts = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
+        counts = materialize_and_free(partial.groupBy("hash").agg(F.sum("count").alias("count")))
         commonest_first = [-F.col("count"), F.col("hash")]
         ranked = running_totals(counts, [], commonest_first, {"id": count_before()})
-        table = materialize(ranked.withColumn("id", F.col("id") + FIRST_TOKEN))
+        table = materialize_and_free(ranked.withColumn("id", F.col("id") + FIRST_TOKEN))
         return cls.from_table(table, broadcast_words)
 
     @classmethod
@@ -130,45 +121,56 @@ class WordCounts:
         ids = TokenIds(common, *(each.to_numpy() for each in steps.columns))
         return cls(table, ids, broadcast_words)
 
-    def with_rare_words(self, rows: DataFrame) -> DataFrame:
-        """To rows of ``key`` and ``text``, add the ids of the known words that tasks lack."""
-        limit_batches(rows.sparkSession)
-        ids = self.ids
-        if ids.distinct <= self.broadcast_words:
-            return rows.withColumn("rare_words", F.lit(None).cast(_RARE_WORDS))
-
-        def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batch_portions(batches):
-                hashes, codes, offsets = split_tokens(batch["text"])
-                lacking = np.flatnonzero((ids.resolve(hashes) == UNKNOWN)[codes])
-                keys = batch["key"].take(np.searchsorted(offsets, lacking, side="right") - 1)
-                yield pa.record_batch({"key": keys, "hash": hashes[codes[lacking]]})
-
-        wanted = rows.select("key", "text").mapInArrow(uncommon, "key binary, hash long")
-        rare = self.table.where(F.col("id") >= FIRST_TOKEN + self.broadcast_words).drop("count")
-        found = lookup(materialize(wanted.distinct()), rare, ["hash"]).where(F.isnotnull("id"))
-        lists = found.groupBy("key").agg(F.collect_list(F.struct("hash", "id")).alias("rare_words"))
-        return lookup(rows, lists, ["key"])
+    @property
+    def rare(self) -> DataFrame | None:
+        """The rows of the table that tasks lack; None if they hold all."""
+        if self.ids.distinct <= self.broadcast_words:
+            return None
+        return self.table.where(F.col("id") >= FIRST_TOKEN + self.broadcast_words)
 
     def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add or replace ``n_tokens``, ``n_known`` and the log10 add-one ``base_score``."""
+        limit_batches(rows.sparkSession)
+        texts = wrapped(rows, key=text_key(column(text)), text=column(text))
+        scored = texts.withColumn("sums", self._common_sums(F.col("text"))).select("*", "sums.*")
+        if self.rare is not None:
+            sums = self._add_rare_words(scored.select("key", *BASE_COLUMNS, "lacking"))
+            scored = lookup_summary(texts, sums, ["key"])
+        return unwrapped(scored, *BASE_COLUMNS)
+
+    def _common_sums(self, text: Column) -> Column:
+        """``BASE_COLUMNS`` if only the common words were known, and the hashes of the others."""
         ids, denominator = self.ids, self.ids.total + self.ids.distinct + 1
 
-        @F.arrow_udf("struct<n_tokens: long, n_known: long, base_score: double>")
-        def add_one(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for texts, rare_words in batches:
-                for portion in portions(texts):
-                    hashes, codes, offsets = split_tokens(texts[portion])
-                    counts = ids.counts(ids.resolve(hashes, rare_words[portion]))
-                    known = np.diff(offsets_of((counts > 0)[codes])[offsets])
-                    scores = np.log10((counts + 1) / denominator)
-                    sums = np.add.reduceat(scores[codes], offsets[:-1])
-                    yield pa.StructArray.from_arrays([np.diff(offsets), known, sums], names)
-
-        names = ["n_tokens", "n_known", "base_score"]
-        texts = self.with_rare_words(wrapped(rows, key=text_key(column(text)), text=column(text)))
-        scored = texts.withColumn("sums", add_one.asNondeterministic()("text", "rare_words"))
-        return unwrapped(scored.select("*", "sums.*"), *names)
+        @F.arrow_udf("n_tokens long, n_known long, base_score double, lacking array<long>")
+        def add_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in in_portions(batches):
+                hashes, codes, offsets = split_tokens(texts)
+                counts = ids.counts(ids.resolve(hashes))
+                places = np.flatnonzero((counts == 0)[codes])
+                bounds = np.searchsorted(places, offsets)
+                lacking = pa.ListArray.from_arrays(bounds, hashes[codes[places]])
+                sums = np.add.reduceat(np.log10((counts + 1) / denominator)[codes], offsets[:-1])
+                values = [np.diff(offsets), np.diff(offsets - bounds), sums, lacking]
+                yield pa.StructArray.from_arrays(values, [*BASE_COLUMNS, "lacking"])
+
+        return add_one.asNondeterministic()(text)
+
+    def _add_rare_words(self, sums: DataFrame) -> DataFrame:
+        """One row per ``key``, whose sums also count the lacking words that the table has."""
+        sums = materialize_and_free(sums.dropDuplicates(["key"]))
+        found = lookup(sums.select("key", F.explode("lacking").alias("hash")), self.rare, ["hash"])
+        gains = found.groupBy("key").agg(
+            F.count("id").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("gain")
+        )
+        return materialize_and_free(
+            sums.join(gains, "key", "left").select(
+                "key",
+                "n_tokens",
+                (F.col("n_known") + or_zero("found")).alias("n_known"),
+                (F.col("base_score") + or_zero("gain")).alias("base_score"),
+            )
+        )
 
 
 def _broadcast_by_hash(words: DataFrame) -> Broadcast:

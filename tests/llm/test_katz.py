@@ -2,9 +2,12 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +127,43 @@ def test_the_job_scores_every_document_from_the_training_fold(spark, tiny):
         is_held_out = doc_id in held_out
         expected.append((doc_id, is_held_out, len(own), known, total, base, plain.score(text)))
     assert_same_rows(queries.score_documents(spark, tiny), expected)
+
+
+def test_rare_words_leave_neither_texts_nor_packets_in_shuffle_files(spark, as_if_large, tmp_path):
+    chance = random.Random(4)
+    words = [chance.randbytes(20).hex() for _ in range(2_000)]
+    texts = [" ".join(chance.choices(words, k=400)) for _ in range(100)]
+    texts += [texts[0], f"unheard {words[0]} {words[0]}", None]
+    numbered(spark, texts).write.parquet(str(tmp_path / "texts"))
+    rows = spark.read.parquet(str(tmp_path / "texts"))
+    number = rows.columns[0]
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {f for each in folders.localDirsString() for f in Path(each).rglob("shuffle_*.data")}
+
+    earlier = shuffle_files()
+    model = KatzModel.fit(rows.where(F.col(number) < 80), "text", 2, 1_000, broadcast_words=50)
+    scored = model.score(rows, with_base=True).drop("text").collect()
+    left = 0
+    for path in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            left += path.stat().st_size
+    assert left < sum(map(len, texts[:100])) / 20
+
+    plain, expected = PlainKatz(texts[:80], 2), []
+    counts = plain.followers[()]
+    for index, text in enumerate(texts):
+        own = np.array([counts[gram[-1]] for gram in plain.ngrams(text)])
+        base = np.log10((own + 1) / (counts.total() + len(counts) + 1)).sum()
+        expected.append((index, plain.score(text), len(own), np.count_nonzero(own), base))
+    assert_same_rows(scored, expected)
+
+
+def test_rows_for_a_thousand_addresses_share_packets_and_take_one_shuffle():
+    route = packets.Route.among(1_000)
+    outbox, rows = packets.Outbox(route), pa.table({"address": range(1_000), "x": range(1_000)})
+    assert route.span == 1 and not any(outbox.add(rows) for _ in range(20))
+    (sent,) = outbox.flush()
+    assert sent["address"].to_pylist() == list(range(1_000))
+    assert packets.unpack(sent["packet"][7])["x"].to_pylist() == [7] * 20
