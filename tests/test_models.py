@@ -12,6 +12,7 @@ from riskframe.models.risk_model import RiskModel
 from riskframe.models.training import train
 from riskframe.operators.frames import small_frame
 from riskframe.operators.splits import is_test, is_training, stratified_split
+from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans import experiments, features, flows, scoring, training
 from riskframe.session import temporary_settings
 from riskframe.sources.inputs import Inputs
@@ -113,6 +114,24 @@ def test_a_line_search_takes_over_where_newton_steps_overshoot(spark):
     assert gradient == pytest.approx([0, 0, 0], abs=1e-4)
 
 
+def test_models_fitted_together_each_reach_their_own_minimiser(spark):
+    rows = spark.range(600).selectExpr(
+        "double(id % 7) as a",
+        "double(id % 11) as b",
+        "string(id % 3) as kind",
+        "int(id % 7 + id % 3 + id % 5 > 8) as is_disputed",
+    )
+    vocabulary = Vocabulary({"kind": ["0", "1", "2"]})
+    trainer = LogisticTrainer(vocabulary.index(rows), ["a", "b"], vocabulary=vocabulary)
+    models = [(["a"], True), (["b"], False), (["b", "a"], True)]
+    table = vocabulary.encode(rows).toPandas()
+    for (numbers, with_flags), fit in zip(models, trainer.fit_together(False, 50, models)):
+        names = numbers + (vocabulary.names if with_flags else [])
+        expected = exact_minimiser(table[names], table.is_disputed.to_numpy())
+        assert fit.converged and list(fit.coefficients) == names
+        assert [*fit.coefficients.values(), fit.intercept] == pytest.approx(expected, abs=1e-6)
+
+
 def test_training_rows_without_a_class_are_an_error(spark):
     with pytest.raises(FitError, match="is_disputed = 1"):
         LogisticTrainer(spark.range(9).selectExpr("id", "0 as is_disputed"), ["id"])
