@@ -2,7 +2,8 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.compute as pc
@@ -25,6 +26,7 @@ from riskframe.sources.schemas import (
 )
 from riskframe.sources.tables import write_files
 from riskframe.sources.workspace import Workspace
+from riskframe.streaming import live_history
 from riskframe.streaming.drops import stream_csv_drops
 from riskframe.streaming.entity_state import stream_customer_state, stream_merchant_state
 from riskframe.streaming.live_history import LIVE_FEATURES, stream_score_with_live_history
@@ -167,6 +169,33 @@ def test_a_backlog_is_scored_with_exact_point_in_time_history(spark, tiny, tmp_p
         np.testing.assert_allclose(both[names], expected, atol=1e-9)
 
 
+@pytest.mark.parametrize(("has_late_order", "builds"), [(False, 1), (True, 2)])
+def test_the_history_of_training_serves_a_first_batch_of_the_same_rows(
+    spark, tmp_path, monkeypatch, has_late_order, builds
+):
+    def order(number):
+        day = datetime(2024, 1, 1) + timedelta(number)
+        return {"order_id": number, "customer_id": 7, "merchant_id": 9, PURCHASED_AT: day}
+
+    links = [{"transaction_id": n, "canonical_order_id": n} for n in range(40)]
+    write_table(tmp_path, ORDERS, map(order, range(40)))
+    write_table(tmp_path, TRANSACTIONS, [{**e, "payment_value": n} for n, e in enumerate(links)])
+    write_table(tmp_path, DISPUTES, links[::4])
+    train, build = live_history.train, Mock(wraps=live_history.with_known_history)
+
+    def train_while_files_land(*arguments):
+        if has_late_order:
+            write_table(tmp_path, ORDERS, [order(-1)])
+        return train(*arguments)
+
+    monkeypatch.setattr(live_history, "train", train_while_files_land)
+    monkeypatch.setattr(live_history, "with_known_history", build)
+    decisions = stream_score_with_live_history(spark, str(tmp_path))
+    counts = decisions.select("order_id", "customer_known_order_count")
+    assert_same_rows(counts, [(n, n + has_late_order) for n in range(40)])
+    assert build.call_count == builds
+
+
 def test_live_decisions_do_not_depend_on_batches_or_on_what_lands_first(spark, odd, tmp_path):
     location, fills = str(tmp_path / "model"), dict.fromkeys(LIVE_FEATURES, 1.0)
     weights = {name: 0.001 * (index + 1) for index, name in enumerate(LIVE_FEATURES)}
