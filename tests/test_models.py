@@ -1,11 +1,15 @@
 """Fitted models against an independent solver, planted signals and their own saved form."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from riskframe.errors import FitError
+from riskframe.models import logistic
 from riskframe.models.claims import ClaimModel
+from riskframe.models.comparison import Comparison
 from riskframe.models.forest import Forest
 from riskframe.models.logistic import LogisticTrainer
 from riskframe.models.risk_model import RiskModel
@@ -17,6 +21,7 @@ from riskframe.plans import experiments, features, flows, scoring, training
 from riskframe.session import temporary_settings
 from riskframe.sources.inputs import Inputs
 from riskframe.sources.schemas import (
+    ALL_NUMBERS,
     CATEGORIES,
     DISPUTES,
     ORDERS,
@@ -262,6 +267,19 @@ def test_the_forest_finds_an_interaction_and_does_not_depend_on_layout(spark):
     assert pairwise_auc(scores.is_disputed, scores.linear) < 0.6
 
 
+def test_a_comparison_reads_the_rows_once_per_step_for_all_logistic_models(spark):
+    rows = spark.range(1_000).selectExpr(
+        "id as transaction_id",
+        "int(id % 5 = 0) as is_disputed",
+        *(f"double(hash(id, '{name}') % 100) as {name}" for name in ALL_NUMBERS),
+        *(f"string(hash(id, '{name}') % 2) as {name}" for name in CATEGORIES),
+    )
+    with patch.object(logistic, "_loss_sums", wraps=logistic._loss_sums) as one_pass:
+        lines = Comparison.prepare(rows).run(Forest(trees=1), resamples=0).collect()
+    assert [line.feature_count for line in lines] == [30, 8, 38, 3, 41, 41]
+    assert one_pass.call_count <= 6
+
+
 def test_the_risk_forest_scores_only_held_out_rows_with_balanced_classes(spark, small):
     rows = experiments.train_risk_forest(spark, small, trees=20).toPandas()
     assert len(rows) == stated_result("attach_history_features", small).num_rows
