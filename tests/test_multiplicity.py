@@ -1,20 +1,25 @@
 """Weighted rows give what the repeated rows would, also where those are too many to build."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import ranking
 from riskframe.operators.frames import small_frame
 from riskframe.operators.multiplicity import DISPUTED_ROWS, UNDISPUTED_ROWS
 from riskframe.operators.quantiles import QUARTILES, OrderStatistics
 from riskframe.operators.sketches import RANK_ERROR, sketch_quantiles
+from riskframe.operators.skew import SMALL_TASK_SETTING
 from riskframe.plans.datasets import joined_rows, joined_sides
 from riskframe.plans.estimates import approx_feature_quantiles
 from riskframe.plans.features import category_vocabulary
 from riskframe.plans.history import feature_signal_auc
+from riskframe.session import temporary_settings
 from riskframe.sources.inputs import Inputs
 from riskframe.sources.schemas import DISPUTES, LABEL, ORDERS, TRANSACTIONS
-from tests.support import assert_same_rows, write_table
+from tests.support import assert_same_rows, files_below, write_table
 
 REPEATS = 30_000
 
@@ -73,3 +78,24 @@ def test_signal_is_measured_over_a_join_too_large_to_build(spark, one_order):
     classes = (2 * REPEATS**3, (REPEATS - 1) * REPEATS**3)
     assert found["payment_value"] == (*classes, pytest.approx(1.0))
     assert found["payment_total"] == (*classes, pytest.approx(0.5))
+
+
+def test_screening_larger_tables_takes_more_tasks(spark, tmp_path):
+    links = [{"transaction_id": n, "canonical_order_id": n} for n in range(3_000)]
+    write_table(tmp_path, ORDERS, [{"order_id": n} for n in range(3_000)])
+    write_table(tmp_path, TRANSACTIONS, [{**e, "payment_value": n} for n, e in enumerate(links)])
+    write_table(tmp_path, DISPUTES, links[2_000:])
+    size = sum(path.stat().st_size for path in files_below(tmp_path))
+    settings = {
+        SMALL_TASK_SETTING: str(size // 40),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        temporary_settings(spark, settings),
+        patch.object(ranking, "running_totals", wraps=ranking.running_totals) as ranked,
+    ):
+        screened = feature_signal_auc(spark, str(tmp_path))
+    lines = {line.feature: line[1:] for line in screened.collect()}
+    assert lines["payment_value"] == (1_000, 2_000, 1.0)
+    # Each task that counted values has left one file.
+    assert len(ranked.call_args.args[0].inputFiles()) >= 35
