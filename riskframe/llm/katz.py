@@ -60,7 +60,12 @@ from riskframe.operators.frames import small_frame, union_all
 from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.session import parallelism
 from riskframe.sources import storage
-from riskframe.sources.scratch import materialize_and_free, new_folder, scratch_scope
+from riskframe.sources.scratch import (
+    freeing_shuffles,
+    materialize_and_free,
+    new_folder,
+    scratch_scope,
+)
 
 # Bounds the list of the buckets' loads, which scoring collects. Beyond it, buckets grow instead.
 MAX_BUCKETS = 2**22
@@ -277,7 +282,8 @@ def _send_ngrams(
     if lacks_words:
         late = waiting = stored.select("number", *tokens, *hashes).dropna(subset=tokens)
         for token, key in zip(tokens, hashes):
-            late = lookup(late, words.rare.select("id", "hash").toDF("id", key), [key], waiting)
+            with freeing_shuffles(texts.sparkSession):
+                late = lookup(late, words.rare.select("id", "hash").toDF("id", key), [key], waiting)
             late = late.withColumn(token, F.coalesce("id", token)).drop("id", key)
         sent = sent.unionByName(materialize_and_free(late.mapInArrow(send_late, PACKETS)))
     if route.span > 1:

@@ -28,7 +28,7 @@ from riskframe.llm.texts import (
 )
 from riskframe.operators.joins import lookup, lookup_summary
 from riskframe.operators.running import count_before, running_totals
-from riskframe.sources.scratch import materialize_and_free
+from riskframe.sources.scratch import freeing_shuffles, materialize_and_free
 
 START, UNKNOWN, FIRST_TOKEN = 0, 1, 2
 BROADCAST_WORDS = 2**22
@@ -159,7 +159,9 @@ class WordCounts:
     def _add_rare_words(self, sums: DataFrame) -> DataFrame:
         """One row per ``key``, whose sums also count the lacking words that the table has."""
         sums = materialize_and_free(sums.dropDuplicates(["key"]))
-        found = lookup(sums.select("key", F.explode("lacking").alias("hash")), self.rare, ["hash"])
+        lacking = sums.select("key", F.explode("lacking").alias("hash"))
+        with freeing_shuffles(sums.sparkSession):
+            found = lookup(lacking, self.rare, ["hash"])
         gains = found.groupBy("key").agg(
             F.count("id").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("gain")
         )
