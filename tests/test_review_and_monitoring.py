@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -150,6 +151,22 @@ def test_the_second_publication_replaces_the_first(spark, odd, tmp_path):
         assert len(published_records(tmp_path / line.path)) == line.row_count
 
 
+def test_publishing_keeps_scratch_tables_compact_and_drops_shuffles(spark, odd, tmp_path):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    store, files, settings = publishing.materialize, [], set()
+
+    def noting(rows):
+        stored = store(rows)
+        files.extend(stored.inputFiles())
+        settings.add(spark.conf.get(cleanup, None))
+        return stored
+
+    with patch.object(publishing, "materialize", noting):
+        publishing.publish_stage_outputs(spark, odd, str(tmp_path))
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+    assert settings == {"true"} and spark.conf.get(cleanup, None) is None
+
+
 def test_a_publisher_keeps_texts_exact_and_deletes_nothing_of_another_run(spark, tmp_path):
     texts = [' a, "b" ', "two\nlines", "cr\rlf\r\n", "é\\"]
     Publisher(spark, str(tmp_path)).publish("t", small_frame(spark, zip(texts), "text string"))
