@@ -280,6 +280,26 @@ def test_a_comparison_reads_the_rows_once_per_step_for_all_logistic_models(spark
     assert one_pass.call_count <= 6
 
 
+def test_a_logistic_fit_encodes_its_rows_once_for_all_passes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(600).selectExpr("double(id % 7) as a", "int(id % 7 > id % 5) as is_disputed")
+    trainer = LogisticTrainer(rows.mapInArrow(counted, rows.schema), ["a"])
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    earlier_reads, earlier_caches = reads.value, set(cached())
+    fit = trainer.fit(False, 100)
+    assert fit.iterations > 2 and reads.value - earlier_reads == 600
+    assert set(cached()) <= earlier_caches
+    table = rows.toPandas()
+    expected = exact_minimiser(table[["a"]], table.is_disputed.to_numpy())
+    assert [fit.coefficients["a"], fit.intercept] == pytest.approx(list(expected), abs=1e-6)
+
+
 def test_the_risk_forest_scores_only_held_out_rows_with_balanced_classes(spark, small):
     rows = experiments.train_risk_forest(spark, small, trees=20).toPandas()
     assert len(rows) == stated_result("attach_history_features", small).num_rows
