@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +118,7 @@ class KatzModel:
             raise InputError("Backing off needs n-grams of at least two tokens.")
         words = WordCounts.fit(rows, text, broadcast_words)
         buckets = min(max(math.ceil(words.ids.total / tokens_per_bucket), 1), MAX_BUCKETS)
-        layout = Layout(words.ids, order, buckets)
+        layout = Layout(words.ids.without_words(), order, buckets)
         ngrams = _count_ngrams(rows.select(column(text).alias("text")), words, layout)
         estimator = _estimator(layout, ngrams)
         return cls(words, ngrams, _weigh_contexts(ngrams, estimator), estimator, rows.count())
@@ -139,7 +140,7 @@ class KatzModel:
         words = WordCounts.from_table(spark.read.parquet(storage.child(location, "words")))
         ngrams = spark.read.schema(_NGRAMS).parquet(storage.child(location, "ngrams"))
         contexts = spark.read.schema(_CONTEXTS).parquet(storage.child(location, "contexts"))
-        layout = Layout(words.ids, settings["order"], settings["buckets"])
+        layout = Layout(words.ids.without_words(), settings["order"], settings["buckets"])
         return cls(words, ngrams, contexts, _estimator(layout, ngrams), settings["texts"])
 
     def score(self, rows: DataFrame, text: str = "text", with_base: bool = False) -> DataFrame:
@@ -216,7 +217,7 @@ class KatzModel:
         def evaluate(asked: pa.Table, held: pa.Table) -> pa.Table:
             if not len(asked):
                 return pa.table({})
-            ngrams = map(unpack, held["packet"].drop_null())
+            ngrams = chain.from_iterable(unpack_in_turn([p]) for p in held["packet"].drop_null())
             bucket = Bucket(estimator, ngrams, held.filter(held["packet"].is_null()))
             sums = pa.concat_tables(_text_sums(bucket, t) for t in unpack_in_turn(asked["packet"]))
             runs = hash_array(sums["number"].to_numpy() // _TEXTS_PER_RUN)
@@ -239,12 +240,12 @@ def _send_ngrams(
     hashes = [f"hash_{place}" for place in range(layout.order)]
     longs = dict.fromkeys(["address", "number", *tokens, *hashes], pa.int64())
     schema = pa.schema({**longs, "packet": pa.binary(), "key": pa.binary()})
-    lacks_words, has_keys = words.rare is not None, "key" in texts.columns
+    vocabulary, lacks_words, has_keys = words.ids, words.rare is not None, "key" in texts.columns
 
     def split(batch: pa.RecordBatch, outbox: Outbox) -> Iterator[pa.RecordBatch]:
         found = split_tokens(batch["text"])
         places = ngram_places(found, layout.order)
-        grams, buckets = layout.ngrams(np.append(layout.ids.resolve(found.hashes), START), places)
+        grams, buckets = layout.ngrams(np.append(vocabulary.resolve(found.hashes), START), places)
         numbers = np.repeat(batch["number"].to_numpy(), np.diff(found.offsets))
         if has_keys:
             yield batch.select(["number", "key"])
@@ -310,25 +311,14 @@ def _count_ngrams(texts: DataFrame, words: WordCounts, layout: Layout) -> DataFr
         first, counts = _distinct_rows(buckets, layout.keys(grams))
         return gram_table(grams[:, first], count=counts, address=buckets[first])
 
-    def add_up(received: pa.Table) -> pa.Table:
-        grams, counts = np.empty((layout.order, 0), np.int64), np.empty(0, np.int64)
-        for table in unpack_in_turn(received["packet"]):
-            more = np.hstack([grams, table_grams(table)])
-            grams, counts = layout.summed(more, np.hstack([counts, table["count"].to_numpy()]))
-        rows = []
+    def add_up(
+        address: tuple[pa.Scalar, ...], received: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        packets = (packet for batch in received for packet in batch["packet"])
         for length in range(layout.order, 1, -1):
-            if length < layout.order:
-                grams, counts = layout.summed(grams[1:], counts)
-            rows.append(
-                {
-                    "bucket": received["address"][0],
-                    "length": pa.scalar(length, pa.int32()),
-                    "tokens": counts.sum(),
-                    "count_of_counts": [np.count_nonzero(counts == each) for each in _COUNTED],
-                    "packet": pack(gram_table(grams, count=counts)),
-                }
-            )
-        return pa.Table.from_pylist(rows)
+            row = _ngrams_row(address[0], length, layout.tallied(unpack_in_turn(packets), length))
+            packets = row["packet"]
+            yield row
 
     lasting = new_folder(texts.sparkSession)
     with scratch_scope(texts.sparkSession):
@@ -336,6 +326,18 @@ def _count_ngrams(texts: DataFrame, words: WordCounts, layout: Layout) -> DataFr
         return materialize_and_free(_by_address(sent).applyInArrow(add_up, _NGRAMS), lasting)
 
 
+def _ngrams_row(bucket: pa.Scalar, length: int, ngrams: pa.Table) -> pa.RecordBatch:
+    counts = ngrams["count"].to_numpy()
+    row = {
+        "bucket": bucket,
+        "length": pa.scalar(length, pa.int32()),
+        "tokens": counts.sum(),
+        "count_of_counts": [np.count_nonzero(counts == each) for each in _COUNTED],
+        "packet": pack(ngrams),
+    }
+    return pa.RecordBatch.from_pylist([row])
+
+
 def _estimator(layout: Layout, ngrams: DataFrame) -> Estimator:
     sums = [F.sum(F.col("count_of_counts")[count]) for count in _COUNTED]
     seen = {length: rest for length, *rest in ngrams.groupBy("length").agg(*sums).collect()}
@@ -348,11 +350,12 @@ def _weigh_contexts(ngrams: DataFrame, estimator: Estimator) -> DataFrame:
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (estimator.context_sums(unpack(packet)) for packet in batch["packet"])
+            for length, packet in zip(batch["length"].to_pylist(), batch["packet"]):
+                yield from estimator.context_sums(length, packet)
 
     layout, frees_any = estimator.layout, F.sum("freed") > 0
     contexts = (
-        ngrams.select("packet")
+        ngrams.select("length", "packet")
         .mapInArrow(sum_up, _CONTEXT_SUMS)
         .groupBy("context", "first_bucket", "spread")
         .agg(

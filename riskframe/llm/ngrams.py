@@ -3,13 +3,15 @@
 N-grams are the columns of a matrix of token ids, with the predicted token in the last row.
 """
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from riskframe.llm.packets import unpack_in_turn
 from riskframe.llm.texts import Words
 from riskframe.llm.word_counts import FIRST_TOKEN, UNKNOWN, TokenIds
 
@@ -79,6 +81,22 @@ class Layout:
         starts = run_starts(keys[order])
         return [grams[:, order[starts]], *(np.add.reduceat(each[order], starts) for each in values)]
 
+    def tallied(self, tables: Iterable[pa.Table], length: int) -> pa.Table:
+        """The distinct last ``length`` tokens of the n-grams, by key, with their summed ``count``.
+
+        Each table is sorted alone and merged column by column, so the result is never held twice.
+        """
+        columns = [np.empty(0, np.uint64), *np.empty((1 + length, 0), np.int64)]
+        for table in tables:
+            grams, counts = self.summed(table_grams(table)[-length:], table["count"].to_numpy())
+            keys = self.keys(grams)
+            places = np.searchsorted(columns[0], keys)
+            is_new = places == np.searchsorted(columns[0], keys, side="right")
+            columns[1][places[~is_new]] += counts[~is_new]
+            for index, values in enumerate([keys, counts, *grams]):
+                columns[index] = np.insert(columns[index], places[is_new], values[is_new])
+        return gram_table(columns[2:], count=columns[1])
+
 
 def ngram_places(tokens: Words, order: int) -> np.ndarray:
     """The codes of the n-gram that ends in each token. The one past the last is for ``START``."""
@@ -95,7 +113,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changes]))
 
 
-def gram_table(grams: np.ndarray, **others: np.ndarray | pa.Array) -> pa.Table:
+def gram_table(grams: Iterable[np.ndarray], **others: np.ndarray | pa.Array) -> pa.Table:
     return pa.table({**{f"token_{place}": ids for place, ids in enumerate(grams)}, **others})
 
 
@@ -120,36 +138,44 @@ class Estimator:
         freed = float((ids.step_counts - self.discounted(1, ids.step_counts)) @ ids.step_widths)
         return (freed, float(ids.total)) if freed else (1.0, ids.total + 1.0)
 
-    def context_sums(self, table: pa.Table) -> pa.RecordBatch:
-        """What one bucket's n-grams of one length add to each of their contexts.
+    def context_sums(self, length: int, packet: pa.BinaryScalar) -> Iterator[pa.RecordBatch]:
+        """What one bucket's n-grams of one length add to their contexts, a portion at a time.
 
         That is their counts, what discounting frees of them, and how much of the next shorter
         context's discounted counts their predicted tokens cover.
         """
-        grams, counts = table_grams(table), table["count"].to_numpy()
-        if len(grams) == 2:
-            shorter_counts = self.layout.ids.counts(grams[1])
-        else:
-            ending = np.unique(self.layout.keys(grams[1:]), return_inverse=True)[1]
-            shorter_counts = np.bincount(ending, counts).astype(np.int64)[ending]
-        freed = counts - self.discounted(len(grams), counts)
-        covered = self.discounted(len(grams) - 1, shorter_counts)
-        contexts, *sums = self.layout.summed(grams[:-1], counts, freed, covered)
-        offsets = np.arange(contexts.shape[1] + 1) * len(contexts)
-        lists = pa.ListArray.from_arrays(offsets, contexts.T.ravel())
-        names = ["context", "count", "freed", "covered", "first_bucket", "spread"]
-        return pa.record_batch([lists, *sums, *self.layout.homes(contexts[-1])], names)
+        layout = self.layout
+        if length > 2:
+            endings = layout.tallied(unpack_in_turn([packet]), length - 1)
+            endings = layout.keys(table_grams(endings)), endings["count"].to_numpy()
+        for table in unpack_in_turn([packet]):
+            grams, counts = table_grams(table), table["count"].to_numpy()
+            if length == 2:
+                shorter_counts = layout.ids.counts(grams[1])
+            else:
+                shorter_counts = endings[1][np.searchsorted(endings[0], layout.keys(grams[1:]))]
+            freed = counts - self.discounted(length, counts)
+            covered = self.discounted(length - 1, shorter_counts)
+            contexts, *sums = layout.summed(grams[:-1], counts, freed, covered)
+            offsets = np.arange(contexts.shape[1] + 1) * len(contexts)
+            lists = pa.ListArray.from_arrays(offsets, contexts.T.ravel())
+            names = ["context", "count", "freed", "covered", "first_bucket", "spread"]
+            yield pa.record_batch([lists, *sums, *layout.homes(contexts[-1])], names)
 
 
 class Bucket:
-    """One partition of the tables, loaded to evaluate the n-grams that belong to it."""
+    """One partition of the tables, loaded to evaluate the n-grams that belong to it.
+
+    The n-grams of one length may come in several tables, in the order of their keys.
+    """
 
     def __init__(self, estimator: Estimator, ngrams: Iterable[pa.Table], contexts: pa.Table):
         self._estimator, keys = estimator, estimator.layout.keys
-        self._counts, self._contexts = {}, {}
+        parts, self._contexts = defaultdict(list), {}
         for table in ngrams:
             grams = table_grams(table)
-            self._counts[len(grams)] = keys(grams), table["count"].to_numpy()
+            parts[len(grams)].append((keys(grams), table["count"].to_numpy()))
+        self._counts = {n: tuple(map(np.concatenate, zip(*parts.pop(n)))) for n in list(parts)}
         for length in contexts["length"].unique().to_pylist():
             own = contexts.filter(pc.field("length") == length)
             own_keys = keys(pc.list_flatten(own["context"]).to_numpy().reshape(-1, length - 1).T)

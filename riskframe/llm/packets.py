@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,13 @@ def unpack(packet: pa.BinaryScalar) -> pa.Table:
 
 
 def unpack_in_turn(packets: Iterable[pa.BinaryScalar]) -> Iterator[pa.Table]:
-    """The rows of all packets, a bounded number of them at a time."""
-    return gathered(map(unpack, packets))
+    """The rows of all packets, however large each is, a bounded number of them at a time."""
+    files = (pq.ParquetFile(pa.BufferReader(packet.as_buffer())) for packet in packets)
+    batches = chain.from_iterable(f.iter_batches(_ROWS_AT_ONCE, use_threads=False) for f in files)
+    for rows in gathered(pa.Table.from_batches([batch]) for batch in batches):
+        # Arrow keeps what it has freed, where numpy cannot use it, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        yield rows
 
 
 def gathered(small: Iterable[pa.Table]) -> Iterator[pa.Table]:

@@ -6,7 +6,7 @@ thus know every unigram count without holding the words.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ def text_key(text: Column) -> Column:
 class TokenIds:
     """What tasks know of a vocabulary: its commonest words, and every id's count."""
 
-    common: Broadcast
+    common: Broadcast | None
     first_ids: np.ndarray
     step_counts: np.ndarray
     step_widths: np.ndarray
@@ -65,6 +65,10 @@ class TokenIds:
         steps = np.searchsorted(self.first_ids, ids, side="right")
         return np.concatenate([[0], self.step_counts])[steps]
 
+    def without_words(self) -> "TokenIds":
+        """Only the counts. A worker drops the words as soon as a task does not refer to them."""
+        return replace(self, common=None)
+
     def resolve(self, hashes: np.ndarray) -> np.ndarray:
         """The ids of the common words, and ``UNKNOWN`` for all others."""
         known, known_ids = self.common.value

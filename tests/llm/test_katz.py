@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from contextlib import suppress
@@ -10,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.llm import packets, queries
 from riskframe.llm.katz import KatzModel
-from riskframe.llm.ngrams import Bucket, good_turing_discounts
+from riskframe.llm.ngrams import Bucket, good_turing_discounts, gram_table
 from riskframe.llm.word_counts import FIRST_TOKEN, START, UNKNOWN
 from tests.llm.corpora import ODD_TEXTS, numbered, plain_words, prose, stored_rows
 from tests.support import assert_same_rows
@@ -167,3 +169,44 @@ def test_rows_for_a_thousand_addresses_share_packets_and_take_one_shuffle():
     (sent,) = outbox.flush()
     assert sent["address"].to_pylist() == list(range(1_000))
     assert packets.unpack(sent["packet"][7])["x"].to_pylist() == [7] * 20
+
+
+def test_a_large_packet_is_unpacked_in_bounded_portions():
+    rows = pa.table({"x": np.arange(1_200_000)})
+    portions = list(packets.unpack_in_turn(pa.array([packets.pack(rows)])))
+    assert max(map(len, portions)) <= 250_000
+    assert pa.concat_tables(portions) == rows
+
+
+def test_adding_up_a_bucket_takes_little_more_memory_than_its_result(spark):
+    model = KatzModel.fit(numbered(spark, [" ".join(map(str, range(1_000)))]))
+    pairs = np.random.default_rng(5).integers(1_000_000, size=1_500_000)
+    rows = gram_table(np.divmod(pairs, 1_000), count=np.full(len(pairs), 2))
+    tables = (rows.slice(start, 50_000) for start in range(0, len(rows), 50_000))
+    tracemalloc.start()
+    try:
+        tally = model.estimator.layout.tallied(tables, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    distinct, counts = np.unique(pairs, return_counts=True)
+    assert tally == gram_table(np.divmod(distinct, 1_000), count=2 * counts)
+    assert peak < 2 * tally.nbytes
+
+
+def test_tasks_that_work_on_buckets_do_not_hold_the_vocabulary(spark, monkeypatch):
+    model, sent = KatzModel.fit(numbered(spark, ["a few words"])), []
+    monkeypatch.setattr(Broadcast, "__reduce__", lambda words: sent.append(words) or (list, ()))
+    cloudpickle.dumps(model.estimator)
+    assert not sent
+    cloudpickle.dumps(model.words.ids)
+    assert sent == [model.words.ids.common]
+
+
+def test_scores_follow_the_definition_when_a_bucket_takes_many_portions(spark, monkeypatch):
+    monkeypatch.setattr(packets, "_ROWS_AT_ONCE", 100)
+    training = [*made_up_texts(6, 200), *["so very common"] * 20]
+    texts = [*training[:10], *made_up_texts(7, 30), "so very common", None]
+    model, plain = KatzModel.fit(numbered(spark, training), order=3), PlainKatz(training, 3)
+    expected = [(number, plain.score(text)) for number, text in enumerate(texts)]
+    assert_same_rows(model.score(numbered(spark, texts)).drop("text"), expected)
